@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Comfortably below the 255 bytes that filesystems allow for one name.
+MAX_NAME_LENGTH = 200
+
 
 def is_unsafe(path: Column | str) -> Column:
     """Whether a segment is empty, '.' or '..', so that the path could leave its run's folder or alias another file."""
@@ -29,3 +32,18 @@ def leading_segments(path: Column | str, count: Column | int) -> Column:
 def parent_directory(path: Column | str) -> Column:
     """The path before its last '/'; empty for a top-level file."""
     return leading_segments(path, segment_count(path) - 1)
+
+
+def escaped_name(text: Column | str) -> Column:
+    """Any text as a safe relative path: '%', then its URL encoding, cut into directories where it is too long."""
+    return F.concat(F.lit("%"), F.regexp_replace(F.url_encode(text), f"(.{{{MAX_NAME_LENGTH}}})(?=.)", "$1=/%"))
+
+
+def unescaped_name(path: Column) -> Column:
+    """The text behind an `escaped_name`; any other path stands for itself."""
+    return F.when(path.startswith("%"), F.url_decode(F.regexp_replace(path, "^%|=/%", ""))).otherwise(path)
+
+
+def is_plain_name(text: Column) -> Column:
+    """Whether a text can serve as a relative path as it is."""
+    return text.rlike(r"\A[\p{L}\p{N}_. /-]+\z") & (F.octet_length(text) <= MAX_NAME_LENGTH) & ~is_unsafe(text)

@@ -35,8 +35,8 @@ def copy_artifact_uri(batch: Batch) -> Column:
     return join_path("target_location", batch.run_id("run_id"), F.lit("artifacts"))
 
 
-def copy_runs(copied: DataFrame, policy: Policy, batch: Batch) -> DataFrame:
-    """The target's rows for assigned runs. The status is passed on as it is, even if the run has not ended."""
+def copy_runs(copied: DataFrame, policy: Policy, batch: Batch, *carry: Column | str) -> DataFrame:
+    """The target's rows for assigned runs, with the columns in `carry`. A status is passed on even if unfinished."""
     return copied.select(
         batch.run_id("run_id").alias("run_id"),
         F.col("target_experiment_id").alias("experiment_id"),
@@ -45,6 +45,7 @@ def copy_runs(copied: DataFrame, policy: Policy, batch: Batch) -> DataFrame:
         (F.col("end_time") if policy.keep_history else F.lit(None).cast("long")).alias("end_time"),
         (F.col("lifecycle_stage") if policy.keep_history else F.lit(ACTIVE)).alias("lifecycle_stage"),
         copy_artifact_uri(batch).alias("artifact_uri"),
+        *carry,
     )
 
 

@@ -39,13 +39,11 @@ def classify_deliveries(deliveries: DataFrame, experiments: DataFrame) -> DataFr
         .when(F.isnull("document"), "malformed")
         .when(F.coalesce("run_id", F.lit("")) == "", "no_run_id")
     )
-    known = experiments.select("experiment_id", F.col("name").alias("experiment_name"), F.lit(True).alias("known"))
+    known = experiments.select("experiment_id", F.lit(True).alias("known"))
     checked = parsed.select(*SNAPSHOT_COLUMNS, body, defect.alias("defect"))
     matched = evenly_salted_join(checked, known, "experiment_id", "left", spread_by="delivery_id")
     reason = F.coalesce("defect", F.when(F.isnull("known"), "unknown_experiment"))
-    return matched.select(
-        *SNAPSHOT_COLUMNS, "experiment_name", reason.alias("reason"), F.when(reason.isNotNull(), body).alias("body")
-    )
+    return matched.select(*SNAPSHOT_COLUMNS, reason.alias("reason"), F.when(reason.isNotNull(), body).alias("body"))
 
 
 def rejected_deliveries(classified: DataFrame) -> DataFrame:

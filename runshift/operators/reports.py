@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from runshift.model import DELETED, Tables
 from runshift.operators.entries import removed_tags, strip_tags
-from runshift.operators.inventory import count_keys, totals_per_experiment, with_counts
+from runshift.operators.inventory import count_keys, count_rows, totals_per_experiment, with_counts
 from runshift.operators.skew import salted_join
 from runshift.policy import Policy
 
@@ -128,3 +128,11 @@ def loss_report(source: Tables, outcomes: DataFrame, policy: Policy) -> DataFram
             F.sum(F.when(F.col("files_lost"), F.col("files")).otherwise(0)).alias("files_lost"),
         )
     )
+
+
+def stored_rows(experiment_map: DataFrame, written: Tables) -> DataFrame:
+    """Per migrated experiment, its rows in each of the target's `written` tables. A row stored twice counts twice."""
+    counts = count_rows(tags=written.tags, params=written.params, metrics=written.metrics, files=written.artifacts)
+    amounts = {"runs": F.lit(1), **{name: name for name in ("tags", "params", "metrics", "files")}}
+    experiments = experiment_map.select("experiment_name", F.col("target_experiment_id").alias("experiment_id"))
+    return totals_per_experiment(experiments, with_counts(written.runs, counts), **amounts).drop("experiment_id")

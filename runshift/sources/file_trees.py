@@ -6,6 +6,7 @@ file's bytes stream through one task in pieces.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
@@ -26,6 +27,7 @@ from runshift.workspace import stage, stage_and_count, staging_folder, task_coun
 ENTRIES_PER_WALK = 1_000
 
 _WALKED = struct_of(run_id=TEXT, root=TEXT, path=TEXT, size=LONG, error=TEXT, unvisited=BooleanType())
+_MEASURED = struct_of(run_id=TEXT, path=TEXT, size=LONG, checksum=TEXT)
 _STAGED = struct_of(run_id=TEXT, path=TEXT, destination=TEXT, staged=TEXT, error=TEXT)
 
 
@@ -85,6 +87,21 @@ def read_files(listing: DataFrame) -> DataFrame:
     return map_rows(_spread(listing.select("run_id", "path", "location")), read, SCHEMAS["artifacts"])
 
 
+def checksum_files(listing: DataFrame) -> DataFrame:
+    """run_id, path, size and MD5 checksum of the files of a listing, however large they are."""
+
+    def measure(rows: Iterator[tuple]) -> Iterator[tuple]:
+        files = Files()
+        for run_id, path, location in rows:
+            digest, size = hashlib.md5(usedforsecurity=False), 0
+            for chunk in files.chunks(location):
+                digest.update(chunk)
+                size += len(chunk)
+            yield run_id, path, size, digest.hexdigest()
+
+    return map_rows(_spread(listing.select("run_id", "path", "location")), measure, _MEASURED)
+
+
 def read_trees(runs: DataFrame) -> DataFrame:
     """The files under each run's `artifact_uri` as an artifacts table. Each file must fit in a row."""
     return read_files(list_trees(runs))
@@ -105,7 +122,7 @@ def write_files(pieces: DataFrame) -> None:
     for_rows(rows.repartition(task_count(rows.sparkSession), "location").sortWithinPartitions("location"), write)
 
 
-def copy_trees(files: DataFrame, destinations: DataFrame, staging_parent: str) -> DataFrame:
+def copy_trees(files: DataFrame, destinations: DataFrame, staging_parent: str | None = None) -> DataFrame:
     """Copies each run's files under its destination, wholly or not at all.
 
     Files are first copied into a staging folder, under names private to the task attempt. Those of runs without any
@@ -115,10 +132,10 @@ def copy_trees(files: DataFrame, destinations: DataFrame, staging_parent: str) -
     Args:
         files: A listing from `list_trees`, or an artifacts table.
         destinations: run_id and `root` of the runs to copy.
-        staging_parent: A folder on the target's filesystem.
+        staging_parent: A folder on the target's filesystem, so that files can be moved; by default shared storage.
 
     Returns:
-        One row per file: run_id, path, error, and `copied`, which is false for all files of a run with an error.
+        One row per file: run_id, path, destination, error, and `copied`, which is false throughout a run with an error.
     """
     spark = files.sparkSession
     if "content" in files.columns:
@@ -139,7 +156,7 @@ def copy_trees(files: DataFrame, destinations: DataFrame, staging_parent: str) -
         outcomes = attempts.join(broken, "run_id", "left").fillna(True, ["copied"])
         moves = _spread(outcomes.where("copied AND staged IS NOT NULL"))
         for_rows(moves.select("staged", "destination"), _publish_files)
-    return outcomes.select("run_id", "path", "error", "copied")
+    return outcomes.drop("staged")
 
 
 def _spread(files: DataFrame) -> DataFrame:

@@ -27,7 +27,8 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], Iterable[tuple]]
         for chunk in _bounded_chunks(work(tuples)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
-    return rows.mapInArrow(run, schema)
+    positional = rows.toDF(*[f"column_{index}" for index in range(len(rows.columns))])
+    return positional.mapInArrow(run, schema)
 
 
 def for_rows(rows: DataFrame, work: Callable[[Iterator[tuple]], None]) -> None:

@@ -68,8 +68,8 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 @contextmanager
-def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder under `parent`, which is removed when the block ends."""
+def staging_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new folder, under `parent` or else in shared storage, which is removed when the block ends."""
     path = new_folder(spark, "_staging", parent)
     filesystem, location = _locate(spark, path)
     filesystem.mkdirs(location)
