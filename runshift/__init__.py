@@ -1 +1,31 @@
-"""Moving experiment-tracking data between stores with Spark."""
+"""Moving experiment-tracking data between stores with Spark.
+
+    source = open_store(spark, "postgresql://reader@old-site/tracking")
+    target = open_store(spark, "s3a://new-site/store", create=True, artifact_root="s3a://new-site/files")
+    report = migrate_store(source, target, all_experiments=True, batch=Batch("spring-move"))
+    report.results.show()
+"""
+
+from runshift.model import Tables
+from runshift.plans.migration import Migration, MigrationReport, migrate_store
+from runshift.policy import FULL_HISTORY, NESTED, STRICT, TOLERANT, Batch, Policy
+from runshift.session import build_session
+from runshift.sources.base import Store, StoreError
+from runshift.sources.uris import open_store
+
+__all__ = [
+    "FULL_HISTORY",
+    "NESTED",
+    "STRICT",
+    "TOLERANT",
+    "Batch",
+    "Migration",
+    "MigrationReport",
+    "Policy",
+    "Store",
+    "StoreError",
+    "Tables",
+    "build_session",
+    "migrate_store",
+    "open_store",
+]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runshift.functions.names import plain_name
@@ -18,6 +18,11 @@ def catalog(experiments: DataFrame) -> DataFrame:
     return experiments.where(F.col("lifecycle_stage") == ACTIVE)
 
 
+def experiment_location(experiment_id: Column, own_location: Column, artifact_root: str) -> Column:
+    """The root for a target experiment's files: its own, or else a folder under the store's."""
+    return F.when(own_location != "", own_location).otherwise(join_path(F.lit(artifact_root), experiment_id))
+
+
 def resolve_experiments(selected: DataFrame, existing: DataFrame, batch: Batch, artifact_root: str) -> DataFrame:
     """The experiment map: where each selected experiment lands among, or beside, the target's `existing` ones.
 
@@ -32,7 +37,6 @@ def resolve_experiments(selected: DataFrame, existing: DataFrame, batch: Batch,
     )
     new_id = batch.experiment_id("name")
     target_id = F.coalesce("match.experiment_id", new_id)
-    own_location = F.nullif(F.col("match.artifact_location"), F.lit(""))
     return selected.join(matches, "name", "left").select(
         F.col("experiment_id").alias("source_experiment_id"),
         F.col("name").alias("experiment_name"),
@@ -40,7 +44,7 @@ def resolve_experiments(selected: DataFrame, existing: DataFrame, batch: Batch,
         F.col("match.lifecycle_stage").alias("matched_stage"),
         (target_id == new_id).alias("created"),
         target_id.alias("target_experiment_id"),
-        F.coalesce(own_location, join_path(F.lit(artifact_root), target_id)).alias("target_location"),
+        experiment_location(target_id, F.col("match.artifact_location"), artifact_root).alias("target_location"),
     )
 
 

@@ -18,7 +18,7 @@ FILE_STAGE = "artifacts"
 TRANSIENT_ERRORS = ("timeout", "throttled")
 
 
-def as_faults(rows: DataFrame, stage: str, error: Column) -> DataFrame:
+def as_faults(rows: DataFrame, stage: Column | str, error: Column) -> DataFrame:
     """One fault at `stage` for each row with a run_id."""
     unlogged = F.lit(None).cast("timestamp").alias("logged_at")
     return rows.select("run_id", F.lit(stage).alias("stage"), error.alias("error"), unlogged)

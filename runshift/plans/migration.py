@@ -15,22 +15,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import KW_ONLY, dataclass, replace
+from dataclasses import KW_ONLY, dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runshift.functions.paths import join_path
-from runshift.model import ENTRY_KINDS, RUN_FAULTS, SCHEMAS, Tables, empty_table
-from runshift.operators import copies, reports
-from runshift.operators.experiments import assign_runs, missing_experiments, resolve_experiments
-from runshift.operators.outcomes import FILE_STAGE, as_faults, file_faults, with_outcomes
+from runshift.model import Tables
+from runshift.operators import reports
+from runshift.operators.experiments import assign_runs, experiment_location
 from runshift.operators.selection import experiment_by_id, select_experiments, without_faulted
-from runshift.policy import STRICT, TOLERANT, Batch, Policy
-from runshift.sources.base import Store, StoreError
-from runshift.sources.file_trees import copy_trees, list_trees, read_trees
-from runshift.workspace import concurrently, new_folder, stage, write_table
+from runshift.plans.attempts import begin_attempt
+from runshift.policy import TOLERANT, Batch, Policy
+from runshift.sources.base import Store
+from runshift.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +95,7 @@ class Migration:
         Args:
             choose_runs: Picks runs from the source's tables; by default all. Columns it adds show in the outcomes.
         """
-        attempt = _Attempt(self)
+        attempt = begin_attempt(self)
         selected = select_experiments(
             attempt.source.experiments,
             all_experiments=all_experiments,
@@ -106,19 +104,16 @@ class Migration:
         )
         if self.experiment_faults is not None:
             selected = without_faulted(selected, self.experiment_faults)
-        experiment_map = attempt.record(
-            "experiment_map",
-            resolve_experiments(selected, attempt.existing.experiments, attempt.batch, self.target.artifact_root),
-        )
+        experiment_map = attempt.record("experiment_map", attempt.map_experiments(selected))
         runs = choose_runs(attempt.source) if choose_runs else attempt.source.runs
-        report = attempt.decide(assign_runs(runs, experiment_map))
+        outcomes = attempt.record("outcomes", attempt.decide(assign_runs(runs, experiment_map)))
         _, results, failed_runs = concurrently(
             self.source.spark,
-            lambda: attempt.publish(report.outcomes, experiments=missing_experiments(experiment_map)),
-            lambda: attempt.record("results", reports.results_table(experiment_map, report.outcomes)),
-            lambda: attempt.record("failed_runs", reports.failed_runs(experiment_map, report.outcomes)),
+            lambda: attempt.publish(outcomes, experiment_map),
+            lambda: attempt.record("results", reports.results_table(experiment_map, outcomes)),
+            lambda: attempt.record("failed_runs", reports.failed_runs(experiment_map, outcomes)),
         )
-        return replace(report, experiment_map=experiment_map, results=results, failed_runs=failed_runs)
+        return MigrationReport(attempt.batch, attempt.folder, outcomes, experiment_map, results, failed_runs)
 
     def copy_runs(
         self, target_experiment_id: str, *, choose_runs: Callable[[Tables], DataFrame] | None = None
@@ -128,17 +123,17 @@ class Migration:
         Raises:
             ValueError: If the target has no experiment of that id.
         """
-        attempt = _Attempt(self)
+        attempt = begin_attempt(self)
         experiment = experiment_by_id(attempt.existing.experiments, target_experiment_id).first()
-        experiment_id = F.lit(experiment.experiment_id)
-        if experiment.artifact_location:
-            location = F.lit(experiment.artifact_location)
-        else:
-            location = join_path(F.lit(self.target.artifact_root), experiment_id)
+        experiment_id, own_location = F.lit(experiment.experiment_id), F.lit(experiment.artifact_location or "")
+        destination = {
+            "target_experiment_id": experiment_id,
+            "target_location": experiment_location(experiment_id, own_location, self.target.artifact_root or ""),
+        }
         runs = choose_runs(attempt.source) if choose_runs else attempt.source.runs
-        report = attempt.decide(runs.withColumns({"target_experiment_id": experiment_id, "target_location": location}))
-        attempt.publish(report.outcomes)
-        return report
+        outcomes = attempt.record("outcomes", attempt.decide(runs.withColumns(destination)))
+        attempt.publish(outcomes)
+        return MigrationReport(attempt.batch, attempt.folder, outcomes)
 
 
 def migrate_store(
@@ -170,81 +165,3 @@ def migrate_store(
     return Migration(source, target, only_runs=only_runs, **settings).copy_experiments(
         all_experiments=all_experiments, experiment_id=experiment_id, experiment_name=experiment_name
     )
-
-
-class _Attempt:
-    """One execution of a batch, over one view of each store."""
-
-    def __init__(self, migration: Migration):
-        if migration.target.artifact_root is None:
-            raise StoreError(f"Cannot migrate into {migration.target} without an artifact root")
-        if migration.policy.keep_history and not migration.target.keeps_history:
-            raise StoreError(f"Cannot keep metric histories in {migration.target}")
-        self.migration = migration
-        self.spark = migration.source.spark
-        self.batch = migration.batch or Batch()
-        in_table = not (migration.only_runs or migration.source.keeps_file_trees)
-        self.source, self.existing = concurrently(
-            self.spark,
-            lambda: migration.source.read_checked(["runs", *ENTRY_KINDS, *(["artifacts"] if in_table else [])]),
-            migration.target.read_checked,
-        )
-        self.folder = new_folder(self.spark, f"migration-{self.batch.id}", migration.report_dir)
-        log.info("Batch %s at %d reports to %s", self.batch.id, self.batch.time_ms, self.folder)
-
-    def record(self, name: str, rows: DataFrame) -> DataFrame:
-        return write_table(rows, f"{self.folder}/{name}")
-
-    def decide(self, assigned: DataFrame) -> MigrationReport:
-        """Settles and stores the outcome of each assigned run."""
-        faults = self.migration.run_faults
-        if faults is None:
-            faults = empty_table(self.spark, RUN_FAULTS)
-        if self.migration.only_runs:
-            faults = faults.where(F.col("stage") != FILE_STAGE)
-        else:
-            faults = faults.unionByName(self._handle_files(assigned, faults))
-        outcomes = with_outcomes(assigned, faults, self.migration.policy)
-        outcomes = outcomes.withColumn("target_run_id", F.when(F.col("ok"), self.batch.run_id("run_id")))
-        return MigrationReport(self.batch, self.folder, self.record("outcomes", outcomes))
-
-    def publish(self, outcomes: DataFrame, **further: DataFrame) -> None:
-        """Appends the successful runs with all that belongs to them, and any `further` tables."""
-        migration, batch = self.migration, self.batch
-        copied = outcomes.where("ok")
-        tags = copies.surviving_tags(self.source.tags, copied, migration.policy, batch)
-        if migration.batch:
-            finished = migration.target.already_written("runs").select(F.col("run_id").alias("target_run_id"))
-            copied = copied.join(finished, "target_run_id", "left_anti")
-        children = {
-            "tags": copies.under_new_ids(tags, copied, batch),
-            "params": copies.copy_params(self.source.params, copied, batch),
-            "metrics": copies.copy_metrics(self.source.metrics, copied, migration.policy, batch),
-        }
-        if not (migration.only_runs or migration.target.keeps_file_trees):
-            children["artifacts"] = copies.copy_artifacts(self.source.artifacts, copied.where("NOT files_lost"), batch)
-        if migration.batch:
-            children = {name: self._unwritten(name, rows) for name, rows in children.items()}
-        migration.target.append(runs=copies.copy_runs(copied, migration.policy, batch), **children, **further)
-
-    def _handle_files(self, assigned: DataFrame, faults: DataFrame) -> DataFrame:
-        """Copies or loads the real files of the runs that have no fault yet, and returns the faults of all files."""
-        source, target = self.migration.source, self.migration.target
-        if not (source.keeps_file_trees or target.keeps_file_trees):
-            return file_faults(self.source.artifacts)
-        root = copies.copy_artifact_uri(self.batch).alias("root")
-        sound = stage(with_outcomes(assigned, faults, STRICT).where("ok").select("run_id", "artifact_uri", root))
-        if not target.keeps_file_trees:
-            self.source = self.source.replace(artifacts=stage(read_trees(sound)))
-            return file_faults(self.source.artifacts)
-        files = list_trees(sound) if source.keeps_file_trees else self.source.artifacts
-        copied = copy_trees(files, sound.select("run_id", "root"), target.artifact_root)
-        return as_faults(copied.where("error IS NOT NULL"), FILE_STAGE, F.col("error"))
-
-    def _unwritten(self, name: str, rows: DataFrame) -> DataFrame:
-        """`rows` without those that a stopped attempt left on the target."""
-        if name == "metrics" and self.migration.policy.keep_history:
-            key = SCHEMAS[name].names
-        else:
-            key = ["run_id", "path" if name == "artifacts" else "key"]
-        return rows.join(self.migration.target.already_written(name), key, "left_anti")

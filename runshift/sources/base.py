@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from collections.abc import Callable
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from runshift.model import SCHEMAS, Tables, empty_table
+from runshift.sources.filesystem import Files
 from runshift.workspace import concurrently
 
 
@@ -26,10 +27,12 @@ class Store(ABC):
         keeps_file_trees: Whether a run's files are real files under its `artifact_uri`, rather than table rows. A
             migration copies such files itself and passes only records to `append`.
         keeps_history: Whether the store can hold more than one point per metric.
+        connect_files: Gives a task its access to the store's real files.
     """
 
     keeps_file_trees = False
     keeps_history = True
+    connect_files: Callable[[], Files] = Files
 
     def __init__(self, spark: SparkSession, artifact_root: str | None):
         self.spark = spark
@@ -43,6 +46,10 @@ class Store(ABC):
     def append(self, **tables: DataFrame) -> None:
         """Adds rows to the named tables. A run must become visible only after everything that belongs to it."""
 
+    def narrow(self, tables: Tables, experiments: DataFrame) -> Tables:
+        """`tables`, told that only the runs of `experiments` will be used, for stores that can then fetch less."""
+        return tables
+
     def already_written(self, name: str) -> DataFrame:
         """The rows of a table that a restarted batch must not send again.
 
@@ -50,17 +57,15 @@ class Store(ABC):
         """
         return self.read().runs if name == "runs" else empty_table(self.spark, SCHEMAS[name])
 
-    def read_checked(self, names: Iterable[str] = ()) -> Tables:
-        """`read`, after making sure that the experiments can be read and the named tables can be opened.
+    def read_checked(self) -> Tables:
+        """`read`, after making sure that the store answers, by reading from its experiments.
 
         Raises:
-            StoreError: If they cannot.
+            StoreError: If it does not.
         """
         try:
             tables = self.read()
             tables.experiments.isEmpty()
-            for name in names:
-                tables[name]
         except (PySparkException, Py4JJavaError, OSError) as error:
             raise StoreError(f"Cannot read {self}") from error
         return tables

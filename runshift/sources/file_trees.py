@@ -10,6 +10,7 @@ import hashlib
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,18 +21,21 @@ from pyspark.sql.types import BooleanType
 from runshift.functions.paths import is_unsafe, join_path
 from runshift.model import LONG, SCHEMAS, TEXT, struct_of
 from runshift.operators.entries import union_all
+from runshift.operators.skew import salted_join
 from runshift.sources.filesystem import FILE_ERRORS, Files
 from runshift.sources.tasks import for_rows, map_rows
 from runshift.workspace import stage, stage_and_count, staging_folder, task_count
 
 ENTRIES_PER_WALK = 1_000
 
+Connect = Callable[[], Files]
+
 _WALKED = struct_of(run_id=TEXT, root=TEXT, path=TEXT, size=LONG, error=TEXT, unvisited=BooleanType())
 _MEASURED = struct_of(run_id=TEXT, path=TEXT, size=LONG, checksum=TEXT)
 _STAGED = struct_of(run_id=TEXT, path=TEXT, destination=TEXT, staged=TEXT, error=TEXT)
 
 
-def list_trees(runs: DataFrame, descend: Callable[[str], bool] | None = None) -> DataFrame:
+def list_trees(runs: DataFrame, connect: Connect = Files, descend: Callable[[str], bool] | None = None) -> DataFrame:
     """Every file under each run's `artifact_uri`: run_id, path, location, size and error.
 
     A task leaves a tree once it has seen `ENTRIES_PER_WALK` entries, and the directories it has not visited are dealt
@@ -42,7 +46,7 @@ def list_trees(runs: DataFrame, descend: Callable[[str], bool] | None = None) ->
     """
 
     def walk(directories: Iterator[tuple]) -> Iterator[tuple]:
-        files = Files()
+        files = connect()
         for run_id, root, start in directories:
             queue, seen = deque([start]), 0
             while queue and seen < ENTRIES_PER_WALK:
@@ -72,11 +76,14 @@ def list_trees(runs: DataFrame, descend: Callable[[str], bool] | None = None) ->
     return union_all(passes).select("run_id", "path", join_path("root", "path").alias("location"), "size", "error")
 
 
-def read_files(listing: DataFrame) -> DataFrame:
-    """The files of a listing as an artifacts table. Content is null where a file cannot be read."""
+def read_trees(runs: DataFrame, connect: Connect = Files) -> DataFrame:
+    """The files under each run's `artifact_uri` as an artifacts table, so each must fit in a row.
+
+    Content is null where a file cannot be read.
+    """
 
     def read(rows: Iterator[tuple]) -> Iterator[tuple]:
-        files = Files()
+        files = connect()
         for run_id, path, location in rows:
             try:
                 content = b"".join(files.chunks(location))
@@ -84,7 +91,7 @@ def read_files(listing: DataFrame) -> DataFrame:
                 content = None
             yield run_id, path, content
 
-    return map_rows(_spread(listing.select("run_id", "path", "location")), read, SCHEMAS["artifacts"])
+    return map_rows(_spread(list_trees(runs, connect).select("run_id", "path", "location")), read, SCHEMAS["artifacts"])
 
 
 def checksum_files(listing: DataFrame) -> DataFrame:
@@ -102,11 +109,6 @@ def checksum_files(listing: DataFrame) -> DataFrame:
     return map_rows(_spread(listing.select("run_id", "path", "location")), measure, _MEASURED)
 
 
-def read_trees(runs: DataFrame) -> DataFrame:
-    """The files under each run's `artifact_uri` as an artifacts table. Each file must fit in a row."""
-    return read_files(list_trees(runs))
-
-
 def write_files(pieces: DataFrame) -> None:
     """Writes one file per distinct `location`, holding the `content` of its rows, in any order.
 
@@ -122,12 +124,19 @@ def write_files(pieces: DataFrame) -> None:
     for_rows(rows.repartition(task_count(rows.sparkSession), "location").sortWithinPartitions("location"), write)
 
 
-def copy_trees(files: DataFrame, destinations: DataFrame, staging_parent: str | None = None) -> DataFrame:
+def copy_trees(
+    files: DataFrame,
+    destinations: DataFrame,
+    staging_parent: str | None = None,
+    connect_source: Connect = Files,
+    connect_target: Connect = Files,
+) -> DataFrame:
     """Copies each run's files under its destination, wholly or not at all.
 
     Files are first copied into a staging folder, under names private to the task attempt. Those of runs without any
-    error are then moved into place, and the staging folder is removed with whatever is left. A file that is already in
-    place at its full size is not copied again, so a restarted job goes on where it stopped.
+    error are then moved into place, and the staging folder is removed with whatever is left. Only a destination that
+    fails in the midst of those moves can keep part of a tree, and its run then has an error too. A file that is already
+    in place at its full size is not copied again, so a restarted job goes on where it stopped.
 
     Args:
         files: A listing from `list_trees`, or an artifacts table.
@@ -137,46 +146,62 @@ def copy_trees(files: DataFrame, destinations: DataFrame, staging_parent: str |
     Returns:
         One row per file: run_id, path, destination, error, and `copied`, which is false throughout a run with an error.
     """
-    spark = files.sparkSession
-    if "content" in files.columns:
-        unreadable = F.when(F.isnull("content"), F.concat(F.lit("unreadable: "), "path"))
-        files = files.dropDuplicates(["run_id", "path"]).withColumns(
-            {"location": F.lit(None).cast("string"), "size": F.octet_length("content"), "error": unreadable}
-        )
-    else:
-        files = files.withColumn("content", F.lit(None).cast("binary"))
-    known_error = F.coalesce("error", F.when(is_unsafe("path"), F.concat(F.lit("unsafe: "), "path")))
-    transfers = files.join(destinations, "run_id").select(
-        "run_id", "path", join_path("root", "path"), "location", "content", "size", known_error
-    )
-
-    with staging_folder(spark, staging_parent) as staging:
-        attempts = stage(map_rows(_spread(transfers), lambda rows: _stage_files(rows, staging), _STAGED))
-        broken = attempts.where("error IS NOT NULL").select("run_id", F.lit(False).alias("copied")).distinct()
-        outcomes = attempts.join(broken, "run_id", "left").fillna(True, ["copied"])
-        moves = _spread(outcomes.where("copied AND staged IS NOT NULL"))
-        for_rows(moves.select("staged", "destination"), _publish_files)
-    return outcomes.drop("staged")
+    with staging_folder(files.sparkSession, staging_parent) as staging:
+        fetch = partial(_stage_files, staging, connect_source, connect_target)
+        fetched = stage(map_rows(_transfers(files, destinations), fetch, _STAGED))
+        attempts = _spread(_with_verdicts(fetched)).select(*_STAGED.names, "copied")
+        moved = stage(map_rows(attempts, partial(_publish_files, connect_target), _STAGED))
+    return _with_verdicts(moved).drop("staged")
 
 
 def _spread(files: DataFrame) -> DataFrame:
     return files.repartition(task_count(files.sparkSession), "run_id", "path")
 
 
-def _stage_files(transfers: Iterator[tuple], staging: str) -> Iterator[tuple]:
-    files, attempt = Files(), uuid.uuid4().hex
+def _transfers(files: DataFrame, destinations: DataFrame) -> DataFrame:
+    """run_id, path, destination, location, content, size and known error of each file to copy."""
+    in_table = "content" in files.columns
+    paths = files.select("run_id", "path").distinct() if in_table else files
+    transfers = paths.join(destinations, "run_id")
+    if in_table:
+        # Bytes join last, on the keys that their repeats are removed by, so that they are shuffled only once.
+        unreadable = F.when(F.isnull("content"), F.concat(F.lit("unreadable: "), "path"))
+        transfers = files.dropDuplicates(["run_id", "path"]).join(transfers, ["run_id", "path"])
+        source = [F.lit(None).cast("string"), "content", F.octet_length("content")]
+    else:
+        unreadable = F.col("error")
+        transfers = _spread(transfers)
+        source = ["location", F.lit(None).cast("binary"), "size"]
+    error = F.coalesce(unreadable, F.when(is_unsafe("path"), F.concat(F.lit("unsafe: "), "path")))
+    return transfers.select("run_id", "path", join_path("root", "path"), *source, error)
+
+
+def _with_verdicts(attempts: DataFrame) -> DataFrame:
+    broken = attempts.where("error IS NOT NULL").select("run_id", F.lit(False).alias("copied")).distinct()
+    return salted_join(attempts, broken, "run_id", "left", spread_by="path").fillna(True, ["copied"])
+
+
+def _stage_files(
+    staging: str, connect_source: Connect, connect_target: Connect, transfers: Iterator[tuple]
+) -> Iterator[tuple]:
+    source, target, attempt = connect_source(), connect_target(), uuid.uuid4().hex
     for number, (run_id, path, destination, location, content, size, error) in enumerate(transfers):
         staged = None
         try:
-            if error is None and files.size(destination) != size:
+            if error is None and target.size(destination) != size:
                 staged = f"{staging}/{attempt}/{number // ENTRIES_PER_WALK}/{number}"
-                files.write(staged, [content] if location is None else files.chunks(location))
+                target.write(staged, [content] if location is None else source.chunks(location))
         except FILE_ERRORS as failure:
             error = f"transfer: {failure}"
         yield run_id, path, destination, staged, error
 
 
-def _publish_files(moves: Iterator[tuple]) -> None:
-    files = Files()
-    for staged, destination in moves:
-        files.publish(staged, destination)
+def _publish_files(connect: Connect, attempts: Iterator[tuple]) -> Iterator[tuple]:
+    target = connect()
+    for run_id, path, destination, staged, error, whole in attempts:
+        try:
+            if whole and staged:
+                target.publish(staged, destination)
+        except FILE_ERRORS as failure:
+            error = f"unwritable: {failure}"
+        yield run_id, path, destination, staged, error

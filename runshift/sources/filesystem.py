@@ -74,10 +74,6 @@ class Files:
                 return
         self.write(location, self.chunks(staged))
 
-    def make_directory(self, location: str) -> None:
-        filesystem, path = self._resolve(location)
-        filesystem.create_dir(path)
-
     def _prepare(self, location: str) -> tuple[fs.FileSystem, str]:
         filesystem, path = self._resolve(location)
         directory = (filesystem, posixpath.dirname(path))
