@@ -20,6 +20,8 @@ from runshift.workspace import new_folder
 # The batch under which a dump is migrated unless the caller names another. It is fixed so that reports repeat.
 CUTOVER = Batch("cutover", time_ms=1_760_000_000_000)
 
+_SQL_PACKAGE = f"{__package__}.sql"
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or new_folder(spark, "output")
@@ -59,10 +61,12 @@ def with_stored_counts(rows: DataFrame, target: Tables, *names: str) -> DataFram
     return with_counts(rows, counts.withColumnRenamed("run_id", "target_run_id"), "target_run_id")
 
 
-def result_sql(name: str, package: str = f"{__package__}.sql") -> str:
-    """The DuckDB statement of what a job returns, over views named like the dump's tables.
+def result_sql(name: str, package: str = _SQL_PACKAGE) -> str:
+    """The DuckDB statement of what a job returns, over views named like the dump's tables."""
+    return with_shared_definitions(files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
 
-    A statement may use the definitions in `sql/shared_definitions.sql`, which are put in front of it.
-    """
-    shared = files(f"{__package__}.sql").joinpath("shared_definitions.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{files(package).joinpath(f'{name}.sql').read_text(encoding='utf-8')})"
+def with_shared_definitions(statement: str) -> str:
+    """A statement behind the named subqueries of `sql/shared_definitions.sql`, so that it can use them."""
+    shared = files(_SQL_PACKAGE).joinpath("shared_definitions.sql").read_text(encoding="utf-8")
+    return f"{shared}SELECT * FROM (\n{statement})"

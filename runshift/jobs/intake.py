@@ -9,6 +9,7 @@ from runshift.functions.documents import parse_document
 from runshift.jobs.common import output_folder
 from runshift.model import ENTRY_KINDS
 from runshift.operators.documents import classify_deliveries
+from runshift.operators.experiments import name_conflicts
 from runshift.operators.inventory import count_keys, count_rows, with_counts
 from runshift.plans import intake
 from runshift.sources.documents import DocumentStore
@@ -21,6 +22,12 @@ def validate_source_store(spark: SparkSession, data_dir: str, *, output_dir: str
     return findings.withColumn("table_name", F.concat(F.lit("src_"), "table_name"))
 
 
+def experiment_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warns of names that look alike but do not match, of which a migration would make near-duplicate experiments."""
+    dump = Dump(spark, data_dir)
+    return name_conflicts(dump.source.experiments, dump.target.experiments)
+
+
 def quarantine_run_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Sets aside the exported documents that cannot be loaded, each with its reason."""
     dump = Dump(spark, data_dir)

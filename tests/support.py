@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import hashlib
 import math
 import os
 from collections import Counter
@@ -18,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from runshift import model
 from runshift.model import SCHEMAS, Tables
+from runshift.policy import Batch
 
 DUMP_SCHEMAS = {
     **{f"src_{name}": schema for name, schema in SCHEMAS.items()},
@@ -39,6 +41,10 @@ def at(minutes: float = 0) -> datetime.datetime:
     return datetime.datetime(2025, 1, 1, tzinfo=datetime.UTC) + datetime.timedelta(minutes=minutes)
 
 
+def new_run_id(batch: Batch, source_run_id: str) -> str:
+    return hashlib.md5(f"run:{batch.id}:{source_run_id}".encode()).hexdigest()
+
+
 def arrow_table(schema: StructType, rows) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
 
