@@ -1,4 +1,4 @@
-"""Checking a dump's source, and moving its runs in and out as JSON documents."""
+"""Checking a dump's source, bringing it up to date, and exporting it."""
 
 from __future__ import annotations
 
@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from runshift.functions.documents import parse_document
 from runshift.jobs.common import output_folder
-from runshift.model import ENTRY_KINDS
+from runshift.model import ENTRY_KINDS, SCHEMAS
 from runshift.operators.documents import classify_deliveries
 from runshift.operators.experiments import name_conflicts
 from runshift.operators.inventory import count_keys, count_rows, with_counts
+from runshift.operators.reports import stored_rows
 from runshift.plans import intake
 from runshift.sources.documents import DocumentStore
 from runshift.sources.dump import Dump
+from runshift.sources.folder import FolderStore
 
 
 def validate_source_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -52,6 +54,14 @@ def merge_run_documents(spark: SparkSession, data_dir: str, *, output_dir: str |
     return with_counts(shown, count_keys(tags=tables.tags, params=tables.params))
 
 
+def write_file_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Restores the source as a folder store that migrations can open, and counts each experiment's stored rows."""
+    store = FolderStore(spark, output_folder(spark, output_dir), create=True)
+    store.append(**Dump(spark, data_dir).source.open(*SCHEMAS))
+    stored = store.read()
+    return stored_rows(stored.experiments.select("experiment_id", "name"), stored)
+
+
 def export_run_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Exports the source as JSON lines, one document per run, and returns each line as stored with its key counts."""
     store = DocumentStore(spark, output_folder(spark, output_dir), create=True)

@@ -3,15 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runshift.jobs.common import CUTOVER, migration_of, output_folder, rehearsal_faults, with_stored_counts
+from runshift.jobs.common import (
+    CUTOVER,
+    dump_settings,
+    migration_of,
+    output_folder,
+    rehearsal_faults,
+    report_folder,
+    with_stored_counts,
+)
 from runshift.model import ACTIVE, Tables
-from runshift.operators import lineage, reports, selection
-from runshift.operators.entries import latest_point, tag_values
+from runshift.operators import lineage, reports, selection, sizing
+from runshift.operators.entries import latest_point, tag_values, union_all
 from runshift.operators.inventory import with_counts
 from runshift.operators.outcomes import lasting_faults, with_outcomes
 from runshift.plans import follow_ups, migration
@@ -27,7 +34,8 @@ def migrate_store(
     """Copies every experiment, run and file, tolerating file errors, and counts each experiment's runs."""
     dump = Dump(spark, data_dir)
     source, target = dump.source_store(), dump.target_store(output_dir)
-    return migration.migrate_store(source, target, all_experiments=True, batch=batch, **rehearsal_faults(dump)).results
+    report = migration.migrate_store(source, target, all_experiments=True, batch=batch, **dump_settings(dump, target))
+    return report.results
 
 
 def migrate_store_strict(
@@ -37,7 +45,7 @@ def migrate_store_strict(
     dump = Dump(spark, data_dir)
     target = dump.target_store(output_dir)
     report = migration.migrate_store(
-        dump.source_store(), target, all_experiments=True, policy=STRICT, batch=batch, **rehearsal_faults(dump)
+        dump.source_store(), target, all_experiments=True, policy=STRICT, batch=batch, **dump_settings(dump, target)
     )
     outcomes = with_stored_counts(report.outcomes, target.read_appended(), "tags", "files")
     return reports.with_run_counts(report.experiment_map, outcomes, tags="tags", files="files").select(
@@ -86,7 +94,7 @@ def migrate_experiment_by_name(
     target = dump.target_store(output_dir)
     selectors = {"experiment_id": experiment_id, "experiment_name": experiment_name}
     report = migration.migrate_store(
-        dump.source_store(), target, **selectors, overwrite=overwrite, batch=batch, **rehearsal_faults(dump)
+        dump.source_store(), target, **selectors, overwrite=overwrite, batch=batch, **dump_settings(dump, target)
     )
     after = target.read()
     selected = selection.select_experiments(dump.source.experiments, **selectors)
@@ -128,8 +136,8 @@ def migrate_runs_into_experiment(
     """Gathers all runs into one existing target experiment under the strict rules, and maps old ids to new."""
     dump = Dump(spark, data_dir)
     target = dump.target_store(output_dir)
-    job = migration.Migration(dump.source_store(), target, policy=STRICT, batch=batch, run_faults=dump.run_faults)
-    report = job.copy_runs(target_experiment_id)
+    settings = {"policy": STRICT, "batch": batch, "run_faults": dump.run_faults, "report_dir": report_folder(target)}
+    report = migration.Migration(dump.source_store(), target, **settings).copy_runs(target_experiment_id)
     written = target.read_appended()
     runs = written.runs.join(tag_values(written.tags, USER_TAG, "owner"), "run_id", "left")
     copies = report.run_map().join(runs.withColumnRenamed("run_id", "target_run_id"), "target_run_id")
@@ -153,17 +161,16 @@ def migrate_second_batch(
     second = replace(batch, id=f"{batch.id}-2")
 
     def run_counts(label: str) -> DataFrame:
+        # Counted at once, because Spark takes two reads of one folder within a plan to be the same.
         return stage(target.read().runs.groupBy("experiment_id").agg(F.count_distinct("run_id").alias(label)))
 
     before = run_counts("runs_before")
     migration_of(dump, target, batch=batch).copy_experiments(all_experiments=True)
     between = run_counts("runs_after_first")
     migration_of(dump, target, batch=second).copy_experiments(all_experiments=True)
-    counted = reduce(
-        lambda experiments, counts: with_counts(experiments, counts, "experiment_id"),
-        [before, between, run_counts("runs_after_second")],
-        target.read().experiments,
-    )
+    counted = target.read().experiments
+    for counts in (before, between, run_counts("runs_after_second")):
+        counted = with_counts(counted, counts, "experiment_id")
     created_by = (
         F.when(F.col("experiment_id") == batch.experiment_id("name"), 1)
         .when(F.col("experiment_id") == second.experiment_id("name"), 2)
@@ -178,6 +185,20 @@ def migrate_second_batch(
     )
 
 
+def migrate_experiments(
+    spark: SparkSession, data_dir: str, *, waves: int = 2, output_dir: str | None = None, batch: Batch = CUTOVER
+) -> DataFrame:
+    """Copies all experiments in waves of about equal work, each complete on the target before the next begins."""
+    dump = Dump(spark, data_dir)
+    job = migration_of(dump, dump.target_store(output_dir), batch=batch)
+    schedule = stage(sizing.assign_waves(sizing.experiment_work(dump.source), waves))
+    results = []
+    for wave in range(1, waves + 1):
+        report = job.copy_experiments(all_experiments=True, among=schedule.where(F.col("wave") == wave))
+        results.append(report.results.withColumn("wave", F.lit(wave)))
+    return union_all(results)
+
+
 def migrate_matching_runs(
     spark: SparkSession,
     data_dir: str,

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runshift.learning import durations, failures, linkage
-from runshift.operators.entries import nest_runs
 from runshift.operators.inventory import with_counts
 from runshift.sources.dump import Dump
 from runshift.workspace import concurrently, stage
@@ -50,8 +49,8 @@ def link_copies_to_sources(
     dump = Dump(spark, data_dir)
     sources, targets = concurrently(
         spark,
-        lambda: stage(linkage.run_facets(nest_runs(dump.source), dump.source.experiments)),
-        lambda: stage(linkage.run_facets(dump.target_runs, dump.target.experiments)),
+        lambda: stage(linkage.run_facets(dump.source)),
+        lambda: stage(linkage.run_facets(dump.target)),
     )
     pairs, is_early = stage(linkage.known_pairs(dump.ledger, sources, targets)), F.col("copied_at") < train_before
     model = linkage.fit_links(pairs.where(is_early), sources, targets)

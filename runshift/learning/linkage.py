@@ -15,10 +15,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runshift.operators.entries import nested_tag
+from runshift.model import ENTRY_KINDS, Tables
+from runshift.operators.entries import ENTRY_FIELDS, long_entries
 from runshift.operators.experiments import with_experiment_name
 from runshift.operators.skew import salted_join
 from runshift.policy import RUN_NAME_TAG, STORE_TAGS
@@ -45,25 +46,15 @@ class LinkModel:
         return sorted((subset for subset in every if self.log_odds(subset) > 0), key=self.log_odds, reverse=True)
 
 
-def run_facets(nested_runs: DataFrame, experiments: DataFrame) -> DataFrame:
-    """run_id, experiment_name and a hash per facet of the runs of known experiments. An empty facet is null."""
-
-    def of_value(value: Column) -> Column:
-        return F.when(value.isNotNull(), F.xxhash64(value))
-
-    def of_list(entries: Column) -> Column:
-        return F.when(F.size(entries) > 0, F.xxhash64(F.sort_array(entries)))
-
-    facets = {
-        "start_time": of_value(F.col("start_time")),
-        "status": of_value(F.col("status")),
-        "name": of_value(nested_tag(RUN_NAME_TAG)),
-        "tags": of_list(F.filter("tags", lambda tag: ~tag["key"].isin(RUN_NAME_TAG, *STORE_TAGS))),
-        "params": of_list(F.col("params")),
-        "metrics": of_list(F.col("metrics")),
-    }
-    hashed = nested_runs.select("run_id", "experiment_id", *[facets[facet].alias(facet) for facet in FACETS])
-    return with_experiment_name(hashed, experiments).drop("experiment_id")
+def run_facets(tables: Tables) -> DataFrame:
+    """run_id, experiment_name and a value or hash per facet of the runs of known experiments. An empty facet is null."""
+    is_name = (F.col("kind") == "tag") & (F.col("key") == RUN_NAME_TAG)
+    members = {name: (F.col("kind") == kind) & ~is_name for name, kind in ENTRY_KINDS.items()}
+    members["name"] = is_name & F.isnotnull("text_value")
+    hashes = [F.bit_xor(F.when(member, F.xxhash64(*ENTRY_FIELDS))).alias(facet) for facet, member in members.items()]
+    entries = long_entries(tables, STORE_TAGS).groupBy("run_id").agg(*hashes)
+    runs = with_experiment_name(tables.runs, tables.experiments)
+    return runs.join(entries, "run_id", "left").select("run_id", "experiment_name", *FACETS)
 
 
 def known_pairs(ledger: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:

@@ -43,6 +43,7 @@ SCHEMAS = {
     "metrics": struct_of(run_id=TEXT, key=TEXT, value=DOUBLE, step=LONG, logged_time=LONG),
     "artifacts": struct_of(run_id=TEXT, path=TEXT, content=T.BinaryType()),
 }
+RECORD_TABLES = ("experiments", "runs", "tags", "params", "metrics")
 RUN_COLUMNS = SCHEMAS["runs"].names
 
 # The three key-value tables of a run, each with the word for one of its entries.
@@ -95,9 +96,13 @@ class Tables:
             raise ValueError(f"A store has no table named {', '.join(sorted(unknown))}")
         return Tables(lambda name: tables[name] if name in tables else self[name])
 
+    def open(self, *names: str) -> dict[str, DataFrame]:
+        """The named tables, opened now."""
+        return {name: self[name] for name in names}
+
     def records(self) -> dict[str, DataFrame]:
         """Every table but the files, by name."""
-        return {name: self[name] for name in SCHEMAS if name != "artifacts"}
+        return self.open(*RECORD_TABLES)
 
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)

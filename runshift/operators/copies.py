@@ -86,7 +86,7 @@ def copy_artifacts(artifacts: DataFrame, copied: DataFrame, batch: Batch) -> Dat
     The files are chosen by path alone. Bytes are then shuffled once, by run and path, which both removes repeats and
     lines them up with the chosen paths.
     """
-    chosen = artifacts.select("run_id", "path").join(copied.select("run_id"), "run_id", "left_semi").distinct()
+    chosen = artifacts.select("run_id", "path").distinct().join(copied.select("run_id"), "run_id", "left_semi")
     files = artifacts.dropDuplicates(["run_id", "path"]).join(chosen, ["run_id", "path"], "left_semi")
     return files.withColumn("run_id", batch.run_id("run_id"))
 

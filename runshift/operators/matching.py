@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from runshift.functions.digests import digest_of_array, digest_of_rows, or_empty_digest
 from runshift.model import Tables
-from runshift.operators.entries import list_or_empty, nested_entries, nested_tag, tag_values
+from runshift.operators.entries import list_or_empty, nested_entries, nested_tag, tag_values, union_all
 from runshift.operators.experiments import with_experiment_name
 from runshift.operators.skew import salted_join
 from runshift.operators.verification import nested_content_digest
 from runshift.policy import RUN_NAME_TAG, STORE_TAGS
 from runshift.workspace import stage
 
-_MOMENT = ["experiment_name", "start_time"]
+# The tables that a copy fills after it is created, and that a half-written one has only in part.
+_KEYED_TABLES = ("params", "metrics")
 
 
 def duplicate_runs(target_runs: DataFrame, ignored_tags: Sequence[str] = STORE_TAGS) -> DataFrame:
@@ -80,73 +81,77 @@ def partial_copies(
 
     A suspect is an unlogged target run that is still 'RUNNING'. A source run explains it if they share experiment name
     and start time (their "moment") and the source's param and metric keys are a proper superset of the suspect's.
+    Runs with the same moment and keys have one "shape", and only distinct shapes are compared.
     """
-    logged = ledger.select(F.col("target_run_id").alias("run_id")).distinct()
-    unlogged = target_runs.where("status = 'RUNNING' AND start_time IS NOT NULL").join(logged, "run_id", "left_anti")
-    marked = [F.transform(list_or_empty(name), _marker(name)) for name in ("params", "metrics")]
-    described = unlogged.select("run_id", "experiment_id", "start_time", F.concat(*marked).alias("keys"))
-    suspects = stage(_with_shape(with_experiment_name(described, target_experiments)))
-
-    runs = with_experiment_name(source.runs, source.experiments).where("start_time IS NOT NULL")
-    moments = suspects.select(*_MOMENT).distinct()
-    runs = stage(salted_join(runs.select("run_id", *_MOMENT), moments, _MOMENT, "left_semi", spread_by="run_id"))
-    params, metrics = [
-        source[name].select("run_id", _marker(name)(source[name]).alias("key")) for name in ("params", "metrics")
-    ]
-    keys = (
-        params.unionByName(metrics)
-        .distinct()
-        .join(runs, "run_id", "left_semi")
-        .groupBy("run_id")
-        .agg(F.collect_list("key").alias("keys"))
+    suspects = stage(_suspects(target_experiments, target_runs, ledger))
+    keys = stage(_source_keys(source, suspects.select("moment").distinct()))
+    shape = digest_of_rows("moment", "key").alias("source_shape")
+    origins = stage(keys.groupBy("run_id").agg(shape, *_key_counts(prefix="source_")))
+
+    examples = origins.groupBy("source_shape").agg(F.min("run_id").alias("run_id"))
+    index = stage(keys.join(examples, "run_id").drop("run_id"))
+    contained = _contained_shapes(suspects.select("shape", F.inline("keys")).distinct(), index)
+    missing = [(F.col(f"source_{name}") - F.col(name)).alias(f"missing_{name}") for name in _KEYED_TABLES]
+    explanations = stage(
+        salted_join(origins, contained, "source_shape", spread_by="run_id")
+        .select("shape", F.col("run_id").alias("source_run_id"), *missing)
+        .where("missing_params + missing_metrics > 0")
     )
-    origins = stage(_with_shape(runs.join(keys, "run_id", "left")))
+    targets = suspects.select(F.col("run_id").alias("target_run_id"), "shape")
+    return salted_join(targets, explanations, "shape", spread_by="target_run_id").drop("shape")
+
+
+def _moment() -> Column:
+    return F.concat("start_time", F.lit(":"), "experiment_name").alias("moment")
+
+
+def _key_counts(prefix: str = "") -> list[Column]:
+    return [F.count_if(F.col("key").startswith(f"{name}:")).alias(prefix + name) for name in _KEYED_TABLES]
 
-    contained = _contained_shapes(suspects, origins)
-    explained = salted_join(
-        suspects.select(F.col("run_id").alias("target_run_id"), "shape"), contained, "shape", spread_by="target_run_id"
-    )
-    sources = origins.select(F.col("run_id").alias("source_run_id"), F.col("shape").alias("source_shape"))
-    pairs = salted_join(sources, explained, "source_shape", spread_by="source_run_id")
-    return pairs.select("target_run_id", "source_run_id", "missing_params", "missing_metrics")
 
+def _suspects(target_experiments: DataFrame, target_runs: DataFrame, ledger: DataFrame) -> DataFrame:
+    """run_id, moment, `keys` as pairs of moment and key, and their digest as `shape`.
 
-def _marker(table: str):
-    """Prefixes an entry's key with its table, so that params and metrics can share one set."""
-    return lambda entry: F.concat(F.lit(f"{table}:"), entry["key"])
+    Keys carry their table as a prefix. Every run also has the empty key, so that no set of keys is empty.
+    """
+    logged = ledger.select(F.col("target_run_id").alias("run_id")).distinct()
+    unlogged = target_runs.where("status = 'RUNNING' AND start_time IS NOT NULL").join(logged, "run_id", "left_anti")
+
+    def prefixed(table: str) -> Column:
+        return F.transform(list_or_empty(table), lambda entry: F.concat(F.lit(f"{table}:"), entry["key"]))
 
+    names = F.concat(F.array(F.lit("")), *map(prefixed, _KEYED_TABLES))
+    keys = F.transform(names, lambda key: F.struct(_moment(), key.alias("key")))
+    suspects = with_experiment_name(unlogged, target_experiments).select("run_id", _moment(), keys.alias("keys"))
+    return suspects.withColumn("shape", digest_of_array(F.col("keys"), "moment", "key"))
 
-def _with_shape(runs: DataFrame) -> DataFrame:
-    """Adds `shape`, a digest of a run's moment and keys. All sets get a common member, so that none is empty."""
-    keys = F.sort_array(F.array_append(F.coalesce("keys", F.array().cast("array<string>")), ""))
-    shaped = runs.select("run_id", *_MOMENT, keys.alias("keys"))
-    return shaped.withColumn("shape", F.sha2(F.to_json(F.struct(*_MOMENT, "keys")), 256))
 
+def _source_keys(source: Tables, moments: DataFrame) -> DataFrame:
+    """run_id, key and moment of the source runs at any of `moments`, with keys as in `_suspects`."""
+    named = with_experiment_name(source.runs.where("start_time IS NOT NULL"), source.experiments)
+    runs = salted_join(named.select("run_id", _moment()), moments, "moment", "left_semi", spread_by="run_id")
+    keys = [source[name].select("run_id", F.concat(F.lit(f"{name}:"), "key").alias("key")) for name in _KEYED_TABLES]
+    return union_all([source.runs.select("run_id", F.lit("").alias("key")), *keys]).distinct().join(runs, "run_id")
 
-def _contained_shapes(suspects: DataFrame, origins: DataFrame) -> DataFrame:
-    """Each suspect shape with the source shapes of its moment that have all its keys and more.
 
-    A superset must hold the suspect's rarest key, so only the shapes that do are compared. Nothing is missed.
+def _contained_shapes(wanted: DataFrame, index: DataFrame) -> DataFrame:
+    """Each suspect `shape`, with its numbers of params and metrics, and every `source_shape` that has all its keys.
+
+    Both tables have one row per shape and key. A superset must hold the suspect's rarest key, so only the shapes that
+    do are checked, and nothing is missed.
     """
-    posting = [*_MOMENT, "key"]
-    small = suspects.drop("run_id").distinct()
-    large = origins.select(*_MOMENT, F.col("shape").alias("source_shape"), F.col("keys").alias("all_keys")).distinct()
-    index = large.select(*_MOMENT, "source_shape", F.explode("all_keys").alias("key"))
-    wanted = small.select(*_MOMENT, "shape", F.explode("keys").alias("key"))
+    posting = ["moment", "key"]
     rarest = (
         salted_join(wanted, index.groupBy(*posting).count(), posting, "left", spread_by="shape")
-        .groupBy(*_MOMENT, "shape")
-        .agg(F.min(F.struct("count", "key"))["key"].alias("key"))
+        .groupBy("shape")
+        .agg(F.min(F.struct("count", *posting)).alias("rarest"), F.count("*").alias("needed"))
+        .select("shape", "needed", "rarest.moment", "rarest.key")
     )
-
-    def missing(table: str) -> Column:
-        lacking = F.filter(F.array_except("all_keys", "keys"), lambda key: key.startswith(f"{table}:"))
-        return F.size(lacking).cast("long").alias(f"missing_{table}")
-
+    candidates = salted_join(index, rarest, posting, spread_by="source_shape").drop(*posting)
     return (
-        salted_join(index, rarest, posting, spread_by="source_shape")
-        .join(small.select("shape", "keys"), "shape")
-        .join(large.select("source_shape", "all_keys"), "source_shape")
-        .where((F.size("all_keys") > F.size("keys")) & (F.size(F.array_except("keys", "all_keys")) == 0))
-        .select("shape", "source_shape", missing("params"), missing("metrics"))
+        candidates.join(wanted, "shape")
+        .join(index, ["source_shape", "key"], "left_semi")
+        .groupBy("shape", "source_shape", "needed")
+        .agg(F.count("*").alias("found"), *_key_counts())
+        .where("found = needed")
     )

@@ -130,9 +130,8 @@ def loss_report(source: Tables, outcomes: DataFrame, policy: Policy) -> DataFram
     )
 
 
-def stored_rows(experiment_map: DataFrame, written: Tables) -> DataFrame:
-    """Per migrated experiment, its rows in each of the target's `written` tables. A row stored twice counts twice."""
-    counts = count_rows(tags=written.tags, params=written.params, metrics=written.metrics, files=written.artifacts)
+def stored_rows(experiments: DataFrame, stored: Tables) -> DataFrame:
+    """Adds to each experiment_id its number of rows in each of the `stored` tables. A repeated row counts each time."""
+    counts = count_rows(tags=stored.tags, params=stored.params, metrics=stored.metrics, files=stored.artifacts)
     amounts = {"runs": F.lit(1), **{name: name for name in ("tags", "params", "metrics", "files")}}
-    experiments = experiment_map.select("experiment_name", F.col("target_experiment_id").alias("experiment_id"))
-    return totals_per_experiment(experiments, with_counts(written.runs, counts), **amounts).drop("experiment_id")
+    return totals_per_experiment(experiments, with_counts(stored.runs, counts), **amounts)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runshift.workspace import stage
+from runshift.workspace import is_broadcast_size, stage
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
@@ -22,12 +22,14 @@ def salted_join(
 
     Each frequent key gets salts in proportion to its rows, and only its `lookup` rows are repeated, once per salt. The
     result is that of a plain join. The broadcast list has at most `MAX_SALTED_KEYS` rows; a key beyond it holds under
-    a thousandth of the rows and joins unsalted.
+    a thousandth of the rows and joins unsalted. A `lookup` that is small enough for Spark to broadcast needs no salt.
 
     Args:
         spread_by: A column of `rows` that varies within a key. Salts are its hash, so retried tasks agree on them.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    if is_broadcast_size(lookup):
+        return rows.join(lookup, keys, how)
     frequent = F.broadcast(
         rows.groupBy(*keys)
         .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
@@ -45,15 +47,15 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def evenly_salted_join(
-    rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner", *, spread_by: str, salts: int = EVEN_SALTS
-) -> DataFrame:
+def evenly_salted_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner", *, spread_by: str) -> DataFrame:
     """Like `salted_join`, with the same number of salts for every key.
 
     For `rows` that cannot be counted first, such as a stream, or that cost too much to compute twice.
     """
-    left = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
-    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    if is_broadcast_size(lookup):
+        return rows.join(lookup, on, how)
+    left = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(EVEN_SALTS)))
+    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(EVEN_SALTS - 1))))
     return left.join(right, [on, "_salt"], how).drop("_salt")
 
 

@@ -81,6 +81,7 @@ def replace_runs(
     )
     kept = Tables.of(spark, experiments=kept_experiments, **flatten_runs(kept_runs))
     target = FolderStore(spark, f"{output_dir}/copied", create=True, base=kept)
+    settings.setdefault("report_dir", f"{output_dir}/reports")
     report = Migration(source, target, **settings).copy_experiments(all_experiments=True)
 
     after = target.read()

@@ -88,11 +88,13 @@ class Migration:
         all_experiments: bool = False,
         experiment_id: str | None = None,
         experiment_name: str | None = None,
+        among: DataFrame | None = None,
         choose_runs: Callable[[Tables], DataFrame] | None = None,
     ) -> MigrationReport:
         """Copies the selected experiments into those of the same name, creating the ones that the target lacks.
 
         Args:
+            among: Narrows the selection to the experiment_id values of a table, such as one wave.
             choose_runs: Picks runs from the source's tables; by default all. Columns it adds show in the outcomes.
         """
         attempt = begin_attempt(self)
@@ -102,6 +104,8 @@ class Migration:
             experiment_id=experiment_id,
             experiment_name=experiment_name,
         )
+        if among is not None:
+            selected = selected.join(among.select("experiment_id"), "experiment_id", "left_semi")
         if self.experiment_faults is not None:
             selected = without_faulted(selected, self.experiment_faults)
         experiment_map = attempt.record("experiment_map", attempt.map_experiments(selected))

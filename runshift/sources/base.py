@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from runshift.model import SCHEMAS, Tables, empty_table
+from runshift.model import RECORD_TABLES, SCHEMAS, Tables, empty_table
 from runshift.sources.filesystem import Files
 from runshift.workspace import concurrently
 
@@ -33,6 +33,8 @@ class Store(ABC):
     keeps_file_trees = False
     keeps_history = True
     connect_files: Callable[[], Files] = Files
+    # Tables that open without being read, which is not so for those that a store must first list, parse or fetch.
+    _checked_tables: tuple[str, ...] = ()
 
     def __init__(self, spark: SparkSession, artifact_root: str | None):
         self.spark = spark
@@ -58,14 +60,15 @@ class Store(ABC):
         return self.read().runs if name == "runs" else empty_table(self.spark, SCHEMAS[name])
 
     def read_checked(self) -> Tables:
-        """`read`, after making sure that the store answers, by reading from its experiments.
+        """`read`, after making sure that the experiments can be read and the `_checked_tables` opened.
 
         Raises:
-            StoreError: If it does not.
+            StoreError: If they cannot.
         """
         try:
             tables = self.read()
             tables.experiments.isEmpty()
+            tables.open(*self._checked_tables)
         except (PySparkException, Py4JJavaError, OSError) as error:
             raise StoreError(f"Cannot read {self}") from error
         return tables
@@ -74,6 +77,8 @@ class Store(ABC):
 class TableStore(Store):
     """A store of separate tables without a shared transaction."""
 
+    _checked_tables = RECORD_TABLES
+
     @abstractmethod
     def read_table(self, name: str) -> DataFrame:
         """One table, with its declared schema."""
@@ -100,6 +105,8 @@ class TableStore(Store):
 class ReadOnlyStore(Store):
     """Any DataFrames as the source of a migration."""
 
+    _checked_tables = RECORD_TABLES
+
     def __init__(self, spark: SparkSession, tables: Tables):
         super().__init__(spark, artifact_root=None)
         self._tables = tables

@@ -61,13 +61,17 @@ class Dump:
         """The target, ready to be appended to. New rows go to `output_dir`, by default a new shared folder."""
         return FolderStore(self.spark, output_dir or new_folder(self.spark, "target"), create=True, base=self.target)
 
+    @cached_property
+    def _flat_target(self) -> dict[str, DataFrame]:
+        return flatten_runs(self.target_runs)
+
     def _target_table(self, name: str) -> DataFrame:
         if name == "experiments":
             return self._read("tgt_experiments", SCHEMAS[name])
         if name == "artifacts":
             # The snapshot lists the target's files but does not hold their bytes.
             return empty_table(self.spark, SCHEMAS[name])
-        return flatten_runs(self.target_runs)[name]
+        return self._flat_target[name]
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -84,6 +84,8 @@ class Files:
 
     def _resolve(self, location: str) -> tuple[fs.FileSystem, str]:
         scheme, authority, path = _LOCATION.fullmatch(location).groups()
+        if not (authority or path.startswith("/")):
+            raise OSError(f"A relative location would differ from one executor to the next: {location}")
         origin = (_SCHEME_ALIASES.get(scheme, scheme or "file"), authority or "")
         if origin not in self._connections:
             self._connections[origin] = fs.FileSystem.from_uri("{}://{}/".format(*origin))

@@ -15,7 +15,7 @@ from runshift.operators.inventory import totals_per_experiment
 from runshift.operators.skew import salted_join
 from runshift.streaming.job import StreamJob, with_first_sightings
 from runshift.streaming.upserts import last_per
-from runshift.workspace import stage
+from runshift.workspace import stage, staging_folder
 
 
 class CopyThroughput(StreamJob):
@@ -66,7 +66,8 @@ class MigrationProgress(StreamJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         # Staging runs the stateful plan to its end, which a join with an empty table would not.
-        self._store(stage(rows).join(self._totals, "experiment_id"), batch_id)
+        with staging_folder(self.spark) as staging:
+            self._store(stage(rows, staging).join(self._totals, "experiment_id"), batch_id)
 
     @cached_property
     def _totals(self) -> DataFrame:

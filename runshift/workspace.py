@@ -85,16 +85,18 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Computes `rows` once and cuts their lineage. The table is removed when the application ends.
+def stage(rows: DataFrame, staging: str | None = None) -> DataFrame:
+    """Computes `rows` once and cuts their lineage.
 
-    A written table has a known size, unlike a cached one, so Spark broadcasts it exactly when it is small.
+    A written table has a known size, unlike a cached one, so Spark broadcasts it exactly when it is small. The table
+    lasts as long as the `staging_folder` that it is put in, or else until the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = new_folder(spark, "stage", staging)
     staged = write_table(rows, path)
-    filesystem, location = _locate(spark, path)
-    filesystem.deleteOnExit(location)
+    if staging is None:
+        filesystem, location = _locate(spark, path)
+        filesystem.deleteOnExit(location)
     return staged
 
 
@@ -115,7 +117,13 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work that its row sizes do not predict, such as opening files."""
-    return spark.sparkContext.defaultParallelism
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def is_broadcast_size(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 def _locate(spark: SparkSession, path: str):

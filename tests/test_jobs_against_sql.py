@@ -6,7 +6,8 @@ import pytest
 
 from runshift.cli import dump_jobs
 from runshift.jobs.common import result_sql
-from tests.support import assert_matches_sql, sample_dump
+from runshift.operators import skew
+from tests.support import assert_matches_sql, sample_dump, settings
 
 JOBS = dump_jobs()
 SQL_FILES = {file.name.removesuffix(".sql") for file in files("runshift.jobs.sql").iterdir()} - {"shared_definitions"}
@@ -32,8 +33,10 @@ def test_on_the_sample_dump(spark, name):
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_dump, name):
-    assert_matches_sql(JOBS[name](spark, odd_dump), result_sql(STATEMENTS[name]), odd_dump)
+def test_on_odd_rows_with_the_joins_of_a_large_store(spark, odd_dump, monkeypatch, name):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(JOBS[name](spark, odd_dump), result_sql(STATEMENTS[name]), odd_dump)
 
 
 @pytest.mark.parametrize("name", JOBS)

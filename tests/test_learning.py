@@ -7,7 +7,6 @@ import pytest
 
 from runshift.jobs import predictions
 from runshift.learning import durations, linkage
-from runshift.model import NESTED_RUNS
 from tests.support import assert_rows, frame, sample_dump, tables_of
 
 
@@ -81,8 +80,9 @@ def test_later_ledger_entries_change_no_link(spark, tmp_path):
 
 def test_twins_share_the_score_and_strangers_get_no_source(spark):
     def facets(*runs):
-        nested = [(run_id, "1", "FINISHED", start, None, None, None, None, [("seed", seed)]) for run_id, start, seed in runs]
-        return linkage.run_facets(frame(spark, NESTED_RUNS, nested), tables_of(spark, experiments=[("1", "e")]).experiments)
+        rows = [(run_id, "1", "FINISHED", start_time) for run_id, start_time, _ in runs]
+        params = [(run_id, "seed", seed) for run_id, _, seed in runs]
+        return linkage.run_facets(tables_of(spark, experiments=[("1", "e")], runs=rows, params=params))
 
     sources = facets(("twin a", 1, "7"), ("twin b", 2, "7"))
     targets = facets(("timed", 2, "7"), ("untimed", None, "7"), ("own", 3, "8"))
