@@ -79,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=dump_jobs(), metavar="name", help="as listed by 'jobs'")
     job.add_argument("data_dir", help="the dump's folder")
     job.add_argument("settings", nargs="*", metavar="KEY=VALUE", help="the job's keyword arguments")
-    job.add_argument("--save", metavar="FOLDER", help="write the job's whole report as Parquet, rather than show its top")
+    job.add_argument("--save", metavar="FOLDER", help="write the whole report as Parquet, rather than show its top")
 
     commands.add_parser("jobs", help="list the jobs over a dump").set_defaults(command=_list_jobs)
     return parser

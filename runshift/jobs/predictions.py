@@ -16,7 +16,9 @@ RUNS_TRAINED_BEFORE = datetime(2025, 4, 1, tzinfo=UTC)
 COPIES_TRAINED_BEFORE = datetime(2025, 6, 1, tzinfo=UTC)
 
 
-def predict_copy_failure(spark: SparkSession, data_dir: str, *, train_before: datetime = RUNS_TRAINED_BEFORE) -> DataFrame:
+def predict_copy_failure(
+    spark: SparkSession, data_dir: str, *, train_before: datetime = RUNS_TRAINED_BEFORE
+) -> DataFrame:
     """Gives each run its `risk` of a fault, learned from the rehearsal of the runs that started before a date."""
     dump = Dump(spark, data_dir)
     faulty = dump.run_faults.select("run_id", F.lit(True).alias("faulty")).distinct()

@@ -47,7 +47,7 @@ class LinkModel:
 
 
 def run_facets(tables: Tables) -> DataFrame:
-    """run_id, experiment_name and a value or hash per facet of the runs of known experiments. An empty facet is null."""
+    """run_id, experiment_name and a value or hash per facet, for runs of known experiments. An empty facet is null."""
     is_name = (F.col("kind") == "tag") & (F.col("key") == RUN_NAME_TAG)
     members = {name: (F.col("kind") == kind) & ~is_name for name, kind in ENTRY_KINDS.items()}
     members["name"] = is_name & F.isnotnull("text_value")
@@ -58,7 +58,7 @@ def run_facets(tables: Tables) -> DataFrame:
 
 
 def known_pairs(ledger: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
-    """The logged copies whose two runs exist in equally named experiments, with a flag per facet on which they agree."""
+    """The logged copies whose two runs exist in equally named experiments, and whether they agree on each facet."""
 
     def side(facets: DataFrame, name: str) -> DataFrame:
         return facets.select(F.col("run_id").alias(f"{name}_run_id"), F.struct("experiment_name", *FACETS).alias(name))
@@ -103,7 +103,8 @@ def link_runs(model: LinkModel, sources: DataFrame, targets: DataFrame) -> DataF
     Equally likely sources share the score, and the smallest id is named.
     """
     subsets = model.convincing() or [FACETS]
-    groups = _lookup_keys(sources, subsets).groupBy(*_KEY).agg(F.min("run_id").alias("first"), F.count("*").alias("ties"))
+    source_keys = _lookup_keys(sources, subsets)
+    groups = source_keys.groupBy(*_KEY).agg(F.min("run_id").alias("first"), F.count("*").alias("ties"))
     found = salted_join(_lookup_keys(targets, subsets), groups, _KEY, spread_by="run_id")
     best = found.groupBy("run_id").agg(F.min(F.struct("subset", "first", "ties")).alias("best"))
     probabilities = F.lit([1 / (1 + math.exp(-model.log_odds(subset))) for subset in subsets])

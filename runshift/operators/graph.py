@@ -139,4 +139,4 @@ def _small_star(stars: DataFrame) -> DataFrame:
     met = salted_join(stars, _lowest_neighbours(stars), "high", spread_by="low")
     stays = F.col("low") == F.col("lowest")
     high = F.when(stays, F.col("high")).otherwise(F.col("low"))
-    return _merged(met.select(high.alias("high"), F.col("lowest").alias("low"), (F.col("moved") | ~stays).alias("moved")))
+    return _merged(met.select(high, "lowest", F.col("moved") | ~stays).toDF("high", "low", "moved"))

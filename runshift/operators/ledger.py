@@ -47,7 +47,7 @@ def newest_live_copies(ledger: DataFrame, target_runs: DataFrame) -> DataFrame:
 
 
 def audit_ledger(ledger: DataFrame, source_runs: DataFrame, target_runs: DataFrame) -> DataFrame:
-    """Each distinct entry with its number among its source's copies, the batch before it, and which runs still exist."""
+    """Each distinct entry with its number among its source's copies, the batch before it, and which runs exist."""
     entries = ledger.drop("duration_ms").distinct()
     numbered = with_position(entries, group=["source_run_id"], order=["copied_at", "target_run_id"])
     previous = numbered.where("position + 1 < group_size").select(

@@ -74,7 +74,7 @@ def dependency_closure(tables: Tables, runs: DataFrame, parent_tag: str = PARENT
 
 
 def fallout(tables: Tables, copied: DataFrame, parent_tag: str = PARENT_TAG) -> DataFrame:
-    """The `copied` runs that depend, however indirectly, on one that is not, with the `hops` to the nearest such run."""
+    """The `copied` runs that depend, however indirectly, on one that is not, with the `hops` to the nearest."""
     left_behind = tables.runs.join(copied, "run_id", "left_anti").select(F.col("run_id").alias("node"))
     reached = graph.nearest_seeds(stage(dependencies(tables, parent_tag)), stage(left_behind), backwards=True)
     return reached.where("hops > 0").select(F.col("node").alias("run_id"), "hops", F.col("seed").alias("cause_run_id"))

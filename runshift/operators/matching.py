@@ -44,7 +44,7 @@ def duplicate_runs(target_runs: DataFrame, ignored_tags: Sequence[str] = STORE_T
 def recover_run_map(
     source: Tables, target_experiments: DataFrame, target_runs: DataFrame, name_tag: str = RUN_NAME_TAG
 ) -> DataFrame:
-    """Per target run, the number of source runs with its experiment name, run name and params, and the one if unique."""
+    """Per target run, how many source runs share its experiment name, run name and params, and which if only one."""
     identity = ["experiment_name", "run_name", "param_digest"]
     params = source.params.distinct().groupBy("run_id").agg(digest_of_rows("key", "value").alias("param_digest"))
     candidates = (

@@ -30,7 +30,7 @@ def file_faults(artifacts: DataFrame) -> DataFrame:
 
 
 def lasting_faults(faults: DataFrame, transient: Sequence[str] = TRANSIENT_ERRORS) -> DataFrame:
-    """The faults that a retry meets again: all but those whose error starts with a transient word, in any ASCII case."""
+    """The faults that a retry meets again: all whose error does not start with a transient word, in any ASCII case."""
     pattern = "(?i)^(?:" + "|".join(rf"\Q{word}\E" for word in transient) + ")"
     return faults.where(F.col("error").isNull() | ~F.col("error").rlike(pattern)) if transient else faults
 

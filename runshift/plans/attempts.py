@@ -80,9 +80,8 @@ class Attempt(ABC):
         source = self.migration.source
         sound = stage(_without_any_fault(runs, faults).select("run_id", "artifact_uri", "root"))
         files = list_trees(sound, source.connect_files) if source.keeps_file_trees else self.source.artifacts
-        copied = copy_trees(
-            files, sound.drop("artifact_uri"), self.target.artifact_root, source.connect_files, self.target.connect_files
-        )
+        connections = source.connect_files, self.target.connect_files
+        copied = copy_trees(files, sound.drop("artifact_uri"), self.target.artifact_root, *connections)
         return as_faults(copied.where("error IS NOT NULL"), FILE_STAGE, F.col("error"))
 
     def _entries(self, copied: DataFrame, pending: DataFrame) -> dict[str, DataFrame]:
@@ -150,7 +149,8 @@ class ServerAttempt(Attempt):
 
     def map_experiments(self, selected: DataFrame) -> DataFrame:
         mapped = super().map_experiments(selected)
-        created = self.target.create_experiments(mapped.where("matched_id IS NULL").select("experiment_name").distinct())
+        missing = mapped.where("matched_id IS NULL").select("experiment_name").distinct()
+        created = self.target.create_experiments(missing)
         self.record("refused_experiments", created.where("error IS NOT NULL").drop("experiment_id"))
         return (
             mapped.join(created, "experiment_name", "left")

@@ -23,7 +23,7 @@ from runshift.workspace import concurrently, stage, write_table
 def copy_new_runs(migration: Migration, ledger: Ledger) -> DataFrame:
     """Copies the runs, of all experiments, that have no live copy yet, and logs the new copies.
 
-    The ledger is written last. If the job stops before that, run the same batch again: it finds its copies and logs them.
+    The ledger is written last. If the job stops before that, the same batch run again finds its copies and logs them.
 
     Returns:
         Per run of a migrated experiment: source_run_id, action ('skipped', 'failed' or 'copied'), existing_run_id (its
@@ -50,7 +50,9 @@ def copy_new_runs(migration: Migration, ledger: Ledger) -> DataFrame:
 def retry_runs(migration: Migration, failed_runs: DataFrame) -> MigrationReport:
     """Attempts again only the runs in an earlier report's `failed_runs`; the outcomes keep their `first_stage`."""
     again = failed_runs.select(F.col("failed_run_id").alias("run_id"), F.col("stage").alias("first_stage"))
-    return migration.copy_experiments(all_experiments=True, choose_runs=lambda source: source.runs.join(again, "run_id"))
+    return migration.copy_experiments(
+        all_experiments=True, choose_runs=lambda source: source.runs.join(again, "run_id")
+    )
 
 
 def replace_runs(
@@ -89,9 +91,10 @@ def replace_runs(
     counted = totals_per_experiment(counted, target_runs, runs_before=F.lit(1))
     migrated = report.experiment_map.select(F.col("target_experiment_id").alias("experiment_id"), "created").distinct()
     removed = F.when(F.isnull("created"), 0).otherwise(F.col("runs_before"))
+    action = F.when(F.isnull("created"), "untouched").when(F.col("created"), "created").otherwise("replaced")
     return target, counted.join(migrated, "experiment_id", "left").select(
         "name",
-        F.when(F.isnull("created"), "untouched").when(F.col("created"), "created").otherwise("replaced").alias("action"),
+        action.alias("action"),
         removed.alias("runs_removed"),
         (F.col("runs_after") - F.col("runs_before") + removed).alias("runs_added"),
         "runs_after",

@@ -166,16 +166,25 @@ def _create_experiment(server: Server, name: str) -> Iterator[tuple]:
 
 
 def _open_run(
-    server: Server, key: str, experiment_id: str, start_time: int, logged_time: int, tags: list, params: list, metrics: list
+    server: Server,
+    key: str,
+    experiment_id: str,
+    start_time: int,
+    logged_time: int,
+    tags: list[dict],
+    params: list[dict],
+    metrics: list[dict],
 ) -> Iterator[tuple]:
     def find_or_create() -> dict:
         for page in _run_pages(server, experiment_id, f"tags.`{COPY_KEY_TAG}` = '{key}'", "ACTIVE_ONLY", 1):
             for run in page.get("runs", []):
                 return run["info"]
         marked = [*(tag for tag in tags if tag["key"] != COPY_KEY_TAG), {"key": COPY_KEY_TAG, "value": key}]
-        return server.post_once("runs/create", experiment_id=experiment_id, start_time=start_time, tags=marked)["run"]["info"]
+        created = server.post_once("runs/create", experiment_id=experiment_id, start_time=start_time, tags=marked)
+        return created["run"]["info"]
 
-    points = [{**metric, "value": _json_number(metric["value"]), "timestamp": logged_time, "step": 0} for metric in metrics]
+    moment = {"timestamp": logged_time, "step": 0}
+    points = [{"key": metric["key"], "value": _json_number(metric["value"]), **moment} for metric in metrics]
     info, step, failure = {}, "create", (None, None)
     try:
         info = with_retries(find_or_create)

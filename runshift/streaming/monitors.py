@@ -99,7 +99,9 @@ class FaultBursts(StreamJob):
             faults.dropDuplicates()
             .join(self._runs.select("run_id", "experiment_id"), "run_id")
             .groupBy("experiment_id", _period_start("logged_at", self._gap).alias("period"), "run_id")
-            .agg(F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"), F.count("*").alias("faults"))
+            .agg(
+                F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"), F.count("*").alias("faults")
+            )
         )
 
     def result(self) -> DataFrame:

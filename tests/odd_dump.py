@@ -93,8 +93,9 @@ def odd_rows(seed: int, run_count: int = 120) -> dict[str, list[tuple]]:
     def flat(name: str) -> list[tuple]:
         return _with_repeats(rng, [(run_id, *row) for run_id in owners for row in held[run_id][name]])
 
+    minutes = [0, 5, 10, 20, 30.001, 60, 69]
     faults = [
-        (rng.choice(owners[::3]), rng.choice(STAGES), rng.choice(ERRORS), at(rng.choice([0, 5, 10, 20, 30.001, 60, 69])))
+        (rng.choice(owners[::3]), rng.choice(STAGES), rng.choice(ERRORS), at(rng.choice(minutes)))
         for _ in range(run_count // 2)
     ]
     return {

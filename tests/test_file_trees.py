@@ -52,7 +52,9 @@ def test_a_file_that_cannot_be_read_keeps_its_whole_run_back(spark, tmp_path):
     listing = list_trees(runs_in(spark, tmp_path / "old", "torn", "whole"))
     vanished = frame(spark, listing.schema.simpleString(), [("torn", "b", f"{tmp_path}/old/torn/b", 1)])
     copied = copy_trees(listing.union(vanished), runs_in(spark, tmp_path / "new", "torn", "whole", column="root"))
-    assert_rows(copied.select("run_id", "path", "copied"), [("torn", "a", False), ("torn", "b", False), ("whole", "a", True)])
+    assert_rows(
+        copied.select("run_id", "path", "copied"), [("torn", "a", False), ("torn", "b", False), ("whole", "a", True)]
+    )
     assert files_under(tmp_path / "new") == {"whole/a": b"2"}
 
 
@@ -87,14 +89,18 @@ def test_publishing_a_file_can_be_repeated(tmp_path):
 @pytest.mark.parametrize(("policy", "arrives"), [(STRICT, False), (TOLERANT, True)])
 def test_storage_that_cannot_be_reached_is_a_file_fault(spark, tmp_path, policy, arrives):
     write_tree(tmp_path / "old", {"a": b"1"})
-    runs = [("near", "1", "FINISHED", 1, 2, "active", f"{tmp_path}/old"), ("far", "1", "FINISHED", 1, 2, "active", "nowhere://x")]
+    roots = {"near": f"{tmp_path}/old", "far": "nowhere://x", "relative": "old"}
+    runs = [(run_id, "1", "FINISHED", 1, 2, "active", root) for run_id, root in roots.items()]
     source, target = [
         FolderStore(spark, f"{tmp_path}/{side}", create=True, artifact_root=f"{tmp_path}/files") for side in ("s", "t")
     ]
     source.append(**tables_of(spark, experiments=[("1", "e", None, "active")], runs=runs).records())
     report = migrate_store(source, target, all_experiments=True, policy=policy, batch=Batch("b"))
 
-    assert_rows(report.outcomes.select("run_id", "ok", "files_lost"), [("near", True, False), ("far", arrives, arrives)])
+    assert_rows(
+        report.outcomes.select("run_id", "ok", "files_lost"),
+        [("near", True, False), ("far", arrives, arrives), ("relative", arrives, arrives)],
+    )
     experiment_id = report.results.first().target_experiment_id
     assert files_under(tmp_path / "files") == {f"{experiment_id}/{new_run_id(report.batch, 'near')}/artifacts/a": b"1"}
 
@@ -103,7 +109,8 @@ def test_a_transfer_accounts_for_every_file(spark, tmp_path):
     run_ids = ["fine", "bad", "faulted"]
     write_tree(tmp_path / "old", {f"{run_id}/a": b"abc" for run_id in run_ids})
     destinations = runs_in(spark, tmp_path / "new", *run_ids, column="destination")
-    bad = frame(spark, "run_id string, path string, problem string", [("bad", "/x", "unsafe"), ("ghost", "y", "unreadable")])
+    problems = [("bad", "/x", "unsafe"), ("ghost", "y", "unreadable")]
+    bad = frame(spark, "run_id string, path string, problem string", problems)
     faults = frame(spark, RUN_FAULTS, [("faulted", "artifacts", None, at()), ("fine", "params", None, at())])
     assert_rows(
         transfer_trees(runs_in(spark, tmp_path / "old", *run_ids).join(destinations, "run_id"), bad, faults),

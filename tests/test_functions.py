@@ -62,7 +62,8 @@ def test_plain_names_ignore_case_outer_spaces_and_unicode_form(spark):
 
 def test_no_beginning_or_extension_of_a_document_is_well_formed(spark):
     # All but the first are damaged on purpose.
-    whole = json.dumps({"info": {"run_id": "r", "start_time": 5}, "data": {"tags": {"a": "}]"}, "metrics": {"m": "NaN"}}})
+    data = {"tags": {"a": "}]"}, "metrics": {"m": "NaN"}}
+    whole = json.dumps({"info": {"run_id": "r", "start_time": 5}, "data": data})
     damaged = [whole[:end] for end in range(len(whole))] + [whole + rest for rest in ("}", "]", ",", ",1]", whole)]
     found = evaluate(spark, [whole, *damaged], documents.is_well_formed(F.col("text")))
     assert_rows(found, [(whole, True), *[(text, False) for text in damaged]])

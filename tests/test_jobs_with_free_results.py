@@ -25,7 +25,8 @@ def sql(data_dir):
 def test_created_experiments_get_locations_of_their_own(spark, data_dir, sql, tmp_path):
     created = steps.create_experiments(spark, data_dir, output_dir=str(tmp_path))
     location = f"'file:{tmp_path}/files/' || target_experiment_id"
-    assert_rows(created, sql(f"SELECT target_experiment_id, experiment_name, {location}, 'active' FROM migrated WHERE created"))
+    expected = f"SELECT target_experiment_id, experiment_name, {location}, 'active' FROM migrated WHERE created"
+    assert_rows(created, sql(expected))
 
 
 def test_target_catalog_lists_old_and_new_active_experiments(spark, data_dir, sql, tmp_path):
@@ -70,7 +71,8 @@ def test_exported_documents_parse_back_to_the_source(spark, data_dir, sql, tmp_p
         for name, kind in ENTRY_KINDS.items():
             assert len(document["data"][name]) == row[name]
             for key, value in document["data"][name].items():
-                entries.append((row["run_id"], kind, key, *((None, float(value)) if kind == "metric" else (value, None))))
+                values = (None, float(value)) if kind == "metric" else (value, None)
+                entries.append((row["run_id"], kind, key, *values))
     assert_rows(runs, sql("SELECT * FROM src_runs"))
     assert_rows(entries, sql("SELECT * EXCLUDE is_store_tag FROM source_entries SEMI JOIN src_runs USING (run_id)"))
     lines = [line for file in (tmp_path / "experiments").glob("*.json") for line in file.read_bytes().splitlines()]
@@ -81,7 +83,7 @@ def test_fingerprints_are_equal_exactly_when_the_sets_of_contents_are(spark, dat
     def contents(prefix, entries):
         sets = {name: set() for (name,) in sql(f"SELECT name FROM {prefix}_experiments")}
         for name, _, content in sql(f"""
-            SELECT name, run_id, list({{'a': kind, 'b': key, 'c': text_value, 'd': metric_value}}) FILTER (NOT is_store_tag)
+            SELECT name, run_id, list(struct_pack(kind, key, text_value, metric_value)) FILTER (NOT is_store_tag)
             FROM {prefix}_experiments JOIN {prefix}_runs USING (experiment_id) LEFT JOIN {entries} USING (run_id)
             GROUP BY ALL
         """):
@@ -101,7 +103,8 @@ def test_fingerprints_are_equal_exactly_when_the_sets_of_contents_are(spark, dat
 
 def test_samples_have_the_exact_size_of_every_stratum(spark, data_dir, sql):
     population = sql("""
-        SELECT target_run_id, source_run_id, batch_id, experiment_id, count(*) OVER (PARTITION BY batch_id, experiment_id)
+        SELECT target_run_id, source_run_id, batch_id, experiment_id,
+               count(*) OVER (PARTITION BY batch_id, experiment_id)
         FROM live_copies JOIN tgt_runs ON run_id = target_run_id
     """)
     sample = bag(audit.sample_copies_for_audit(spark, data_dir))
@@ -129,9 +132,11 @@ def test_key_profile_is_within_five_percent(spark, data_dir, sql):
 
 
 def test_size_quantiles_are_sizes_near_their_rank(spark, data_dir, sql):
-    exact = dict(
-        sql("SELECT experiment_id, list(size ORDER BY size) FROM run_files JOIN src_runs USING (run_id) WHERE size >= 0 GROUP BY 1")
-    )
+    statement = """
+        SELECT experiment_id, list(size ORDER BY size) FROM run_files JOIN src_runs USING (run_id)
+        WHERE size IS NOT NULL GROUP BY 1
+    """
+    exact = dict(sql(statement))
     rows = sizing.approx_file_size_quantiles(spark, data_dir).collect()
     assert len(rows) == len(exact)
     for row in rows:
@@ -153,7 +158,9 @@ def test_heavy_runs_are_all_found_and_light_ones_never(spark, data_dir, sql):
 
 
 def test_store_overlap_is_within_three_percent(spark, data_dir, sql):
-    signatures = "SELECT name, start_time FROM {0}_runs JOIN {0}_experiments USING (experiment_id) WHERE start_time NOTNULL"
+    signatures = """
+        SELECT name, start_time FROM {0}_runs JOIN {0}_experiments USING (experiment_id) WHERE start_time IS NOT NULL
+    """
     source, target = set(sql(signatures.format("src"))), set(sql(signatures.format("tgt")))
     [estimate] = sizing.approx_store_overlap(spark, data_dir).collect()
     exact = tuple(map(len, (source, target, source | target, source & target)))

@@ -36,7 +36,7 @@ def test_held_out_faults_change_no_risk(spark, tmp_path):
     held_out = {row.run_id for row in runs.where("held_out").collect()}
     faults = pd.read_parquet(f"{data_dir}/run_faults.parquet")
     changed = with_table(data_dir, tmp_path, "run_faults", faults[~faults.run_id.isin(held_out)])
-    assert_rows(predictions.predict_copy_failure(spark, changed).select("run_id", "risk"), runs.select("run_id", "risk"))
+    assert_rows(predictions.predict_copy_failure(spark, changed).drop("faulty"), runs.drop("faulty"))
 
 
 def test_durations_are_far_closer_than_the_median(spark):
@@ -50,13 +50,15 @@ def test_durations_are_far_closer_than_the_median(spark):
         return ((predicted - tested.duration_ms).abs() / tested.duration_ms).median()
 
     assert error(tested.predicted_ms) < 0.35 * error(examples[is_early].duration_ms.median())
-    assert tested.run_id.value_counts().to_dict() == dict(runs.query("test_examples > 0")[["run_id", "test_examples"]].values)
+    counted = runs.query("test_examples > 0").set_index("run_id").test_examples
+    assert counted.to_dict() == tested.run_id.value_counts().to_dict()
 
 
 def test_stalled_and_instant_copies_do_not_bend_the_costs(spark):
     rows = [(params, 4, files, 0, 200 + 40 * params + 250 * files) for params in range(20) for files in range(5)]
     rows += [(3, 4, 1, 0, 900_000), (19, 4, 4, 0, 1)]
-    model = durations.fit_durations(frame(spark, "params long, metrics long, files long, bytes long, duration_ms long", rows))
+    examples = frame(spark, "params long, metrics long, files long, bytes long, duration_ms long", rows)
+    model = durations.fit_durations(examples)
     assert model.costs.weights["params"] == pytest.approx(40, rel=0.05)
     assert model.costs.weights["files"] == pytest.approx(250, rel=0.05)
 
@@ -73,7 +75,8 @@ def test_nearly_all_held_out_copies_get_their_source(spark):
 def test_later_ledger_entries_change_no_link(spark, tmp_path):
     data_dir = sample_dump("sf0.01")
     ledger = ledger_of(data_dir).astype({"duration_ms": "Int64"})
-    changed = with_table(data_dir, tmp_path, "copy_ledger", ledger[ledger.copied_at < predictions.COPIES_TRAINED_BEFORE])
+    earlier = ledger[ledger.copied_at < predictions.COPIES_TRAINED_BEFORE]
+    changed = with_table(data_dir, tmp_path, "copy_ledger", earlier)
     with_later, without = [predictions.link_copies_to_sources(spark, folder) for folder in (data_dir, changed)]
     assert_rows(without.drop("held_out"), with_later.drop("held_out"))
 

@@ -22,7 +22,11 @@ OLD_RUN = ("old", "7", "FINISHED", 1, 2, "deleted", "new/7/old")
 def source(spark):
     tables = tables_of(
         spark,
-        experiments=[("7", "fresh", "old/7", "deleted"), ("007", "shared", "old/007", "active"), ("9", "idle", None, "active")],
+        experiments=[
+            ("7", "fresh", "old/7", "deleted"),
+            ("007", "shared", "old/007", "active"),
+            ("9", "idle", None, "active"),
+        ],
         runs=[
             ("parent", "007", "FINISHED", 100, 200, "active"),
             ("child", "007", "RUNNING", None, None, "deleted"),
@@ -37,7 +41,12 @@ def source(spark):
         ],
         params=[("parent", "seed", "007"), ("parent", "note", ""), ("torn", "seed", "1"), ("ghost", "seed", "2")],
         metrics=[("parent", "loss", 0.9, 0, 10), ("parent", "loss", 0.1, 1, 11), ("parent", "loss", math.nan, 1, 11)],
-        artifacts=[("parent", "m/.env", b""), ("parent", "m/.env", b""), ("torn", "fine", b"x"), ("torn", "../out", b"y")],
+        artifacts=[
+            ("parent", "m/.env", b""),
+            ("parent", "m/.env", b""),
+            ("torn", "fine", b"x"),
+            ("torn", "../out", b"y"),
+        ],
     )
     return ReadOnlyStore(spark, tables)
 
@@ -84,7 +93,8 @@ def test_a_tolerant_migration_writes_exactly_these_rows(source, target):
     )
     assert_rows(after.tags, [(copy_of("child"), "sys.user.team", None)])
     assert_rows(
-        after.params, [(copy_of("parent"), "seed", "007"), (copy_of("parent"), "note", ""), (copy_of("torn"), "seed", "1")]
+        after.params,
+        [(copy_of("parent"), "seed", "007"), (copy_of("parent"), "note", ""), (copy_of("torn"), "seed", "1")],
     )
     assert_rows(after.metrics, [(copy_of("parent"), "loss", math.nan, 0, 9_000)])
     assert_rows(after.artifacts, [(copy_of("parent"), "m/.env", b"")])
@@ -115,7 +125,8 @@ def test_only_runs_never_opens_the_files_and_ignores_their_faults(spark, source,
 @pytest.mark.parametrize(("policy", "stage"), [(STRICT, "artifacts"), (TOLERANT, "status")])
 def test_a_run_stops_at_its_first_fatal_stage(spark, source, target, policy, stage):
     faults = [("parent", "status", "b", at(0)), ("parent", "artifacts", "a", at(5)), ("child", "unheard of", "c", at())]
-    report = migrate_store(source, target, experiment_id="007", policy=policy, run_faults=frame(spark, RUN_FAULTS, faults))
+    run_faults = frame(spark, RUN_FAULTS, faults)
+    report = migrate_store(source, target, experiment_id="007", policy=policy, run_faults=run_faults)
     assert_rows(report.failed_runs.select("failed_run_id", "stage"), [("parent", stage)])
 
 
@@ -197,7 +208,10 @@ def test_full_history_keeps_points_times_and_stages(source, target):
     migrate_store(source, target, experiment_name="shared", policy=FULL_HISTORY, batch=BATCH)
     written = target.read_appended()
     assert_rows(written.metrics.drop("run_id"), source.read().metrics.drop("run_id"))
-    assert_rows(written.runs.select("start_time", "end_time", "lifecycle_stage"), [(100, 200, "active"), (None, None, "deleted")])
+    assert_rows(
+        written.runs.select("start_time", "end_time", "lifecycle_stage"),
+        [(100, 200, "active"), (None, None, "deleted")],
+    )
 
 
 def test_nested_runs_stay_nested(source, target):

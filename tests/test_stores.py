@@ -56,7 +56,8 @@ def test_odd_records_survive_a_round_trip(spark, odd_dump, tmp_path, kind):
     assert_rows(of_known_runs(long_entries(stored)), of_known_runs(long_entries(given)))
     if store.keeps_history:
         as_text = {"value": F.col("value").cast("string")}
-        assert_rows(of_known_runs(stored.metrics.withColumns(as_text)), of_known_runs(given.metrics.withColumns(as_text)))
+        found, expected = [of_known_runs(tables.metrics.withColumns(as_text)) for tables in (stored, given)]
+        assert_rows(found, expected)
 
 
 @pytest.mark.parametrize("kind", KINDS)
@@ -111,7 +112,11 @@ def test_a_tree_has_one_plainly_named_file_per_key(spark, tmp_path):
     KeyTreeStore(spark, str(tmp_path)).append(**given.records())
     files = files_under(tmp_path)
     assert b'"status":3' in files.pop("1/r/meta.yaml")
-    assert files == {"1/r/params/opt/momentum": b"0.9", "1/r/params/%opt": b"sgd", "1/r/metrics/gpu memory": b"1000 0.5 2\n"}
+    assert files == {
+        "1/r/params/opt/momentum": b"0.9",
+        "1/r/params/%opt": b"sgd",
+        "1/r/metrics/gpu memory": b"1000 0.5 2\n",
+    }
 
 
 def test_a_tree_that_a_server_wrote_is_read(spark, tmp_path):
@@ -121,7 +126,7 @@ def test_a_tree_that_a_server_wrote_is_read(spark, tmp_path):
         {
             ".trash/007/meta.yaml": b"experiment_id: '007'\nlifecycle_stage: deleted\nname: \"caf\\xE9 at\n  noon\"\n",
             ".trash/007/tags/note": b"about the experiment",
-            ".trash/007/abc/meta.yaml": b"end_time: null\nexperiment_id: '007'\nrun_id: abc\nstart_time: 5\nstatus: 4\n",
+            ".trash/007/abc/meta.yaml": b"end_time: null\nexperiment_id: '007'\nrun_id: abc\nstart_time: 5\nstatus: 4",
             ".trash/007/abc/metrics/loss": b"10 nan 1\r\n11 -inf 2\n12 1e-3",
             ".trash/007/abc/artifacts/params/decoy": b"a file, not a param",
             ".trash/007/half-written/params/seed": b"1",
@@ -138,7 +143,8 @@ def test_a_tree_that_a_server_wrote_is_read(spark, tmp_path):
 @pytest.mark.parametrize("range_bytes", [5, 16, 100])
 def test_a_long_metric_file_is_read_in_ranges_without_loss(spark, tmp_path, monkeypatch, range_bytes):
     monkeypatch.setattr(key_tree, "RANGE_BYTES", range_bytes)
-    given = tables_of(spark, runs=[("r", "1", "RUNNING")], metrics=[("r", "m", step / 8, step, 7) for step in range(200)])
+    points = [("r", "m", step / 8, step, 7) for step in range(200)]
+    given = tables_of(spark, runs=[("r", "1", "RUNNING")], metrics=points)
     store = KeyTreeStore(spark, str(tmp_path))
     store.append(runs=given.runs, metrics=given.metrics.repartition(3))
     assert_rows(store.read().metrics, given.metrics)
@@ -154,10 +160,11 @@ def test_a_damaged_document_is_an_error_and_not_a_lost_run(spark, tmp_path):
 def test_a_database_is_read_by_the_callers_names_and_compared_exactly(spark):
     url = memory_database()
     rows = [("1", "name", None, "active"), ("2", "name ", None, "active"), ("2", "name ", None, "active")]
-    theirs = tables_of(spark, experiments=rows).experiments.toDF("study no", "Title", "artifact_location", "lifecycle_stage")
+    names = {"experiment_id": "study no", "name": "Title"}
+    theirs = tables_of(spark, experiments=rows).experiments.withColumnsRenamed(names)
     theirs.write.option("createTableColumnTypes", "Title VARCHAR(20)").jdbc(url, "studies")
 
-    store = SqlStore(spark, url, layout={"experiments": SqlTable("studies", {"experiment_id": "study no", "name": "Title"})})
+    store = SqlStore(spark, url, layout={"experiments": SqlTable("studies", names)})
     assert_rows(store.read_checked().experiments.where("name = 'name '"), rows[1:2])
     with pytest.raises(StoreError, match="Cannot read the derby database$"):
         SqlStore(spark, url).read_checked()
@@ -178,7 +185,7 @@ def test_remote_stores_open_without_connecting(spark):
     assert isinstance(open_store(spark, "https://tracking.test/api", connections=2), ServerStore)
 
 
-@pytest.mark.parametrize("uri", ["", "tree:", "ftp://host/store", "json:gopher://host", "/no/such/folder", "tree:/nor/this"])
+@pytest.mark.parametrize("uri", ["", "tree:", "ftp://host/store", "json:gopher://host", "/not/here", "tree:/nor/here"])
 def test_unsupported_and_missing_stores_are_refused(spark, uri):
     with pytest.raises(StoreError):
         open_store(spark, uri)

@@ -18,7 +18,8 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 @pytest.fixture
 def source(spark):
-    return tables_of(spark, experiments=[("1", "one"), ("2", "two"), ("3", "idle")], runs=[("a", "1"), ("b", "1"), ("c", "2")])
+    experiments = [("1", "one"), ("2", "two"), ("3", "idle")]
+    return tables_of(spark, experiments=experiments, runs=[("a", "1"), ("b", "1"), ("c", "2")])
 
 
 @pytest.fixture
@@ -61,7 +62,8 @@ def test_throughput_survives_a_crash_after_the_write_and_uses_utc_hours(spark, d
             raise InterruptedError
 
     first = [("t1", "a", "b1", at(59.9), 10), ("t2", "a", "b1", at(60), None)]
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kolkata", "spark.sql.streaming.stateStore.providerClass": ROCKSDB}):
+    unusual = {"spark.sql.session.timeZone": "Asia/Kolkata", "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    with settings(spark, unusual):
         with pytest.raises(StreamingQueryException):
             deliver(Crashing(spark, folder), (LEDGER, first))
         result = deliver(streaming.CopyThroughput(spark, folder), (LEDGER, [first[0], ("t3", "b", "b1", at(0), 30)]))
@@ -95,7 +97,8 @@ def test_runs_and_copies_find_each_other_in_either_order(spark, deliver, folder)
     def ended(*run_ids):
         return [(run_id, "1", "FINISHED", None, int(at().timestamp() * 1000)) for run_id in run_ids]
 
-    first = [("t1", "a", "b1", at(10)), ("t2", "b", "b1", at(10)), ("t3", "c", "b1", at(10.001)), ("t4", "c", "b1", at(-1))]
+    first = [("t1", "a", "b1", at(10)), ("t2", "b", "b1", at(10))]
+    first += [("t3", "c", "b1", at(10.001)), ("t4", "c", "b1", at(-1))]
     result = deliver(job(), (SCHEMAS["runs"], [*ended("a", "c"), ("running", "1")]), (LEDGER, first))
     assert_rows(result, [("a", "1", "t1", 600_000), ("c", "1", None, None)])
     second = [("t6", "a", "b1", at(0)), ("t5", "a", "b1", at(0))]
@@ -104,15 +107,23 @@ def test_runs_and_copies_find_each_other_in_either_order(spark, deliver, folder)
 
 
 def test_a_run_leaves_the_unfinished_ones_when_it_ends(spark, deliver, folder, source):
-    first = [snapshot(1, 0, "a", "1", "RUNNING"), snapshot(2, 1, "b", "1", "RUNNING"), snapshot(3, 0, "c", "1", "RUNNING")]
+    first = [
+        snapshot(1, 0, "a", "1", "RUNNING"),
+        snapshot(2, 1, "b", "1", "RUNNING"),
+        snapshot(3, 0, "c", "1", "RUNNING"),
+    ]
     assert deliver(streaming.UnfinishedRuns(spark, folder, source.experiments), (DELIVERIES, first)).count() == 3
-    second = [snapshot(4, 0, "a", "2", "RUNNING"), snapshot(5, 0, "b", "1", "FAILED"), snapshot(6, 1441, "c", "1", "KILLED")]
+    second = [
+        snapshot(4, 0, "a", "2", "RUNNING"),
+        snapshot(5, 0, "b", "1", "FAILED"),
+        snapshot(6, 1441, "c", "1", "KILLED"),
+    ]
     result = deliver(streaming.UnfinishedRuns(spark, folder, source.experiments), (DELIVERIES, second))
     assert_rows(result, [("a", "2", 1, at(0), True), ("b", "1", 2, at(1), False)])
 
 
 @pytest.mark.parametrize("batches_per_generation", [1, 50])
-def test_a_replica_ends_equal_to_the_newest_snapshot(spark, deliver, folder, source, monkeypatch, batches_per_generation):
+def test_a_replica_equals_the_newest_snapshot(spark, deliver, folder, source, monkeypatch, batches_per_generation):
     monkeypatch.setattr(upserts, "BATCHES_PER_GENERATION", batches_per_generation)
     batch, existing = Batch("live"), tables_of(spark, experiments=[("9", "two", "new/9", "active")]).experiments
 
