@@ -115,7 +115,8 @@ def _accept_offers(labels: DataFrame, offers: DataFrame) -> DataFrame:
 
 def _doubled(jumps: DataFrame) -> DataFrame:
     onward = jumps.select(F.col("node").alias("next"), F.col("next").alias("after"))
-    doubled = jumps.where(F.col("length") < MAX_SHORTCUT).join(onward, "next").where("after != node")
+    growing = jumps.where(F.col("length") < MAX_SHORTCUT)
+    doubled = salted_join(growing, onward, "next", spread_by="node").where("after != node")
     return doubled.select("node", F.col("after").alias("next"), (F.col("length") * 2).alias("length"))
 
 

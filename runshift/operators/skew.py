@@ -13,6 +13,8 @@ ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
 MAX_SALTED_KEYS = 1_000
 EVEN_SALTS = 16
+# A power of two, so that no range spans two partitions.
+ROWS_PER_RANGE = 4_096
 
 
 def salted_join(
@@ -64,14 +66,14 @@ def with_running_total(
 ) -> DataFrame:
     """Adds `total_before`, the weight of a group's earlier rows, and `group_total`, that of all its rows.
 
-    A plain window would sort each group in one task. Here rows are cut into even ranges, each range is summed on its
-    own, and only the sums of the ranges (at most one per task and group) are accumulated in order. `order` must be
-    unique within a group.
+    A plain window would sort each group in one task. Here all rows are sorted together and cut into short ranges. Each
+    range is summed on its own, and only those sums are accumulated in order. `order` must be unique within a group.
     """
     ranges = stage(
         rows.withColumns({"_weight": weight, "_group": F.struct(F.lit(0), *group)})
         .repartitionByRange(*group, *order)
-        .withColumn("_range", F.spark_partition_id())
+        .sortWithinPartitions(*group, *order)
+        .withColumn("_range", F.call_function("div", F.monotonically_increasing_id(), F.lit(ROWS_PER_RANGE)))
     )
     in_group = Window.partitionBy("_group")
     offsets = (

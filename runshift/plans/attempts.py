@@ -9,7 +9,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runshift.model import ENTRY_KINDS, RUN_FAULTS, SCHEMAS, Tables, empty_table
+from runshift.model import RUN_FAULTS, SCHEMAS, Tables, empty_table
 from runshift.operators import copies
 from runshift.operators.entries import nest_runs
 from runshift.operators.experiments import missing_experiments, resolve_experiments

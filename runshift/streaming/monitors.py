@@ -14,7 +14,7 @@ from runshift.operators.documents import classify_deliveries, valid_snapshots
 from runshift.operators.inventory import totals_per_experiment
 from runshift.operators.skew import salted_join
 from runshift.streaming.job import StreamJob, with_first_sightings
-from runshift.streaming.upserts import last_per
+from runshift.streaming.upserts import UpsertTable, last_per
 from runshift.workspace import stage, staging_folder
 
 
@@ -41,7 +41,11 @@ class CopyThroughput(StreamJob):
 
 
 class MigrationProgress(StreamJob):
-    """From a stream of ledger entries: how many runs of each experiment of a fixed `source` are copied or remain."""
+    """From a stream of ledger entries: how many runs of each experiment of a fixed `source` are copied or remain.
+
+    The stream reduces entries to one row per run before anything is joined, however often a run was copied. Each
+    micro-batch stores those rows and counts again the experiments that they touch.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, source: Tables):
         schema = struct_of(
@@ -49,6 +53,8 @@ class MigrationProgress(StreamJob):
         )
         super().__init__(spark, folder, schema, last_per("experiment_id"))
         self._source = source
+        copied = struct_of(experiment_id=TEXT, run_id=TEXT, copied_at=TIMESTAMP)
+        self._copied = UpsertTable(spark, f"{folder}/copied", copied, last_per("experiment_id", "run_id"))
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         untouched = {"copied_runs": F.lit(0), "last_copied_at": F.lit(None).cast("timestamp")}
@@ -56,18 +62,19 @@ class MigrationProgress(StreamJob):
         return super().start(*streams, every=every)
 
     def changes(self, ledger: DataFrame) -> DataFrame:
-        copies = ledger.select(F.col("source_run_id").alias("run_id"), "copied_at")
-        return (
-            with_first_sightings(copies, "run_id")
-            .join(self._source.runs.select("run_id", "experiment_id"), "run_id")
-            .groupBy("experiment_id")
-            .agg(F.count_if("is_first").alias("copied_runs"), F.max("copied_at").alias("last_copied_at"))
-        )
+        return ledger.groupBy(F.col("source_run_id").alias("run_id")).agg(F.max("copied_at").alias("copied_at"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Staging runs the stateful plan to its end, which a join with an empty table would not.
         with staging_folder(self.spark) as staging:
-            self._store(stage(rows, staging).join(self._totals, "experiment_id"), batch_id)
+            changed = stage(rows, staging).join(self._source.runs.select("run_id", "experiment_id"), "run_id")
+            self._copied.upsert(changed, batch_id)
+            counts = (
+                self._copied.read()
+                .groupBy("experiment_id")
+                .agg(F.count("*").alias("copied_runs"), F.max("copied_at").alias("last_copied_at"))
+            )
+            touched = self._totals.join(changed.select("experiment_id").distinct(), "experiment_id", "left_semi")
+            self._store(counts.join(touched, "experiment_id"), batch_id)
 
     @cached_property
     def _totals(self) -> DataFrame:

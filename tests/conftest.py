@@ -4,12 +4,15 @@ from runshift.session import build_session
 from tests.odd_dump import odd_rows
 from tests.support import write_dump
 
+# More than one, so that tests can lose a task halfway.
+TASK_ATTEMPTS = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        f"local[*,{TASK_ATTEMPTS}]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "shared"),

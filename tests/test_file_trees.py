@@ -3,6 +3,7 @@
 import hashlib
 
 import pytest
+from pyspark import TaskContext
 
 from runshift import STRICT, TOLERANT, Batch, migrate_store
 from runshift.model import RUN_FAULTS
@@ -79,6 +80,25 @@ def test_a_restart_skips_whole_files_and_repairs_short_ones(spark, tmp_path):
     assert files_under(tmp_path / "new") == files_under(tmp_path / "old")
 
 
+def test_tasks_that_are_lost_halfway_leave_no_trace(spark, tmp_path):
+    class Dying(Files):
+        def write(self, location, chunks):
+            first_attempt = TaskContext.get().attemptNumber() == 0
+            super().write(location, [b"half"] if first_attempt else chunks)
+            assert not first_attempt
+
+        def publish(self, staged, location):
+            super().publish(staged, location)
+            assert TaskContext.get().attemptNumber() > 0
+
+    write_tree(tmp_path / "old" / "r", AWKWARD)
+    listing = list_trees(runs_in(spark, tmp_path / "old", "r"))
+    destinations = runs_in(spark, tmp_path / "new", "r", column="root")
+    copied = copy_trees(listing, destinations, str(tmp_path / "new"), connect_target=Dying)
+    assert_rows(copied.select("path", "copied"), [(path, True) for path in AWKWARD])
+    assert files_under(tmp_path / "new") == files_under(tmp_path / "old")
+
+
 def test_publishing_a_file_can_be_repeated(tmp_path):
     write_tree(tmp_path, {"staged": b"x"})
     for _ in range(2):

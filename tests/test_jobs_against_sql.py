@@ -35,6 +35,7 @@ def test_on_the_sample_dump(spark, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_rows_with_the_joins_of_a_large_store(spark, odd_dump, monkeypatch, name):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
+    monkeypatch.setattr(skew, "ROWS_PER_RANGE", 2)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(JOBS[name](spark, odd_dump), result_sql(STATEMENTS[name]), odd_dump)
 

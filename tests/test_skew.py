@@ -15,6 +15,7 @@ def rows(spark, monkeypatch):
     """Half of these rows have the same key."""
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(skew, "MAX_SALTED_KEYS", 3)
+    monkeypatch.setattr(skew, "ROWS_PER_RANGE", 64)
     key = "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 31 != 0 THEN CAST(id % 101 AS STRING) END AS key"
     with settings(spark, ONLY_SHUFFLES):
         yield spark.range(6_000).selectExpr(key, "id")

@@ -164,8 +164,11 @@ def test_a_database_is_read_by_the_callers_names_and_compared_exactly(spark):
     theirs = tables_of(spark, experiments=rows).experiments.withColumnsRenamed(names)
     theirs.write.option("createTableColumnTypes", "Title VARCHAR(20)").jdbc(url, "studies")
 
-    store = SqlStore(spark, url, layout={"experiments": SqlTable("studies", names)})
-    assert_rows(store.read_checked().experiments.where("name = 'name '"), rows[1:2])
+    layout = {"experiments": SqlTable("studies", names)}
+    with pytest.raises(StoreError, match="Cannot read the derby database$"):
+        SqlStore(spark, url, layout=layout).read_checked()
+    completed = SqlStore(spark, url, layout=layout, create=True)
+    assert_rows(completed.read_checked().experiments.where("name = 'name '"), rows[1:2])
     with pytest.raises(StoreError, match="Cannot read the derby database$"):
         SqlStore(spark, url).read_checked()
 
