@@ -13,6 +13,7 @@ from runshift.operators.outcomes import file_faults, with_outcomes
 from runshift.operators.selection import runs_of, without_faulted
 from runshift.plans.migration import Migration
 from runshift.policy import TOLERANT, Batch
+from runshift.sources.documents import DocumentStore
 from runshift.sources.dump import Dump
 from runshift.sources.folder import FolderStore
 from runshift.workspace import new_folder
@@ -32,16 +33,16 @@ def rehearsal_faults(dump: Dump) -> dict[str, DataFrame]:
     return {"run_faults": dump.run_faults, "experiment_faults": dump.experiment_faults}
 
 
-def dump_settings(dump: Dump, target: FolderStore) -> dict[str, Any]:
+def dump_settings(dump: Dump, target: FolderStore | DocumentStore) -> dict[str, Any]:
     """Settings for a migration that meets the faults of the dump's rehearsal and reports beside the target's tables."""
     return {**rehearsal_faults(dump), "report_dir": report_folder(target)}
 
 
-def report_folder(target: FolderStore) -> str:
+def report_folder(target: FolderStore | DocumentStore) -> str:
     return f"{target.path}/reports"
 
 
-def migration_of(dump: Dump, target: FolderStore, **settings: Any) -> Migration:
+def migration_of(dump: Dump, target: FolderStore | DocumentStore, **settings: Any) -> Migration:
     """A migration of the dump's source, with `dump_settings` unless told otherwise."""
     return Migration(dump.source_store(), target, **{**dump_settings(dump, target), **settings})
 

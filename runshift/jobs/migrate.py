@@ -23,6 +23,7 @@ from runshift.operators.inventory import with_counts
 from runshift.operators.outcomes import lasting_faults, with_outcomes
 from runshift.plans import follow_ups, migration
 from runshift.policy import FULL_HISTORY, NESTED, PARENT_TAG, STRICT, TOLERANT, USER_TAG, Batch
+from runshift.sources.documents import DocumentStore
 from runshift.sources.dump import Dump
 from runshift.sources.ledger import Ledger
 from runshift.workspace import stage
@@ -125,6 +126,16 @@ def migrate_metadata_only(
     return gained.drop("total_runs")
 
 
+def write_run_documents(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+) -> DataFrame:
+    """Migrates all run records into JSON lines, to be handed to a remote server, and counts each document's keys."""
+    dump = Dump(spark, data_dir)
+    target = DocumentStore(spark, output_folder(spark, output_dir), create=True)
+    report = migration_of(dump, target, only_runs=True, batch=batch).copy_experiments(all_experiments=True)
+    return with_stored_counts(report.run_map("experiment_name"), target.read(), "tags", "params", "metrics")
+
+
 def migrate_runs_into_experiment(
     spark: SparkSession,
     data_dir: str,

@@ -40,8 +40,7 @@ def estimate_copy_duration(
     timed, is_early = durations.timed_copies(dump.ledger), F.col("copied_at") < train_before
     model = durations.fit_durations(stage(timed.where(is_early).join(workloads, "run_id")))
     tests = timed.where(~is_early).groupBy("run_id").agg(F.count("*").alias("test_examples"))
-    predicted = F.round(model.predict(), 3).alias("predicted_ms")
-    return with_counts(workloads, tests).select("run_id", "test_examples", predicted)
+    return with_counts(workloads, tests).select("run_id", "test_examples", model.predict().alias("predicted_ms"))
 
 
 def link_copies_to_sources(

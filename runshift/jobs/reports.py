@@ -22,7 +22,7 @@ def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_table(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER) -> DataFrame:
     """Tells where each experiment would land and how many of its runs would arrive."""
     dump = Dump(spark, data_dir)
-    experiment_map = resolve_experiments(migrated_experiments(dump), dump.target.experiments, batch, artifact_root="")
+    experiment_map = resolve_experiments(migrated_experiments(dump), dump.target.experiments, batch)
     return reports.results_table(experiment_map, _tolerant_outcomes(dump))
 
 

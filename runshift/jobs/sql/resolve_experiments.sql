@@ -1 +1 @@
-SELECT * FROM migrated
+SELECT * EXCLUDE target_location FROM migrated

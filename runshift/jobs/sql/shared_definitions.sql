@@ -49,7 +49,8 @@ run_facts AS (
 migrated AS (
     SELECT s.experiment_id AS source_experiment_id, s.name AS experiment_name, t.experiment_id AS matched_id,
            t.lifecycle_stage AS matched_stage, t.experiment_id IS NULL AS created,
-           coalesce(t.experiment_id, md5('experiment:cutover:' || s.name)) AS target_experiment_id
+           coalesce(t.experiment_id, md5('experiment:cutover:' || s.name)) AS target_experiment_id,
+           coalesce(nullif(t.artifact_location, ''), 'artifacts-table:/' || target_experiment_id) AS target_location
     FROM src_experiments s LEFT JOIN tgt_experiments t ON t.name = s.name
     WHERE s.experiment_id NOT IN (SELECT experiment_id FROM experiment_faults)
 ),

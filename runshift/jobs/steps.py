@@ -142,21 +142,21 @@ def write_artifacts(
     return _with_sources(listed, copies.run_map(complete, batch), "path", "size", "checksum")
 
 
-def _experiment_map(dump: Dump, batch: Batch, artifact_root: str = "") -> DataFrame:
-    return experiments.resolve_experiments(migrated_experiments(dump), dump.target.experiments, batch, artifact_root)
+def _experiment_map(dump: Dump, batch: Batch) -> DataFrame:
+    return experiments.resolve_experiments(migrated_experiments(dump), dump.target.experiments, batch)
 
 
 def _with_missing_experiments(dump: Dump, output_dir: str | None, batch: Batch) -> FolderStore:
     target = dump.target_store(output_dir)
     selected, existing = migrated_experiments(dump), target.read().experiments
-    experiment_map = experiments.resolve_experiments(selected, existing, batch, target.artifact_root)
+    experiment_map = experiments.resolve_experiments(selected, existing, batch)
     target.append(experiments=experiments.missing_experiments(experiment_map))
     return target
 
 
 def _with_run_rows(dump: Dump, output_dir: str | None, batch: Batch) -> tuple[FolderStore, DataFrame]:
     target = dump.target_store(output_dir)
-    assigned = experiments.assign_runs(dump.source.runs, _experiment_map(dump, batch, target.artifact_root))
+    assigned = experiments.assign_runs(dump.source.runs, _experiment_map(dump, batch))
     copied = stage(with_outcomes(assigned, dump.run_faults, TOLERANT).where("ok"))
     target.append(runs=copies.copy_runs(copied, TOLERANT, batch))
     return target, copied

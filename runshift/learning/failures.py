@@ -66,5 +66,4 @@ def fit_risk(features: DataFrame, labels: DataFrame) -> LinearModel:
 
 def risk(model: LinearModel) -> Column:
     """The probability of a fault, from the columns of `risk_features`."""
-    # Sums over tasks differ in their last bits from one fit to the next, which would otherwise show here.
-    return F.round(logistic(model.apply()), 6)
+    return logistic(model.apply())

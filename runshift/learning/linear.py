@@ -22,7 +22,7 @@ class LinearModel:
     def fit(cls, estimator: Estimator, examples: DataFrame, features: Sequence[str]) -> LinearModel:
         vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in features]))
         fitted = estimator.fit(examples.withColumn("features", vector))
-        return cls(float(fitted.intercept), dict(zip(features, map(float, fitted.coefficients.toArray()))))
+        return cls(_stable(fitted.intercept), dict(zip(features, map(_stable, fitted.coefficients.toArray()))))
 
     def apply(self) -> Column:
         terms = (F.col(name).cast("double") * weight for name, weight in self.weights.items())
@@ -31,3 +31,8 @@ class LinearModel:
 
 def logistic(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
+
+
+def _stable(weight: float) -> float:
+    """A weight to six digits. Its last bits depend on the order in which tasks end, and would differ between fits."""
+    return float(f"{weight:.6g}")

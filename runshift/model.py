@@ -21,6 +21,9 @@ TIMESTAMP = T.TimestampType()
 ACTIVE = "active"
 DELETED = "deleted"
 
+# The root of the file locations in a store that keeps files in its `artifacts` table. It moves with the store.
+IN_TABLE_ROOT = "artifacts-table:/"
+
 
 def struct_of(**fields: T.DataType) -> T.StructType:
     """A schema of nullable fields, in the order given."""

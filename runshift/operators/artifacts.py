@@ -1,4 +1,4 @@
-"""Listing and measuring the files of runs. Bytes are reduced to sizes or digests before anything is shuffled."""
+"""Choosing, listing and measuring the files of runs. Reports reduce bytes to sizes or digests before any shuffle."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runshift.functions.paths import is_unsafe, join_path, leading_segments, parent_directory, segment_count
+from runshift.workspace import is_broadcast_size
 
 
 def content_size() -> Column:
@@ -45,6 +46,19 @@ def file_checksums(artifacts: DataFrame) -> DataFrame:
     return artifacts.select("run_id", "path", content_size(), content_checksum()).distinct()
 
 
+def files_of(artifacts: DataFrame, runs: DataFrame) -> DataFrame:
+    """The distinct files of `runs` with their bytes, which are shuffled once, by run and path.
+
+    A few runs filter the scan itself. For many, files are chosen by path alone, and the one shuffle both removes
+    repeats and lines the bytes up with the chosen paths.
+    """
+    key, ids = ["run_id", "path"], runs.select("run_id")
+    if is_broadcast_size(ids):
+        return artifacts.join(ids, "run_id", "left_semi").dropDuplicates(key)
+    chosen = artifacts.select(*key).distinct().join(ids, "run_id", "left_semi")
+    return artifacts.dropDuplicates(key).join(chosen, key, "left_semi")
+
+
 def runs_with_files(runs: DataFrame, artifacts: DataFrame) -> DataFrame:
     return runs.join(artifacts.select("run_id").distinct(), "run_id", "left_semi")
 

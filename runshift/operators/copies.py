@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from runshift.functions.paths import join_path
 from runshift.model import ACTIVE
+from runshift.operators.artifacts import files_of
 from runshift.operators.entries import latest_points, strip_tags, tag_values
 from runshift.operators.skew import salted_join
 from runshift.policy import Batch, Policy
@@ -81,14 +82,8 @@ def copy_metrics(metrics: DataFrame, copied: DataFrame, policy: Policy, batch: B
 
 
 def copy_artifacts(artifacts: DataFrame, copied: DataFrame, batch: Batch) -> DataFrame:
-    """The files of `copied`, with their bytes, under the new ids.
-
-    The files are chosen by path alone. Bytes are then shuffled once, by run and path, which both removes repeats and
-    lines them up with the chosen paths.
-    """
-    chosen = artifacts.select("run_id", "path").distinct().join(copied.select("run_id"), "run_id", "left_semi")
-    files = artifacts.dropDuplicates(["run_id", "path"]).join(chosen, ["run_id", "path"], "left_semi")
-    return files.withColumn("run_id", batch.run_id("run_id"))
+    """The distinct files of `copied`, with their bytes, under the new ids."""
+    return files_of(artifacts, copied).withColumn("run_id", batch.run_id("run_id"))
 
 
 def under_new_ids(rows: DataFrame, copied: DataFrame, batch: Batch) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from runshift.functions.names import plain_name
 from runshift.functions.paths import join_path
-from runshift.model import ACTIVE
+from runshift.model import ACTIVE, IN_TABLE_ROOT
 from runshift.operators.skew import salted_join
 from runshift.policy import Batch
 from runshift.workspace import stage
@@ -23,7 +23,9 @@ def experiment_location(experiment_id: Column, own_location: Column, artifact_ro
     return F.when(own_location != "", own_location).otherwise(join_path(F.lit(artifact_root), experiment_id))
 
 
-def resolve_experiments(selected: DataFrame, existing: DataFrame, batch: Batch, artifact_root: str) -> DataFrame:
+def resolve_experiments(
+    selected: DataFrame, existing: DataFrame, batch: Batch, artifact_root: str = IN_TABLE_ROOT
+) -> DataFrame:
     """The experiment map: where each selected experiment lands among, or beside, the target's `existing` ones.
 
     A target experiment of the same name is reused, even a deleted one. Otherwise the batch gives a new id.

@@ -26,7 +26,8 @@ def count_rows(**tables: DataFrame) -> DataFrame:
 
 def with_counts(rows: DataFrame, counts: DataFrame, on: str = "run_id") -> DataFrame:
     """Adds the columns of `counts` to `rows`, as zeros where there is nothing to count."""
-    return rows.join(counts, on, "left").fillna(0, [name for name in counts.columns if name != on])
+    zeroed = [F.coalesce(name, F.lit(0)).alias(name) for name in counts.columns if name != on]
+    return rows.join(counts, on, "left").select(*rows.columns, *zeroed)
 
 
 def totals_per_experiment(experiments: DataFrame, runs: DataFrame, /, **amounts: Column | str) -> DataFrame:

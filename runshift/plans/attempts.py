@@ -57,8 +57,12 @@ class Attempt(ABC):
         """Stores one table of the report."""
         return write_table(rows, f"{self.folder}/{name}")
 
-    def map_experiments(self, selected: DataFrame) -> DataFrame:
+    def narrow(self, selected: DataFrame) -> None:
+        """Lets the source skip the runs of experiments other than `selected`."""
         self.source = self.migration.source.narrow(self.source, selected)
+
+    def map_experiments(self, selected: DataFrame) -> DataFrame:
+        """The experiment map of `resolve_experiments`."""
         return resolve_experiments(selected, self.existing.experiments, self.batch, self.target.artifact_root or "")
 
     @abstractmethod

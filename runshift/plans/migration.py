@@ -106,6 +106,8 @@ class Migration:
         )
         if among is not None:
             selected = selected.join(among.select("experiment_id"), "experiment_id", "left_semi")
+        if among is not None or not all_experiments:
+            attempt.narrow(selected)
         if self.experiment_faults is not None:
             selected = without_faulted(selected, self.experiment_faults)
         experiment_map = attempt.record("experiment_map", attempt.map_experiments(selected))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from runshift.functions.references import redirect, referenced_run
 from runshift.model import ENTRY_KINDS, Tables
-from runshift.operators.artifacts import sound_files
+from runshift.operators.artifacts import files_of, sound_files
 from runshift.operators.entries import entry_lists, list_or_empty, long_entries
 from runshift.operators.ledger import ids_as, newest_live_copies
 from runshift.operators.skew import salted_join
@@ -74,14 +74,14 @@ def backfill_files(source: Tables, target_runs: DataFrame, ledger: DataFrame, ou
     """
     sources = ids_as(source.runs, "source_run_id")
     pairs = stage(newest_live_copies(ledger, target_runs).join(sources, "source_run_id", "left_semi"))
-    files = sound_files(source.artifacts)
     action = F.when(F.isnull("target"), "added").otherwise("replaced").alias("action")
     sent = stage(
-        align_files(files, target_runs, pairs)
+        align_files(sound_files(source.artifacts), target_runs, pairs)
         .where(F.isnotnull("source") & ~F.col("source").eqNullSafe(F.col("target")))
         .select("target_run_id", "path", "source_run_id", action, "source.*")
     )
-    contents = files.withColumnRenamed("run_id", "source_run_id").dropDuplicates(["source_run_id", "path"])
+    senders = sent.select(F.col("source_run_id").alias("run_id")).distinct()
+    contents = files_of(source.artifacts, senders).withColumnRenamed("run_id", "source_run_id")
     uploads = contents.join(sent.select(*PAIR, "path"), ["source_run_id", "path"])
     write_table(uploads.select(F.col("target_run_id").alias("run_id"), "path", "content"), f"{output_dir}/artifacts")
 

@@ -9,11 +9,20 @@ from functools import partial
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runshift.model import RECORD_TABLES, SCHEMAS, Tables, empty_table
 from runshift.sources.filesystem import Files
 from runshift.workspace import concurrently
 
+MAX_NAMED_IDS = 100
+
+
+def few_ids(experiments: DataFrame) -> list[str] | None:
+    """The ids of `experiments`, if they are few enough to be named in a condition."""
+    rows = experiments.select("experiment_id").take(MAX_NAMED_IDS + 1)
+    return [row.experiment_id for row in rows] if len(rows) <= MAX_NAMED_IDS else None
+
 
 class StoreError(Exception):
     """A store cannot be used at all, as opposed to a fault in one of its runs."""
@@ -49,8 +58,9 @@ class Store(ABC):
         """Adds rows to the named tables. A run must become visible only after everything that belongs to it."""
 
     def narrow(self, tables: Tables, experiments: DataFrame) -> Tables:
-        """`tables`, told that only the runs of `experiments` will be used, for stores that can then fetch less."""
-        return tables
+        """`tables`, told that only the runs of `experiments` will be used, so that the store may read less."""
+        ids = few_ids(experiments)
+        return tables if ids is None else tables.replace(runs=tables.runs.where(F.col("experiment_id").isin(ids)))
 
     def already_written(self, name: str) -> DataFrame:
         """The rows of a table that a restarted batch must not send again.

@@ -13,7 +13,7 @@ from runshift.operators.documents import nested_run_columns, run_documents
 from runshift.operators.entries import flatten_runs
 from runshift.sources.base import Store, StoreError
 from runshift.sources.file_trees import read_trees
-from runshift.workspace import exists, qualified, stage
+from runshift.workspace import appender, exists, qualified, stage
 
 
 class DocumentStore(Store):
@@ -53,10 +53,10 @@ class DocumentStore(Store):
 
     def append(self, **tables: DataFrame) -> None:
         if "experiments" in tables:
-            tables["experiments"].to(SCHEMAS["experiments"]).write.mode("append").json(f"{self.path}/experiments")
+            appender(tables["experiments"].to(SCHEMAS["experiments"])).json(f"{self.path}/experiments")
         if "runs" in tables:
             documents = run_documents(Tables.of(self.spark, **tables))
-            documents.select("document").write.mode("append").text(f"{self.path}/runs")
+            appender(documents.select("document")).text(f"{self.path}/runs")
 
     def _experiments(self) -> DataFrame:
         folder, schema = f"{self.path}/experiments", SCHEMAS["experiments"]

@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType
 
 from runshift.functions.paths import is_unsafe, join_path
 from runshift.model import LONG, SCHEMAS, TEXT, struct_of
+from runshift.operators.artifacts import files_of
 from runshift.operators.entries import union_all
 from runshift.operators.skew import salted_join
 from runshift.sources.filesystem import FILE_ERRORS, Files
@@ -160,18 +161,16 @@ def _spread(files: DataFrame) -> DataFrame:
 
 def _transfers(files: DataFrame, destinations: DataFrame) -> DataFrame:
     """run_id, path, destination, location, content, size and known error of each file to copy."""
-    in_table = "content" in files.columns
-    paths = files.select("run_id", "path").distinct() if in_table else files
-    transfers = paths.join(destinations, "run_id")
-    if in_table:
-        # Bytes join last, on the keys that their repeats are removed by, so that they are shuffled only once.
-        unreadable = F.when(F.isnull("content"), F.concat(F.lit("unreadable: "), "path"))
-        transfers = files.dropDuplicates(["run_id", "path"]).join(transfers, ["run_id", "path"])
+    if "content" in files.columns:
+        # Roots are attached to paths alone, so that the bytes need no second shuffle.
+        roots = files.select("run_id", "path").distinct().join(destinations, "run_id")
+        transfers = files_of(files, destinations).join(roots, ["run_id", "path"])
         source = [F.lit(None).cast("string"), "content", F.octet_length("content")]
+        unreadable = F.when(F.isnull("content"), F.concat(F.lit("unreadable: "), "path"))
     else:
-        unreadable = F.col("error")
-        transfers = _spread(transfers)
+        transfers = _spread(files.join(destinations, "run_id"))
         source = ["location", F.lit(None).cast("binary"), "size"]
+        unreadable = F.col("error")
     error = F.coalesce(unreadable, F.when(is_unsafe("path"), F.concat(F.lit("unsafe: "), "path")))
     return transfers.select("run_id", "path", join_path("root", "path"), *source, error)
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runshift.model import SCHEMAS, Tables, empty_table
+from runshift.model import IN_TABLE_ROOT, SCHEMAS, Tables, empty_table
 from runshift.sources.base import StoreError, TableStore
 from runshift.sources.file_trees import read_trees
-from runshift.workspace import child_names, exists, qualified, task_count
+from runshift.workspace import appender, child_names, exists, qualified, task_count
 
 _PARTITION_COLUMN = "experiment_id"
 
@@ -36,9 +36,9 @@ class FolderStore(TableStore):
         artifact_root: str | None = None,
     ):
         self.path = qualified(spark, path)
-        if not create and not exists(spark, self.path):
-            raise StoreError(f"Cannot read {self}: the folder does not exist")
-        super().__init__(spark, artifact_root or f"{self.path}/files")
+        if not create:
+            self._require_store(spark)
+        super().__init__(spark, artifact_root or IN_TABLE_ROOT)
         self.keeps_file_trees = artifact_root is not None
         self._base = base
         self._file_by_experiment = file_by_experiment
@@ -63,12 +63,18 @@ class FolderStore(TableStore):
         return rows.fillna("", [_PARTITION_COLUMN]) if name == "runs" and self._is_filed_by_experiment() else rows
 
     def append_table(self, name: str, rows: DataFrame) -> None:
-        writer = rows.write
+        writer = appender(rows)
         if name == "runs" and self._is_filed_by_experiment():
             # Ranges give a small experiment one file and spread a large one over many tasks.
             ranges = rows.repartitionByRange(task_count(self.spark), F.col(_PARTITION_COLUMN), F.col("run_id"))
-            writer = ranges.write.partitionBy(_PARTITION_COLUMN)
-        writer.mode("append").parquet(f"{self.path}/{name}")
+            writer = appender(ranges).partitionBy(_PARTITION_COLUMN)
+        writer.parquet(f"{self.path}/{name}")
+
+    def _require_store(self, spark: SparkSession) -> None:
+        if not exists(spark, self.path):
+            raise StoreError(f"Cannot read {self}: the folder does not exist")
+        if any(child_names(spark, self.path)) and not any(exists(spark, f"{self.path}/{name}") for name in SCHEMAS):
+            raise StoreError(f"Cannot read {self}: the folder holds something else")
 
     def _is_filed_by_experiment(self) -> bool:
         stored = next(child_names(self.spark, f"{self.path}/runs"), None)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runshift.model import LEDGER, empty_table
-from runshift.workspace import exists
+from runshift.workspace import appender, exists
 
 
 class Ledger:
@@ -21,7 +21,7 @@ class Ledger:
 
     def append(self, entries: DataFrame) -> None:
         """Adds the entries that the folder does not hold yet, so a restarted batch logs each copy once."""
-        entries.join(self._stored(), "target_run_id", "left_anti").to(LEDGER).write.mode("append").parquet(self.path)
+        appender(entries.join(self._stored(), "target_run_id", "left_anti").to(LEDGER)).parquet(self.path)
 
     def _stored(self) -> DataFrame:
         if not exists(self.spark, self.path):

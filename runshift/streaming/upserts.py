@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from runshift.model import LONG, empty_table, struct_of
-from runshift.workspace import child_names, exists, touch
+from runshift.workspace import appender, child_names, exists, touch
 
 BATCH_COLUMN = "_batch"
 BATCHES_PER_GENERATION = 50
@@ -56,7 +56,7 @@ class UpsertTable:
         self._append(rows.withColumn(BATCH_COLUMN, F.lit(batch_id)), folder)
 
     def _append(self, rows: DataFrame, folder: str) -> None:
-        rows.to(self._stored_schema).write.mode("append").parquet(folder)
+        appender(rows.to(self._stored_schema)).parquet(folder)
 
     def _current(self) -> DataFrame:
         folders = []

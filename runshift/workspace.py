@@ -5,6 +5,7 @@ Everything lives under the folder that the cluster names in `spark.checkpoint.di
 
 from __future__ import annotations
 
+import secrets
 import tempfile
 import threading
 import uuid
@@ -14,7 +15,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 _ROOT_LOCK = threading.Lock()
@@ -85,6 +86,15 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def appender(rows: DataFrame) -> DataFrameWriter:
+    """A writer that appends `rows` to a folder of files.
+
+    It gets an attempt folder of its own. In the default one, Hadoop's committer would also publish the finished tasks
+    of an earlier job that was killed, and so double the rows that a restart writes again.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)
+
+
 def stage(rows: DataFrame, staging: str | None = None) -> DataFrame:
     """Computes `rows` once and cuts their lineage.
 

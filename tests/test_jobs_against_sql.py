@@ -40,6 +40,13 @@ def test_on_odd_rows_with_the_joins_of_a_large_store(spark, odd_dump, monkeypatc
         assert_matches_sql(JOBS[name](spark, odd_dump), result_sql(STATEMENTS[name]), odd_dump)
 
 
+@pytest.mark.parametrize("name", ["target_catalog", "migrate_store_strict"])
+def test_again_on_its_own_output(spark, odd_dump, tmp_path, name):
+    for _ in range(2):
+        result = JOBS[name](spark, odd_dump, output_dir=str(tmp_path))
+        assert_matches_sql(result, result_sql(STATEMENTS[name]), odd_dump)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_on_an_empty_dump(spark, empty_dump, name):
     if name in NEED_AN_EXPERIMENT:

@@ -1,4 +1,4 @@
-"""Jobs that return new locations, documents, digests, samples or estimates, against what can be said exactly."""
+"""Jobs that return documents, digests, samples or estimates, against what can be said exactly."""
 
 import json
 import math
@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from runshift.jobs import audit, intake, sizing, steps
+from runshift.jobs import audit, intake, sizing
 from runshift.jobs.common import with_shared_definitions
 from runshift.model import ENTRY_KINDS, RUN_COLUMNS
 from tests.support import assert_rows, bag, run_sql, sample_dump
@@ -22,43 +22,6 @@ def sql(data_dir):
     return lambda statement: list(bag(run_sql(with_shared_definitions(statement), data_dir)).elements())
 
 
-def test_created_experiments_get_locations_of_their_own(spark, data_dir, sql, tmp_path):
-    created = steps.create_experiments(spark, data_dir, output_dir=str(tmp_path))
-    location = f"'file:{tmp_path}/files/' || target_experiment_id"
-    expected = f"SELECT target_experiment_id, experiment_name, {location}, 'active' FROM migrated WHERE created"
-    assert_rows(created, sql(expected))
-
-
-def test_target_catalog_lists_old_and_new_active_experiments(spark, data_dir, sql, tmp_path):
-    expected = f"""
-        SELECT name, false, experiment_id, artifact_location, lifecycle_stage FROM tgt_experiments
-        WHERE lifecycle_stage = 'active'
-        UNION ALL
-        SELECT experiment_name, true, target_experiment_id, 'file:{tmp_path}/files/' || target_experiment_id, 'active'
-        FROM migrated WHERE created
-    """
-    assert_rows(steps.target_catalog(spark, data_dir, output_dir=str(tmp_path)), sql(expected))
-    assert_rows(steps.target_catalog(spark, data_dir, output_dir=str(tmp_path)), sql(expected))
-
-
-def test_run_rows_keep_status_and_start_and_lie_under_their_experiment(spark, data_dir, sql, tmp_path):
-    expected = f"""
-        SELECT run_id, new_run_id, experiment_name, target_experiment_id, status, coalesce(start_time, 1760000000000),
-               'active', coalesce(rtrim(t.artifact_location, '/'), 'file:{tmp_path}/files/' || target_experiment_id)
-                         || '/' || new_run_id || '/artifacts'
-        FROM copied LEFT JOIN tgt_experiments t ON t.experiment_id = matched_id
-    """
-    assert_rows(steps.write_runs(spark, data_dir, output_dir=str(tmp_path)), sql(expected))
-
-
-def test_appended_runs_stand_beside_the_old_ones(spark, data_dir, sql):
-    expected = """
-        SELECT run_id, experiment_id, status, end_time, lifecycle_stage FROM tgt_runs
-        UNION ALL SELECT new_run_id, target_experiment_id, status, NULL, 'active' FROM copied
-    """
-    assert_rows(steps.append_runs(spark, data_dir).drop("start_time", "artifact_uri"), sql(expected))
-
-
 def test_exported_documents_parse_back_to_the_source(spark, data_dir, sql, tmp_path):
     def no_bare_constants(constant):
         raise AssertionError(f"{constant} is not JSON")

@@ -90,6 +90,37 @@ def test_a_new_store_has_empty_tables_of_the_declared_types(spark, tmp_path, kin
         assert tables[name].isEmpty()
 
 
+@pytest.mark.parametrize("kind", ["filed folder", "tree", "database"])
+def test_a_narrow_selection_reaches_the_store(spark, tmp_path, kind):
+    given = tables_of(
+        spark,
+        experiments=[("5", "wanted", None, "active"), ("05", "other", None, "active")],
+        runs=[("a", "5", "FAILED"), ("b", "05", "FAILED")],
+        params=[("a", "seed", "1"), ("b", "seed", "2")],
+    )
+    store = new_store(spark, kind, tmp_path)
+    store.append(**given.records())
+    narrowed = store.narrow(store.read(), given.experiments.where("name = 'wanted'"))
+    assert_rows(narrowed.experiments, given.experiments)
+    assert_rows(narrowed.runs.select("run_id"), [("a",)])
+    assert_rows(narrowed.params, given.params if kind == "filed folder" else [("a", "seed", "1")])
+
+
+def test_an_append_does_not_publish_what_a_killed_job_left(spark, tmp_path):
+    params = tables_of(spark, params=[("r", "seed", "1")]).params
+    params.write.parquet(f"{tmp_path}/params/_temporary/0/task_202501010000_0001_m_000000")
+    store = FolderStore(spark, str(tmp_path))
+    assert store.already_written("params").isEmpty()
+    store.append(params=params)
+    assert_rows(store.read().params, params)
+
+
+def test_a_folder_with_something_else_in_it_is_not_read_as_an_empty_store(spark, tmp_path):
+    write_tree(tmp_path, {"1/meta.yaml": b"{}"})
+    with pytest.raises(StoreError, match="something else"):
+        open_store(spark, str(tmp_path))
+
+
 def test_a_filed_folder_keeps_its_layout_and_prunes_other_experiments(spark, tmp_path):
     runs = tables_of(spark, runs=[("a", "05"), ("b", "5")]).runs
     FolderStore(spark, str(tmp_path), file_by_experiment=True).append(runs=runs)
