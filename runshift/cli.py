@@ -10,17 +10,20 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import Any, get_type_hints
 
 from pyspark.sql import DataFrame
 
 from runshift import jobs
+from runshift.jobs import streams
 from runshift.operators import reports, validation
 from runshift.operators.selection import select_experiments
 from runshift.plans.migration import migrate_store
 from runshift.policy import FULL_HISTORY, NESTED, RESERVED_PREFIX, STRICT, TOLERANT, Batch
 from runshift.session import build_session
 from runshift.sources.base import StoreError
+from runshift.sources.dump import Dump
 from runshift.sources.uris import open_store
 
 POLICIES = {"tolerant": TOLERANT, "strict": STRICT, "full-history": FULL_HISTORY, "nested": NESTED}
@@ -43,9 +46,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def dump_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs over a dump, by name."""
     modules = [importlib.import_module(f"{jobs.__name__}.{name}") for name in jobs.__all__]
+    return {name: function for module in modules for name, function in _public_functions(module).items()}
+
+
+def _public_functions(module: ModuleType) -> dict[str, Callable]:
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -81,6 +87,14 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("settings", nargs="*", metavar="KEY=VALUE", help="the job's keyword arguments")
     job.add_argument("--save", metavar="FOLDER", help="write the whole report as Parquet, rather than show its top")
 
+    follow = commands.add_parser("follow", help="run one streaming job on the files that arrive in a folder")
+    follow.set_defaults(command=_follow)
+    follow.add_argument("name", choices=_public_functions(streams), metavar="name", help="as listed by 'jobs'")
+    follow.add_argument("data_dir", help="the dump that has the job's fixed tables")
+    follow.add_argument("state_dir", help="where the job keeps its checkpoint and its result")
+    follow.add_argument("inboxes", nargs="+", help="a folder of arriving Parquet files for each of the job's inputs")
+    follow.add_argument("--every", metavar="INTERVAL", help="keep running, rather than stop once caught up")
+
     commands.add_parser("jobs", help="list the jobs over a dump").set_defaults(command=_list_jobs)
     return parser
 
@@ -134,10 +148,17 @@ def _run_job(options: argparse.Namespace) -> None:
         report.show(ROWS_SHOWN, truncate=60)
 
 
+def _follow(options: argparse.Namespace) -> None:
+    job = _public_functions(streams)[options.name](Dump(build_session(), options.data_dir), options.state_dir)
+    job.follow(*options.inboxes, every=options.every).awaitTermination()
+    job.result().show(ROWS_SHOWN, truncate=60)
+
+
 def _list_jobs(options: argparse.Namespace) -> None:
-    for name, job in dump_jobs().items():
-        print(" ".join([name, *[f"[{key}=]" for key in _keywords(job)]]))
-        print(f"    {inspect.getdoc(job).splitlines()[0]}")
+    for command, functions in (("job", dump_jobs()), ("follow", _public_functions(streams))):
+        for name, function in functions.items():
+            print(" ".join([command, name, *[f"[{key}=]" for key in _keywords(function)]]))
+            print(f"    {inspect.getdoc(function).splitlines()[0]}")
 
 
 def _keywords(job: Callable[..., DataFrame]) -> list[str]:

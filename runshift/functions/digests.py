@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_HALVES = (1, 2)
+_HALVES = (0, 1)
 
 
 def digest_of_rows(*fields: str) -> Column:
@@ -24,13 +24,12 @@ def digest_of_rows(*fields: str) -> Column:
 def digest_of_array(members: Column, *fields: str) -> Column:
     """The digest of an array of structs; a null array is an empty one."""
 
-    def folded(half: int) -> Column:
-        def add(digest: Column, member: Column) -> Column:
-            return digest.bitwiseXOR(_member_hash(half, [member[field] for field in fields]))
+    def add(digest: Column, member: Column) -> Column:
+        values = [member[field] for field in fields]
+        return F.array(*[digest[half].bitwiseXOR(_member_hash(half, values)) for half in _HALVES])
 
-        return F.aggregate(members, F.lit(0).cast("long"), add)
-
-    return _as_hex([folded(half) for half in _HALVES])
+    empty = F.lit([0 for _ in _HALVES]).cast("array<long>")
+    return or_empty_digest(F.aggregate(members, empty, add, lambda digest: _as_hex([digest[half] for half in _HALVES])))
 
 
 def or_empty_digest(digest: Column | str) -> Column:
@@ -44,4 +43,4 @@ def _member_hash(half: int, fields: Sequence[Column]) -> Column:
 
 
 def _as_hex(halves: Sequence[Column]) -> Column:
-    return F.lower(F.concat(*[F.lpad(F.hex(F.coalesce(half, F.lit(0))), 16, "0") for half in halves]))
+    return F.concat(*[F.lpad(F.hex(F.coalesce(half, F.lit(0))), 16, "0") for half in halves])

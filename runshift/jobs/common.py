@@ -7,8 +7,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from runshift.model import Tables
-from runshift.operators.inventory import count_rows, with_counts
 from runshift.operators.outcomes import file_faults, with_outcomes
 from runshift.operators.selection import runs_of, without_faulted
 from runshift.plans.migration import Migration
@@ -65,12 +63,6 @@ def copied_runs(dump: Dump) -> DataFrame:
     return with_outcomes(attempted_runs(dump), dump.run_faults, TOLERANT).where("ok")
 
 
-def with_stored_counts(rows: DataFrame, target: Tables, *names: str) -> DataFrame:
-    """Adds the numbers of 'tags', 'params', 'metrics' or 'files' that the target stores for each target_run_id."""
-    counts = count_rows(**{name: target["artifacts" if name == "files" else name] for name in names})
-    return with_counts(rows, counts.withColumnRenamed("run_id", "target_run_id"), "target_run_id")
-
-
 def result_sql(name: str, package: str = _SQL_PACKAGE) -> str:
     """The DuckDB statement of what a job returns, over views named like the dump's tables."""
     return with_shared_definitions(files(package).joinpath(f"{name}.sql").read_text(encoding="utf-8"))

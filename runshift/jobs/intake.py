@@ -11,7 +11,7 @@ from runshift.model import ENTRY_KINDS, SCHEMAS
 from runshift.operators.documents import classify_deliveries
 from runshift.operators.experiments import name_conflicts
 from runshift.operators.inventory import count_keys, count_rows, with_counts
-from runshift.operators.reports import stored_rows
+from runshift.operators.readback import stored_rows
 from runshift.plans import intake
 from runshift.sources.documents import DocumentStore
 from runshift.sources.dump import Dump

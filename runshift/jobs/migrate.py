@@ -7,20 +7,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runshift.jobs.common import (
-    CUTOVER,
-    dump_settings,
-    migration_of,
-    output_folder,
-    rehearsal_faults,
-    report_folder,
-    with_stored_counts,
-)
+from runshift.jobs.common import CUTOVER, dump_settings, migration_of, output_folder, rehearsal_faults, report_folder
 from runshift.model import ACTIVE, Tables
 from runshift.operators import lineage, reports, selection, sizing
 from runshift.operators.entries import latest_point, tag_values, union_all
 from runshift.operators.inventory import with_counts
 from runshift.operators.outcomes import lasting_faults, with_outcomes
+from runshift.operators.readback import with_stored_counts
 from runshift.plans import follow_ups, migration
 from runshift.policy import FULL_HISTORY, NESTED, PARENT_TAG, STRICT, TOLERANT, USER_TAG, Batch
 from runshift.sources.documents import DocumentStore

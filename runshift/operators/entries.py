@@ -63,6 +63,11 @@ def long_entries(tables: Tables, dropped_tags: Sequence[str] = ()) -> DataFrame:
     return texts.distinct().unionByName(long(latest_points(tables.metrics), "metric"))
 
 
+def entries_of_runs(tables: Tables) -> DataFrame:
+    """The `long_entries` of a store's runs, each with its experiment_id. Entries of unknown runs are left out."""
+    return long_entries(tables).join(tables.runs, "run_id").select("experiment_id", "run_id", *ENTRY_FIELDS)
+
+
 def nested_entries(dropped_tags: Sequence[str] = ()) -> Column:
     """All entries of a nested run as one array of `ENTRY_FIELDS`."""
     lists = {name: list_or_empty(name) for name in ENTRY_KINDS}

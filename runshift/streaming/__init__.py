@@ -4,7 +4,6 @@ None uses a watermark: a row counts however late it comes, so state grows with t
 it in RocksDB (`spark.sql.streaming.stateStore.providerClass`).
 """
 
-from runshift.streaming.job import follow_folder
 from runshift.streaming.monitors import CopyLag, CopyThroughput, FaultBursts, MigrationProgress, UnfinishedRuns
 from runshift.streaming.replication import LatestMetrics, RunReplication
 
@@ -16,5 +15,4 @@ __all__ = [
     "MigrationProgress",
     "RunReplication",
     "UnfinishedRuns",
-    "follow_folder",
 ]

@@ -11,14 +11,20 @@ from pyspark.sql.types import StructType
 
 from runshift.streaming.upserts import Resolver, UpsertTable
 
+FILES_PER_BATCH = 10_000
+
 
 class StreamJob(ABC):
     """A streaming query and the stored table that it keeps current.
 
     Its checkpoint and its table both live in `folder`. A job that is made again on the same folder goes on where the
     last one stopped, and `result` can be read at any time, from any session.
+
+    Attributes:
+        inputs: The schemas of the streams that it takes, in order.
     """
 
+    inputs: tuple[StructType, ...]
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, resolve: Resolver):
@@ -49,10 +55,15 @@ class StreamJob(ABC):
             .start()
         )
 
-
-def follow_folder(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
-    """The Parquet files that arrive in a folder, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    def follow(self, *folders: str, every: str | None = None) -> StreamingQuery:
+        """`start` on the Parquet files that arrive in one folder per input."""
+        if len(folders) != len(self.inputs):
+            raise ValueError(f"{type(self).__name__} follows {len(self.inputs)} folder(s), not {len(folders)}")
+        streams = [
+            self.spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(folder)
+            for schema, folder in zip(self.inputs, folders)
+        ]
+        return self.start(*streams, every=every)
 
 
 def with_first_sightings(stream: DataFrame, *key: str) -> DataFrame:

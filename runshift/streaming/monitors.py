@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from runshift.model import LONG, TEXT, TIMESTAMP, Tables, struct_of
+from runshift.model import DELIVERIES, LEDGER, LONG, RUN_FAULTS, SCHEMAS, TEXT, TIMESTAMP, Tables, struct_of
 from runshift.operators.documents import classify_deliveries, valid_snapshots
 from runshift.operators.inventory import totals_per_experiment
 from runshift.operators.skew import salted_join
@@ -21,6 +21,8 @@ from runshift.workspace import stage, staging_folder
 class CopyThroughput(StreamJob):
     """From a stream of ledger entries: the copies of each batch and UTC hour, and how long they took."""
 
+    inputs = (LEDGER,)
+
     def __init__(self, spark: SparkSession, folder: str):
         schema = struct_of(
             batch_id=TEXT, hour_start=TIMESTAMP, copies=LONG, timed_copies=LONG, total_ms=LONG, slowest_ms=LONG
@@ -47,6 +49,8 @@ class MigrationProgress(StreamJob):
     micro-batch stores those rows and counts again the experiments that they touch.
     """
 
+    inputs = (LEDGER,)
+
     def __init__(self, spark: SparkSession, folder: str, source: Tables):
         schema = struct_of(
             experiment_id=TEXT, total_runs=LONG, copied_runs=LONG, remaining_runs=LONG, last_copied_at=TIMESTAMP
@@ -93,6 +97,8 @@ class FaultBursts(StreamJob):
     burst, so bursts follow from chaining periods, whose number is bounded by the calendar and not by the data.
     """
 
+    inputs = (RUN_FAULTS,)
+
     def __init__(self, spark: SparkSession, folder: str, runs: DataFrame, gap: timedelta = timedelta(minutes=10)):
         schema = struct_of(
             experiment_id=TEXT, period=TIMESTAMP, run_id=TEXT, first_at=TIMESTAMP, last_at=TIMESTAMP, faults=LONG
@@ -138,6 +144,7 @@ class CopyLag(StreamJob):
         salts: Over how many tasks the copies of one run are spread. Each run is kept in state this many times.
     """
 
+    inputs = (SCHEMAS["runs"], LEDGER)
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str, deadline: timedelta = timedelta(days=90), salts: int = 4):
@@ -170,6 +177,8 @@ class UnfinishedRuns(StreamJob):
     One is `stalled` if it has been silent for more than `patience`, measured from the newest snapshot of any run.
     """
 
+    inputs = (DELIVERIES,)
+
     def __init__(
         self, spark: SparkSession, folder: str, experiments: DataFrame, patience: timedelta = timedelta(hours=24)
     ):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from runshift.model import DOUBLE, ENTRY_KINDS, LONG, RUN_COLUMNS, SCHEMAS, TEXT, TIMESTAMP, Tables, struct_of
+from runshift.model import DELIVERIES, DOUBLE, ENTRY_KINDS, LONG, SCHEMAS, TEXT, TIMESTAMP, Tables, struct_of
 from runshift.operators import documents
 from runshift.operators.copies import copy_runs
 from runshift.operators.entries import flatten_runs, latest_points, strip_tags
@@ -23,6 +23,8 @@ from runshift.workspace import concurrently, stage, staging_folder
 class LatestMetrics(StreamJob):
     """From a stream of metric points: the latest point of every run and key, in whatever order points arrive."""
 
+    inputs = (SCHEMAS["metrics"],)
+
     def __init__(self, spark: SparkSession, folder: str):
         schema = struct_of(run_id=TEXT, key=TEXT, step=LONG, logged_time=LONG, value=DOUBLE)
         super().__init__(spark, folder, schema, last_per("run_id", "key"))
@@ -44,6 +46,7 @@ class RunReplication(StreamJob):
         policy: What copies keep; by default both times and the lifecycle stage, but not the store tags.
     """
 
+    inputs = (DELIVERIES,)
     output_mode = "append"
 
     def __init__(
@@ -97,7 +100,7 @@ class RunReplication(StreamJob):
     def target(self) -> Tables:
         """The target as it is now."""
         entries = {name: table.read().drop("delivery_id") for name, table in self._entries.items()}
-        runs = self.table.read().select(*RUN_COLUMNS)
+        runs = self.table.read().select(*SCHEMAS["runs"].names)
         return Tables.of(self.spark, experiments=self._experiments(), runs=runs, **entries)
 
     def result(self) -> DataFrame:

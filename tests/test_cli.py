@@ -8,7 +8,8 @@ from tests.support import assert_rows, files_under, tables_of
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     lines = capsys.readouterr().out.splitlines()
-    assert [line.split()[0] for line in lines[::2]] == list(dump_jobs())
+    assert [line.split()[1] for line in lines if line.startswith("job ")] == list(dump_jobs())
+    assert "follow copy_lag" in lines
     assert all(line.endswith(".") for line in lines[1::2])
 
 
@@ -17,6 +18,14 @@ def test_a_job_takes_typed_settings_and_saves_its_report(spark, odd_dump, tmp_pa
     assert_rows(spark.read.parquet(f"{tmp_path}/waves").select("wave").distinct(), [(1,), (2,)])
 
 
+def test_a_streaming_job_catches_up_and_shows_its_result(spark, odd_dump, tmp_path, capsys):
+    points = [("r", "loss", 0.5, 0, 1), ("r", "loss", 0.25, 1, 2)]
+    tables_of(spark, metrics=points).metrics.write.parquet(f"{tmp_path}/in")
+    main(["follow", "latest_metrics", odd_dump, f"{tmp_path}/state", f"{tmp_path}/in"])
+    printed = capsys.readouterr().out
+    assert "0.25" in printed and "0.5" not in printed
+
+
 def test_a_migration_prints_its_summary(spark, tmp_path, capsys):
     given = tables_of(
         spark,
@@ -40,6 +49,7 @@ def test_a_migration_prints_its_summary(spark, tmp_path, capsys):
         (["migrate", "{}", "{}/new"], "Choose what to migrate"),
         (["migrate", "https://host.test", "{}/new", "--source-token-variable", "NOT_SET_ANYWHERE"], "is not set"),
         (["job", "run_counts", "{}", "waves=2"], "has no setting"),
+        (["follow", "copy_lag", "{}", "{}/state", "{}"], "follows 2 folder"),
     ],
 )
 def test_a_mistake_gives_a_message_and_writes_nothing(spark, tmp_path, capsys, arguments, message):

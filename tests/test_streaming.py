@@ -8,9 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from runshift import Batch, streaming
-from runshift.model import DELIVERIES, LEDGER, RUN_FAULTS, SCHEMAS
+from runshift.model import SCHEMAS
 from runshift.streaming import upserts
-from runshift.streaming.job import follow_folder
 from tests.support import assert_rows, at, frame, new_run_id, settings, tables_of
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -32,11 +31,10 @@ def deliver(spark, tmp_path):
     """Adds rows to each of a job's streams, runs the job until it has caught up, and returns its result."""
 
     def run(job, *deliveries):
-        streams = []
-        for index, (schema, rows) in enumerate(deliveries):
-            frame(spark, schema, rows).write.mode("append").parquet(f"{tmp_path}/inbox-{index}")
-            streams.append(follow_folder(spark, f"{tmp_path}/inbox-{index}", schema))
-        job.start(*streams).awaitTermination()
+        inboxes = [f"{tmp_path}/inbox-{index}" for index in range(len(deliveries))]
+        for schema, rows, inbox in zip(job.inputs, deliveries, inboxes):
+            frame(spark, schema, rows).write.mode("append").parquet(inbox)
+        job.follow(*inboxes).awaitTermination()
         return job.result()
 
     return run
@@ -50,8 +48,8 @@ def snapshot(delivery_id, minute, run_id, experiment_id, status, **data):
 def test_a_lesser_point_changes_nothing_and_a_greater_one_counts_however_late(spark, deliver, folder):
     first = [("r", "a", 1.0, 5, 50), ("r", "b", 1.0, 5, 50), ("r", "c", math.inf, 5, 50)]
     second = [("r", "a", 9.0, 4, 99), ("r", "b", 0.0, 6, 1), ("r", "c", math.nan, 5, 50)]
-    deliver(streaming.LatestMetrics(spark, folder), (SCHEMAS["metrics"], first))
-    result = deliver(streaming.LatestMetrics(spark, folder), (SCHEMAS["metrics"], second))
+    deliver(streaming.LatestMetrics(spark, folder), first)
+    result = deliver(streaming.LatestMetrics(spark, folder), second)
     assert_rows(result, [("r", "a", 5, 50, 1.0), ("r", "b", 6, 1, 0.0), ("r", "c", 5, 50, math.nan)])
 
 
@@ -65,27 +63,27 @@ def test_throughput_survives_a_crash_after_the_write_and_uses_utc_hours(spark, d
     unusual = {"spark.sql.session.timeZone": "Asia/Kolkata", "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
     with settings(spark, unusual):
         with pytest.raises(StreamingQueryException):
-            deliver(Crashing(spark, folder), (LEDGER, first))
-        result = deliver(streaming.CopyThroughput(spark, folder), (LEDGER, [first[0], ("t3", "b", "b1", at(0), 30)]))
+            deliver(Crashing(spark, folder), first)
+        result = deliver(streaming.CopyThroughput(spark, folder), [first[0], ("t3", "b", "b1", at(0), 30)])
         assert_rows(result, [("b1", at(0), 2, 2, 40, 30), ("b1", at(60), 1, 0, None, None)])
 
 
 def test_progress_counts_a_run_once_however_often_it_is_copied(spark, deliver, folder, source):
     first = [("t1", "a", "b1", at(5)), ("t2", "ghost", "b1", at(99))]
-    result = deliver(streaming.MigrationProgress(spark, folder, source), (LEDGER, first))
+    result = deliver(streaming.MigrationProgress(spark, folder, source), first)
     assert_rows(result, [("1", 2, 1, 1, at(5)), ("2", 1, 0, 1, None), ("3", 0, 0, 0, None)])
-    result = deliver(streaming.MigrationProgress(spark, folder, source), (LEDGER, [("t4", "c", "b2", at(1))]))
+    result = deliver(streaming.MigrationProgress(spark, folder, source), [("t4", "c", "b2", at(1))])
     assert_rows(result, [("1", 2, 1, 1, at(5)), ("2", 1, 1, 0, at(1)), ("3", 0, 0, 0, None)])
-    result = deliver(streaming.MigrationProgress(spark, folder, source), (LEDGER, [("t3", "a", "b2", at(7))]))
+    result = deliver(streaming.MigrationProgress(spark, folder, source), [("t3", "a", "b2", at(7))])
     assert_rows(result.where("experiment_id = '1'"), [("1", 2, 1, 1, at(7))])
 
 
 def test_a_late_fault_merges_two_bursts_at_exactly_the_gap(spark, deliver, folder, source):
     first = [("a", "create", None, at(1)), ("a", "params", None, at(21)), ("a", "status", None, at(31.001))]
-    assert deliver(streaming.FaultBursts(spark, folder, source.runs), (RUN_FAULTS, first)).count() == 3
+    assert deliver(streaming.FaultBursts(spark, folder, source.runs), first).count() == 3
     second = [first[0], ("b", "create", "x", at(11)), ("c", "create", "x", at(25)), ("ghost", "create", "x", at(25))]
     assert_rows(
-        deliver(streaming.FaultBursts(spark, folder, source.runs), (RUN_FAULTS, second)),
+        deliver(streaming.FaultBursts(spark, folder, source.runs), second),
         [("1", at(1), at(21), 3, 2), ("1", at(31.001), at(31.001), 1, 1), ("2", at(25), at(25), 1, 1)],
     )
 
@@ -99,10 +97,10 @@ def test_runs_and_copies_find_each_other_in_either_order(spark, deliver, folder)
 
     first = [("t1", "a", "b1", at(10)), ("t2", "b", "b1", at(10))]
     first += [("t3", "c", "b1", at(10.001)), ("t4", "c", "b1", at(-1))]
-    result = deliver(job(), (SCHEMAS["runs"], [*ended("a", "c"), ("running", "1")]), (LEDGER, first))
+    result = deliver(job(), [*ended("a", "c"), ("running", "1")], first)
     assert_rows(result, [("a", "1", "t1", 600_000), ("c", "1", None, None)])
     second = [("t6", "a", "b1", at(0)), ("t5", "a", "b1", at(0))]
-    result = deliver(job(), (SCHEMAS["runs"], ended("b")), (LEDGER, second))
+    result = deliver(job(), ended("b"), second)
     assert_rows(result, [("a", "1", "t5", 0), ("b", "1", "t2", 600_000), ("c", "1", None, None)])
 
 
@@ -112,13 +110,13 @@ def test_a_run_leaves_the_unfinished_ones_when_it_ends(spark, deliver, folder, s
         snapshot(2, 1, "b", "1", "RUNNING"),
         snapshot(3, 0, "c", "1", "RUNNING"),
     ]
-    assert deliver(streaming.UnfinishedRuns(spark, folder, source.experiments), (DELIVERIES, first)).count() == 3
+    assert deliver(streaming.UnfinishedRuns(spark, folder, source.experiments), first).count() == 3
     second = [
         snapshot(4, 0, "a", "2", "RUNNING"),
         snapshot(5, 0, "b", "1", "FAILED"),
         snapshot(6, 1441, "c", "1", "KILLED"),
     ]
-    result = deliver(streaming.UnfinishedRuns(spark, folder, source.experiments), (DELIVERIES, second))
+    result = deliver(streaming.UnfinishedRuns(spark, folder, source.experiments), second)
     assert_rows(result, [("a", "2", 1, at(0), True), ("b", "1", 2, at(1), False)])
 
 
@@ -135,7 +133,7 @@ def test_a_replica_equals_the_newest_snapshot(spark, deliver, folder, source, mo
     second = [snapshot(3, 9, "a", "2", "FINISHED", tags={"sys.user": "u", "kept": None}, metrics={"m": "NaN"})]
     third = [snapshot(4, 7, "a", "1", "RUNNING", params={"late": "1"}), snapshot(5, 0, "b", "1", None)]
     for rows in (first, second, third):
-        result = deliver(job(), (DELIVERIES, rows))
+        result = deliver(job(), rows)
 
     a, b = new_run_id(batch, "a"), new_run_id(batch, "b")
     assert_rows(result, [("a", a, 3, "two", "FINISHED", 1, 0, 1), ("b", b, 5, "one", None, 0, 0, 0)])
