@@ -129,9 +129,10 @@ def _suspects(target_experiments: DataFrame, target_runs: DataFrame, ledger: Dat
 def _source_keys(source: Tables, moments: DataFrame) -> DataFrame:
     """run_id, key and moment of the source runs at any of `moments`, with keys as in `_suspects`."""
     named = with_experiment_name(source.runs.where("start_time IS NOT NULL"), source.experiments)
-    runs = salted_join(named.select("run_id", _moment()), moments, "moment", "left_semi", spread_by="run_id")
+    runs = stage(salted_join(named.select("run_id", _moment()), moments, "moment", "left_semi", spread_by="run_id"))
     keys = [source[name].select("run_id", F.concat(F.lit(f"{name}:"), "key").alias("key")) for name in _KEYED_TABLES]
-    return union_all([source.runs.select("run_id", F.lit("").alias("key")), *keys]).distinct().join(runs, "run_id")
+    held = union_all(keys).distinct().join(runs, "run_id", "left_semi")
+    return held.join(runs, "run_id").unionByName(runs.withColumn("key", F.lit("")))
 
 
 def _contained_shapes(wanted: DataFrame, index: DataFrame) -> DataFrame:
