@@ -60,10 +60,9 @@ def hierarchy_roots(tables: Tables, parent_tag: str = PARENT_TAG) -> DataFrame:
         F.when(is_root, 0).otherwise(F.col("length")).alias("depth"),
     )
     orphans = links.where("NOT known").select(F.col("run_id").alias("root_run_id"), F.lit(True).alias("broken"))
-    rooted = salted_join(placed.where("root_run_id IS NOT NULL"), orphans, "root_run_id", "left", spread_by="run_id")
+    rooted = salted_join(placed, orphans, "root_run_id", "left", spread_by="run_id")
     state = F.when(F.isnull("root_run_id"), "cycle").when(F.col("broken"), "broken").otherwise("rooted")
-    everyone = rooted.unionByName(placed.where("root_run_id IS NULL"), allowMissingColumns=True)
-    return everyone.select("run_id", "root_run_id", "depth", state.alias("state"))
+    return rooted.select("run_id", "root_run_id", "depth", state.alias("state"))
 
 
 def dependency_closure(tables: Tables, runs: DataFrame, parent_tag: str = PARENT_TAG) -> DataFrame:

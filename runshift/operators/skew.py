@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,7 +46,9 @@ def salted_join(
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(frequent, keys, "left").withColumn("_salt", salt).drop("_salts")
 
-    left = salted(rows, F.pmod(F.xxhash64(spread_by), salts))
+    # Rows with a null key match nothing, so they may go anywhere.
+    unmatchable = reduce(or_, map(F.isnull, keys))
+    left = salted(rows, F.pmod(F.xxhash64(spread_by), F.when(unmatchable, MAX_SALTS).otherwise(salts)))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 

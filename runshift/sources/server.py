@@ -39,6 +39,8 @@ _WIRE_RUN = struct_of(
 class ServerStore(Store):
     """A store behind a REST API. It gives and takes one value per metric.
 
+    A retried task finds the runs that it created before. Two attempts at once might not, so leave speculation off.
+
     Args:
         connections: How many tasks talk to the server at once.
     """

@@ -1,7 +1,7 @@
 """Jobs that follow a store, or a migration's logs, while they are still being written.
 
-None uses a watermark: a row counts however late it comes, so state grows with the number of keys. On a cluster, keep
-it in RocksDB (`spark.sql.streaming.stateStore.providerClass`).
+None uses a watermark: a row counts however late it comes, so state grows with the number of keys. Keep it in RocksDB,
+as `build_session` does, and not on the heap.
 """
 
 from runshift.streaming.monitors import CopyLag, CopyThroughput, FaultBursts, MigrationProgress, UnfinishedRuns

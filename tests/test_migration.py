@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from runshift import FULL_HISTORY, NESTED, STRICT, TOLERANT, Batch, Migration, Policy, StoreError, migrate_store
 from runshift.model import EXPERIMENT_FAULTS, RUN_FAULTS, SCHEMAS, Tables
+from runshift.operators.entries import removed_tags
 from runshift.plans.follow_ups import copy_new_runs, retry_runs
 from runshift.sources.base import ReadOnlyStore
 from runshift.sources.dump import Dump
@@ -266,6 +267,25 @@ def test_a_retry_copies_only_what_failed(spark, source, target):
     assert target.read_appended().runs.count() == 3
 
 
+def test_the_books_balance_on_odd_rows_however_they_are_partitioned(spark, odd_dump, tmp_path):
+    dump = Dump(spark, odd_dump)
+    scattered = ReadOnlyStore(spark, Tables(lambda name: dump.source[name].repartition(5)))
+    settings = {"all_experiments": True, "batch": BATCH, "run_faults": dump.run_faults}
+    first, second = [dump.target_store(f"{tmp_path}/{name}") for name in ("first", "second")]
+    report = migrate_store(dump.source_store(), first, **settings)
+    migrate_store(scattered, second, **settings)
+    assert contents(first) == contents(second)
+
+    written, copied = first.read_appended(), report.outcomes.where("ok")
+    assert report.results.where("total_runs != successful_runs + failed_runs").isEmpty()
+    assert_rows(written.runs.select("run_id"), copied.select("target_run_id").distinct())
+    assert written.runs.join(first.read().experiments, "experiment_id", "left_anti").isEmpty()
+    for name in ("tags", "params", "metrics", "artifacts"):
+        assert written[name].join(written.runs, "run_id", "left_anti").isEmpty()
+    tags = dump.source.tags.join(copied, "run_id", "left_semi").distinct()
+    assert written.tags.count() + removed_tags(tags, TOLERANT.dropped_tags).count() == tags.count()
+
+
 @pytest.mark.parametrize("batch_id", ["", "a:b", "../up"])
 def test_a_batch_id_is_a_plain_word(batch_id):
     with pytest.raises(ValueError):

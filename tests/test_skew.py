@@ -33,8 +33,9 @@ def test_a_salted_join_equals_a_plain_one(rows, lookup, join, how):
     assert_rows(join(rows, lookup, "key", how, spread_by="id"), rows.join(lookup, "key", how))
 
 
-def test_a_hot_key_is_spread_over_all_tasks(rows, lookup):
-    joined = skew.salted_join(rows, lookup, "key", spread_by="id")
+@pytest.mark.parametrize(("hot_key", "how"), [("hot", "inner"), (None, "left")])
+def test_a_hot_key_is_spread_over_all_tasks(rows, lookup, hot_key, how):
+    joined = skew.salted_join(rows.replace("hot", hot_key), lookup, "key", how, spread_by="id")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == 8
     assert max(sizes) < 0.2 * sum(sizes)

@@ -12,7 +12,7 @@ from runshift.model import SCHEMAS
 from runshift.streaming import upserts
 from tests.support import assert_rows, at, frame, new_run_id, settings, tables_of
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
 
 @pytest.fixture
@@ -60,7 +60,7 @@ def test_throughput_survives_a_crash_after_the_write_and_uses_utc_hours(spark, d
             raise InterruptedError
 
     first = [("t1", "a", "b1", at(59.9), 10), ("t2", "a", "b1", at(60), None)]
-    unusual = {"spark.sql.session.timeZone": "Asia/Kolkata", "spark.sql.streaming.stateStore.providerClass": ROCKSDB}
+    unusual = {"spark.sql.session.timeZone": "Asia/Kolkata", "spark.sql.streaming.stateStore.providerClass": ON_HEAP}
     with settings(spark, unusual):
         with pytest.raises(StreamingQueryException):
             deliver(Crashing(spark, folder), first)
