@@ -1,49 +1,40 @@
 """Recognising the source of a target run, even if the copy was renamed, clipped or lost its start time.
 
 This is the record linkage model of Fellegi and Sunter (1969). Two runs of equally named experiments agree or not on
-each of a few facets, and known copies teach how much each agreement is worth. Runs are never compared in pairs:
+each of a few facets, and known copies teach how much each agreement is worth. The work is exact, and linear in the runs
+however many of them are alike:
 
 * Training needs only the number of agreeing pairs, which is a sum of products of group sizes.
-* The best source for a target run is found by looking it up under every convincing combination of facets. That is
-  exact, and linear in the runs however many of them are alike.
+* A value that only one source run has names that run, so a target run has at most one such candidate per facet.
+* Every other source shares only common values with it, and is looked up under each convincing combination of those.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from runshift.learning.linear import LinearModel, logistic
 from runshift.model import ENTRY_KINDS, Tables
 from runshift.operators.entries import ENTRY_FIELDS, long_entries
 from runshift.operators.experiments import with_experiment_name
 from runshift.operators.skew import salted_join
 from runshift.policy import RUN_NAME_TAG, STORE_TAGS
+from runshift.workspace import stage
 
 FACETS = ("start_time", "status", "name", "tags", "params", "metrics")
 
 # Before any training, a copy is taken to keep a facet 9 times in 10 and a stranger to share it once in 100.
 PRIOR_KEPT, PRIOR_SHARED, PRIOR_WEIGHT = 0.9, 0.01, 2
 
-
-@dataclass(frozen=True)
-class LinkModel:
-    """The log odds that two runs which agree on nothing are source and copy, and what each agreement adds to them."""
-
-    baseline: float
-    evidence: Mapping[str, float]
-
-    def log_odds(self, agreeing: Sequence[str]) -> float:
-        return self.baseline + sum(self.evidence[facet] for facet in agreeing)
-
-    def convincing(self) -> list[tuple[str, ...]]:
-        """The combinations of facets that make a copy more likely than not, strongest first."""
-        every = [subset for size in range(len(FACETS), 0, -1) for subset in combinations(FACETS, size)]
-        return sorted((subset for subset in every if self.log_odds(subset) > 0), key=self.log_odds, reverse=True)
+_SINGLE_FACETS = [(facet,) for facet in FACETS]
+_KEY = ["experiment_name", "subset", "key"]
 
 
 def run_facets(tables: Tables) -> DataFrame:
@@ -59,31 +50,20 @@ def run_facets(tables: Tables) -> DataFrame:
 
 def known_pairs(ledger: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
     """The logged copies whose two runs exist in equally named experiments, and whether they agree on each facet."""
+    entries = ledger.select(F.col("target_run_id").alias("run_id"), "source_run_id", "copied_at").distinct()
+    return _compared(entries, sources, targets)
 
-    def side(facets: DataFrame, name: str) -> DataFrame:
-        return facets.select(F.col("run_id").alias(f"{name}_run_id"), F.struct("experiment_name", *FACETS).alias(name))
-
-    entries = ledger.select("target_run_id", "source_run_id", "copied_at").distinct()
-    return (
-        salted_join(entries, side(sources, "source"), "source_run_id", spread_by="target_run_id")
-        .join(side(targets, "target"), "target_run_id")
-        .where("source.experiment_name = target.experiment_name")
-        .select(
-            F.col("target_run_id").alias("run_id"),
-            "copied_at",
-            *[(F.col(f"source.{facet}") == F.col(f"target.{facet}")).alias(facet) for facet in FACETS],
-        )
-    )
 
+def fit_links(pairs: DataFrame, sources: DataFrame, targets: DataFrame) -> LinearModel:
+    """The log odds that two runs are source and copy, as a linear function of the facets on which they agree.
 
-def fit_links(pairs: DataFrame, sources: DataFrame, targets: DataFrame) -> LinkModel:
-    """Learns from `known_pairs`. Every other source run in a known copy's experiment is an example of a stranger."""
+    It learns from `known_pairs`. Every other source run in a known copy's experiment is an example of a stranger.
+    """
     copies, *kept = pairs.agg(F.count("*"), *[F.count_if(facet) for facet in FACETS]).first()
-    subsets = [(), *[(facet,) for facet in FACETS]]
-    source_groups = _lookup_keys(sources, subsets).groupBy(*_KEY).agg(F.count("*").alias("sources"))
+    subsets = [(), *_SINGLE_FACETS]
     known = _lookup_keys(targets.join(pairs, "run_id", "left_semi"), subsets).groupBy(*_KEY).count()
-    products = F.sum(F.col("count").cast("double") * F.col("sources"))
-    agreeing = dict(known.join(source_groups, _KEY).groupBy("subset").agg(products).collect())
+    products = F.sum(F.col("count").cast("double") * F.col("ties"))
+    agreeing = dict(known.join(_holders(sources, subsets), _KEY).groupBy("subset").agg(products).collect())
 
     strangers = agreeing.get(0, 0) - copies
     baseline, evidence = math.log((copies + 1) / (strangers + 1)), {}
@@ -94,33 +74,71 @@ def fit_links(pairs: DataFrame, sources: DataFrame, targets: DataFrame) -> LinkM
         against = math.log((1 - if_copy) / (1 - if_stranger))
         baseline += against
         evidence[facet] = math.log(if_copy / if_stranger) - against
-    return LinkModel(baseline, evidence)
+    return LinearModel(baseline, evidence)
 
 
-def link_runs(model: LinkModel, sources: DataFrame, targets: DataFrame) -> DataFrame:
-    """run_id, the most likely source_run_id and a `score` from 0 to 1, for each target run that seems to be a copy.
+def link_runs(model: LinearModel, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """run_id, the most likely source_run_id and a `score` from 0 to 1, for each target run that is probably a copy.
 
-    Equally likely sources share the score, and the smallest id is named.
+    Sources that agree with it on the same facets share the score, and the smallest id is named.
     """
-    subsets = model.convincing() or [FACETS]
-    source_keys = _lookup_keys(sources, subsets)
-    groups = source_keys.groupBy(*_KEY).agg(F.min("run_id").alias("first"), F.count("*").alias("ties"))
-    found = salted_join(_lookup_keys(targets, subsets), groups, _KEY, spread_by="run_id")
-    best = found.groupBy("run_id").agg(F.min(F.struct("subset", "first", "ties")).alias("best"))
-    probabilities = F.lit([1 / (1 + math.exp(-model.log_odds(subset))) for subset in subsets])
-    score = F.get(probabilities, F.col("best.subset")) / F.col("best.ties")
-    return best.select("run_id", F.col("best.first").alias("source_run_id"), score.alias("score"))
+    holders = stage(_holders(sources, _SINGLE_FACETS))
+    named = _look_up(targets, _SINGLE_FACETS, holders.where("ties = 1")).select("run_id", "source_run_id", "ties")
+    by_rare_value = _compared(named.distinct(), sources, targets).withColumn("log_odds", model.apply())
+
+    convincing = _convincing_subsets(model)
+    source_rest, target_rest = [stage(_only_held(side, holders.where("ties > 1"))) for side in (sources, targets)]
+    by_common_values = _look_up(target_rest, list(convincing), _holders(source_rest, list(convincing))).withColumn(
+        "log_odds", F.get(F.lit(list(convincing.values())), F.col("subset"))
+    )
 
+    candidates = by_rare_value.unionByName(by_common_values, allowMissingColumns=True).where("log_odds > 0")
+    score = (logistic(F.col("log_odds")) / F.col("ties")).alias("score")
+    best = F.min(F.struct(-F.col("log_odds"), "source_run_id", score))
+    return candidates.groupBy("run_id").agg(best.alias("best")).select("run_id", "best.source_run_id", "best.score")
 
-_KEY = ["experiment_name", "subset", "key"]
 
+def _convincing_subsets(model: LinearModel) -> dict[tuple[str, ...], float]:
+    """The log odds of agreeing on all facets, and on each combination that makes a copy more likely than not."""
+    subsets = [subset for size in range(1, len(FACETS) + 1) for subset in combinations(FACETS, size)]
+    log_odds = {subset: float(model.intercept + sum(model.weights[facet] for facet in subset)) for subset in subsets}
+    return {subset: odds for subset, odds in log_odds.items() if odds > 0 or subset == FACETS}
 
-def _lookup_keys(facets: DataFrame, subsets: Sequence[Sequence[str]]) -> DataFrame:
-    """One row per run and combination of facets that it has, with the combination's index and a hash of its values."""
 
-    def key(subset: Sequence[str]) -> str:
-        present = " AND ".join(["true", *[f"{facet} IS NOT NULL" for facet in subset]])
-        return f"IF({present}, xxhash64({', '.join(['0', *subset])}), NULL)"
+def _compared(pairs: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:
+    """The pairs of run_id and source_run_id within one experiment name, and whether they agree on each facet."""
+    facets = F.struct("experiment_name", *FACETS)
+    by_source = sources.select(F.col("run_id").alias("source_run_id"), facets.alias("source"))
+    return (
+        salted_join(pairs, by_source, "source_run_id", spread_by="run_id")
+        .join(targets.select("run_id", facets.alias("target")), "run_id")
+        .where("source.experiment_name = target.experiment_name")
+        .select(*pairs.columns, *[F.expr(f"source.{facet} = target.{facet} IS TRUE").alias(facet) for facet in FACETS])
+    )
+
+
+def _holders(sources: DataFrame, subsets: Sequence[Sequence[str]]) -> DataFrame:
+    """Per combination of facets and their values, the first source_run_id that has them and how many `ties` do."""
+    keys = _lookup_keys(sources, subsets)
+    return keys.groupBy(*_KEY).agg(F.min("run_id").alias("source_run_id"), F.count("*").alias("ties"))
+
 
-    keys = F.posexplode(F.array(*[F.expr(key(subset)) for subset in subsets])).alias("subset", "key")
-    return facets.select("run_id", "experiment_name", keys).where("key IS NOT NULL")
+def _look_up(runs: DataFrame, subsets: Sequence[Sequence[str]], holders: DataFrame) -> DataFrame:
+    return salted_join(_lookup_keys(runs, subsets), holders, _KEY, spread_by="run_id")
+
+
+def _only_held(runs: DataFrame, holders: DataFrame) -> DataFrame:
+    """`runs` with a hash for each facet whose value is among those of single-facet `holders`, and null for the rest."""
+    facets = [F.max(F.when(F.col("subset") == index, F.col("key"))).alias(facet) for index, facet in enumerate(FACETS)]
+    return _look_up(runs, _SINGLE_FACETS, holders).groupBy("run_id", "experiment_name").agg(*facets)
+
+
+def _lookup_keys(facets: DataFrame, subsets: Sequence[Sequence[str]]) -> DataFrame:
+    """One row per run and combination of facets that it has, with the combination's index and a hash of its values."""
+    bits = {facet: 1 << index for index, facet in enumerate(FACETS)}
+    masks = F.lit([sum(bits[facet] for facet in subset) for subset in subsets])
+    chosen = {facet: F.col("mask").bitwiseAND(bit) != 0 for facet, bit in bits.items()}
+    has_all = reduce(and_, [~is_chosen | F.isnotnull(facet) for facet, is_chosen in chosen.items()])
+    key = F.xxhash64(*[F.when(is_chosen, F.col(facet)) for facet, is_chosen in chosen.items()])
+    combined = facets.select("*", F.posexplode(masks).alias("subset", "mask")).where(has_all)
+    return combined.select("run_id", "experiment_name", "subset", key.alias("key"))

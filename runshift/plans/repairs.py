@@ -80,7 +80,7 @@ def backfill_files(source: Tables, target_runs: DataFrame, ledger: DataFrame, ou
         .where(F.isnotnull("source") & ~F.col("source").eqNullSafe(F.col("target")))
         .select("target_run_id", "path", "source_run_id", action, "source.*")
     )
-    senders = sent.select(F.col("source_run_id").alias("run_id")).distinct()
+    senders = stage(sent.select(F.col("source_run_id").alias("run_id")).distinct())
     contents = files_of(source.artifacts, senders).withColumnRenamed("run_id", "source_run_id")
     uploads = contents.join(sent.select(*PAIR, "path"), ["source_run_id", "path"])
     write_table(uploads.select(F.col("target_run_id").alias("run_id"), "path", "content"), f"{output_dir}/artifacts")

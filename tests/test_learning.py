@@ -1,5 +1,6 @@
 """The learned jobs are accurate on held-out data, which never reaches their training."""
 
+import random
 import shutil
 
 import pandas as pd
@@ -7,6 +8,7 @@ import pytest
 
 from runshift.jobs import predictions
 from runshift.learning import durations, linkage
+from runshift.learning.linear import LinearModel
 from tests.support import assert_rows, frame, sample_dump, tables_of
 
 
@@ -89,11 +91,32 @@ def test_twins_share_the_score_and_strangers_get_no_source(spark):
 
     sources = facets(("twin a", 1, "7"), ("twin b", 2, "7"))
     targets = facets(("timed", 2, "7"), ("untimed", None, "7"), ("own", 3, "8"))
-    model = linkage.LinkModel(-10, dict.fromkeys(linkage.FACETS, 20) | {"status": 1})
+    model = LinearModel(-10, dict.fromkeys(linkage.FACETS, 20) | {"status": 1})
     links = linkage.link_runs(model, sources, targets).selectExpr("run_id", "source_run_id", "round(score, 2)")
     assert_rows(links, [("timed", "twin b", 1.0), ("untimed", "twin a", 0.5)])
 
 
+def test_links_equal_the_best_of_all_pairs(spark):
+    rng = random.Random(0)
+    model = LinearModel(-20.5, dict(zip(linkage.FACETS, (32, 1, 16, 2, 8, 4))))
+    sources, targets = [
+        [
+            (f"{side}{number}", rng.choice("ab"), *[rng.choice([None, *range(n)]) for n in (90, 2, 30, 3, 9, 40)])
+            for number in range(100)
+        ]
+        for side in "st"
+    ]
+
+    def log_odds(source, target):
+        agreeing = [facet for facet, a, b in zip(linkage.FACETS, source[2:], target[2:]) if a is not None and a == b]
+        return model.intercept + sum(map(model.weights.get, agreeing)) if source[1] == target[1] else -1
+
+    best = {target[0]: min((-log_odds(source, target), source[0]) for source in sources) for target in targets}
+    schema = ", ".join(["run_id string", "experiment_name string", *[f"{facet} long" for facet in linkage.FACETS]])
+    links = linkage.link_runs(model, frame(spark, schema, sources), frame(spark, schema, targets))
+    assert_rows(links.drop("score"), [(run_id, source) for run_id, (against, source) in best.items() if against < 0])
+
+
 def test_odd_rows_give_usable_predictions(spark, odd_dump):
     assert predictions.predict_copy_failure(spark, odd_dump).where("risk BETWEEN 0 AND 1").count() == 120
     assert predictions.estimate_copy_duration(spark, odd_dump).where("predicted_ms BETWEEN 1 AND 1e9").count() == 120
