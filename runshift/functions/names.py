@@ -1,7 +1,9 @@
-"""Expressions over experiment names."""
+"""Expressions over names, such as those of experiments and of errors."""
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,3 +14,9 @@ def plain_name(name: Column | str) -> Column:
     Spark has no Unicode normalization, so this runs as a vectorized Python function.
     """
     return F.pandas_udf(lambda names: names.str.normalize("NFC").str.strip(" ").str.lower(), "string")(name)
+
+
+def lower_case(text: Column) -> Column:
+    """Spark's `lower`, except that ASCII text is spared the seconds which each JVM takes to load its case tables."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.translate(text, ascii_uppercase, ascii_lowercase)).otherwise(F.lower(text))

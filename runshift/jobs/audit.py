@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runshift.operators import ledger, matching, verification
+from runshift.operators.artifacts import file_checksums
+from runshift.operators.entries import unnest_entries, unnest_files
 from runshift.sources.dump import Dump
 from runshift.workspace import stage
 
@@ -12,13 +14,15 @@ from runshift.workspace import stage
 def verify_copied_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compares each logged copy with its source, entry by entry, and lists every difference."""
     dump = Dump(spark, data_dir)
-    return verification.value_differences(dump.source, dump.target_runs, _live_pairs(dump))
+    return verification.value_differences(dump.source, unnest_entries(dump.target_runs), _live_pairs(dump))
 
 
 def verify_copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checks the file listing of each logged copy against the source's bytes."""
     dump = Dump(spark, data_dir)
-    return verification.file_differences(dump.source.artifacts, dump.target_runs, _live_pairs(dump))
+    pairs = _live_pairs(dump)
+    source_files = file_checksums(verification.paired_runs(pairs, "source").passing(dump.source.artifacts))
+    return verification.file_differences(source_files, unnest_files(dump.target_runs), pairs)
 
 
 def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:

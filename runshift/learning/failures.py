@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from runshift.learning.linear import LinearModel, logistic
 from runshift.model import DELETED, ENTRY_KINDS, Tables
 from runshift.operators.entries import long_entries
 from runshift.operators.inventory import count_keys, with_counts
+from runshift.workspace import stage_and_count
 
 UNFINISHED = ("RUNNING", "SCHEDULED")
 SIZE_STEPS = {
@@ -56,11 +57,12 @@ def risk_features(source: Tables) -> DataFrame:
 
 def fit_risk(features: DataFrame, labels: DataFrame) -> LinearModel:
     """Fits a logistic regression to the runs in `labels` (run_id, faulty). With one class only, it is the base rate."""
-    examples = features.join(labels.select("run_id", F.col("faulty").cast("double").alias("label")), "run_id")
-    total, faulty = labels.agg(F.count("*"), F.count_if("faulty")).first()
+    labelled = features.join(labels.select("run_id", F.col("faulty").cast("double").alias("label")), "run_id")
+    examples, [total, faulty] = stage_and_count(labelled, F.lit(True), F.col("label") == 1)
     if faulty in (0, total):
         return LinearModel(math.log((faulty + 1) / (total - faulty + 1)))
-    estimator = LogisticRegression(regParam=PRIOR_STRENGTH / total, tol=1e-5)
+    # Features are few, so reweighted least squares converges in far fewer passes over the examples than a gradient does.
+    estimator = GeneralizedLinearRegression(family="binomial", regParam=PRIOR_STRENGTH / total, tol=1e-3)
     return LinearModel.fit(estimator, examples, features.drop("run_id").columns)
 
 

@@ -8,6 +8,7 @@ repeats, so every operator counts them once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import copy_context
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +87,9 @@ class Tables:
     artifacts: DataFrame
 
     def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = cache(open_table)
+        # What a table stages on opening belongs to the scratch space of this view, and not to that of its first user.
+        context = copy_context()
+        self._open_table = cache(lambda name: context.copy().run(open_table, name))
 
     @classmethod
     def of(cls, spark: SparkSession, **tables: DataFrame) -> Tables:

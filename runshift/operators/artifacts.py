@@ -6,7 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runshift.functions.paths import is_unsafe, join_path, leading_segments, parent_directory, segment_count
-from runshift.workspace import is_broadcast_size
+from runshift.operators.run_filter import RunFilter
+from runshift.workspace import estimated_bytes, is_broadcast_size, stage
+
+FILE_KEY = ["run_id", "path"]
+# Up to this size, shuffling a table of files costs less than the passes that would avoid it.
+SMALL_TABLE_BYTES = 256 << 20
 
 
 def content_size() -> Column:
@@ -47,16 +52,20 @@ def file_checksums(artifacts: DataFrame) -> DataFrame:
 
 
 def files_of(artifacts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The distinct files of `runs` with their bytes, which are shuffled once, by run and path.
+    """The distinct files of `runs`, with their bytes.
 
-    A few runs filter the scan itself. For many, files are chosen by path alone, and the one shuffle both removes
-    repeats and lines the bytes up with the chosen paths.
+    Bytes are most of a store, so a large table is first sorted out by its paths alone. The files of a wanted run
+    without repeats then go straight from the scan to their consumer. Only those that a `RunFilter` cannot tell from
+    the irregular ones are shuffled, and only once.
     """
-    key, ids = ["run_id", "path"], runs.select("run_id")
-    if is_broadcast_size(ids):
-        return artifacts.join(ids, "run_id", "left_semi").dropDuplicates(key)
-    chosen = artifacts.select(*key).distinct().join(ids, "run_id", "left_semi")
-    return artifacts.dropDuplicates(key).join(chosen, key, "left_semi")
+    ids = runs.select("run_id")
+    if estimated_bytes(artifacts) <= SMALL_TABLE_BYTES:
+        return _shuffled_files_of(artifacts, ids)
+    repeating = artifacts.groupBy("run_id", F.xxhash64("path")).count().where("count > 1").select("run_id").distinct()
+    unwanted = artifacts.select("run_id").distinct().join(ids, "run_id", "left_anti")
+    irregular = RunFilter(stage(repeating.union(unwanted)))
+    regular_files = irregular.rejected(artifacts.where("run_id IS NOT NULL"))
+    return regular_files.unionByName(_shuffled_files_of(artifacts, stage(irregular.passing(ids))))
 
 
 def runs_with_files(runs: DataFrame, artifacts: DataFrame) -> DataFrame:
@@ -134,3 +143,12 @@ def duplicate_content(artifacts: DataFrame) -> DataFrame:
             F.col("first.path").alias("first_path"),
         )
     )
+
+
+def _shuffled_files_of(artifacts: DataFrame, ids: DataFrame) -> DataFrame:
+    """One shuffle by run and path removes repeats and, if the runs are many, lines the bytes up with their paths."""
+    if is_broadcast_size(ids):
+        return artifacts.join(ids, "run_id", "left_semi").dropDuplicates(FILE_KEY)
+    wanted = RunFilter(ids)
+    paths = wanted.members(artifacts.select(*FILE_KEY), lambda rows: rows.distinct())
+    return wanted.passing(artifacts).dropDuplicates(FILE_KEY).join(paths, FILE_KEY, "left_semi")

@@ -1,8 +1,8 @@
 """The rows that a target receives for a set of runs.
 
 `copied` always stands for source runs that are to be copied. A new run id is a function of the old one, so each child
-table needs only a semi-join with them. Repeats and metric histories are reduced first, on keys that spread a large
-run over all tasks; what is left of its skew is split by adaptive execution.
+table needs only to be filtered by them, which mostly happens at the scan. Repeats and metric histories are reduced on
+keys that spread a large run over all tasks. If a join by run must follow, adaptive execution splits that run again.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from runshift.functions.paths import join_path
 from runshift.model import ACTIVE
 from runshift.operators.artifacts import files_of
 from runshift.operators.entries import latest_points, strip_tags, tag_values
+from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
 from runshift.policy import Batch, Policy
 
@@ -50,42 +51,47 @@ def copy_runs(copied: DataFrame, policy: Policy, batch: Batch, *carry: Column |
     )
 
 
-def surviving_tags(tags: DataFrame, copied: DataFrame, policy: Policy, batch: Batch) -> DataFrame:
-    """The distinct tags that `policy` keeps, still under the old run ids.
+def copy_tags(
+    tags: DataFrame, copied: DataFrame, policy: Policy, batch: Batch, parents: DataFrame | None = None
+) -> DataFrame:
+    """The distinct tags that `policy` keeps.
 
-    A relinked parent tag names the parent's copy, and survives only if the parent is another of the `copied` runs.
+    A relinked parent tag names the parent's copy. It survives only if the parent is another of the `parents`, which
+    are the `copied` runs unless the batch has copied more before.
     """
-    if not policy.relink_parents:
-        return strip_tags(tags, policy.dropped_tags).distinct()
-    parents = tag_values(tags, policy.parent_tag, "parent_id").where("parent_id NOT IN (run_id, '')")
-    copied_parents = copied.select(F.col("run_id").alias("parent_id"))
-    relinked = salted_join(parents, copied_parents, "parent_id", "left_semi", spread_by="run_id").select(
-        "run_id", F.lit(policy.parent_tag).alias("key"), batch.run_id("parent_id").alias("value")
-    )
-    return strip_tags(tags, (*policy.dropped_tags, policy.parent_tag)).distinct().unionByName(relinked)
-
-
-def copy_tags(tags: DataFrame, copied: DataFrame, policy: Policy, batch: Batch) -> DataFrame:
-    return under_new_ids(surviving_tags(tags, copied, policy, batch), copied, batch)
+    chosen = RunFilter(copied)
+    dropped = (*policy.dropped_tags, policy.parent_tag) if policy.relink_parents else policy.dropped_tags
+    kept = chosen.members(strip_tags(tags, dropped), _distinct)
+    if policy.relink_parents:
+        links = tag_values(tags, policy.parent_tag, "parent_id").where("parent_id NOT IN (run_id, '')")
+        parent_ids = (copied if parents is None else parents).select(F.col("run_id").alias("parent_id"))
+        relinked = salted_join(chosen.members(links), parent_ids, "parent_id", "left_semi", spread_by="run_id")
+        tag = [F.lit(policy.parent_tag).alias("key"), batch.run_id("parent_id").alias("value")]
+        kept = kept.unionByName(relinked.select("run_id", *tag))
+    return _under_new_ids(kept, batch)
 
 
 def copy_params(params: DataFrame, copied: DataFrame, batch: Batch) -> DataFrame:
-    return under_new_ids(params.distinct(), copied, batch)
+    """The distinct params, unchanged."""
+    return _under_new_ids(RunFilter(copied).members(params, _distinct), batch)
 
 
 def copy_metrics(metrics: DataFrame, copied: DataFrame, policy: Policy, batch: Batch) -> DataFrame:
     """Every distinct point if history is kept; else each key's latest value, logged anew at step 0."""
     if policy.keep_history:
-        return under_new_ids(metrics.distinct(), copied, batch)
+        return _under_new_ids(RunFilter(copied).members(metrics, _distinct), batch)
     anew = {"step": F.lit(0).cast("long"), "logged_time": F.lit(batch.time_ms).cast("long")}
-    return under_new_ids(latest_points(metrics).withColumns(anew), copied, batch)
+    return _under_new_ids(RunFilter(copied).members(metrics, latest_points).withColumns(anew), batch)
 
 
 def copy_artifacts(artifacts: DataFrame, copied: DataFrame, batch: Batch) -> DataFrame:
-    """The distinct files of `copied`, with their bytes, under the new ids."""
-    return files_of(artifacts, copied).withColumn("run_id", batch.run_id("run_id"))
+    """The distinct files, with their bytes."""
+    return _under_new_ids(files_of(artifacts, copied), batch)
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
 
 
-def under_new_ids(rows: DataFrame, copied: DataFrame, batch: Batch) -> DataFrame:
-    """The rows that belong to `copied`, each with the id of its run's copy."""
-    return rows.join(copied.select("run_id"), "run_id", "left_semi").withColumn("run_id", batch.run_id("run_id"))
+def _under_new_ids(rows: DataFrame, batch: Batch) -> DataFrame:
+    return rows.withColumn("run_id", batch.run_id("run_id"))

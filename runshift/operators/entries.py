@@ -79,6 +79,16 @@ def nested_entries(dropped_tags: Sequence[str] = ()) -> Column:
     return F.concat(*[long(lists[name], kind) for name, kind in ENTRY_KINDS.items()])
 
 
+def unnest_entries(nested: DataFrame) -> DataFrame:
+    """The entries of nested runs in long shape. Their keys are already distinct, so nothing is shuffled."""
+    return nested.select("run_id", F.inline(nested_entries()))
+
+
+def unnest_files(nested: DataFrame) -> DataFrame:
+    """run_id, path, size and checksum of each file that nested runs list."""
+    return nested.select("run_id", F.inline("files"))
+
+
 def entry_lists() -> list[Column]:
     """Aggregates one run's long entries into its tags, params and metrics lists, each sorted by key."""
 
@@ -89,10 +99,24 @@ def entry_lists() -> list[Column]:
     return [F.sort_array(F.collect_list(entry(kind))).alias(name) for name, kind in ENTRY_KINDS.items()]
 
 
-def nest_runs(tables: Tables) -> DataFrame:
-    """Each run with its three lists. A row holds one value per key, never a metric's history."""
-    lists = long_entries(tables).groupBy("run_id").agg(*entry_lists())
-    return tables.runs.join(lists, "run_id", "left").withColumns({name: list_or_empty(name) for name in ENTRY_KINDS})
+def nest_runs(tables: Tables, files: DataFrame | None = None) -> DataFrame:
+    """Each run with its three sorted lists, and a fourth of its `files` if a listing of them is given.
+
+    A row holds one value per key, never a metric's history. Tags and params are gathered, and their repeats dropped,
+    before their one shuffle.
+    """
+    entry = F.struct("key", "value")
+    parts = {
+        "tags": (tables.tags, F.collect_set(entry)),
+        "params": (tables.params, F.collect_set(entry)),
+        "metrics": (latest_points(tables.metrics), F.collect_list(entry)),
+    }
+    if files is not None:
+        parts["files"] = (files, F.collect_list(F.struct("path", "size", "checksum")))
+    nested = tables.runs
+    for name, (rows, members) in parts.items():
+        nested = nested.join(rows.groupBy("run_id").agg(F.sort_array(members).alias(name)), "run_id", "left")
+    return nested.withColumns({name: list_or_empty(name) for name in parts})
 
 
 def flatten_runs(nested: DataFrame, carry: Sequence[str] = ()) -> dict[str, DataFrame]:

@@ -15,6 +15,7 @@ from runshift.functions.digests import digest_of_array, digest_of_rows, or_empty
 from runshift.model import Tables
 from runshift.operators.entries import list_or_empty, nested_entries, nested_tag, tag_values, union_all
 from runshift.operators.experiments import with_experiment_name
+from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
 from runshift.operators.verification import nested_content_digest
 from runshift.policy import RUN_NAME_TAG, STORE_TAGS
@@ -131,7 +132,7 @@ def _source_keys(source: Tables, moments: DataFrame) -> DataFrame:
     named = with_experiment_name(source.runs.where("start_time IS NOT NULL"), source.experiments)
     runs = stage(salted_join(named.select("run_id", _moment()), moments, "moment", "left_semi", spread_by="run_id"))
     keys = [source[name].select("run_id", F.concat(F.lit(f"{name}:"), "key").alias("key")) for name in _KEYED_TABLES]
-    held = union_all(keys).distinct().join(runs, "run_id", "left_semi")
+    held = RunFilter(runs).passing(union_all(keys)).distinct()
     return held.join(runs, "run_id").unionByName(runs.withColumn("key", F.lit("")))
 
 

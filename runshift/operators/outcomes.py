@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runshift.functions.names import lower_case
 from runshift.operators.artifacts import bad_files
 from runshift.policy import Policy
 
@@ -77,7 +78,7 @@ def fault_breakdown(faults: DataFrame) -> DataFrame:
 
     An error's class is what precedes its first colon. The total is there even without faults.
     """
-    text = F.lower(F.trim(F.substring_index("error", ":", 1)))
+    text = lower_case(F.trim(F.substring_index("error", ":", 1)))
     error_class = F.coalesce(F.nullif(text, F.lit("")), F.lit("unknown")).alias("error_class")
     per_run = faults.distinct().groupBy("stage", error_class, "run_id").count()
     counts = [F.coalesce(F.sum("count"), F.lit(0)).alias("faults"), F.count_distinct("run_id").alias("runs")]

@@ -9,7 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runshift.workspace import is_broadcast_size, stage
+from runshift.workspace import is_broadcast_size, stage_and_count
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
@@ -17,6 +17,8 @@ MAX_SALTED_KEYS = 1_000
 EVEN_SALTS = 16
 # A power of two, so that no range spans two partitions.
 ROWS_PER_RANGE = 4_096
+# Ranges grow longer rather than more than this, plus one per partition. That bounds what one task accumulates.
+MAX_RANGES = 100_000
 
 
 def salted_join(
@@ -73,12 +75,15 @@ def with_running_total(
     A plain window would sort each group in one task. Here all rows are sorted together and cut into short ranges. Each
     range is summed on its own, and only those sums are accumulated in order. `order` must be unique within a group.
     """
-    ranges = stage(
+    ordered, [count] = stage_and_count(
         rows.withColumns({"_weight": weight, "_group": F.struct(F.lit(0), *group)})
         .repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
-        .withColumn("_range", F.call_function("div", F.monotonically_increasing_id(), F.lit(ROWS_PER_RANGE)))
+        .withColumn("_row", F.monotonically_increasing_id()),
+        F.lit(True),
     )
+    range_length = ROWS_PER_RANGE << (count // (ROWS_PER_RANGE * MAX_RANGES)).bit_length()
+    ranges = ordered.withColumn("_range", F.call_function("div", F.col("_row"), F.lit(range_length))).drop("_row")
     in_group = Window.partitionBy("_group")
     offsets = (
         ranges.groupBy("_group", "_range")

@@ -1,4 +1,8 @@
-"""Comparing copies, and whole stores, with their sources. `target_runs` are always nested runs."""
+"""Comparing copies, and whole stores, with their sources.
+
+Entries are in long shape, files are listings of run_id, path, size and checksum, and `pairs` is a stored table with the
+source_run_id of each target_run_id to compare.
+"""
 
 from __future__ import annotations
 
@@ -9,45 +13,54 @@ from pyspark.sql import functions as F
 
 from runshift.functions.digests import digest_of_array, digest_of_rows, or_empty_digest
 from runshift.model import Tables
-from runshift.operators.artifacts import file_checksums
 from runshift.operators.entries import ENTRY_FIELDS, long_entries, nested_entries
 from runshift.operators.inventory import totals_per_experiment
 from runshift.operators.ledger import live_copies
+from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
 from runshift.policy import STORE_TAGS
 
 PAIR = ["target_run_id", "source_run_id"]
 
 
-def align_entries(source_entries: DataFrame, target_runs: DataFrame, pairs: DataFrame) -> DataFrame:
+def paired_runs(pairs: DataFrame, side: str) -> RunFilter:
+    """A filter for the runs on the 'source' or the 'target' side of `pairs`."""
+    return RunFilter(pairs.select(F.col(f"{side}_run_id").alias("run_id")))
+
+
+def align_entries(
+    source: Tables, target_entries: DataFrame, pairs: DataFrame, dropped_tags: Sequence[str]
+) -> DataFrame:
     """One row per pair and key that either run has: the pair, kind, key, and both values as `source` and `target`.
 
-    A value is a struct of text_value and metric_value, so a key with a null value differs from an absent key.
+    A value is a struct of text_value and metric_value, so a key with a null value differs from an absent key. The
+    source is taken without its `dropped_tags`.
     """
-    return _align(source_entries, target_runs, pairs, nested_entries(), ["kind", "key"], ENTRY_FIELDS[2:])
+    source_entries = long_entries(paired_runs(pairs, "source").narrow(source), dropped_tags)
+    return _align(source_entries, target_entries, pairs, ENTRY_FIELDS[:2], ENTRY_FIELDS[2:])
 
 
-def align_files(artifacts: DataFrame, target_runs: DataFrame, pairs: DataFrame) -> DataFrame:
+def align_files(source_files: DataFrame, target_files: DataFrame, pairs: DataFrame) -> DataFrame:
     """One row per pair and path that either run has, with `source` and `target` as structs of size and checksum."""
-    return _align(file_checksums(artifacts), target_runs, pairs, F.col("files"), ["path"], ["size", "checksum"])
+    return _align(source_files, target_files, pairs, ["path"], ["size", "checksum"])
 
 
 def value_differences(
-    source: Tables, target_runs: DataFrame, pairs: DataFrame, ignored_tags: Sequence[str] = STORE_TAGS
+    source: Tables, target_entries: DataFrame, pairs: DataFrame, ignored_tags: Sequence[str] = STORE_TAGS
 ) -> DataFrame:
     """The entries that are 'missing' on a copy, 'extra' or 'changed'. Null equals null and NaN equals NaN."""
-    ignored = (F.col("kind") == "tag") & F.col("key").isin(*ignored_tags)
-    aligned = align_entries(long_entries(source, ignored_tags), target_runs, pairs)
-    differing = aligned.where(~ignored & ~F.col("source").eqNullSafe(F.col("target")))
+    compared = (F.col("kind") != "tag") | ~F.col("key").isin(*ignored_tags)
+    aligned = align_entries(source, target_entries.where(compared), pairs, ignored_tags)
+    differing = aligned.where(~F.col("source").eqNullSafe(F.col("target")))
     return differing.select(*PAIR, "kind", "key", _presence().otherwise("changed").alias("problem"))
 
 
-def file_differences(artifacts: DataFrame, target_runs: DataFrame, pairs: DataFrame) -> DataFrame:
+def file_differences(source_files: DataFrame, target_files: DataFrame, pairs: DataFrame) -> DataFrame:
     """The files that are 'missing' on a copy, 'extra', 'unverifiable' for want of bytes or a listing, or 'changed'."""
     unverifiable = F.isnull("source.size") | F.isnull("target.size") | F.isnull("target.checksum")
     problem = _presence().when(unverifiable, "unverifiable").when(F.col("source") != F.col("target"), "changed")
     sizes = [F.col(f"{side}.size").alias(f"{side}_size") for side in ("source", "target")]
-    aligned = align_files(artifacts, target_runs, pairs)
+    aligned = align_files(source_files, target_files, pairs)
     return aligned.select(*PAIR, "path", problem.alias("problem"), *sizes).where("problem IS NOT NULL")
 
 
@@ -102,22 +115,17 @@ def compare_fingerprints(source: DataFrame, target: DataFrame) -> DataFrame:
 
 
 def _align(
-    source_rows: DataFrame,
-    target_runs: DataFrame,
-    pairs: DataFrame,
-    target_list: Column,
-    keys: Sequence[str],
-    values: Sequence[str],
+    source_rows: DataFrame, target_rows: DataFrame, pairs: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
     pairs = pairs.select(*PAIR)
-    sources = source_rows.select(F.col("run_id").alias("source_run_id"), *keys, F.struct(*values).alias("source"))
-    targets = (
-        target_runs.withColumnRenamed("run_id", "target_run_id")
-        .join(pairs, "target_run_id")
-        .select(*PAIR, F.inline(target_list))
-        .select(*PAIR, *keys, F.struct(*values).alias("target"))
-    )
-    return salted_join(pairs, sources, "source_run_id", spread_by="target_run_id").join(targets, [*PAIR, *keys], "full")
+    sources, targets = [
+        rows.select(F.col("run_id").alias(f"{side}_run_id"), *keys, F.struct(*values).alias(side))
+        for side, rows in (("source", source_rows), ("target", paired_runs(pairs, "target").passing(target_rows)))
+    ]
+    expected = salted_join(pairs, sources, "source_run_id", spread_by="target_run_id").drop("source_run_id")
+    both = expected.join(targets, ["target_run_id", *keys], "full")
+    # This join comes last, so that it takes only the rows which the caller's filter leaves.
+    return both.join(pairs, "target_run_id")
 
 
 def _presence() -> Column:

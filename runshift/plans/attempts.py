@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
@@ -14,11 +16,12 @@ from runshift.operators import copies
 from runshift.operators.entries import nest_runs
 from runshift.operators.experiments import missing_experiments, resolve_experiments
 from runshift.operators.outcomes import FILE_STAGE, as_faults, file_faults, with_outcomes
+from runshift.operators.run_filter import RunFilter
 from runshift.policy import STRICT, Batch
 from runshift.sources.base import StoreError
 from runshift.sources.file_trees import copy_trees, list_trees, read_trees
 from runshift.sources.server import ServerStore
-from runshift.workspace import concurrently, new_folder, stage, write_table
+from runshift.workspace import concurrently, is_broadcast_size, new_folder, scratch_space, stage, write_table
 
 if TYPE_CHECKING:
     from runshift.plans.migration import Migration
@@ -26,18 +29,22 @@ if TYPE_CHECKING:
 log = logging.getLogger(__name__)
 
 
-def begin_attempt(migration: Migration) -> Attempt:
-    """Checks that the target can take what the policy keeps and that both stores can be read."""
+@contextmanager
+def attempt_at(migration: Migration) -> Iterator[Attempt]:
+    """Checks that the target can take what the policy keeps and that both stores can be read.
+
+    Whatever the attempt stages is removed when the block ends, even on an error; only its report stays.
+    """
     target, policy = migration.target, migration.policy
+    is_server = isinstance(target, ServerStore)
     if policy.keep_history and not target.keeps_history:
         raise StoreError(f"Cannot keep metric histories in {target}")
-    if isinstance(target, ServerStore):
-        if policy.relink_parents:
-            raise StoreError(f"Cannot relink parents on {target}, which assigns ids itself")
-        return ServerAttempt(migration)
-    if target.artifact_root is None:
+    if is_server and policy.relink_parents:
+        raise StoreError(f"Cannot relink parents on {target}, which assigns ids itself")
+    if not is_server and target.artifact_root is None:
         raise StoreError(f"Cannot migrate into {target} without an artifact root")
-    return AppendAttempt(migration)
+    with scratch_space(target.spark):
+        yield ServerAttempt(migration) if is_server else AppendAttempt(migration)
 
 
 class Attempt(ABC):
@@ -90,9 +97,8 @@ class Attempt(ABC):
 
     def _entries(self, copied: DataFrame, pending: DataFrame) -> dict[str, DataFrame]:
         """The tags, params and metrics to write for the `pending` ones of the `copied` runs."""
-        tags = copies.surviving_tags(self.source.tags, copied, self.policy, self.batch)
         return {
-            "tags": copies.under_new_ids(tags, pending, self.batch),
+            "tags": copies.copy_tags(self.source.tags, pending, self.policy, self.batch, parents=copied),
             "params": copies.copy_params(self.source.params, pending, self.batch),
             "metrics": copies.copy_metrics(self.source.metrics, pending, self.policy, self.batch),
         }
@@ -119,7 +125,7 @@ class AppendAttempt(Attempt):
             with_files = pending.where("NOT files_lost")
             tables["artifacts"] = copies.copy_artifacts(self.source.artifacts, with_files, self.batch)
         if may_be_restart:
-            tables = {name: self._unwritten(name, rows) for name, rows in tables.items()}
+            tables = {name: self._unwritten(name, rows, pending) for name, rows in tables.items()}
         if experiment_map is not None:
             tables["experiments"] = missing_experiments(experiment_map)
         self.target.append(runs=copies.copy_runs(pending, self.policy, self.batch), **tables)
@@ -132,13 +138,19 @@ class AppendAttempt(Attempt):
             self.source = self.source.replace(artifacts=stage(loaded))
         return file_faults(self.source.artifacts)
 
-    def _unwritten(self, name: str, rows: DataFrame) -> DataFrame:
-        """`rows` without those that a stopped attempt left on the target."""
+    def _unwritten(self, name: str, rows: DataFrame, pending: DataFrame) -> DataFrame:
+        """`rows` without those that a stopped attempt left on the target for the `pending` runs.
+
+        There are seldom any. On a large target they are picked out first, so that `rows` need no shuffle to meet them.
+        """
         if name == "metrics" and self.policy.keep_history:
             key = SCHEMAS[name].names
         else:
             key = ["run_id", "path" if name == "artifacts" else "key"]
-        return rows.join(self.target.already_written(name), key, "left_anti")
+        written = self.target.already_written(name).select(*key)
+        if not is_broadcast_size(written):
+            written = stage(RunFilter(pending.select(F.col("target_run_id").alias("run_id"))).members(written))
+        return rows.join(written, key, "left_anti")
 
 
 class ServerAttempt(Attempt):

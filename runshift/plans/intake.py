@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from runshift.model import Tables
 from runshift.operators.documents import classify_deliveries, newest_snapshots, rejected_deliveries, valid_snapshots
 from runshift.operators.entries import flatten_runs
 from runshift.operators.validation import ITEM_COLUMNS, find_problems, offending_rows
-from runshift.workspace import concurrently, stage, write_table
+from runshift.workspace import concurrently, stage, write_table, write_tables
 
 
 def quarantine_deliveries(classified: DataFrame, output_dir: str) -> DataFrame:
@@ -36,9 +34,9 @@ def import_documents(deliveries: DataFrame, experiments: DataFrame, output_dir:
     Returns:
         The store's tables, and run_id and delivery_id of each snapshot that was loaded.
     """
-    snapshots = load_snapshots(deliveries, experiments, output_dir)
-    stored = _write_tables({"experiments": experiments, **flatten_runs(snapshots)}, output_dir)
-    return Tables.of(deliveries.sparkSession, **stored), snapshots.select("run_id", "delivery_id")
+    spark, snapshots = deliveries.sparkSession, load_snapshots(deliveries, experiments, output_dir)
+    stored = write_tables(spark, {"experiments": experiments, **flatten_runs(snapshots)}, output_dir)
+    return Tables.of(spark, **stored), snapshots.select("run_id", "delivery_id")
 
 
 def merge_documents(source: Tables, deliveries: DataFrame, output_dir: str) -> tuple[Tables, DataFrame]:
@@ -57,17 +55,12 @@ def merge_documents(source: Tables, deliveries: DataFrame, output_dir: str) -> t
     }
     known = source.runs.select("run_id", F.lit("replaced").alias("change"))
     changes = delivered.join(known, "run_id", "left").fillna("inserted", ["change"])
-    return source.replace(**_write_tables(merged, output_dir)), changes
+    return source.replace(**write_tables(deliveries.sparkSession, merged, output_dir)), changes
 
 
 def quarantine_records(source: Tables, output_dir: str) -> DataFrame:
     """Writes a store's `findings`, and under `quarantine` the offending rows of each table. Returns the findings."""
     findings = write_table(find_problems(source), f"{output_dir}/findings")
-    _write_tables({name: offending_rows(source, findings, name) for name in ITEM_COLUMNS}, f"{output_dir}/quarantine")
+    offending = {name: offending_rows(source, findings, name) for name in ITEM_COLUMNS}
+    write_tables(findings.sparkSession, offending, f"{output_dir}/quarantine")
     return findings
-
-
-def _write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    spark = tables["runs"].sparkSession
-    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
-    return dict(zip(tables, concurrently(spark, *writes)))

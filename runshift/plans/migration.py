@@ -25,7 +25,7 @@ from runshift.model import Tables
 from runshift.operators import reports
 from runshift.operators.experiments import assign_runs, experiment_location
 from runshift.operators.selection import experiment_by_id, select_experiments, without_faulted
-from runshift.plans.attempts import begin_attempt
+from runshift.plans.attempts import attempt_at
 from runshift.policy import TOLERANT, Batch, Policy
 from runshift.sources.base import Store
 from runshift.workspace import concurrently
@@ -97,28 +97,28 @@ class Migration:
             among: Narrows the selection to the experiment_id values of a table, such as one wave.
             choose_runs: Picks runs from the source's tables; by default all. Columns it adds show in the outcomes.
         """
-        attempt = begin_attempt(self)
-        selected = select_experiments(
-            attempt.source.experiments,
-            all_experiments=all_experiments,
-            experiment_id=experiment_id,
-            experiment_name=experiment_name,
-        )
-        if among is not None:
-            selected = selected.join(among.select("experiment_id"), "experiment_id", "left_semi")
-        if among is not None or not all_experiments:
-            attempt.narrow(selected)
-        if self.experiment_faults is not None:
-            selected = without_faulted(selected, self.experiment_faults)
-        experiment_map = attempt.record("experiment_map", attempt.map_experiments(selected))
-        runs = choose_runs(attempt.source) if choose_runs else attempt.source.runs
-        outcomes = attempt.record("outcomes", attempt.decide(assign_runs(runs, experiment_map)))
-        _, results, failed_runs = concurrently(
-            self.source.spark,
-            lambda: attempt.publish(outcomes, experiment_map),
-            lambda: attempt.record("results", reports.results_table(experiment_map, outcomes)),
-            lambda: attempt.record("failed_runs", reports.failed_runs(experiment_map, outcomes)),
-        )
+        with attempt_at(self) as attempt:
+            selected = select_experiments(
+                attempt.source.experiments,
+                all_experiments=all_experiments,
+                experiment_id=experiment_id,
+                experiment_name=experiment_name,
+            )
+            if among is not None:
+                selected = selected.join(among.select("experiment_id"), "experiment_id", "left_semi")
+            if among is not None or not all_experiments:
+                attempt.narrow(selected)
+            if self.experiment_faults is not None:
+                selected = without_faulted(selected, self.experiment_faults)
+            experiment_map = attempt.record("experiment_map", attempt.map_experiments(selected))
+            runs = choose_runs(attempt.source) if choose_runs else attempt.source.runs
+            outcomes = attempt.record("outcomes", attempt.decide(assign_runs(runs, experiment_map)))
+            _, results, failed_runs = concurrently(
+                self.source.spark,
+                lambda: attempt.publish(outcomes, experiment_map),
+                lambda: attempt.record("results", reports.results_table(experiment_map, outcomes)),
+                lambda: attempt.record("failed_runs", reports.failed_runs(experiment_map, outcomes)),
+            )
         return MigrationReport(attempt.batch, attempt.folder, outcomes, experiment_map, results, failed_runs)
 
     def copy_runs(
@@ -129,16 +129,16 @@ class Migration:
         Raises:
             ValueError: If the target has no experiment of that id.
         """
-        attempt = begin_attempt(self)
-        experiment = experiment_by_id(attempt.existing.experiments, target_experiment_id).first()
-        experiment_id, own_location = F.lit(experiment.experiment_id), F.lit(experiment.artifact_location or "")
-        destination = {
-            "target_experiment_id": experiment_id,
-            "target_location": experiment_location(experiment_id, own_location, self.target.artifact_root or ""),
-        }
-        runs = choose_runs(attempt.source) if choose_runs else attempt.source.runs
-        outcomes = attempt.record("outcomes", attempt.decide(runs.withColumns(destination)))
-        attempt.publish(outcomes)
+        with attempt_at(self) as attempt:
+            experiment = experiment_by_id(attempt.existing.experiments, target_experiment_id).first()
+            experiment_id, own_location = F.lit(experiment.experiment_id), F.lit(experiment.artifact_location or "")
+            destination = {
+                "target_experiment_id": experiment_id,
+                "target_location": experiment_location(experiment_id, own_location, self.target.artifact_root or ""),
+            }
+            runs = choose_runs(attempt.source) if choose_runs else attempt.source.runs
+            outcomes = attempt.record("outcomes", attempt.decide(runs.withColumns(destination)))
+            attempt.publish(outcomes)
         return MigrationReport(attempt.batch, attempt.folder, outcomes)
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runshift.functions.references import redirect, referenced_run
-from runshift.model import ENTRY_KINDS, Tables
-from runshift.operators.artifacts import files_of, sound_files
-from runshift.operators.entries import entry_lists, list_or_empty, long_entries
+from runshift.model import ENTRY_KINDS, NESTED_RUNS, Tables
+from runshift.operators.artifacts import FILE_KEY, file_checksums, sound_files
+from runshift.operators.entries import entry_lists, list_or_empty, unnest_entries, unnest_files
 from runshift.operators.ledger import ids_as, newest_live_copies
+from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
-from runshift.operators.verification import PAIR, align_entries, align_files
+from runshift.operators.verification import align_entries, align_files, paired_runs
 from runshift.policy import STORE_TAGS
 from runshift.workspace import concurrently, stage, write_table
 
@@ -53,7 +54,7 @@ def sync_copies(
     )
     effects = ["inserted", "updated", "unchanged", "kept"]
     merged_entries = (
-        align_entries(long_entries(source, dropped_tags), target_runs, pairs)
+        align_entries(source, unnest_entries(target_runs), pairs, dropped_tags)
         .withColumns({"effect": effect, "value": F.coalesce("source", "target")})
         .select("target_run_id", "effect", "kind", "key", "value.*")
         .groupBy("target_run_id")
@@ -74,19 +75,18 @@ def backfill_files(source: Tables, target_runs: DataFrame, ledger: DataFrame, ou
     """
     sources = ids_as(source.runs, "source_run_id")
     pairs = stage(newest_live_copies(ledger, target_runs).join(sources, "source_run_id", "left_semi"))
+    files = paired_runs(pairs, "source").passing(sound_files(source.artifacts))
     action = F.when(F.isnull("target"), "added").otherwise("replaced").alias("action")
     sent = stage(
-        align_files(sound_files(source.artifacts), target_runs, pairs)
+        align_files(file_checksums(files), unnest_files(target_runs), pairs)
         .where(F.isnotnull("source") & ~F.col("source").eqNullSafe(F.col("target")))
         .select("target_run_id", "path", "source_run_id", action, "source.*")
     )
-    senders = stage(sent.select(F.col("source_run_id").alias("run_id")).distinct())
-    contents = files_of(source.artifacts, senders).withColumnRenamed("run_id", "source_run_id")
-    uploads = contents.join(sent.select(*PAIR, "path"), ["source_run_id", "path"])
+    wanted = sent.select(F.col("source_run_id").alias("run_id"), "path", "target_run_id")
+    uploads = RunFilter(wanted).passing(source.artifacts).dropDuplicates(FILE_KEY).join(wanted, FILE_KEY)
     write_table(uploads.select(F.col("target_run_id").alias("run_id"), "path", "content"), f"{output_dir}/artifacts")
 
-    listings = sent.groupBy("target_run_id").agg(F.collect_list(F.struct("path", "size", "checksum")).alias("update"))
-    runs = _updated(target_runs, listings, {"files": _upserted("files", "path")})
+    runs = _with_members(target_runs, "files", sent.withColumnRenamed("target_run_id", "run_id"))
     return Repair(write_table(runs, f"{output_dir}/runs"), sent)
 
 
@@ -107,12 +107,7 @@ def rewrite_references(target_runs: DataFrame, ledger: DataFrame, output_dir: st
             F.coalesce(redirect(F.col("value"), F.col("target_run_id")), "value").alias("new_value"),
         )
     )
-    rewritten = (
-        changes.where("resolved")
-        .groupBy(F.col("run_id").alias("target_run_id"))
-        .agg(F.collect_list(F.struct("key", F.col("new_value").alias("value"))).alias("update"))
-    )
-    runs = _updated(target_runs, rewritten, {"params": _upserted("params", "key")})
+    runs = _with_members(target_runs, "params", changes.where("resolved").withColumnRenamed("new_value", "value"))
     return Repair(write_table(runs, f"{output_dir}/runs"), changes)
 
 
@@ -153,7 +148,14 @@ def _updated(target_runs: DataFrame, updates: DataFrame, columns: dict[str, Colu
     return joined.withColumns(changed).select(*target_runs.columns)
 
 
-def _upserted(name: str, key: str) -> Column:
-    """A run's list with the members of `update`, which take the place of those with the same `key` field."""
-    others = F.filter(list_or_empty(name), lambda member: ~F.array_contains(F.col("update")[key], member[key]))
-    return F.concat(others, F.sort_array("update"))
+def _with_members(target_runs: DataFrame, name: str, members: DataFrame) -> DataFrame:
+    """`target_runs` with the rows of `members` in their list `name`, in place of any with the same key or path."""
+    fields = NESTED_RUNS[name].dataType.elementType.names
+    held = RunFilter(members).members(target_runs.select("run_id", name)).select("run_id", F.inline(name))
+    lists = (
+        held.join(members, ["run_id", fields[0]], "left_anti")
+        .unionByName(members.select("run_id", *fields))
+        .groupBy(F.col("run_id").alias("target_run_id"))
+        .agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("update"))
+    )
+    return _updated(target_runs, lists, {name: F.col("update")})

@@ -20,8 +20,9 @@ from pyspark.sql.types import BooleanType
 
 from runshift.functions.paths import is_unsafe, join_path
 from runshift.model import LONG, SCHEMAS, TEXT, struct_of
-from runshift.operators.artifacts import files_of
+from runshift.operators.artifacts import FILE_KEY
 from runshift.operators.entries import union_all
+from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
 from runshift.sources.filesystem import FILE_ERRORS, Files
 from runshift.sources.tasks import for_rows, map_rows
@@ -163,8 +164,8 @@ def _transfers(files: DataFrame, destinations: DataFrame) -> DataFrame:
     """run_id, path, destination, location, content, size and known error of each file to copy."""
     if "content" in files.columns:
         # Roots are attached to paths alone, so that the bytes need no second shuffle.
-        roots = files.select("run_id", "path").distinct().join(destinations, "run_id")
-        transfers = files_of(files, destinations).join(roots, ["run_id", "path"])
+        roots = files.select(*FILE_KEY).distinct().join(destinations, "run_id")
+        transfers = RunFilter(destinations).passing(files).dropDuplicates(FILE_KEY).join(roots, FILE_KEY)
         source = [F.lit(None).cast("string"), "content", F.octet_length("content")]
         unreadable = F.when(F.isnull("content"), F.concat(F.lit("unreadable: "), "path"))
     else:

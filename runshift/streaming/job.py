@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from runshift.streaming.upserts import Resolver, UpsertTable
+from runshift.workspace import scratch_space
 
 FILES_PER_BATCH = 10_000
 
@@ -37,6 +38,7 @@ class StreamJob(ABC):
         """The stream of rows that the table must take in."""
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Stores one micro-batch of `changes`. It must be safe to repeat; what it stages is removed afterwards."""
         self.table.upsert(rows, batch_id)
 
     def result(self) -> DataFrame:
@@ -49,7 +51,7 @@ class StreamJob(ABC):
         return (
             self.changes(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write_batch)
+            .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -65,6 +67,10 @@ class StreamJob(ABC):
         ]
         return self.start(*streams, every=every)
 
+    def _run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        with scratch_space(self.spark):
+            self.write_batch(rows, batch_id)
+
 
 def with_first_sightings(stream: DataFrame, *key: str) -> DataFrame:
     """Every row with `is_first` false, and once more with it true when its key is seen for the first time.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +13,8 @@ from runshift.operators.documents import classify_deliveries, valid_snapshots
 from runshift.operators.inventory import totals_per_experiment
 from runshift.operators.skew import salted_join
 from runshift.streaming.job import StreamJob, with_first_sightings
-from runshift.streaming.upserts import UpsertTable, last_per
-from runshift.workspace import stage, staging_folder
+from runshift.streaming.upserts import last_per
+from runshift.workspace import stage
 
 
 class CopyThroughput(StreamJob):
@@ -46,7 +45,7 @@ class MigrationProgress(StreamJob):
     """From a stream of ledger entries: how many runs of each experiment of a fixed `source` are copied or remain.
 
     The stream reduces entries to one row per run before anything is joined, however often a run was copied. Each
-    micro-batch stores those rows and counts again the experiments that they touch.
+    micro-batch then adds the runs that it is the first to name to the stored counts, so nothing is counted anew.
     """
 
     inputs = (LEDGER,)
@@ -57,33 +56,32 @@ class MigrationProgress(StreamJob):
         )
         super().__init__(spark, folder, schema, last_per("experiment_id"))
         self._source = source
-        copied = struct_of(experiment_id=TEXT, run_id=TEXT, copied_at=TIMESTAMP)
-        self._copied = UpsertTable(spark, f"{folder}/copied", copied, last_per("experiment_id", "run_id"))
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        untouched = {"copied_runs": F.lit(0), "last_copied_at": F.lit(None).cast("timestamp")}
-        self._store(self._totals.withColumns(untouched), batch_id=-1)
+        experiments = self._source.experiments.select("experiment_id")
+        totals = totals_per_experiment(experiments, self._source.runs, total_runs=F.lit(1), copied_runs=F.lit(0))
+        self._store(totals.withColumn("last_copied_at", F.lit(None).cast("timestamp")), batch_id=-1)
         return super().start(*streams, every=every)
 
     def changes(self, ledger: DataFrame) -> DataFrame:
-        return ledger.groupBy(F.col("source_run_id").alias("run_id")).agg(F.max("copied_at").alias("copied_at"))
+        # In a stream, the current time is that of the micro-batch, and it stays the same if the batch is repeated.
+        return (
+            ledger.withColumn("read_at", F.current_timestamp())
+            .groupBy(F.col("source_run_id").alias("run_id"))
+            .agg(F.max("copied_at").alias("copied_at"), (F.min("read_at") == F.max("read_at")).alias("is_new"))
+        )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with staging_folder(self.spark) as staging:
-            changed = stage(rows, staging).join(self._source.runs.select("run_id", "experiment_id"), "run_id")
-            self._copied.upsert(changed, batch_id)
-            counts = (
-                self._copied.read()
-                .groupBy("experiment_id")
-                .agg(F.count("*").alias("copied_runs"), F.max("copied_at").alias("last_copied_at"))
-            )
-            touched = self._totals.join(changed.select("experiment_id").distinct(), "experiment_id", "left_semi")
-            self._store(counts.join(touched, "experiment_id"), batch_id)
-
-    @cached_property
-    def _totals(self) -> DataFrame:
-        experiments = self._source.experiments.select("experiment_id")
-        return stage(totals_per_experiment(experiments, self._source.runs, total_runs=F.lit(1)))
+        gains = (
+            _with_experiment_id(rows, self._source.runs)
+            .groupBy("experiment_id")
+            .agg(F.count_if("is_new").alias("new_runs"), F.max("copied_at").alias("copied_at"))
+        )
+        advanced = {
+            "copied_runs": F.col("copied_runs") + F.col("new_runs"),
+            "last_copied_at": F.greatest("last_copied_at", "copied_at"),
+        }
+        self._store(self.table.read(before=batch_id).join(gains, "experiment_id").withColumns(advanced), batch_id)
 
     def _store(self, counts: DataFrame, batch_id: int) -> None:
         self.table.upsert(counts.withColumn("remaining_runs", F.col("total_runs") - F.col("copied_runs")), batch_id)
@@ -108,14 +106,12 @@ class FaultBursts(StreamJob):
         self._gap = gap
 
     def changes(self, faults: DataFrame) -> DataFrame:
-        return (
-            faults.dropDuplicates()
-            .join(self._runs.select("run_id", "experiment_id"), "run_id")
-            .groupBy("experiment_id", _period_start("logged_at", self._gap).alias("period"), "run_id")
-            .agg(
-                F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at"), F.count("*").alias("faults")
-            )
-        )
+        span = [F.min("logged_at").alias("first_at"), F.max("logged_at").alias("last_at")]
+        period = _period_start("logged_at", self._gap).alias("period")
+        return faults.dropDuplicates().groupBy("run_id", period).agg(*span, F.count("*").alias("faults"))
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.upsert(_with_experiment_id(rows, self._runs), batch_id)
 
     def result(self) -> DataFrame:
         """experiment_id, first_at, last_at, faults and distinct runs of each burst."""
@@ -205,6 +201,11 @@ class UnfinishedRuns(StreamJob):
         return runs.where("status = 'RUNNING'").drop("status").withColumn("stalled", silence > _micros(self._patience))
 
 
+def _with_experiment_id(micro_batch: DataFrame, runs: DataFrame) -> DataFrame:
+    """The rows of known runs. They are staged, so that a small batch goes to the runs and those are not shuffled."""
+    return stage(micro_batch).join(runs.select("run_id", "experiment_id"), "run_id")
+
+
 def _micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 

@@ -17,7 +17,7 @@ from runshift.operators.inventory import count_rows, with_counts
 from runshift.policy import FULL_HISTORY, Batch, Policy
 from runshift.streaming.job import StreamJob
 from runshift.streaming.upserts import UpsertTable, last_per
-from runshift.workspace import concurrently, stage, staging_folder
+from runshift.workspace import concurrently, stage
 
 
 class LatestMetrics(StreamJob):
@@ -79,23 +79,22 @@ class RunReplication(StreamJob):
         return documents.classify_deliveries(deliveries, self._source_experiments)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with staging_folder(self.spark) as staging:
-            classified = stage(rows, staging)
-            snapshots = documents.valid_snapshots(classified)
-            experiment_map = stage(self._map_experiments(snapshots), staging)
-            assigned = assign_runs(documents.newest_snapshots(snapshots), experiment_map)
-            carried = [F.col("run_id").alias("source_run_id"), "exported_at", "delivery_id", *ENTRY_KINDS]
-            copies = stage(copy_runs(assigned, self._policy, self._batch, *carried), staging)
-
-            flat = flatten_runs(copies, carry=["delivery_id"])
-            flat["tags"] = strip_tags(flat["tags"], self._policy.dropped_tags)
-            concurrently(
-                self.spark,
-                partial(self.quarantine.upsert, documents.rejected_deliveries(classified), batch_id),
-                partial(self._created.upsert, missing_experiments(experiment_map), batch_id),
-                *[partial(table.upsert, flat[name], batch_id) for name, table in self._entries.items()],
-            )
-            self.table.upsert(copies, batch_id)
+        classified = stage(rows)
+        snapshots = documents.valid_snapshots(classified)
+        experiment_map = stage(self._map_experiments(snapshots))
+        assigned = assign_runs(documents.newest_snapshots(snapshots), experiment_map)
+        carried = [F.col("run_id").alias("source_run_id"), "exported_at", "delivery_id", *ENTRY_KINDS]
+        copies = stage(copy_runs(assigned, self._policy, self._batch, *carried))
+
+        flat = flatten_runs(copies, carry=["delivery_id"])
+        flat["tags"] = strip_tags(flat["tags"], self._policy.dropped_tags)
+        concurrently(
+            self.spark,
+            partial(self.quarantine.upsert, documents.rejected_deliveries(classified), batch_id),
+            partial(self._created.upsert, missing_experiments(experiment_map), batch_id),
+            *[partial(table.upsert, flat[name], batch_id) for name, table in self._entries.items()],
+        )
+        self.table.upsert(copies, batch_id)
 
     def target(self) -> Tables:
         """The target as it is now."""

@@ -43,8 +43,9 @@ class UpsertTable:
         self._stored_schema = StructType(schema.fields + struct_of(**{BATCH_COLUMN: LONG}).fields)
         self._resolve = resolve
 
-    def read(self) -> DataFrame:
-        return self._current().select(*self._columns)
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current `before` the batch that is being written, or written again."""
+        return self._current(before).select(*self._columns)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Writes the rows of one micro-batch. A negative id gives defaults, which any real batch overrides."""
@@ -58,7 +59,7 @@ class UpsertTable:
     def _append(self, rows: DataFrame, folder: str) -> None:
         appender(rows.to(self._stored_schema)).parquet(folder)
 
-    def _current(self) -> DataFrame:
+    def _current(self, before: int | None = None) -> DataFrame:
         folders = []
         for name in sorted(child_names(self._spark, self._path), reverse=True):
             folders.append(f"{self._path}/{name}")
@@ -66,4 +67,5 @@ class UpsertTable:
                 break
         if not folders:
             return empty_table(self._spark, self._stored_schema)
-        return self._resolve(self._spark.read.schema(self._stored_schema).parquet(*folders))
+        stored = self._spark.read.schema(self._stored_schema).parquet(*folders)
+        return self._resolve(stored if before is None else stored.where(F.col(BATCH_COLUMN) < before))

@@ -9,9 +9,11 @@ import secrets
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 
 _ROOT_LOCK = threading.Lock()
+_SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -80,12 +83,29 @@ def staging_folder(spark: SparkSession, parent: str | None = None) -> Iterator[s
         filesystem.delete(location, True)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """The tables that are staged within the block go to one new folder, which is removed when the block ends."""
+    with staging_folder(spark) as folder:
+        token = _SCRATCH.set(folder)
+        try:
+            yield
+        finally:
+            _SCRATCH.reset(token)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Writes a new Parquet table and returns it as stored. An existing path is an error; nothing is overwritten."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """`write_table` for several tables side by side, each under its name in `folder`."""
+    writes = [partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()]
+    return dict(zip(tables, concurrently(spark, *writes)))
+
+
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends `rows` to a folder of files.
 
@@ -95,16 +115,16 @@ def appender(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31 - 1) + 1)
 
 
-def stage(rows: DataFrame, staging: str | None = None) -> DataFrame:
+def stage(rows: DataFrame) -> DataFrame:
     """Computes `rows` once and cuts their lineage.
 
     A written table has a known size, unlike a cached one, so Spark broadcasts it exactly when it is small. The table
-    lasts as long as the `staging_folder` that it is put in, or else until the application ends.
+    lasts as long as the surrounding `scratch_space`, or else until the application ends.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage", staging)
+    spark, scratch = rows.sparkSession, _SCRATCH.get()
+    path = new_folder(spark, "stage", scratch)
     staged = write_table(rows, path)
-    if staging is None:
+    if scratch is None:
         filesystem, location = _locate(spark, path)
         filesystem.deleteOnExit(location)
     return staged
@@ -121,7 +141,7 @@ def stage_and_count(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, li
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submits independent Spark actions together. All of them have ended when this returns or raises."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 
 
@@ -130,10 +150,14 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of `rows`, which for a stored table comes from its files. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_broadcast_size(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _locate(spark: SparkSession, path: str):

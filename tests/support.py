@@ -108,6 +108,11 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_rows(result, expected)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; once `rows` have been collected, as adaptive execution ran it."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def files_under(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from runshift.functions import digests, documents, paths, references
-from runshift.functions.names import plain_name
+from runshift.functions.names import lower_case, plain_name
 from tests.support import assert_rows, frame
 
 few_batches = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -60,6 +60,11 @@ def test_plain_names_ignore_case_outer_spaces_and_unicode_form(spark):
     assert_rows(evaluate(spark, texts, plain_name("text")), expected)
 
 
+def test_lower_case_covers_ascii_and_all_other_text(spark):
+    texts = ["TimeOut: 60 S", "@[`{", "GRÖSSE", ""]
+    assert_rows(evaluate(spark, texts, lower_case(F.col("text"))), [(text, text.lower()) for text in texts])
+
+
 def test_no_beginning_or_extension_of_a_document_is_well_formed(spark):
     # All but the first are damaged on purpose.
     data = {"tags": {"a": "}]"}, "metrics": {"m": "NaN"}}

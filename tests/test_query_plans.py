@@ -11,10 +11,13 @@ from runshift.operators.artifacts import bad_files
 from runshift.policy import FULL_HISTORY
 from runshift.sources.dump import Dump
 from runshift.workspace import stage
-from tests.support import sample_dump, settings
+from tests.support import plan_of, sample_dump, settings
 
 READING_MODULES = ("browse", "reports", "audit", "sizing")
 READING_JOBS = {name: job for name, job in dump_jobs().items() if job.__module__.endswith(READING_MODULES)}
+# The two tables that have a fixed bound.
+FREQUENT_KEYS = re.compile(r"TakeOrderedAndProject\(limit=1000,")
+RUN_FILTER_WORDS = re.compile(r"HashAggregate.*output=\[_word#\w+, _bits#\w+\]")
 
 
 @pytest.fixture
@@ -24,16 +27,12 @@ def dump(spark):
         yield Dump(spark, sample_dump("sf0.01"))
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.parametrize("name", READING_JOBS)
 def test_no_pairing_of_all_rows_no_python_and_only_bounded_broadcasts(spark, dump, name):
     plan = plan_of(READING_JOBS[name](spark, dump.folder))
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|MapInArrow", plan)
     for broadcast in re.findall(r"BroadcastExchange.*\n(?:.*- (?:Filter|Project) .*\n)*(.*)", plan):
-        assert "TakeOrderedAndProject(limit=1000" in broadcast
+        assert FREQUENT_KEYS.search(broadcast) or RUN_FILTER_WORDS.search(broadcast)
 
 
 @pytest.mark.parametrize("name", ["run_counts", "runs_with_artifacts"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from runshift.jobs.common import rehearsal_faults
 from runshift.operators import validation, verification
-from runshift.operators.entries import long_entries
+from runshift.operators.entries import long_entries, unnest_entries
 from runshift.operators.experiments import name_conflicts
 from runshift.plans import follow_ups, intake, repairs
 from runshift.sources.dump import Dump
@@ -28,7 +28,7 @@ def others(runs, changes):
 def test_a_sync_leaves_only_extra_keys_and_a_second_one_changes_nothing(dump, tmp_path):
     first = repairs.sync_copies(dump.source, dump.target_runs, dump.ledger, f"{tmp_path}/1")
     assert not first.changes.where("inserted > 0 AND updated > 0").isEmpty()
-    differences = verification.value_differences(dump.source, first.runs, first.changes)
+    differences = verification.value_differences(dump.source, unnest_entries(first.runs), first.changes)
     assert_rows(differences.select("problem").distinct(), [("extra",)])
     assert_rows(others(first.runs, first.changes), others(dump.target_runs, first.changes))
 

@@ -41,8 +41,10 @@ def test_a_hot_key_is_spread_over_all_tasks(rows, lookup, hot_key, how):
     assert max(sizes) < 0.2 * sum(sizes)
 
 
+@pytest.mark.parametrize("max_ranges", [20, skew.MAX_RANGES])
 @pytest.mark.parametrize("group", [[], ["key"]])
-def test_a_running_total_equals_a_window(rows, group):
+def test_a_running_total_equals_a_window(rows, monkeypatch, group, max_ranges):
+    monkeypatch.setattr(skew, "MAX_RANGES", max_ranges)
     order, weight = [F.desc_nulls_last(F.nullif(F.col("id") % 3, F.lit(0))), "id"], F.col("id") % 7
     whole = Window.partitionBy(F.lit(0), *group)
     expected = rows.select("*", F.sum(weight).over(whole.orderBy(*order)) - weight, F.sum(weight).over(whole))

@@ -78,6 +78,20 @@ def test_progress_counts_a_run_once_however_often_it_is_copied(spark, deliver, f
     assert_rows(result.where("experiment_id = '1'"), [("1", 2, 1, 1, at(7))])
 
 
+def test_progress_is_not_added_twice_by_a_repeated_micro_batch(spark, deliver, folder, source, monkeypatch):
+    class Crashing(streaming.MigrationProgress):
+        def write_batch(self, rows, batch_id):
+            super().write_batch(rows, batch_id)
+            raise InterruptedError
+
+    monkeypatch.setattr(upserts, "BATCHES_PER_GENERATION", 1)
+    deliver(streaming.MigrationProgress(spark, folder, source), [("t1", "a", "b1", at(5))])
+    with pytest.raises(StreamingQueryException):
+        deliver(Crashing(spark, folder, source), [("t2", "a", "b1", at(2)), ("t3", "b", "b1", at(3))])
+    result = deliver(streaming.MigrationProgress(spark, folder, source), [("t3", "b", "b1", at(3))])
+    assert_rows(result.where("experiment_id = '1'"), [("1", 2, 2, 0, at(5))])
+
+
 def test_a_late_fault_merges_two_bursts_at_exactly_the_gap(spark, deliver, folder, source):
     first = [("a", "create", None, at(1)), ("a", "params", None, at(21)), ("a", "status", None, at(31.001))]
     assert deliver(streaming.FaultBursts(spark, folder, source.runs), first).count() == 3

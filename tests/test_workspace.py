@@ -3,6 +3,7 @@ from types import SimpleNamespace
 import pytest
 
 from runshift import workspace
+from runshift.model import Tables
 from tests.support import files_under, write_tree
 
 
@@ -30,3 +31,16 @@ def test_concurrent_actions_all_end_before_an_error_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         workspace.concurrently(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
     assert ended == [5]
+
+
+def test_a_scratch_space_takes_what_was_staged_in_it_on_any_thread(spark):
+    def is_stored(rows):
+        return all(workspace.exists(spark, file) for file in rows.inputFiles())
+
+    earlier_view = Tables(lambda name: workspace.stage(spark.range(1)))
+    with workspace.scratch_space(spark):
+        [inside] = workspace.concurrently(spark, lambda: workspace.stage(spark.range(2)))
+        opened_inside = earlier_view.runs
+        assert is_stored(inside)
+    assert not is_stored(inside)
+    assert is_stored(opened_inside) and is_stored(workspace.stage(spark.range(3)))
