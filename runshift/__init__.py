@@ -7,10 +7,13 @@
 """
 
 from runshift.model import Tables
+from runshift.plans.checks import Verification, verify_copies
 from runshift.plans.migration import Migration, MigrationReport, migrate_store
 from runshift.policy import FULL_HISTORY, NESTED, STRICT, TOLERANT, Batch, Policy
 from runshift.session import build_session
 from runshift.sources.base import Store, StoreError
+from runshift.sources.dump import Dump, take_dump
+from runshift.sources.ledger import Ledger
 from runshift.sources.uris import open_store
 
 __all__ = [
@@ -19,13 +22,18 @@ __all__ = [
     "STRICT",
     "TOLERANT",
     "Batch",
+    "Dump",
+    "Ledger",
     "Migration",
     "MigrationReport",
     "Policy",
     "Store",
     "StoreError",
     "Tables",
+    "Verification",
     "build_session",
     "migrate_store",
     "open_store",
+    "take_dump",
+    "verify_copies",
 ]

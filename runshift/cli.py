@@ -13,25 +13,35 @@ from datetime import datetime
 from types import ModuleType
 from typing import Any, get_type_hints
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from runshift import jobs
 from runshift.jobs import streams
 from runshift.operators import reports, validation
 from runshift.operators.selection import select_experiments
+from runshift.plans.checks import verify_copies
+from runshift.plans.follow_ups import all_but, existing_copies
 from runshift.plans.migration import migrate_store
-from runshift.policy import FULL_HISTORY, NESTED, RESERVED_PREFIX, STRICT, TOLERANT, Batch
+from runshift.policy import FULL_HISTORY, NESTED, RESERVED_PREFIX, STRICT, TOLERANT, Batch, Policy
 from runshift.session import build_session
-from runshift.sources.base import StoreError
-from runshift.sources.dump import Dump
+from runshift.sources.base import Store, StoreError
+from runshift.sources.dump import Dump, take_dump
+from runshift.sources.ledger import Ledger
 from runshift.sources.uris import open_store
+from runshift.workspace import exists
 
 POLICIES = {"tolerant": TOLERANT, "strict": STRICT, "full-history": FULL_HISTORY, "nested": NESTED}
 ROWS_SHOWN = 20
+# The exit status of a verification that ran to its end and found differences.
+COPIES_DIFFER = 3
 
 _CONVERSIONS = {int: int, float: float, bool: json.loads, datetime: datetime.fromisoformat, Batch: Batch}
 
 
+class CopiesDiffer(Exception):
+    """Some logged copies are missing, or differ from their sources."""
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
@@ -41,6 +51,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options.command(options)
     except (StoreError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
+    except CopiesDiffer as error:
+        parser.exit(COPIES_DIFFER, f"{parser.prog}: {error}\n")
 
 
 def dump_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -63,23 +75,31 @@ def _parser() -> argparse.ArgumentParser:
 
     migrate = commands.add_parser("migrate", help="copy experiments, runs and files from one store to another")
     migrate.set_defaults(command=_migrate)
-    for side in ("source", "target"):
-        migrate.add_argument(side, help=f"the {side} store: a folder, tree:FOLDER, json:FOLDER, a database or an API")
-        migrate.add_argument(f"--{side}-token-variable", metavar="NAME", help="environment variable with its token")
-        migrate.add_argument(
-            f"--{side}-options", metavar="JSON", type=json.loads, default={}, help="options such as artifact_root"
-        )
+    _add_stores(migrate)
+    _add_policy(migrate)
     migrate.add_argument("--all-experiments", action="store_true", help="select every experiment, deleted ones too")
     migrate.add_argument("--experiment-id", help="select one experiment by id")
     migrate.add_argument("--experiment-name", help="select one experiment by its exact name")
-    migrate.add_argument("--only-runs", action="store_true", help="leave files alone")
     migrate.add_argument("--overwrite", action="store_true", help="reuse existing experiments without a notice")
-    migrate.add_argument("--policy", choices=POLICIES, default="tolerant", help="what copies keep and what fails them")
-    migrate.add_argument("--reserved-prefix", default=RESERVED_PREFIX, help="the prefix of the source's own tags")
     migrate.add_argument("--validate", action="store_true", help="fail the records that break the data model")
     migrate.add_argument("--batch", type=Batch, help="a name for this migration; give it again to resume")
+    migrate.add_argument("--ledger", metavar="FOLDER", help="log the copies there")
+    migrate.add_argument("--new-runs-only", action="store_true", help="skip the runs with a live copy in the ledger")
     migrate.add_argument("--report-dir", help="where the report goes; by default the checkpoint folder")
 
+    verify = commands.add_parser("verify", help="compare the logged copies with their sources")
+    verify.set_defaults(command=_verify)
+    _add_stores(verify)
+    _add_policy(verify)
+    verify.add_argument("ledger", help="the folder in which the copies were logged")
+    verify.add_argument("--report-dir", help="where the report goes; by default the checkpoint folder")
+
+    dump = commands.add_parser("dump", help="take a snapshot of both stores, for the jobs to run on")
+    dump.set_defaults(command=_dump)
+    _add_stores(dump)
+    dump.add_argument("data_dir", help="a new folder for the dump")
+    dump.add_argument("--ledger", metavar="FOLDER", help="include the copies logged there")
+
     job = commands.add_parser("job", help="run one job over a dump")
     job.set_defaults(command=_run_job)
     job.add_argument("name", choices=dump_jobs(), metavar="name", help="as listed by 'jobs'")
@@ -99,20 +119,40 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_stores(command: argparse.ArgumentParser) -> None:
+    for side in ("source", "target"):
+        command.add_argument(side, help=f"the {side} store: a folder, tree:FOLDER, json:FOLDER, a database or an API")
+        command.add_argument(f"--{side}-token-variable", metavar="NAME", help="environment variable with its token")
+        command.add_argument(
+            f"--{side}-options", metavar="JSON", type=json.loads, default={}, help="options such as artifact_root"
+        )
+    command.add_argument("--only-runs", action="store_true", help="leave files alone")
+
+
+def _add_policy(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--policy", choices=POLICIES, default="tolerant", help="what copies keep and what fails them")
+    command.add_argument("--reserved-prefix", default=RESERVED_PREFIX, help="the prefix of the source's own tags")
+
+
 def _migrate(options: argparse.Namespace) -> None:
+    if options.new_runs_only and not options.ledger:
+        raise ValueError("--new-runs-only needs a --ledger")
     spark = build_session()
-    source = open_store(spark, options.source, **_with_token(options.source_options, options.source_token_variable))
+    source = _open(spark, options, "source")
     tables = source.read_checked()
     selectors = {name: getattr(options, name) for name in ("all_experiments", "experiment_id", "experiment_name")}
     selected = select_experiments(tables.experiments, **selectors)
-    target_options = _with_token(options.target_options, options.target_token_variable)
+    target = _open(spark, options, "target", create=True)
+    ledger = Ledger(spark, options.ledger) if options.ledger else None
     report = migrate_store(
         source,
-        open_store(spark, options.target, create=True, **target_options),
+        target,
         **selectors,
         only_runs=options.only_runs,
         overwrite=options.overwrite,
-        policy=POLICIES[options.policy].with_reserved_prefix(options.reserved_prefix),
+        choose_runs=all_but(existing_copies(target, ledger)) if options.new_runs_only else None,
+        policy=_policy(options),
+        ledger=ledger,
         batch=options.batch,
         report_dir=options.report_dir,
         run_faults=validation.record_faults(tables) if options.validate else None,
@@ -126,12 +166,42 @@ def _migrate(options: argparse.Namespace) -> None:
     print(f"The full report is in {report.folder}")
 
 
-def _with_token(store_options: dict[str, Any], variable: str | None) -> dict[str, Any]:
-    if variable is None:
-        return store_options
-    if variable not in os.environ:
-        raise ValueError(f"The environment variable {variable} is not set")
-    return store_options | {"token": os.environ[variable]}
+def _verify(options: argparse.Namespace) -> None:
+    spark = build_session()
+    source, target = _open(spark, options, "source"), _open(spark, options, "target")
+    settings = {"policy": _policy(options), "only_runs": options.only_runs, "report_dir": options.report_dir}
+    found = verify_copies(source, target, _logged_copies(spark, options.ledger), **settings)
+    found.copies.groupBy("verdict").count().show()
+    print(f"The full report is in {found.folder}")
+    if not found.copies.where("verdict IN ('different', 'target_gone')").isEmpty():
+        raise CopiesDiffer("Some copies are missing or differ from their sources")
+
+
+def _dump(options: argparse.Namespace) -> None:
+    spark = build_session()
+    logs = {"copy_ledger": _logged_copies(spark, options.ledger)} if options.ledger else {}
+    source, target = _open(spark, options, "source"), _open(spark, options, "target")
+    take_dump(source, target, options.data_dir, only_runs=options.only_runs, **logs)
+
+
+def _open(spark: SparkSession, options: argparse.Namespace, side: str, *, create: bool = False) -> Store:
+    """The 'source' or the 'target' store, with its own options and its own token."""
+    store_options: dict[str, Any] = dict(getattr(options, f"{side}_options"))
+    if variable := getattr(options, f"{side}_token_variable"):
+        if variable not in os.environ:
+            raise ValueError(f"The environment variable {variable} is not set")
+        store_options["token"] = os.environ[variable]
+    return open_store(spark, getattr(options, side), create=create, **store_options)
+
+
+def _policy(options: argparse.Namespace) -> Policy:
+    return POLICIES[options.policy].with_reserved_prefix(options.reserved_prefix)
+
+
+def _logged_copies(spark: SparkSession, folder: str) -> DataFrame:
+    if not exists(spark, folder):
+        raise ValueError(f"There is no ledger in {folder}")
+    return Ledger(spark, folder).read()
 
 
 def _run_job(options: argparse.Namespace) -> None:

@@ -7,14 +7,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runshift.jobs.common import CUTOVER, dump_settings, migration_of, output_folder, rehearsal_faults, report_folder
+from runshift.jobs.common import (
+    CUTOVER,
+    attempted_runs,
+    dump_settings,
+    migration_of,
+    output_folder,
+    rehearsal_faults,
+    report_folder,
+)
 from runshift.model import ACTIVE, Tables
 from runshift.operators import lineage, reports, selection, sizing
 from runshift.operators.entries import latest_point, tag_values, union_all
 from runshift.operators.inventory import with_counts
 from runshift.operators.outcomes import lasting_faults, with_outcomes
 from runshift.operators.readback import with_stored_counts
-from runshift.plans import follow_ups, migration
+from runshift.plans import checks, follow_ups, migration
 from runshift.policy import FULL_HISTORY, NESTED, PARENT_TAG, STRICT, TOLERANT, USER_TAG, Batch
 from runshift.sources.documents import DocumentStore
 from runshift.sources.dump import Dump
@@ -156,6 +164,37 @@ def migrate_runs_into_experiment(
     )
 
 
+def migrate_runs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    target_experiment_id: str = "3",
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+) -> DataFrame:
+    """Rescues the runs of unknown or faulted experiments, which other migrations leave behind, into one experiment."""
+    dump = Dump(spark, data_dir)
+    job = migration_of(dump, dump.target_store(output_dir), batch=batch)
+    report = job.copy_runs(target_experiment_id, choose_runs=follow_ups.all_but(attempted_runs(dump)))
+    return report.outcomes.select(
+        F.col("run_id").alias("source_run_id"),
+        F.col("experiment_id").alias("source_experiment_id"),
+        "ok",
+        "files_lost",
+        "target_run_id",
+    )
+
+
+def verify_migration(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+) -> DataFrame:
+    """Copies everything, then reads the target back and tells how each copy differs from its source."""
+    dump = Dump(spark, data_dir)
+    target = dump.target_store(output_dir)
+    report = migration_of(dump, target, batch=batch).copy_experiments(all_experiments=True)
+    return checks.verify_copies(dump.source_store(), target, report.run_map(), report_dir=report_folder(target)).copies
+
+
 def migrate_second_batch(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:

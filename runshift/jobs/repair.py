@@ -15,6 +15,12 @@ def sync_changed_runs(spark: SparkSession, data_dir: str, *, output_dir: str | N
     return repairs.sync_copies(dump.source, dump.target_runs, dump.ledger, output_folder(spark, output_dir)).changes
 
 
+def set_run_status(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Gives every earlier copy the status that its source has now, and lists the copies that this changes."""
+    dump, folder = Dump(spark, data_dir), output_folder(spark, output_dir)
+    return repairs.sync_statuses(dump.source.runs, dump.target_runs, dump.ledger, folder).changes
+
+
 def backfill_missing_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Sends the files that earlier copies lack, after a migration without files or a tolerated file error."""
     dump = Dump(spark, data_dir)
@@ -27,6 +33,12 @@ def rewrite_run_references(spark: SparkSession, data_dir: str, *, output_dir: st
     return repairs.rewrite_references(dump.target_runs, dump.ledger, output_folder(spark, output_dir)).changes
 
 
+def prune_duplicate_copies(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Leaves out the repeated copies of a run that add nothing to an earlier one, and lists them."""
+    dump = Dump(spark, data_dir)
+    return repairs.prune_copies(dump.target_runs, dump.ledger, output_folder(spark, output_dir)).changes
+
+
 def rollback_batch(
     spark: SparkSession, data_dir: str, *, batch_id: str = "b4", output_dir: str | None = None
 ) -> DataFrame:

@@ -131,6 +131,13 @@ def write_latest_metrics(
     return _with_sources(stored, copies.run_map(copied, batch), "key", "value")
 
 
+def artifact_paths(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER) -> DataFrame:
+    """Gives each safe file of a migrated experiment its place on the target, for updating links kept elsewhere."""
+    dump = Dump(spark, data_dir)
+    assigned = experiments.assign_runs(dump.source.runs, _experiment_map(dump, batch))
+    return copies.file_locations(dump.source.artifacts, assigned, batch)
+
+
 def write_artifacts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:

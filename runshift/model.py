@@ -21,6 +21,8 @@ TIMESTAMP = T.TimestampType()
 
 ACTIVE = "active"
 DELETED = "deleted"
+# The statuses that a tracking server knows.
+STATUSES = ("RUNNING", "SCHEDULED", "FINISHED", "FAILED", "KILLED")
 
 # The root of the file locations in a store that keeps files in its `artifacts` table. It moves with the store.
 IN_TABLE_ROOT = "artifacts-table:/"
@@ -64,6 +66,7 @@ NESTED_RUNS = T.StructType(
     ).fields
 )
 
+FILE_LISTING = struct_of(run_id=TEXT, path=TEXT, size=LONG, checksum=TEXT)
 LEDGER = struct_of(target_run_id=TEXT, source_run_id=TEXT, batch_id=TEXT, copied_at=TIMESTAMP, duration_ms=LONG)
 RUN_FAULTS = struct_of(run_id=TEXT, stage=TEXT, error=TEXT, logged_at=TIMESTAMP)
 EXPERIMENT_FAULTS = struct_of(experiment_id=TEXT, error=TEXT)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from runshift.functions.paths import join_path
 from runshift.model import ACTIVE
-from runshift.operators.artifacts import files_of
+from runshift.operators.artifacts import FILE_KEY, files_of, safe_files
 from runshift.operators.entries import latest_points, strip_tags, tag_values
 from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
@@ -60,8 +60,7 @@ def copy_tags(
     are the `copied` runs unless the batch has copied more before.
     """
     chosen = RunFilter(copied)
-    dropped = (*policy.dropped_tags, policy.parent_tag) if policy.relink_parents else policy.dropped_tags
-    kept = chosen.members(strip_tags(tags, dropped), _distinct)
+    kept = chosen.members(strip_tags(tags, policy.uncopied_tags), _distinct)
     if policy.relink_parents:
         links = tag_values(tags, policy.parent_tag, "parent_id").where("parent_id NOT IN (run_id, '')")
         parent_ids = (copied if parents is None else parents).select(F.col("run_id").alias("parent_id"))
@@ -89,6 +88,13 @@ def copy_artifacts(artifacts: DataFrame, copied: DataFrame, batch: Batch) -> Dat
     return _under_new_ids(files_of(artifacts, copied), batch)
 
 
+def file_locations(artifacts: DataFrame, assigned: DataFrame, batch: Batch) -> DataFrame:
+    """run_id, path, source_uri and target_uri of each safe file of the assigned runs. No bytes are read."""
+    files = safe_files(artifacts).select(*FILE_KEY).distinct().join(assigned, "run_id")
+    source_uri, target_uri = [join_path(root, "path") for root in ("artifact_uri", copy_artifact_uri(batch))]
+    return files.select(*FILE_KEY, source_uri.alias("source_uri"), target_uri.alias("target_uri"))
+
+
 def _distinct(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 

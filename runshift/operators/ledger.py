@@ -46,13 +46,8 @@ def newest_live_copies(ledger: DataFrame, target_runs: DataFrame) -> DataFrame:
     return live_copies(ledger, target_runs).groupBy("source_run_id").agg(newest.alias("target_run_id"))
 
 
-def audit_ledger(ledger: DataFrame, source_runs: DataFrame, target_runs: DataFrame) -> DataFrame:
-    """Each distinct entry with its number among its source's copies, the batch before it, and which runs exist."""
-    entries = ledger.drop("duration_ms").distinct()
-    numbered = with_position(entries, group=["source_run_id"], order=["copied_at", "target_run_id"])
-    previous = numbered.where("position + 1 < group_size").select(
-        "source_run_id", (F.col("position") + 1).alias("position"), F.col("batch_id").alias("previous_batch_id")
-    )
+def with_pair_state(entries: DataFrame, source_runs: DataFrame, target_runs: DataFrame) -> DataFrame:
+    """Adds which of each entry's two runs exist, as `state`: both_present, source_gone, target_gone or both_gone."""
     sources = ids_as(source_runs, "source_run_id").withColumn("has_source", F.lit(True))
     targets = ids_as(target_runs, "target_run_id").withColumn("has_target", F.lit(True))
     state = (
@@ -61,11 +56,21 @@ def audit_ledger(ledger: DataFrame, source_runs: DataFrame, target_runs: DataFra
         .when(F.col("has_source"), "target_gone")
         .otherwise("both_gone")
     )
-    states = (
+    return (
         salted_join(entries, sources, "source_run_id", "left", spread_by="target_run_id")
         .join(targets, "target_run_id", "left")
-        .select("target_run_id", state.alias("state"))
+        .select(*entries.columns, state.alias("state"))
+    )
+
+
+def audit_ledger(ledger: DataFrame, source_runs: DataFrame, target_runs: DataFrame) -> DataFrame:
+    """Each distinct entry with its number among its source's copies, the batch before it, and which runs exist."""
+    entries = ledger.drop("duration_ms").distinct()
+    numbered = with_position(entries, group=["source_run_id"], order=["copied_at", "target_run_id"])
+    previous = numbered.where("position + 1 < group_size").select(
+        "source_run_id", (F.col("position") + 1).alias("position"), F.col("batch_id").alias("previous_batch_id")
     )
+    states = with_pair_state(entries, source_runs, target_runs).select("target_run_id", "state")
     return (
         numbered.join(previous, ["source_run_id", "position"], "left")
         .join(states, "target_run_id")

@@ -1,4 +1,4 @@
-"""Recognising copies by their values, where no ledger names their source.
+"""Recognising copies by their values: duplicates, and those whose source no ledger names.
 
 Runs are grouped by digests of what must be equal, and only the groups are matched, so many identical runs never meet
 pair by pair. `target_runs` are always nested runs.
@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runshift.functions.digests import digest_of_array, digest_of_rows, or_empty_digest
+from runshift.functions.references import referenced_run
 from runshift.model import Tables
 from runshift.operators.entries import list_or_empty, nested_entries, nested_tag, tag_values, union_all
 from runshift.operators.experiments import with_experiment_name
 from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
 from runshift.operators.verification import nested_content_digest
-from runshift.policy import RUN_NAME_TAG, STORE_TAGS
+from runshift.policy import PARENT_TAG, RUN_NAME_TAG, STORE_TAGS
 from runshift.workspace import stage
 
 # The tables that a copy fills after it is created, and that a half-written one has only in part.
@@ -42,6 +43,37 @@ def duplicate_runs(target_runs: DataFrame, ignored_tags: Sequence[str] = STORE_T
     return duplicates.select("run_id", "experiment_id", "group_size", "keep_run_id")
 
 
+def redundant_copies(target_runs: DataFrame, ledger: DataFrame, parent_tag: str = PARENT_TAG) -> DataFrame:
+    """The logged copies that can go without any loss, each with its source and the `keep_run_id` that stands for it.
+
+    This is stricter than `duplicate_runs`, since different source runs may look alike. Copies stand for each other only
+    if they share their source, experiment, status, stage, times, entries and verifiable files. The one that was copied
+    first stays, and so does any other that a run names as its parent or refers to.
+    """
+    group = ["source_run_id", "experiment_id", "state", "content", "files"]
+    verifiable = F.forall(list_or_empty("files"), lambda file: file["checksum"].isNotNull())
+    described = target_runs.where(verifiable).select(
+        F.col("run_id").alias("target_run_id"),
+        "experiment_id",
+        F.struct("status", "lifecycle_stage", "start_time", "end_time").alias("state"),
+        nested_content_digest(ignored_tags=()).alias("content"),
+        digest_of_array(F.col("files"), "path", "size", "checksum").alias("files"),
+    )
+    entries = ledger.select("target_run_id", "source_run_id", "copied_at").distinct()
+    copies = stage(entries.join(described, "target_run_id"))
+    first = F.min(F.struct("copied_at", "target_run_id"))["target_run_id"]
+    keepers = copies.groupBy(*group).agg(first.alias("keep_run_id"), F.count("*").alias("copies")).where("copies > 1")
+
+    named = F.array_append(F.transform(list_or_empty("params")["value"], referenced_run), nested_tag(parent_tag))
+    needed = target_runs.select(F.explode(F.array_compact(named)).alias("target_run_id")).distinct()
+    return (
+        salted_join(copies, keepers, group, spread_by="target_run_id")
+        .where("target_run_id != keep_run_id")
+        .join(needed, "target_run_id", "left_anti")
+        .select("target_run_id", "source_run_id", "keep_run_id")
+    )
+
+
 def recover_run_map(
     source: Tables, target_experiments: DataFrame, target_runs: DataFrame, name_tag: str = RUN_NAME_TAG
 ) -> DataFrame:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from runshift.functions.names import lower_case
 from runshift.operators.artifacts import bad_files
-from runshift.policy import Policy
+from runshift.policy import Batch, Policy
 
 # The steps of copying one run, in their order. The first that fails stops the run.
 STAGES = ("create", "params", "metrics", "artifacts", "status")
 FILE_STAGE = "artifacts"
+# The step in which each table of a run's records is written.
+TABLE_STAGES = {"runs": "create", "tags": "create", "params": "params", "metrics": "metrics"}
 
 # Beginnings of the errors that clear by themselves.
 TRANSIENT_ERRORS = ("timeout", "throttled")
@@ -73,6 +75,16 @@ def with_outcomes(runs: DataFrame, faults: DataFrame, policy: Policy) -> DataFra
     return with_first_faults(runs, faults).withColumns(outcome).drop("record_fault", "file_fault")
 
 
+def met_faults(outcomes: DataFrame, batch: Batch) -> DataFrame:
+    """The fault that failed each run of `with_outcomes` or cost it its files, as logged at the time of `batch`."""
+    return outcomes.where("files_lost OR NOT ok").select(
+        "run_id",
+        F.coalesce("failed_stage", F.lit(FILE_STAGE)).alias("stage"),
+        F.coalesce("error", "file_error").alias("error"),
+        F.timestamp_millis(F.lit(batch.time_ms)).alias("logged_at"),
+    )
+
+
 def fault_breakdown(faults: DataFrame) -> DataFrame:
     """Distinct faults and runs by stage and class of error, with a subtotal per stage and a total, marked '*'.
 

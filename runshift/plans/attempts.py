@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runshift.model import RUN_FAULTS, SCHEMAS, Tables, empty_table
 from runshift.operators import copies
-from runshift.operators.entries import nest_runs
+from runshift.operators.entries import nest_runs, strip_tags, union_all
 from runshift.operators.experiments import missing_experiments, resolve_experiments
 from runshift.operators.outcomes import FILE_STAGE, as_faults, file_faults, with_outcomes
 from runshift.operators.run_filter import RunFilter
@@ -69,8 +69,24 @@ class Attempt(ABC):
         self.source = self.migration.source.narrow(self.source, selected)
 
     def map_experiments(self, selected: DataFrame) -> DataFrame:
-        """The experiment map of `resolve_experiments`."""
-        return resolve_experiments(selected, self.existing.experiments, self.batch, self.target.artifact_root or "")
+        """The experiment map of `resolve_experiments`.
+
+        A target that vets experiments creates the missing ones now. Those that it refuses are left out of the map, and
+        are listed in the report's folder as `refused_experiments`.
+        """
+        mapped = resolve_experiments(selected, self.existing.experiments, self.batch, self.target.artifact_root or "")
+        if not self.target.vets_experiments:
+            return mapped
+        mapped = stage(mapped)
+        answers = self.target.create_experiments(missing_experiments(mapped))
+        answers = answers.withColumnRenamed("name", "experiment_name")
+        self.record("refused_experiments", answers.where("error IS NOT NULL").drop("experiment_id"))
+        return (
+            mapped.join(answers, "experiment_name", "left")
+            .withColumn("target_experiment_id", F.coalesce("matched_id", "experiment_id"))
+            .where("target_experiment_id IS NOT NULL")
+            .select(*mapped.columns)
+        )
 
     @abstractmethod
     def decide(self, assigned: DataFrame) -> DataFrame:
@@ -108,7 +124,7 @@ class AppendAttempt(Attempt):
     """For a target that takes rows with their ids. Outcomes are settled first, so a failed run leaves no trace."""
 
     def decide(self, assigned: DataFrame) -> DataFrame:
-        faults = self._known_faults()
+        faults = union_all([self._known_faults(), *self.target.refusals(self._offered(assigned))])
         if not self.migration.only_runs:
             faults = faults.unionByName(self._file_faults(assigned, faults))
         outcomes = with_outcomes(assigned, faults, self.policy)
@@ -126,10 +142,21 @@ class AppendAttempt(Attempt):
             tables["artifacts"] = copies.copy_artifacts(self.source.artifacts, with_files, self.batch)
         if may_be_restart:
             tables = {name: self._unwritten(name, rows, pending) for name, rows in tables.items()}
-        if experiment_map is not None:
+        if experiment_map is not None and not self.target.vets_experiments:
             tables["experiments"] = missing_experiments(experiment_map)
         self.target.append(runs=copies.copy_runs(pending, self.policy, self.batch), **tables)
 
+    def _offered(self, assigned: DataFrame) -> Tables:
+        """The records that would be sent, still under the ids of their source runs."""
+
+        def table(name: str) -> DataFrame:
+            if name == "runs":
+                rows = copies.copy_runs(assigned, self.policy, self.batch, F.col("run_id").alias("source_run_id"))
+                return rows.drop("run_id").withColumnRenamed("source_run_id", "run_id")
+            return strip_tags(self.source.tags, self.policy.dropped_tags) if name == "tags" else self.source[name]
+
+        return Tables(table)
+
     def _file_faults(self, assigned: DataFrame, faults: DataFrame) -> DataFrame:
         if self.target.keeps_file_trees:
             return self._copy_trees(assigned.withColumn("root", copies.copy_artifact_uri(self.batch)), faults)
@@ -157,24 +184,11 @@ class ServerAttempt(Attempt):
     """For a server, which takes a run step by step and may refuse any step.
 
     All runs are created with their entries, then all files are copied, then all runs get their status. A copy that
-    fails on the way is marked as deleted. An experiment that the server refuses is left out of the results and listed
-    in the report's folder, as `refused_experiments`.
+    fails on the way is marked as deleted.
     """
 
     target: ServerStore
 
-    def map_experiments(self, selected: DataFrame) -> DataFrame:
-        mapped = super().map_experiments(selected)
-        missing = mapped.where("matched_id IS NULL").select("experiment_name").distinct()
-        created = self.target.create_experiments(missing)
-        self.record("refused_experiments", created.where("error IS NOT NULL").drop("experiment_id"))
-        return (
-            mapped.join(created, "experiment_name", "left")
-            .withColumn("target_experiment_id", F.coalesce("matched_id", "experiment_id"))
-            .where("target_experiment_id IS NOT NULL")
-            .select(*mapped.columns)
-        )
-
     def decide(self, assigned: DataFrame) -> DataFrame:
         assigned, faults = stage(assigned), self._known_faults()
         hopeful = with_outcomes(assigned, faults, self.policy).where("ok")

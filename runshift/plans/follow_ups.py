@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -10,31 +11,35 @@ from pyspark.sql import functions as F
 from runshift.model import Tables
 from runshift.operators.entries import flatten_runs
 from runshift.operators.inventory import totals_per_experiment
-from runshift.operators.ledger import ledger_entries, newest_live_copies
+from runshift.operators.ledger import newest_live_copies
 from runshift.operators.selection import runs_of, without_faulted
 from runshift.operators.skew import salted_join
-from runshift.plans.migration import Migration, MigrationReport
+from runshift.plans.migration import Migration, MigrationReport, RunChooser
 from runshift.sources.base import Store
 from runshift.sources.folder import FolderStore
 from runshift.sources.ledger import Ledger
 from runshift.workspace import concurrently, stage, write_table
 
 
+def existing_copies(target: Store, ledger: Ledger) -> DataFrame:
+    """The run_id of each source run that has a live copy now, with the newest one as `existing_run_id`."""
+    return stage(newest_live_copies(ledger.read(), target.read_checked().runs).toDF("run_id", "existing_run_id"))
+
+
+def all_but(runs: DataFrame) -> RunChooser:
+    """Chooses the source's runs other than `runs`."""
+    return lambda source: source.runs.join(runs, "run_id", "left_anti")
+
+
 def copy_new_runs(migration: Migration, ledger: Ledger) -> DataFrame:
     """Copies the runs, of all experiments, that have no live copy yet, and logs the new copies.
 
-    The ledger is written last. If the job stops before that, the same batch run again finds its copies and logs them.
-
     Returns:
         Per run of a migrated experiment: source_run_id, action ('skipped', 'failed' or 'copied'), existing_run_id (its
         newest live copy, if skipped) and new_run_id (if copied).
     """
-    copies = newest_live_copies(ledger.read(), migration.target.read_checked().runs)
-    existing = stage(copies.toDF("run_id", "existing_run_id"))
-    report = migration.copy_experiments(
-        all_experiments=True, choose_runs=lambda source: source.runs.join(existing, "run_id", "left_anti")
-    )
-    ledger.append(ledger_entries(report.run_map(), report.batch))
+    existing = existing_copies(migration.target, ledger)
+    report = replace(migration, ledger=ledger).copy_experiments(all_experiments=True, choose_runs=all_but(existing))
 
     migrated = report.experiment_map.select(F.col("source_experiment_id").alias("experiment_id"))
     skipped = runs_of(migration.source.read().runs, migrated).join(existing, "run_id")

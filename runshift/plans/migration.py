@@ -7,6 +7,7 @@ All selected experiments and runs are handled at once, in a fixed number of Spar
 3. Copy real files, if the target keeps them; their errors become faults.
 4. Decide each run's outcome and store that too.
 5. Append experiments, tags, params, metrics and in-table files side by side, and the runs last.
+6. Log the copies, if there is a ledger.
 
 A failed run publishes nothing, and rows that are on the target never change.
 """
@@ -24,14 +25,19 @@ from pyspark.sql import functions as F
 from runshift.model import Tables
 from runshift.operators import reports
 from runshift.operators.experiments import assign_runs, experiment_location
+from runshift.operators.ledger import ledger_entries
+from runshift.operators.outcomes import met_faults
 from runshift.operators.selection import experiment_by_id, select_experiments, without_faulted
 from runshift.plans.attempts import attempt_at
 from runshift.policy import TOLERANT, Batch, Policy
 from runshift.sources.base import Store
+from runshift.sources.ledger import Ledger
 from runshift.workspace import concurrently
 
 log = logging.getLogger(__name__)
 
+RunChooser = Callable[[Tables], DataFrame]
+
 
 @dataclass(frozen=True)
 class MigrationReport:
@@ -57,6 +63,10 @@ class MigrationReport:
         """source_run_id and target_run_id of each copy, with further columns of `outcomes`."""
         return self.outcomes.where("ok").select(F.col("run_id").alias("source_run_id"), "target_run_id", *carry)
 
+    def faults(self) -> DataFrame:
+        """The errors that runs met, as a fault log. That of a rehearsal lets a dump's jobs predict the real thing."""
+        return met_faults(self.outcomes, self.batch)
+
 
 @dataclass(frozen=True)
 class Migration:
@@ -69,6 +79,8 @@ class Migration:
         only_runs: Whether to leave files alone. None is then read or written, and file faults mean nothing.
         run_faults: Errors known beforehand, from a rehearsal or `record_faults`; they count like those met on the way.
         experiment_faults: Experiments to leave out.
+        ledger: Where to log the copies, for later audits, repairs and incremental migrations. It is written last; if
+            the job stops before that, the same batch run again finds its copies and logs them.
         report_dir: Where each call gets a new folder for its report; by default shared storage.
     """
 
@@ -80,6 +92,7 @@ class Migration:
     only_runs: bool = False
     run_faults: DataFrame | None = None
     experiment_faults: DataFrame | None = None
+    ledger: Ledger | None = None
     report_dir: str | None = None
 
     def copy_experiments(
@@ -89,7 +102,7 @@ class Migration:
         experiment_id: str | None = None,
         experiment_name: str | None = None,
         among: DataFrame | None = None,
-        choose_runs: Callable[[Tables], DataFrame] | None = None,
+        choose_runs: RunChooser | None = None,
     ) -> MigrationReport:
         """Copies the selected experiments into those of the same name, creating the ones that the target lacks.
 
@@ -119,11 +132,10 @@ class Migration:
                 lambda: attempt.record("results", reports.results_table(experiment_map, outcomes)),
                 lambda: attempt.record("failed_runs", reports.failed_runs(experiment_map, outcomes)),
             )
-        return MigrationReport(attempt.batch, attempt.folder, outcomes, experiment_map, results, failed_runs)
+        report = MigrationReport(attempt.batch, attempt.folder, outcomes, experiment_map, results, failed_runs)
+        return self._logged(report)
 
-    def copy_runs(
-        self, target_experiment_id: str, *, choose_runs: Callable[[Tables], DataFrame] | None = None
-    ) -> MigrationReport:
+    def copy_runs(self, target_experiment_id: str, *, choose_runs: RunChooser | None = None) -> MigrationReport:
         """Copies runs, whatever their experiment, into one that the target already has.
 
         Raises:
@@ -139,7 +151,12 @@ class Migration:
             runs = choose_runs(attempt.source) if choose_runs else attempt.source.runs
             outcomes = attempt.record("outcomes", attempt.decide(runs.withColumns(destination)))
             attempt.publish(outcomes)
-        return MigrationReport(attempt.batch, attempt.folder, outcomes)
+        return self._logged(MigrationReport(attempt.batch, attempt.folder, outcomes))
+
+    def _logged(self, report: MigrationReport) -> MigrationReport:
+        if self.ledger is not None:
+            self.ledger.append(ledger_entries(report.run_map(), report.batch))
+        return report
 
 
 def migrate_store(
@@ -151,6 +168,7 @@ def migrate_store(
     experiment_name: str | None = None,
     only_runs: bool = False,
     overwrite: bool = False,
+    choose_runs: RunChooser | None = None,
     **settings: Any,
 ) -> MigrationReport:
     """Copies experiments with their runs and files from `source` to `target`, and reports what succeeded.
@@ -160,6 +178,7 @@ def migrate_store(
         only_runs: Whether to leave files alone.
         overwrite: Confirms that experiments already on the target may be reused. They are reused either way and keep
             their runs; `replace_runs` is the job that discards them.
+        choose_runs: Picks runs from the source's tables; by default all.
         settings: Further attributes of `Migration`.
 
     Raises:
@@ -169,5 +188,8 @@ def migrate_store(
     if not overwrite:
         log.info("Experiments that the target already has are reused, and their runs stay beside the copies")
     return Migration(source, target, only_runs=only_runs, **settings).copy_experiments(
-        all_experiments=all_experiments, experiment_id=experiment_id, experiment_name=experiment_name
+        all_experiments=all_experiments,
+        experiment_id=experiment_id,
+        experiment_name=experiment_name,
+        choose_runs=choose_runs,
     )

@@ -17,11 +17,12 @@ from runshift.model import ENTRY_KINDS, NESTED_RUNS, Tables
 from runshift.operators.artifacts import FILE_KEY, file_checksums, sound_files
 from runshift.operators.entries import entry_lists, list_or_empty, unnest_entries, unnest_files
 from runshift.operators.ledger import ids_as, newest_live_copies
+from runshift.operators.matching import redundant_copies
 from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
-from runshift.operators.verification import align_entries, align_files, paired_runs
+from runshift.operators.verification import PAIR, align_entries, align_files, paired_runs
 from runshift.policy import STORE_TAGS
-from runshift.workspace import concurrently, stage, write_table
+from runshift.workspace import stage, write_table, write_tables
 
 
 @dataclass(frozen=True)
@@ -68,6 +69,24 @@ def sync_copies(
     return Repair(write_table(runs, f"{output_dir}/runs"), changes)
 
 
+def sync_statuses(source_runs: DataFrame, target_runs: DataFrame, ledger: DataFrame, output_dir: str) -> Repair:
+    """Gives every live copy its source's current status, as when a run ended after it was copied. No entry is read.
+
+    The changes list the copies whose status was another, with `old_status` and `status`.
+    """
+    current = source_runs.select(F.col("run_id").alias("source_run_id"), "status")
+    held = target_runs.select(F.col("run_id").alias("target_run_id"), F.col("status").alias("old_status"))
+    changes = stage(
+        salted_join(ledger.select(*PAIR).distinct(), current, "source_run_id", spread_by="target_run_id")
+        .join(held, "target_run_id")
+        .where(~F.col("status").eqNullSafe(F.col("old_status")))
+        .select(*PAIR, "old_status", "status")
+    )
+    updates = changes.select("target_run_id", F.struct("status").alias("update"))
+    runs = _updated(target_runs, updates, {"status": F.col("update.status")})
+    return Repair(write_table(runs, f"{output_dir}/runs"), changes)
+
+
 def backfill_files(source: Tables, target_runs: DataFrame, ledger: DataFrame, output_dir: str) -> Repair:
     """Sends each newest live copy the sound source files that it lacks ('added') or lists differently ('replaced').
 
@@ -118,11 +137,7 @@ def roll_back(target_runs: DataFrame, ledger: DataFrame, batch_id: str, output_d
     """
     of_batch = F.col("batch_id") == batch_id
     undone = ledger.where(of_batch).select(F.col("target_run_id").alias("run_id")).distinct()
-    runs, remaining_ledger = concurrently(
-        target_runs.sparkSession,
-        lambda: write_table(target_runs.join(undone, "run_id", "left_anti"), f"{output_dir}/runs"),
-        lambda: write_table(ledger.where(~of_batch), f"{output_dir}/ledger"),
-    )
+    remaining = {"runs": target_runs.join(undone, "run_id", "left_anti"), "ledger": ledger.where(~of_batch)}
     removed = F.isnotnull("undone")
     entries = sum(F.size(list_or_empty(name)) for name in ENTRY_KINDS)
     sizes = F.array_compact(list_or_empty("files")["size"])
@@ -138,7 +153,17 @@ def roll_back(target_runs: DataFrame, ledger: DataFrame, batch_id: str, output_d
             F.sum(F.when(removed, F.col("bytes")).otherwise(0)).alias("bytes_freed"),
         )
     )
-    return Repair(runs, changes, remaining_ledger)
+    return Repair(changes=changes, **write_tables(ledger.sparkSession, remaining, output_dir))
+
+
+def prune_copies(target_runs: DataFrame, ledger: DataFrame, output_dir: str) -> Repair:
+    """Removes the `redundant_copies`, which are the changes, and writes the `ledger` without them."""
+    redundant = stage(redundant_copies(target_runs, ledger))
+    remaining = {
+        "runs": target_runs.join(redundant.select(F.col("target_run_id").alias("run_id")), "run_id", "left_anti"),
+        "ledger": ledger.join(redundant, "target_run_id", "left_anti"),
+    }
+    return Repair(changes=redundant, **write_tables(ledger.sparkSession, remaining, output_dir))
 
 
 def _updated(target_runs: DataFrame, updates: DataFrame, columns: dict[str, Column]) -> DataFrame:

@@ -39,6 +39,11 @@ class Policy:
     relink_parents: bool = False
     parent_tag: str = PARENT_TAG
 
+    @property
+    def uncopied_tags(self) -> tuple[str, ...]:
+        """The tags that a copy does not have as its source has them: those dropped, and a relinked parent tag."""
+        return (*self.dropped_tags, self.parent_tag) if self.relink_parents else self.dropped_tags
+
     def with_reserved_prefix(self, prefix: str) -> Policy:
         """The same rules for a store that reserves another tag prefix."""
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runshift.model import RECORD_TABLES, SCHEMAS, Tables, empty_table
+from runshift.operators.artifacts import file_checksums
+from runshift.sources.file_trees import checksum_files, list_trees
 from runshift.sources.filesystem import Files
 from runshift.workspace import concurrently
 
@@ -36,11 +38,13 @@ class Store(ABC):
         keeps_file_trees: Whether a run's files are real files under its `artifact_uri`, rather than table rows. A
             migration copies such files itself and passes only records to `append`.
         keeps_history: Whether the store can hold more than one point per metric.
+        vets_experiments: Whether new experiments go through `create_experiments`, rather than `append`.
         connect_files: Gives a task its access to the store's real files.
     """
 
     keeps_file_trees = False
     keeps_history = True
+    vets_experiments = False
     connect_files: Callable[[], Files] = Files
     # Tables that open without being read, which is not so for those that a store must first list, parse or fetch.
     _checked_tables: tuple[str, ...] = ()
@@ -57,6 +61,20 @@ class Store(ABC):
     def append(self, **tables: DataFrame) -> None:
         """Adds rows to the named tables. A run must become visible only after everything that belongs to it."""
 
+    def create_experiments(self, experiments: DataFrame) -> DataFrame:
+        """Creates the proposed experiments. Returns each name with the experiment_id that it got, or with an error."""
+        raise NotImplementedError
+
+    def refusals(self, offered: Tables) -> list[DataFrame]:
+        """Tables of faults for the `offered` runs that the store would not take. One such row would fail a write."""
+        return []
+
+    def list_files(self, tables: Tables) -> DataFrame:
+        """run_id, path, size and MD5 checksum of the files in a view of the store; both are null if unreadable."""
+        if self.keeps_file_trees:
+            return checksum_files(list_trees(tables.runs, self.connect_files), self.connect_files)
+        return file_checksums(tables.artifacts)
+
     def narrow(self, tables: Tables, experiments: DataFrame) -> Tables:
         """`tables`, told that only the runs of `experiments` will be used, so that the store may read less."""
         ids = few_ids(experiments)

@@ -7,6 +7,8 @@ Each table is `<name>.parquet`, a file or a folder:
 * `copy_ledger`: the successful copies of earlier migrations.
 * `run_faults`, `experiment_faults`: the errors that a rehearsal met.
 * `run_documents`: run snapshots that the source exported after the dump.
+
+`take_dump` makes one from any two stores.
 """
 
 from __future__ import annotations
@@ -18,14 +20,21 @@ from pyspark.sql.types import StructType
 
 from runshift import model
 from runshift.model import SCHEMAS, Tables, empty_table
-from runshift.operators.entries import flatten_runs
-from runshift.sources.base import ReadOnlyStore
+from runshift.operators.entries import flatten_runs, nest_runs
+from runshift.sources.base import ReadOnlyStore, Store
 from runshift.sources.folder import FolderStore
-from runshift.workspace import new_folder
+from runshift.workspace import new_folder, scratch_space, write_tables
+
+LOG_SCHEMAS = {
+    "copy_ledger": model.LEDGER,
+    "run_faults": model.RUN_FAULTS,
+    "experiment_faults": model.EXPERIMENT_FAULTS,
+    "run_documents": model.DELIVERIES,
+}
 
 
 class Dump:
-    """The tables of a dump, each opened on first use with its declared schema. A dump is never written to."""
+    """The tables of a dump, each opened on first use with its declared schema. A dump never changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -40,19 +49,19 @@ class Dump:
 
     @cached_property
     def ledger(self) -> DataFrame:
-        return self._read("copy_ledger", model.LEDGER)
+        return self._log("copy_ledger")
 
     @cached_property
     def run_faults(self) -> DataFrame:
-        return self._read("run_faults", model.RUN_FAULTS)
+        return self._log("run_faults")
 
     @cached_property
     def experiment_faults(self) -> DataFrame:
-        return self._read("experiment_faults", model.EXPERIMENT_FAULTS)
+        return self._log("experiment_faults")
 
     @cached_property
     def deliveries(self) -> DataFrame:
-        return self._read("run_documents", model.DELIVERIES)
+        return self._log("run_documents")
 
     def source_store(self) -> ReadOnlyStore:
         return ReadOnlyStore(self.spark, self.source)
@@ -73,5 +82,31 @@ class Dump:
             return empty_table(self.spark, SCHEMAS[name])
         return self._flat_target[name]
 
+    def _log(self, name: str) -> DataFrame:
+        return self._read(name, LOG_SCHEMAS[name])
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+
+
+def take_dump(source: Store, target: Store, folder: str, *, only_runs: bool = False, **logs: DataFrame) -> Dump:
+    """Writes a new dump of two stores. Each is read once, so any number of jobs can then run without troubling it.
+
+    Args:
+        only_runs: Whether to leave files out. Otherwise the dump holds the source's bytes, each file in one row, and
+            the size and checksum of each of the target's files.
+        logs: Any of the tables in `LOG_SCHEMAS`; the others are left empty.
+    """
+    spark = source.spark
+    if unknown := logs.keys() - LOG_SCHEMAS.keys():
+        raise ValueError(f"A dump has no log named {', '.join(sorted(unknown))}")
+    tables = {name: logs.get(name, empty_table(spark, schema)).to(schema) for name, schema in LOG_SCHEMAS.items()}
+    with scratch_space(spark):
+        old, new = source.read_checked(), target.read_checked()
+        if only_runs:
+            old = old.replace(artifacts=empty_table(spark, SCHEMAS["artifacts"]))
+        listing = empty_table(spark, model.FILE_LISTING) if only_runs else target.list_files(new)
+        tables |= {f"src_{name}": old[name] for name in SCHEMAS}
+        tables |= {"tgt_experiments": new.experiments, "tgt_runs": nest_runs(new, listing)}
+        write_tables(spark, {f"{name}.parquet": rows for name, rows in tables.items()}, folder)
+    return Dump(spark, folder)

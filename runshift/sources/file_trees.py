@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from runshift.functions.paths import is_unsafe, join_path
-from runshift.model import LONG, SCHEMAS, TEXT, struct_of
+from runshift.model import FILE_LISTING, LONG, SCHEMAS, TEXT, struct_of
 from runshift.operators.artifacts import FILE_KEY
 from runshift.operators.entries import union_all
 from runshift.operators.run_filter import RunFilter
@@ -33,7 +33,6 @@ ENTRIES_PER_WALK = 1_000
 Connect = Callable[[], Files]
 
 _WALKED = struct_of(run_id=TEXT, root=TEXT, path=TEXT, size=LONG, error=TEXT, unvisited=BooleanType())
-_MEASURED = struct_of(run_id=TEXT, path=TEXT, size=LONG, checksum=TEXT)
 _STAGED = struct_of(run_id=TEXT, path=TEXT, destination=TEXT, staged=TEXT, error=TEXT)
 
 
@@ -96,19 +95,23 @@ def read_trees(runs: DataFrame, connect: Connect = Files) -> DataFrame:
     return map_rows(_spread(list_trees(runs, connect).select("run_id", "path", "location")), read, SCHEMAS["artifacts"])
 
 
-def checksum_files(listing: DataFrame) -> DataFrame:
-    """run_id, path, size and MD5 checksum of the files of a listing, however large they are."""
+def checksum_files(listing: DataFrame, connect: Connect = Files) -> DataFrame:
+    """run_id, path, size and MD5 checksum of the files of a listing, however large; both are null if unreadable."""
 
     def measure(rows: Iterator[tuple]) -> Iterator[tuple]:
-        files = Files()
+        files = connect()
         for run_id, path, location in rows:
             digest, size = hashlib.md5(usedforsecurity=False), 0
-            for chunk in files.chunks(location):
-                digest.update(chunk)
-                size += len(chunk)
-            yield run_id, path, size, digest.hexdigest()
+            try:
+                for chunk in files.chunks(location):
+                    digest.update(chunk)
+                    size += len(chunk)
+            except FILE_ERRORS:
+                yield run_id, path, None, None
+            else:
+                yield run_id, path, size, digest.hexdigest()
 
-    return map_rows(_spread(listing.select("run_id", "path", "location")), measure, _MEASURED)
+    return map_rows(_spread(listing.select("run_id", "path", "location")), measure, FILE_LISTING)
 
 
 def write_files(pieces: DataFrame) -> None:

@@ -47,6 +47,7 @@ class ServerStore(Store):
 
     keeps_file_trees = True
     keeps_history = False
+    vets_experiments = True
 
     def __init__(self, spark: SparkSession, server: Server, *, connections: int = 8, page_size: int = PAGE_SIZE):
         super().__init__(spark, artifact_root=None)
@@ -64,10 +65,10 @@ class ServerStore(Store):
     def append(self, **tables: DataFrame) -> None:
         raise StoreError(f"Cannot append rows with given ids to {self}; migrate into it instead")
 
-    def create_experiments(self, names: DataFrame) -> DataFrame:
-        """Finds or creates an experiment for each experiment_name; adds its `experiment_id`, or an `error`."""
-        schema = struct_of(experiment_name=TEXT, experiment_id=TEXT, error=TEXT)
-        return self._request(names.select("experiment_name"), _create_experiment, schema)
+    def create_experiments(self, experiments: DataFrame) -> DataFrame:
+        """Only the names are sent; the server chooses ids and locations."""
+        schema = struct_of(name=TEXT, experiment_id=TEXT, error=TEXT)
+        return self._request(experiments.select("name"), _create_experiment, schema)
 
     def open_runs(self, nested: DataFrame) -> DataFrame:
         """Finds or creates a run for each nested one, whose run_id is its copy key, and logs its params and metrics.

@@ -13,10 +13,12 @@ from runshift.sources.folder import FolderStore
 from runshift.sources.http import Server
 from runshift.sources.key_tree import KeyTreeStore
 from runshift.sources.server import ServerStore
+from runshift.sources.server_database import ServerDatabase
 from runshift.sources.sql import SQL_SCHEMES, SqlStore, jdbc_connection
 
 FILE_SCHEMES = ("", "file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
 LAYOUT_PREFIXES = {"tree:": KeyTreeStore, "json:": DocumentStore, "": FolderStore}
+SERVER_DATABASE_PREFIX = "native:"
 _SERVER_OPTIONS = ("token", "files_scheme", "files_url")
 
 
@@ -26,6 +28,7 @@ def open_store(spark: SparkSession, uri: str, *, create: bool = False, **options
     * a folder of Parquet tables, on any filesystem: `/data/store`, `s3a://bucket/store`
     * such a folder after `tree:` for a tree of key files, or after `json:` for JSON lines
     * a database: `postgresql://...`, `mysql://...`, `sqlite:///...` or any `jdbc:` URL
+    * such a database after `native:`, if it has a tracking server's own tables
     * the root of a server's REST API: `https://...`
 
     Args:
@@ -35,17 +38,29 @@ def open_store(spark: SparkSession, uri: str, *, create: bool = False, **options
     Raises:
         StoreError: If the URI is empty or of another kind, or names a folder that does not exist.
     """
-    scheme = urlsplit(uri).scheme.partition("+")[0]
-    if scheme in ("http", "https"):
+    if uri.startswith(SERVER_DATABASE_PREFIX):
+        return ServerDatabase(spark, **_database_arguments(uri.removeprefix(SERVER_DATABASE_PREFIX), options))
+    if _scheme(uri) in ("http", "https"):
         login = {name: options.pop(name) for name in _SERVER_OPTIONS if name in options}
         return ServerStore(spark, Server(uri.rstrip("/"), **login), **options)
-    if scheme == "jdbc":
-        return SqlStore(spark, uri, create=create, **options)
-    if scheme in SQL_SCHEMES:
-        url, login = jdbc_connection(uri)
-        return SqlStore(spark, url, properties=login | dict(options.pop("properties", {})), create=create, **options)
+    if _scheme(uri) in ("jdbc", *SQL_SCHEMES):
+        return SqlStore(spark, create=create, **_database_arguments(uri, options))
     prefix = next(prefix for prefix in LAYOUT_PREFIXES if uri.startswith(prefix))
     path = uri.removeprefix(prefix)
     if not path or urlsplit(path).scheme not in FILE_SCHEMES:
         raise StoreError(f"Unsupported kind of store: {urlsplit(path).scheme or 'an empty URI'}")
     return LAYOUT_PREFIXES[prefix](spark, path, create=create, **options)
+
+
+def _scheme(uri: str) -> str:
+    return urlsplit(uri).scheme.partition("+")[0]
+
+
+def _database_arguments(uri: str, options: dict[str, Any]) -> dict[str, Any]:
+    """`options` with the JDBC `url` of a database, and with any login in its URI moved to the `properties`."""
+    if _scheme(uri) == "jdbc":
+        return options | {"url": uri}
+    if _scheme(uri) not in SQL_SCHEMES:
+        raise StoreError(f"Unsupported kind of database: {_scheme(uri) or 'a URI without a scheme'}")
+    url, login = jdbc_connection(uri)
+    return options | {"url": url, "properties": login | dict(options.get("properties", {}))}

@@ -1,7 +1,7 @@
 import pytest
 
 from runshift import open_store
-from runshift.cli import dump_jobs, main
+from runshift.cli import COPIES_DIFFER, dump_jobs, main
 from tests.support import assert_rows, files_under, tables_of
 
 
@@ -42,12 +42,34 @@ def test_a_migration_prints_its_summary(spark, tmp_path, capsys):
     assert_rows(open_store(spark, f"json:{tmp_path}/new").read().tags.select("key"), [("note",)])
 
 
+def test_a_store_is_migrated_in_steps_verified_and_dumped(spark, tmp_path, capsys):
+    old, new, ledger = [f"{tmp_path}/{name}" for name in ("old", "new", "ledger")]
+    source = open_store(spark, old, create=True)
+    source.append(**tables_of(spark, experiments=[("1", "name", None, "active")]).open("experiments"))
+    for run_id in ("first", "second"):
+        source.append(**tables_of(spark, runs=[(run_id, "1", "FINISHED")]).open("runs"))
+        main(["migrate", old, new, "--all-experiments", "--ledger", ledger, "--new-runs-only"])
+    assert open_store(spark, new).read().runs.count() == 2
+
+    main(["verify", old, new, ledger])
+    assert "|faithful|    2|" in capsys.readouterr().out
+    source.append(**tables_of(spark, params=[("first", "late", "1")]).open("params"))
+    with pytest.raises(SystemExit, match=str(COPIES_DIFFER)):
+        main(["verify", old, new, ledger, "--only-runs"])
+
+    main(["dump", old, new, f"{tmp_path}/dump", "--ledger", ledger, "--only-runs"])
+    main(["job", "verify_copied_values", f"{tmp_path}/dump"])
+    assert "first|param|late|missing" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "message"),
     [
         (["migrate", "ftp://host/old", "{}/new", "--all-experiments"], "Unsupported kind of store"),
         (["migrate", "{}", "{}/new"], "Choose what to migrate"),
         (["migrate", "https://host.test", "{}/new", "--source-token-variable", "NOT_SET_ANYWHERE"], "is not set"),
+        (["migrate", "{}", "{}/new", "--all-experiments", "--new-runs-only"], "needs a --ledger"),
+        (["verify", "{}", "{}", "{}/ledger"], "no ledger"),
         (["job", "run_counts", "{}", "waves=2"], "has no setting"),
         (["follow", "copy_lag", "{}", "{}/state", "{}"], "follows 2 folder"),
     ],

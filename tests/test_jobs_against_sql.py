@@ -18,6 +18,7 @@ NEED_AN_EXPERIMENT = {
     "experiment_by_name",
     "migrate_experiment_by_id",
     "migrate_experiment_by_name",
+    "migrate_runs",
     "migrate_runs_into_experiment",
 }
 

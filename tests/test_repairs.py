@@ -1,19 +1,21 @@
 """What repairs and imports write: exactly the intended change, and none when repeated."""
 
 import hashlib
+import math
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from runshift.jobs.common import rehearsal_faults
+from runshift.model import LEDGER, NESTED_RUNS
 from runshift.operators import validation, verification
 from runshift.operators.entries import long_entries, unnest_entries
 from runshift.operators.experiments import name_conflicts
 from runshift.plans import follow_ups, intake, repairs
 from runshift.sources.dump import Dump
 from runshift.sources.folder import FolderStore
-from tests.support import assert_rows, bag, tables_of
+from tests.support import assert_rows, at, bag, frame, tables_of
 
 
 @pytest.fixture
@@ -68,6 +70,35 @@ def test_a_rollback_removes_one_batch_and_a_second_one_nothing(dump, tmp_path):
     assert_rows(repairs.roll_back(first.runs, first.ledger, "b4", f"{tmp_path}/2").runs, first.runs)
 
 
+def test_only_statuses_are_synced_and_only_once(dump, tmp_path):
+    first = repairs.sync_statuses(dump.source.runs, dump.target_runs, dump.ledger, f"{tmp_path}/1")
+    before, after = [dict(runs.select("run_id", "status").collect()) for runs in (dump.target_runs, first.runs)]
+    assert before != after == before | dict(first.changes.select("target_run_id", "status").collect())
+    assert_rows(first.runs.drop("status"), dump.target_runs.drop("status"))
+    assert repairs.sync_statuses(dump.source.runs, first.runs, dump.ledger, f"{tmp_path}/2").changes.isEmpty()
+
+
+def test_pruning_removes_only_copies_that_add_nothing_and_that_no_run_needs(spark, tmp_path):
+    def run(run_id, status="FINISHED", tags=(), params=(("seed", "1"),), files=(("w", 1, "0a"),)):
+        return run_id, "1", status, None, None, "active", None, tags, params, [("loss", math.nan)], files
+
+    runs = [
+        *map(run, ("first", "again", "parent", "referred to", "twin", "unlogged")),
+        run("other status", status="KILLED"),
+        run("other file", files=[("w", 1, "0b")]),
+        *[run(f"unverifiable {number}", files=[("w", 1, None)]) for number in range(2)],
+        run("child", tags=[("sys.parentRunId", "parent")], params=[("init_from", "runs:/referred to/w")]),
+    ]
+    entries = [("first", "a", "b1", at(0)), ("twin", "b", "b2", at(1))]
+    entries += [(row[0], "a", "b2", at(1)) for row in runs if row[0] not in ("first", "twin", "unlogged")] * 2
+    first = repairs.prune_copies(frame(spark, NESTED_RUNS, runs), frame(spark, LEDGER, entries), f"{tmp_path}/1")
+
+    assert_rows(first.changes, [("again", "a", "first")])
+    assert_rows(first.runs, [row for row in runs if row[0] != "again"])
+    assert_rows(first.ledger.drop("duration_ms"), [entry for entry in entries if entry[0] != "again"])
+    assert repairs.prune_copies(first.runs, first.ledger, f"{tmp_path}/2").changes.isEmpty()
+
+
 def test_a_repair_never_overwrites(dump, tmp_path):
     first = repairs.roll_back(dump.target_runs, dump.ledger, "b4", str(tmp_path))
     before = bag(first.runs)
