@@ -43,6 +43,7 @@ class CopiesDiffer(Exception):
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Runs one command. A mistake in the arguments or an unusable store ends with a message and status 1."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(message)s")

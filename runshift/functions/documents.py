@@ -36,6 +36,7 @@ def parse_document(body: Column) -> Column:
 
 
 def is_blank(body: Column) -> Column:
+    """Whether a body is null, or only spaces, tabs and line breaks."""
     return body.isNull() | ~body.rlike(r"[^ \t\r\n]")
 
 

@@ -21,6 +21,7 @@ def join_path(root: Column | str, *segments: Column | str) -> Column:
 
 
 def segment_count(path: Column | str) -> Column:
+    """The number of segments of a path; one for a top-level file."""
     return F.size(F.split(path, "/"))
 
 

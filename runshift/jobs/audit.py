@@ -12,13 +12,25 @@ from runshift.workspace import stage
 
 
 def verify_copied_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compares each logged copy with its source, entry by entry, and lists every difference."""
+    """Compares each logged copy with its source, entry by entry, and lists every difference.
+
+    Store tags are ignored, and a metric is compared by its latest value. A faithful copy gives no rows.
+
+    Returns:
+        target_run_id, source_run_id, kind ('tag', 'param' or 'metric'), key, and problem ('missing', 'extra' or
+        'changed').
+    """
     dump = Dump(spark, data_dir)
     return verification.value_differences(dump.source, unnest_entries(dump.target_runs), _live_pairs(dump))
 
 
 def verify_copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks the file listing of each logged copy against the source's bytes."""
+    """Checks the file listing of each logged copy against the source's bytes.
+
+    Returns:
+        Per file that is not the same: target_run_id, source_run_id, path, problem ('missing', 'extra', 'unverifiable'
+        or 'changed'), source_size and target_size.
+    """
     dump = Dump(spark, data_dir)
     pairs = _live_pairs(dump)
     source_files = file_checksums(verification.paired_runs(pairs, "source").passing(dump.source.artifacts))
@@ -26,13 +38,25 @@ def verify_copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows per experiment what is still to copy and what on the target is unaccounted for."""
+    """Shows per experiment what is still to copy and what on the target is unaccounted for.
+
+    Returns:
+        Per name in either store: name, both experiment ids, source_runs, target_runs, uncopied_runs (without a live
+        copy) and unlogged_runs (on the target, but not in the ledger).
+    """
     dump = Dump(spark, data_dir)
     return verification.reconcile(dump.source, dump.target, dump.ledger)
 
 
 def compare_store_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gives each experiment a digest that ignores ids, so the stores can be compared without exchanging runs."""
+    """Gives each experiment a digest that ignores ids, so the stores can be compared without exchanging runs.
+
+    A run's content is its params, its latest metric values and its tags other than the store tags.
+
+    Returns:
+        Per name in both stores: name, the numbers of distinct source_contents and target_contents, whether those two
+        sets are the `same`, source_digest and target_digest.
+    """
     dump = Dump(spark, data_dir)
     source_runs = verification.with_content_digest(dump.source)
     target_runs = dump.target_runs.withColumn("content", verification.nested_content_digest())
@@ -43,30 +67,56 @@ def compare_store_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_copy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checks each logged copy against both stores, and numbers the repeated copies of a run."""
+    """Checks each logged copy against both stores, and numbers the repeated copies of a run.
+
+    Returns:
+        Per logged copy: target_run_id, source_run_id, batch_id, copy_number, previous_batch_id, and state
+        ('both_present', 'source_gone', 'target_gone' or 'both_gone').
+    """
     dump = Dump(spark, data_dir)
     return ledger.audit_ledger(dump.ledger, dump.source.runs, dump.target_runs)
 
 
 def sample_copies_for_audit(spark: SparkSession, data_dir: str, *, one_in: int = 20, seed: int = 0) -> DataFrame:
-    """Draws a repeatable random sample of copies from every batch and experiment, for spot checks."""
+    """Draws a repeatable random sample of copies from every batch and experiment, for spot checks.
+
+    Returns:
+        One in `one_in` live copies of each batch and experiment, rounded up: target_run_id, source_run_id, batch_id,
+        experiment_id, and the stratum_size that it was drawn from.
+    """
     dump = Dump(spark, data_dir)
     return ledger.sample_copies(dump.ledger, dump.target_runs, one_in, seed)
 
 
 def find_duplicate_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finds the duplicate runs that repeated migrations left, and chooses which of each group to keep."""
+    """Finds the duplicate runs that repeated migrations left, and chooses which of each group to keep.
+
+    Duplicates share their experiment and a content that is not empty; times, status and files may differ.
+
+    Returns:
+        Per duplicate: run_id, experiment_id, group_size, and keep_run_id, the run of its group that started first.
+    """
     return matching.duplicate_runs(Dump(spark, data_dir).target_runs)
 
 
 def find_partial_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finds the half-written runs that failed copies left, with the source runs that explain them."""
+    """Finds the half-written runs that failed copies left, with the source runs that explain them.
+
+    Such a run is unlogged and still 'RUNNING', and has only some of the keys of a source run that started with it.
+
+    Returns:
+        Per such run and possible source: target_run_id, source_run_id, missing_params and missing_metrics.
+    """
     dump = Dump(spark, data_dir)
     return matching.partial_copies(dump.source, dump.target.experiments, dump.target_runs, dump.ledger)
 
 
 def recover_run_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuilds the map from target runs to source runs out of their names and params."""
+    """Rebuilds the map from target runs to source runs out of their names and params.
+
+    Returns:
+        Per target run: target_run_id, the number of `candidates`, and the source_run_id if there is exactly one.
+    """
     dump = Dump(spark, data_dir)
     return matching.recover_run_map(dump.source, dump.target.experiments, dump.target_runs)
 

@@ -79,7 +79,11 @@ def runs_with_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts each experiment's runs, its deleted runs and its runs with files."""
+    """Counts each experiment's runs, its deleted runs and its runs with files.
+
+    Returns:
+        Per source experiment: experiment_id, name, total_runs, deleted_runs and runs_with_files; zeros without runs.
+    """
     source = Dump(spark, data_dir).source
     owners = source.artifacts.select("run_id", F.lit(True).alias("has_files")).distinct()
     return totals_per_experiment(
@@ -92,32 +96,57 @@ def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_payload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gathers each run's tags, params and latest metric values into one nested record."""
+    """Gathers each run's tags, params and latest metric values into one nested record.
+
+    Returns:
+        Per source run: run_id, experiment_id, and tags, params and metrics as lists of key and value, sorted by key.
+    """
     return nest_runs(Dump(spark, data_dir).source).select("run_id", "experiment_id", *ENTRY_KINDS)
 
 
 def list_artifacts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists the top-level files and directories of every run."""
+    """Lists the top-level files and directories of every run.
+
+    Returns:
+        run_id, path, is_dir, and the size of a readable file. Unsafe paths are left out, and hidden names are not.
+    """
     return artifacts.list_level(Dump(spark, data_dir).source.artifacts, depth=1).drop("directory")
 
 
 def list_artifact_children(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists the direct children of every top-level directory."""
+    """Lists the direct children of every top-level directory.
+
+    Returns:
+        run_id, directory, the child's path from the run's root, is_dir, and the size of a readable file.
+    """
     return artifacts.list_level(Dump(spark, data_dir).source.artifacts, depth=2)
 
 
 def artifact_manifest(spark: SparkSession, data_dir: str, *, destination_root: str = "staging") -> DataFrame:
-    """Builds the transfer list: where each file comes from, where it goes and how large it is."""
+    """Builds the transfer list: where each file comes from, where it goes and how large it is.
+
+    Returns:
+        Per safe file of a known run: run_id, path, source_uri, destination, its `directory` within the run, and size.
+    """
     source = Dump(spark, data_dir).source
     return artifacts.transfer_manifest(source.runs, source.artifacts, destination_root)
 
 
 def artifact_directory_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Totals the files under every directory of each experiment, to show what makes a transfer large."""
+    """Totals the files under every directory of each experiment, to show what makes a transfer large.
+
+    Returns:
+        experiment_id, directory ('' for the root), depth, and the runs, files and bytes at any depth below it.
+    """
     source = Dump(spark, data_dir).source
     return artifacts.directory_sizes(source.runs, source.artifacts)
 
 
 def duplicate_artifact_content(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Finds the contents that are stored many times and need to cross the network only once."""
+    """Finds the contents that are stored many times and need to cross the network only once.
+
+    Returns:
+        Per non-empty content of several files: sha256, size, files, runs, bytes_saved, and the first_run_id and
+        first_path at which it can be found.
+    """
     return artifacts.duplicate_content(Dump(spark, data_dir).source.artifacts)

@@ -23,6 +23,7 @@ _SQL_PACKAGE = f"{__package__}.sql"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """Where a job writes: the folder that its caller named, or else a new one in shared storage."""
     return output_dir or new_folder(spark, "output")
 
 
@@ -37,6 +38,7 @@ def dump_settings(dump: Dump, target: FolderStore | DocumentStore) -> dict[str,
 
 
 def report_folder(target: FolderStore | DocumentStore) -> str:
+    """Where the reports of migrations into `target` go."""
     return f"{target.path}/reports"
 
 
@@ -46,10 +48,12 @@ def migration_of(dump: Dump, target: FolderStore | DocumentStore, **settings: An
 
 
 def migrated_experiments(dump: Dump) -> DataFrame:
+    """The source experiments without a fault, of every lifecycle stage."""
     return without_faulted(dump.source.experiments, dump.experiment_faults)
 
 
 def attempted_runs(dump: Dump) -> DataFrame:
+    """The source runs of the `migrated_experiments`."""
     return runs_of(dump.source.runs, migrated_experiments(dump))
 
 

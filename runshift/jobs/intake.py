@@ -19,26 +19,48 @@ from runshift.sources.folder import FolderStore
 
 
 def validate_source_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Checks the source before a migration, quarantines its broken records and lists what is wrong with each."""
+    """Checks the source before a migration, quarantines its broken records and lists what is wrong with each.
+
+    Returns:
+        Per record and problem: table_name, run_id, item (its key, path or experiment), problem, and the number of
+        stored `occurrences`. `find_problems` names the problems.
+    """
     findings = intake.quarantine_records(Dump(spark, data_dir).source, output_folder(spark, output_dir))
     return findings.withColumn("table_name", F.concat(F.lit("src_"), "table_name"))
 
 
 def experiment_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Warns of names that look alike but do not match, of which a migration would make near-duplicate experiments."""
+    """Warns of names that look alike but do not match, of which a migration would make near-duplicate experiments.
+
+    Names look alike if they differ only in case, outer spaces or Unicode form.
+
+    Returns:
+        source_experiment_id, source_name, other_store ('source' or 'target'), other_experiment_id and other_name.
+    """
     dump = Dump(spark, data_dir)
     return name_conflicts(dump.source.experiments, dump.target.experiments)
 
 
 def quarantine_run_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Sets aside the exported documents that cannot be loaded, each with its reason."""
+    """Sets aside the exported documents that cannot be loaded, each with its reason.
+
+    Returns:
+        delivery_id, reason ('empty', 'malformed', 'no_run_id' or 'unknown_experiment') and the unchanged body.
+    """
     dump = Dump(spark, data_dir)
     classified = classify_deliveries(dump.deliveries, dump.source.experiments)
     return intake.quarantine_deliveries(classified, output_folder(spark, output_dir))
 
 
 def import_run_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Loads the newest valid snapshot of each exported run into store tables, and counts what each run got."""
+    """Loads the newest valid snapshot of each exported run into store tables, and counts what each run got.
+
+    The newest snapshot has the greatest exported_at, then delivery_id, whenever it arrived.
+
+    Returns:
+        Per loaded run: run_id, delivery_id, experiment_id, status, start_time, end_time, and its numbers of tags,
+        params and metrics.
+    """
     dump = Dump(spark, data_dir)
     tables, loaded = intake.import_documents(dump.deliveries, dump.source.experiments, output_folder(spark, output_dir))
     runs = loaded.join(tables.runs.select("run_id", "experiment_id", "status", "start_time", "end_time"), "run_id")
@@ -46,7 +68,14 @@ def import_run_documents(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def merge_run_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Brings the source up to date with the snapshots exported since, and tells what happened to each run."""
+    """Brings the source up to date with the snapshots exported since, and tells what happened to each run.
+
+    A run's newest valid snapshot replaces its row, tags and params wholly. Metric histories and files stay.
+
+    Returns:
+        Per run afterwards: run_id, change ('inserted', 'replaced' or 'untouched'), experiment_id, status, end_time, and
+        its numbers of tags and params.
+    """
     dump = Dump(spark, data_dir)
     tables, changes = intake.merge_documents(dump.source, dump.deliveries, output_folder(spark, output_dir))
     runs = tables.runs.join(changes, "run_id", "left").fillna("untouched", ["change"])
@@ -55,7 +84,11 @@ def merge_run_documents(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 
 def write_file_store(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Restores the source as a folder store that migrations can open, and counts each experiment's stored rows."""
+    """Restores the source as a folder store that migrations can open, and counts each experiment's stored rows.
+
+    Returns:
+        Per experiment: experiment_id, name, and its rows of runs, tags, params, metrics and files, repeats included.
+    """
     store = FolderStore(spark, output_folder(spark, output_dir), create=True)
     store.append(**Dump(spark, data_dir).source.open(*SCHEMAS))
     stored = store.read()
@@ -63,7 +96,11 @@ def write_file_store(spark: SparkSession, data_dir: str, *, output_dir: str | No
 
 
 def export_run_documents(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Exports the source as JSON lines, one document per run, and returns each line as stored with its key counts."""
+    """Exports the source as JSON lines, one document per run, and returns each line as stored with its key counts.
+
+    Returns:
+        Per source run: run_id, experiment_id, its `document`, and the numbers of tags, params and metrics in it.
+    """
     store = DocumentStore(spark, output_folder(spark, output_dir), create=True)
     store.append(**Dump(spark, data_dir).source.records())
     parsed = store.read_documents().withColumn("parsed", parse_document(F.col("document")))

@@ -33,7 +33,15 @@ from runshift.workspace import stage
 def migrate_store(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Copies every experiment, run and file, tolerating file errors, and counts each experiment's runs."""
+    """Copies every experiment, run and file, tolerating file errors, and counts each experiment's runs.
+
+    A run with a fault in its records publishes nothing. One with a file fault or a bad file arrives without any files.
+    Experiments with a fault are left out.
+
+    Returns:
+        Per migrated experiment: source_experiment_id, experiment_name, whether it was `created`, target_experiment_id,
+        total_runs, successful_runs and failed_runs.
+    """
     dump = Dump(spark, data_dir)
     source, target = dump.source_store(), dump.target_store(output_dir)
     report = migration.migrate_store(source, target, all_experiments=True, batch=batch, **dump_settings(dump, target))
@@ -43,7 +51,14 @@ def migrate_store(
 def migrate_store_strict(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Copies everything under the strict rules, with a summary line and the tags and files gained per experiment."""
+    """Copies everything under the strict rules, with a summary line and the tags and files gained per experiment.
+
+    A file error fails the whole run, only the parent tag is dropped, and copies start at the time of the batch.
+
+    Returns:
+        Per migrated experiment: both ids, its name, its three run counts, a `summary` such as '9/10 successful', and
+        the numbers of `tags` and `files` that the target gained.
+    """
     dump = Dump(spark, data_dir)
     target = dump.target_store(output_dir)
     report = migration.migrate_store(
@@ -70,7 +85,12 @@ def migrate_experiment_by_id(
     output_dir: str | None = None,
     batch: Batch = CUTOVER,
 ) -> DataFrame:
-    """Copies one experiment and shows what arrived for each of its runs. The id wins over the name."""
+    """Copies one experiment and shows what arrived for each of its runs. The id wins over the name.
+
+    Returns:
+        Per source run: source_run_id, ok, target_run_id, and its copy's tags, params, metrics, files and bytes. A
+        failed run has no target id and zero of each.
+    """
     dump = Dump(spark, data_dir)
     target = dump.target_store(output_dir)
     report = migration_of(dump, target, batch=batch).copy_experiments(
@@ -91,7 +111,12 @@ def migrate_experiment_by_name(
     output_dir: str | None = None,
     batch: Batch = CUTOVER,
 ) -> DataFrame:
-    """Copies one experiment and lists its runs on the target afterwards. Old runs stay, even with `overwrite`."""
+    """Copies one experiment and lists its runs on the target afterwards. Old runs stay, even with `overwrite`.
+
+    Returns:
+        Per run of the target experiment: origin ('existing' or 'copied'), origin_run_id (its id where it came from),
+        target_run_id, status, start_time, lifecycle_stage and its number of params.
+    """
     dump = Dump(spark, data_dir)
     target = dump.target_store(output_dir)
     selectors = {"experiment_id": experiment_id, "experiment_name": experiment_name}
@@ -116,7 +141,12 @@ def migrate_experiment_by_name(
 def migrate_metadata_only(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Copies all run records under the strict rules without touching a file, and counts what each experiment gained."""
+    """Copies all run records under the strict rules without touching a file, and counts what each experiment gained.
+
+    Returns:
+        Per migrated experiment: source_experiment_id, experiment_name, successful_runs, failed_runs, and the numbers of
+        tags, params and metrics that the target gained.
+    """
     dump = Dump(spark, data_dir)
     target = dump.target_store(output_dir)
     job = migration_of(dump, target, policy=STRICT, only_runs=True, batch=batch)
@@ -130,7 +160,11 @@ def migrate_metadata_only(
 def write_run_documents(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Migrates all run records into JSON lines, to be handed to a remote server, and counts each document's keys."""
+    """Migrates all run records into JSON lines, to be handed to a remote server, and counts each document's keys.
+
+    Returns:
+        Per copy: source_run_id, target_run_id, experiment_name, and its numbers of tags, params and metrics.
+    """
     dump = Dump(spark, data_dir)
     target = DocumentStore(spark, output_folder(spark, output_dir), create=True)
     report = migration_of(dump, target, only_runs=True, batch=batch).copy_experiments(all_experiments=True)
@@ -145,7 +179,14 @@ def migrate_runs_into_experiment(
     output_dir: str | None = None,
     batch: Batch = CUTOVER,
 ) -> DataFrame:
-    """Gathers all runs into one existing target experiment under the strict rules, and maps old ids to new."""
+    """Gathers all runs into one existing target experiment under the strict rules, and maps old ids to new.
+
+    Runs of unknown experiments are copied too, and no experiment is created. An unknown target experiment is an error.
+
+    Returns:
+        Per copy: source_run_id, target_run_id, target_experiment_id, status, start_time, `owner` (its user tag) and its
+        number of files.
+    """
     dump = Dump(spark, data_dir)
     target = dump.target_store(output_dir)
     settings = {"policy": STRICT, "batch": batch, "run_faults": dump.run_faults, "report_dir": report_folder(target)}
@@ -172,7 +213,11 @@ def migrate_runs(
     output_dir: str | None = None,
     batch: Batch = CUTOVER,
 ) -> DataFrame:
-    """Rescues the runs of unknown or faulted experiments, which other migrations leave behind, into one experiment."""
+    """Rescues the runs of unknown or faulted experiments, which other migrations leave behind, into one experiment.
+
+    Returns:
+        Per such run: source_run_id, source_experiment_id, ok, files_lost and, if it is ok, target_run_id.
+    """
     dump = Dump(spark, data_dir)
     job = migration_of(dump, dump.target_store(output_dir), batch=batch)
     report = job.copy_runs(target_experiment_id, choose_runs=follow_ups.all_but(attempted_runs(dump)))
@@ -188,7 +233,12 @@ def migrate_runs(
 def verify_migration(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Copies everything, then reads the target back and tells how each copy differs from its source."""
+    """Copies everything, then reads the target back and tells how each copy differs from its source.
+
+    Returns:
+        Per copy: target_run_id, source_run_id, a verdict ('faithful' or 'different'), differing_entries and
+        differing_files. The differences themselves are stored beside the migration's report.
+    """
     dump = Dump(spark, data_dir)
     target = dump.target_store(output_dir)
     report = migration_of(dump, target, batch=batch).copy_experiments(all_experiments=True)
@@ -198,7 +248,14 @@ def verify_migration(
 def migrate_second_batch(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Migrates twice, as two batches, and counts each target experiment's runs before, between and after them."""
+    """Migrates twice, as two batches, and counts each target experiment's runs before, between and after them.
+
+    The second batch reuses the experiments of the first, and copies every run again under another id.
+
+    Returns:
+        Per target experiment: experiment_name, created_by (the number of the batch, or 0 if it was there), runs_before,
+        runs_after_first and runs_after_second.
+    """
     dump = Dump(spark, data_dir)
     target = dump.target_store(output_dir)
     second = replace(batch, id=f"{batch.id}-2")
@@ -231,7 +288,11 @@ def migrate_second_batch(
 def migrate_experiments(
     spark: SparkSession, data_dir: str, *, waves: int = 2, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Copies all experiments in waves of about equal work, each complete on the target before the next begins."""
+    """Copies all experiments in waves of about equal work, each complete on the target before the next begins.
+
+    Returns:
+        The rows of `migrate_store`, each with the number of its `wave`.
+    """
     dump = Dump(spark, data_dir)
     job = migration_of(dump, dump.target_store(output_dir), batch=batch)
     schedule = stage(sizing.assign_waves(sizing.experiment_work(dump.source), waves))
@@ -251,7 +312,13 @@ def migrate_matching_runs(
     output_dir: str | None = None,
     batch: Batch = CUTOVER,
 ) -> DataFrame:
-    """Copies the records of the finished runs of one optimizer with a low validation loss, unless marked to drop."""
+    """Copies the records of the finished runs of one optimizer with a low validation loss, unless marked to drop.
+
+    A run's loss is the latest value of its metric 'val_loss'. It is marked by the tag 'review' with the value 'drop'.
+
+    Returns:
+        Per chosen run: source_run_id, experiment_name, val_loss, ok and, if it is ok, target_run_id.
+    """
 
     def matching(source: Tables) -> DataFrame:
         runs = selection.with_entry(source.runs.where("status = 'FINISHED'"), source.params, "optimizer", optimizer)
@@ -268,7 +335,13 @@ def migrate_matching_runs(
 def migrate_best_runs(
     spark: SparkSession, data_dir: str, *, count: int = 3, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Copies the records of each experiment's finished, active runs with the lowest finite validation loss."""
+    """Copies the records of each experiment's finished, active runs with the lowest finite validation loss.
+
+    Ties go to the smaller id. A run whose copy fails keeps its place, and no other moves up.
+
+    Returns:
+        Per chosen run: source_experiment_id, its `place` from 1, source_run_id, val_loss, ok and target_run_id.
+    """
 
     def best(source: Tables) -> DataFrame:
         runs = source.runs.where((F.col("status") == "FINISHED") & (F.col("lifecycle_stage") == ACTIVE))
@@ -290,7 +363,12 @@ def migrate_best_runs(
 def migrate_full_history(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Copies run records with every metric point, the end time and the stage, and sums up each copied series."""
+    """Copies run records with every metric point, the end time and the stage, and sums up each copied series.
+
+    Returns:
+        Per copy and metric: source_run_id, key, target_run_id, end_time, lifecycle_stage, the number of distinct
+        `points`, first_step, last_step and last_value.
+    """
     dump = Dump(spark, data_dir)
     target = dump.target_store(output_dir)
     job = migration_of(dump, target, policy=FULL_HISTORY, only_runs=True, batch=batch)
@@ -314,7 +392,12 @@ def migrate_full_history(
 def migrate_run_hierarchy(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Copies run records with nested runs still nested, and tells what became of each parent link."""
+    """Copies run records with nested runs still nested, and tells what became of each parent link.
+
+    Returns:
+        Per copy: source_run_id, target_run_id, source_parent_id, link ('none', 'self', 'unknown', 'not_copied' or
+        'kept') and, if the link was kept, target_parent_id.
+    """
     dump = Dump(spark, data_dir)
     target = dump.target_store(output_dir)
     job = migration_of(dump, target, policy=NESTED, only_runs=True, batch=batch)
@@ -330,7 +413,14 @@ def migrate_run_hierarchy(
 def migrate_new_runs_only(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Copies only the runs without a live copy and logs them. Run again on the same `output_dir`, it copies nothing."""
+    """Copies only the runs without a live copy and logs them. Run again on the same `output_dir`, it copies nothing.
+
+    A run whose logged copies have all been purged is copied again.
+
+    Returns:
+        Per run of a migrated experiment: source_run_id, action ('skipped', 'failed' or 'copied'), existing_run_id if it
+        was skipped, and new_run_id if it was copied.
+    """
     dump = Dump(spark, data_dir)
     target = dump.target_store(output_dir)
     ledger = Ledger(spark, f"{target.path}/ledger", earlier=dump.ledger)
@@ -340,7 +430,12 @@ def migrate_new_runs_only(
 def retry_failed_runs(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Makes a second pass over the failed runs only, once timeouts and throttling have cleared."""
+    """Makes a second pass over the failed runs only, once timeouts and throttling have cleared.
+
+    Returns:
+        Per run that failed at first: source_run_id, first_stage, the retry_stage at which it still fails, whether it
+        `recovered`, and if so its target_run_id.
+    """
     dump = Dump(spark, data_dir)
     first_pass = with_outcomes(dump.source.runs, dump.run_faults, TOLERANT).where("NOT ok")
     failed = first_pass.select(F.col("run_id").alias("failed_run_id"), F.col("failed_stage").alias("stage"))
@@ -357,7 +452,14 @@ def retry_failed_runs(
 def replace_experiment_runs(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Replaces the runs of each matched target experiment by the source's records, and leaves the others alone."""
+    """Replaces the runs of each matched target experiment by the source's records, and leaves the others alone.
+
+    The next version of the target is written to `output_dir`; the old one is not touched.
+
+    Returns:
+        Per target experiment: name, action ('replaced', 'created' or 'untouched'), runs_removed, runs_added and
+        runs_after.
+    """
     dump = Dump(spark, data_dir)
     _, changes = follow_ups.replace_runs(
         dump.source_store(),

@@ -19,7 +19,12 @@ COPIES_TRAINED_BEFORE = datetime(2025, 6, 1, tzinfo=UTC)
 def predict_copy_failure(
     spark: SparkSession, data_dir: str, *, train_before: datetime = RUNS_TRAINED_BEFORE
 ) -> DataFrame:
-    """Gives each run its `risk` of a fault, learned from the rehearsal of the runs that started before a date."""
+    """Gives each run its `risk` of a fault, learned from the rehearsal of the runs that started before a date.
+
+    Returns:
+        Per source run: run_id, whether it was `faulty`, whether it was `held_out` of training, and its risk from 0 to
+        1.
+    """
     dump = Dump(spark, data_dir)
     faulty = dump.run_faults.select("run_id", F.lit(True).alias("faulty")).distinct()
     held_out = F.coalesce(F.col("start_time") >= F.unix_millis(F.lit(train_before)), F.lit(True))
@@ -34,7 +39,11 @@ def predict_copy_failure(
 def estimate_copy_duration(
     spark: SparkSession, data_dir: str, *, train_before: datetime = COPIES_TRAINED_BEFORE
 ) -> DataFrame:
-    """Predicts how long each run takes to copy, from the copies made before a date, and counts its later copies."""
+    """Predicts how long each run takes to copy, from the copies made before a date, and counts its later copies.
+
+    Returns:
+        Per source run: run_id, the number of test_examples that training did not see, and predicted_ms.
+    """
     dump = Dump(spark, data_dir)
     workloads = stage(durations.workloads(dump.source))
     timed, is_early = durations.timed_copies(dump.ledger), F.col("copied_at") < train_before
@@ -46,7 +55,12 @@ def estimate_copy_duration(
 def link_copies_to_sources(
     spark: SparkSession, data_dir: str, *, train_before: datetime = COPIES_TRAINED_BEFORE
 ) -> DataFrame:
-    """Names the likely source of each target run, learned from the copies that were logged before a date."""
+    """Names the likely source of each target run, learned from the copies that were logged before a date.
+
+    Returns:
+        Per target run: target_run_id, whether its logged source was `held_out` of training, and source_run_id with a
+        `score` from 0 to 1. Both are null for a run that seems to be no copy.
+    """
     dump = Dump(spark, data_dir)
     sources, targets = concurrently(
         spark,

@@ -10,31 +10,57 @@ from runshift.sources.dump import Dump
 
 
 def sync_changed_runs(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Upserts the source's current status, tags, params and metrics into the copies made earlier."""
+    """Upserts the source's current status, tags, params and metrics into the copies made earlier.
+
+    Returns:
+        Per source run with a live copy, for its newest: source_run_id, target_run_id, status_changed, and the numbers
+        of keys that were inserted, updated, unchanged, or kept although the source lacks them.
+    """
     dump = Dump(spark, data_dir)
     return repairs.sync_copies(dump.source, dump.target_runs, dump.ledger, output_folder(spark, output_dir)).changes
 
 
 def set_run_status(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Gives every earlier copy the status that its source has now, and lists the copies that this changes."""
+    """Gives every earlier copy the status that its source has now, and lists the copies that this changes.
+
+    Returns:
+        target_run_id, source_run_id, old_status and status.
+    """
     dump, folder = Dump(spark, data_dir), output_folder(spark, output_dir)
     return repairs.sync_statuses(dump.source.runs, dump.target_runs, dump.ledger, folder).changes
 
 
 def backfill_missing_files(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Sends the files that earlier copies lack, after a migration without files or a tolerated file error."""
+    """Sends the files that earlier copies lack, after a migration without files or a tolerated file error.
+
+    Returns:
+        Per file sent to a run's newest live copy: target_run_id, path, source_run_id, action ('added' or 'replaced'),
+        size and checksum.
+    """
     dump = Dump(spark, data_dir)
     return repairs.backfill_files(dump.source, dump.target_runs, dump.ledger, output_folder(spark, output_dir)).changes
 
 
 def rewrite_run_references(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Repairs the target's params that still point to files of source runs."""
+    """Repairs the target's params that still point to files of source runs.
+
+    A reference has the form `runs:/ID/PATH`. Its id is exchanged for that of the run's newest live copy.
+
+    Returns:
+        Per reference: run_id, key, old_value, whether it could be `resolved`, and new_value.
+    """
     dump = Dump(spark, data_dir)
     return repairs.rewrite_references(dump.target_runs, dump.ledger, output_folder(spark, output_dir)).changes
 
 
 def prune_duplicate_copies(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Leaves out the repeated copies of a run that add nothing to an earlier one, and lists them."""
+    """Leaves out the repeated copies of a run that add nothing to another, and lists them.
+
+    Only logged copies of one source run stand for each other, and a copy that any run points to stays.
+
+    Returns:
+        Per removed copy: target_run_id, source_run_id, and the keep_run_id that stays in its place.
+    """
     dump = Dump(spark, data_dir)
     return repairs.prune_copies(dump.target_runs, dump.ledger, output_folder(spark, output_dir)).changes
 
@@ -42,6 +68,10 @@ def prune_duplicate_copies(spark: SparkSession, data_dir: str, *, output_dir: st
 def rollback_batch(
     spark: SparkSession, data_dir: str, *, batch_id: str = "b4", output_dir: str | None = None
 ) -> DataFrame:
-    """Undoes one earlier migration by leaving out exactly the runs that it is known to have copied."""
+    """Undoes one earlier migration by leaving out exactly the runs that it is known to have copied.
+
+    Returns:
+        Per experiment with runs beforehand: experiment_id, runs_removed, runs_left, entries_removed and bytes_freed.
+    """
     dump = Dump(spark, data_dir)
     return repairs.roll_back(dump.target_runs, dump.ledger, batch_id, output_folder(spark, output_dir)).changes

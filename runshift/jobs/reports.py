@@ -13,14 +13,23 @@ from runshift.sources.dump import Dump
 
 
 def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts each experiment's total, successful and failed runs, and the successful ones that lose their files."""
+    """Counts each experiment's total, successful and failed runs, and the successful ones that lose their files.
+
+    Returns:
+        Per migrated experiment: source_experiment_id, experiment_name, total_runs, successful_runs, failed_runs and
+        runs_without_their_files.
+    """
     dump = Dump(spark, data_dir)
     decided = outcomes.with_outcomes(dump.source.runs, all_faults(dump), TOLERANT)
     return reports.with_run_counts(_experiments(dump), decided, runs_without_their_files="files_lost")
 
 
 def results_table(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER) -> DataFrame:
-    """Tells where each experiment would land and how many of its runs would arrive."""
+    """Tells where each experiment would land and how many of its runs would arrive.
+
+    Returns:
+        The rows that `migrate_store` would return.
+    """
     dump = Dump(spark, data_dir)
     experiment_map = resolve_experiments(migrated_experiments(dump), dump.target.experiments, batch)
     return reports.results_table(experiment_map, _tolerant_outcomes(dump))
@@ -35,7 +44,14 @@ def summary_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decides for each run whether and at which stage its copy fails, under the strict and the tolerant rules."""
+    """Decides for each run whether and at which stage its copy fails, under the strict and the tolerant rules.
+
+    The stages are create, params, metrics, artifacts and status, and the first with a fault stops a run. The tolerant
+    rules pass over a fault in artifacts.
+
+    Returns:
+        Per attempted run: run_id, experiment_id, strict_stage and tolerant_stage (null for success), and files_lost.
+    """
     dump = Dump(spark, data_dir)
     tolerant = outcomes.stopping_fault(TOLERANT)
     return outcomes.with_first_faults(attempted_runs(dump), all_faults(dump)).select(
@@ -48,7 +64,13 @@ def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_run_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collects the ids of each experiment's failed runs."""
+    """Collects the ids of each experiment's failed runs.
+
+    Each list is one row. For experiments with very many failures, `failed_runs` gives the same ids as rows.
+
+    Returns:
+        Per migrated experiment: source_experiment_id, experiment_name, failed_runs and the sorted failed_run_ids.
+    """
     dump = Dump(spark, data_dir)
     listed = reports.with_failed_run_ids(_experiments(dump), _tolerant_outcomes(dump))
     count = F.size("failed_run_ids").cast("long").alias("failed_runs")
@@ -56,31 +78,55 @@ def failed_run_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lists the failed runs with the stage and the error that stopped each."""
+    """Lists the failed runs with the stage and the error that stopped each.
+
+    Returns:
+        failed_run_id, experiment_name, source_experiment_id, the first faulty `stage`, and its earliest `error`.
+    """
     dump = Dump(spark, data_dir)
     return reports.failed_runs(_experiments(dump), _tolerant_outcomes(dump))
 
 
 def job_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sums up the whole migration in one row, with its closing verdict."""
+    """Sums up the whole migration in one row, with its closing verdict.
+
+    Returns:
+        experiments_selected, experiments_migrated, total_runs, successful_runs, failed_runs, and a verdict of
+        'no_results', 'some_failed' or 'all_succeeded'.
+    """
     dump = Dump(spark, data_dir)
     results = reports.with_run_counts(_experiments(dump), _tolerant_outcomes(dump))
     return reports.job_totals(dump.source.experiments, results)
 
 
 def fault_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows which kinds of error hit which stage, with subtotals, to decide what to fix before a retry."""
+    """Shows which kinds of error hit which stage, with subtotals, to decide what to fix before a retry.
+
+    Returns:
+        level ('class', 'stage' or 'total'), stage, error_class, and the numbers of distinct faults and runs. A subtotal
+        has '*' for what it sums over.
+    """
     return outcomes.fault_breakdown(Dump(spark, data_dir).run_faults)
 
 
 def migration_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows what a migration would do with each experiment and how much it would move."""
+    """Shows what a migration would do with each experiment and how much it would move.
+
+    Returns:
+        Per source experiment: source_experiment_id, experiment_name, action ('skip', 'reuse' or 'create'), and the
+        runs, tags, params, metrics, files and bytes that would be attempted.
+    """
     dump = Dump(spark, data_dir)
     return reports.dry_run(dump.source, dump.target.experiments, dump.experiment_faults, TOLERANT)
 
 
 def migration_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shows what even successful copies lose: metric history, end times, store tags, deletion marks and files."""
+    """Shows what even successful copies lose: metric history, end times, store tags, deletion marks and files.
+
+    Returns:
+        Per experiment with a copy: source_experiment_id, copied_runs, points_lost, end_times_lost, tags_lost,
+        runs_undeleted and files_lost.
+    """
     dump = Dump(spark, data_dir)
     decided = outcomes.with_outcomes(attempted_runs(dump), all_faults(dump), TOLERANT)
     return reports.loss_report(dump.source, decided, TOLERANT)

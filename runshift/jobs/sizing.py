@@ -9,35 +9,64 @@ from runshift.sources.dump import Dump
 
 
 def plan_migration_waves(spark: SparkSession, data_dir: str, *, waves: int = 8) -> DataFrame:
-    """Splits the experiments into waves of about equal work, for separate maintenance windows."""
+    """Splits the experiments into waves of about equal work, for separate maintenance windows.
+
+    No experiment is split, and any two waves differ by at most the work of the largest experiment.
+
+    Returns:
+        Per source experiment: experiment_id, its `work` and its `wave` from 1.
+    """
     return sizing.assign_waves(sizing.experiment_work(Dump(spark, data_dir).source), waves)
 
 
 def plan_staging_bundles(spark: SparkSession, data_dir: str, *, bundle_bytes: int = 1_000_000) -> DataFrame:
-    """Cuts the file transfer into bundles, newest runs first, so that staging space stays small."""
+    """Cuts the file transfer into bundles, newest runs first, so that staging space stays small.
+
+    Returns:
+        Per run with files: run_id, its `bytes`, the bytes_before it in that order, and its `bundle` from 0.
+    """
     source = Dump(spark, data_dir).source
     return sizing.staging_bundles(source.runs, source.artifacts, bundle_bytes)
 
 
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profiles every tag and param key, to decide what to drop and what a target's length limits would reject."""
+    """Profiles every tag and param key, to decide what to drop and what a target's length limits would reject.
+
+    Returns:
+        Per kind and key: approx_runs and approx_values, which are distinct counts within a few percent, and the exact
+        length of the longest_value.
+    """
     source = Dump(spark, data_dir).source
     return sketches.key_profile(source.tags, source.params)
 
 
 def approx_file_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates the spread of file sizes in each experiment."""
+    """Estimates the spread of file sizes in each experiment.
+
+    Returns:
+        Per experiment with readable files: experiment_id, files, the sizes p50, p90 and p99, and the exact `largest`.
+    """
     source = Dump(spark, data_dir).source
     return sketches.file_size_quantiles(source.runs, source.artifacts)
 
 
 def approx_heavy_runs(spark: SparkSession, data_dir: str, *, share: float = 0.001) -> DataFrame:
-    """Spots the few runs with outsized metric histories, which dominate a copy with full history."""
+    """Spots the few runs with outsized metric histories, which dominate a copy with full history.
+
+    Returns:
+        run_id and approx_points of every run with at least `share` of all points, and of none with under half that.
+    """
     return sketches.heavy_runs(Dump(spark, data_dir).source.metrics, share)
 
 
 def approx_store_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates how much of the source is already on the target, from a small summary of each store."""
+    """Estimates how much of the source is already on the target, from a small summary of each store.
+
+    A run is recognised by its experiment's name and its start time.
+
+    Returns:
+        One row with the numbers of such signatures in_source, in_target, in_either and in_both.
+    """
     dump = Dump(spark, data_dir)
     source, target = [sketches.store_summary(store.experiments, store.runs) for store in (dump.source, dump.target)]
     return sketches.store_overlap(source, target)

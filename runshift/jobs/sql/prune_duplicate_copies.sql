@@ -1,11 +1,12 @@
 SELECT target_run_id, source_run_id, first(target_run_id) OVER alike AS keep_run_id
-FROM live_copies JOIN tgt_runs ON run_id = target_run_id
+FROM live_copies JOIN tgt_runs ON run_id = target_run_id LEFT JOIN (
+    SELECT run_id, list((kind, key, text_value, metric_value) ORDER BY kind, key) AS content
+    FROM target_entries WHERE NOT is_store_tag GROUP BY run_id
+) USING (run_id)
 WHERE run_id NOT IN (SELECT run_id FROM target_files WHERE checksum IS NULL)
 WINDOW alike AS (
-    PARTITION BY source_run_id, experiment_id, status, lifecycle_stage, start_time, end_time,
-                 list_sort(coalesce(tags, [])), list_sort(coalesce(params, [])),
-                 list_sort(coalesce(metrics, [])), list_sort(coalesce(files, []))
-    ORDER BY copied_at, target_run_id
+    PARTITION BY source_run_id, experiment_id, status, lifecycle_stage, content, list_sort(coalesce(files, []))
+    ORDER BY start_time NULLS LAST, target_run_id
 )
 QUALIFY target_run_id <> keep_run_id AND target_run_id NOT IN (
     SELECT if(kind = 'tag', text_value, regexp_extract(text_value, '^runs:/([^/]+)', 1)) FROM target_entries

@@ -16,7 +16,12 @@ from runshift.workspace import stage
 
 
 def resolve_experiments(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER) -> DataFrame:
-    """Maps each source experiment to the target experiment of the same name, or to a new id."""
+    """Maps each source experiment to the target experiment of the same name, or to a new id.
+
+    Returns:
+        Per migrated experiment: source_experiment_id, experiment_name, the matched_id and matched_stage of a target
+        experiment with exactly that name, whether one must be `created`, and target_experiment_id.
+    """
     return _experiment_map(Dump(spark, data_dir), batch).drop("target_location")
 
 
@@ -30,7 +35,13 @@ def create_experiments(
 def target_catalog(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Creates the missing experiments, then lists the target's active ones from a fresh read."""
+    """Creates the missing experiments, then lists the target's active ones from a fresh read.
+
+    A deleted target experiment that a source experiment matches stays deleted, and so is not listed.
+
+    Returns:
+        name, whether this batch `created` it, experiment_id, artifact_location and lifecycle_stage.
+    """
     target = _with_missing_experiments(Dump(spark, data_dir), output_dir, batch)
     created = (F.col("experiment_id") == batch.experiment_id("name")).alias("created")
     listed = experiments.catalog(target.read().experiments)
@@ -70,7 +81,11 @@ def strip_special_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removed_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keeps an audit of every store tag that a tolerant migration strips, and whether a strict one does too."""
+    """Keeps an audit of every store tag that a tolerant migration strips, and whether a strict one does too.
+
+    Returns:
+        Per known run and store tag: run_id, key, value and strict_too.
+    """
     source = Dump(spark, data_dir).source
     removed = entries.removed_tags(source.tags, TOLERANT.dropped_tags).join(source.runs, "run_id", "left_semi")
     return removed.withColumn("strict_too", F.col("key").isin(*STRICT.dropped_tags))
@@ -79,7 +94,12 @@ def removed_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_runs(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Appends the run rows of all copies, and returns each as stored with the id of its source."""
+    """Appends the run rows of all copies, and returns each as stored with the id of its source.
+
+    Returns:
+        source_run_id, target_run_id, experiment_name, target_experiment_id, status, start_time, lifecycle_stage and
+        artifact_uri. A copy is active, and starts at the time of the batch if its source has no start time.
+    """
     target, copied = _with_run_rows(Dump(spark, data_dir), output_dir, batch)
     return _with_sources(
         target.read_appended().runs,
@@ -104,7 +124,11 @@ def append_runs(
 def write_tags(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Appends the tags that survive a migration under the new run ids."""
+    """Appends the tags that survive a migration under the new run ids.
+
+    Returns:
+        Per stored tag: source_run_id, target_run_id, key and value.
+    """
     dump = Dump(spark, data_dir)
     copied = stage(copied_runs(dump).select("run_id"))
     stored = _append(dump, output_dir, "tags", copies.copy_tags(dump.source.tags, copied, TOLERANT, batch))
@@ -114,7 +138,11 @@ def write_tags(
 def write_params(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Appends every param of the copied runs, unchanged, under the new run ids."""
+    """Appends every param of the copied runs, unchanged, under the new run ids.
+
+    Returns:
+        Per stored param: source_run_id, target_run_id, key and value.
+    """
     dump = Dump(spark, data_dir)
     copied = stage(copied_runs(dump).select("run_id"))
     stored = _append(dump, output_dir, "params", copies.copy_params(dump.source.params, copied, batch))
@@ -124,7 +152,13 @@ def write_params(
 def write_latest_metrics(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Reduces each metric history to its latest value and appends that under the new run id."""
+    """Reduces each metric history to its latest value and appends that under the new run id.
+
+    The latest point has the greatest step, then time, then value, with NaN as the greatest value.
+
+    Returns:
+        Per stored metric: source_run_id, target_run_id, key and value.
+    """
     dump = Dump(spark, data_dir)
     copied = stage(copied_runs(dump).select("run_id"))
     stored = _append(dump, output_dir, "metrics", copies.copy_metrics(dump.source.metrics, copied, TOLERANT, batch))
@@ -132,7 +166,11 @@ def write_latest_metrics(
 
 
 def artifact_paths(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER) -> DataFrame:
-    """Gives each safe file of a migrated experiment its place on the target, for updating links kept elsewhere."""
+    """Gives each safe file of a migrated experiment its place on the target, for updating links kept elsewhere.
+
+    Returns:
+        run_id, path, source_uri and target_uri, whether or not the run's copy succeeds.
+    """
     dump = Dump(spark, data_dir)
     assigned = experiments.assign_runs(dump.source.runs, _experiment_map(dump, batch))
     return copies.file_locations(dump.source.artifacts, assigned, batch)
@@ -141,7 +179,11 @@ def artifact_paths(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER
 def write_artifacts(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
-    """Appends the files of the copied runs, all or none per run, and returns the size and MD5 of what was stored."""
+    """Appends the files of the copied runs, all or none per run, and returns the size and MD5 of what was stored.
+
+    Returns:
+        Per stored file: source_run_id, target_run_id, path, size and checksum.
+    """
     dump = Dump(spark, data_dir)
     complete = stage(with_outcomes(attempted_runs(dump), all_faults(dump), STRICT).where("ok").select("run_id"))
     stored = _append(dump, output_dir, "artifacts", copies.copy_artifacts(dump.source.artifacts, complete, batch))

@@ -61,7 +61,7 @@ def fit_risk(features: DataFrame, labels: DataFrame) -> LinearModel:
     examples, [total, faulty] = stage_and_count(labelled, F.lit(True), F.col("label") == 1)
     if faulty in (0, total):
         return LinearModel(math.log((faulty + 1) / (total - faulty + 1)))
-    # Features are few, so reweighted least squares converges in far fewer passes over the examples than a gradient does.
+    # Features are few, so reweighted least squares needs far fewer passes over the examples than gradient steps.
     estimator = GeneralizedLinearRegression(family="binomial", regParam=PRIOR_STRENGTH / total, tol=1e-3)
     return LinearModel.fit(estimator, examples, features.drop("run_id").columns)
 

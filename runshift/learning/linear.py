@@ -30,6 +30,7 @@ class LinearModel:
 
 
 def logistic(log_odds: Column) -> Column:
+    """Log odds as a probability."""
     return 1 / (1 + F.exp(-log_odds))
 
 

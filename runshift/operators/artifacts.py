@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from runshift.functions.paths import is_unsafe, join_path, leading_segments, parent_directory, segment_count
 from runshift.operators.run_filter import RunFilter
-from runshift.workspace import estimated_bytes, is_broadcast_size, stage
+from runshift.sizes import estimated_bytes, is_broadcast_size
+from runshift.workspace import stage
 
 FILE_KEY = ["run_id", "path"]
 # Up to this size, shuffling a table of files costs less than the passes that would avoid it.
@@ -15,14 +16,17 @@ SMALL_TABLE_BYTES = 256 << 20
 
 
 def content_size() -> Column:
+    """A file's `size` in bytes; null if it is unreadable."""
     return F.octet_length("content").cast("long").alias("size")
 
 
 def content_checksum() -> Column:
+    """A file's MD5 in lower-case hex, as `checksum`; null if it is unreadable."""
     return F.md5("content").alias("checksum")
 
 
 def safe_files(artifacts: DataFrame) -> DataFrame:
+    """The files whose path stays within their run's folder and names no other file."""
     return artifacts.where(~is_unsafe("path"))
 
 
@@ -69,6 +73,7 @@ def files_of(artifacts: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def runs_with_files(runs: DataFrame, artifacts: DataFrame) -> DataFrame:
+    """The runs with at least one file, even a bad one. No bytes are read."""
     return runs.join(artifacts.select("run_id").distinct(), "run_id", "left_semi")
 
 

@@ -47,10 +47,12 @@ def classify_deliveries(deliveries: DataFrame, experiments: DataFrame) -> DataFr
 
 
 def rejected_deliveries(classified: DataFrame) -> DataFrame:
+    """delivery_id, reason and unchanged body of the invalid deliveries."""
     return classified.where("reason IS NOT NULL").select("delivery_id", "reason", "body")
 
 
 def valid_snapshots(classified: DataFrame) -> DataFrame:
+    """The valid deliveries, as nested runs with their exported_at and delivery_id."""
     return classified.where("reason IS NULL").drop("reason", "body")
 
 

@@ -131,6 +131,7 @@ def flatten_runs(nested: DataFrame, carry: Sequence[str] = ()) -> dict[str, Data
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows of tables that have the same columns, repeats included."""
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -44,24 +44,25 @@ def duplicate_runs(target_runs: DataFrame, ignored_tags: Sequence[str] = STORE_T
 
 
 def redundant_copies(target_runs: DataFrame, ledger: DataFrame, parent_tag: str = PARENT_TAG) -> DataFrame:
-    """The logged copies that can go without any loss, each with its source and the `keep_run_id` that stands for it.
+    """The logged copies that add nothing to another, each with its source and the `keep_run_id` that stands for it.
 
     This is stricter than `duplicate_runs`, since different source runs may look alike. Copies stand for each other only
-    if they share their source, experiment, status, stage, times, entries and verifiable files. The one that was copied
-    first stays, and so does any other that a run names as its parent or refers to.
+    if they also share their source, status, stage and verifiable files. The one with the earliest start stays, as that
+    is the source's own if any is. So does any other that a run names as its parent or refers to.
     """
-    group = ["source_run_id", "experiment_id", "state", "content", "files"]
+    group = ["source_run_id", "experiment_id", "status", "lifecycle_stage", "content", "files"]
     verifiable = F.forall(list_or_empty("files"), lambda file: file["checksum"].isNotNull())
     described = target_runs.where(verifiable).select(
         F.col("run_id").alias("target_run_id"),
         "experiment_id",
-        F.struct("status", "lifecycle_stage", "start_time", "end_time").alias("state"),
-        nested_content_digest(ignored_tags=()).alias("content"),
+        "status",
+        "lifecycle_stage",
+        "start_time",
+        nested_content_digest().alias("content"),
         digest_of_array(F.col("files"), "path", "size", "checksum").alias("files"),
     )
-    entries = ledger.select("target_run_id", "source_run_id", "copied_at").distinct()
-    copies = stage(entries.join(described, "target_run_id"))
-    first = F.min(F.struct("copied_at", "target_run_id"))["target_run_id"]
+    copies = stage(ledger.select("target_run_id", "source_run_id").distinct().join(described, "target_run_id"))
+    first = F.min(F.struct(F.isnull("start_time"), "start_time", "target_run_id"))["target_run_id"]
     keepers = copies.groupBy(*group).agg(first.alias("keep_run_id"), F.count("*").alias("copies")).where("copies > 1")
 
     named = F.array_append(F.transform(list_or_empty("params")["value"], referenced_run), nested_tag(parent_tag))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runshift.model import Tables
-from runshift.workspace import is_broadcast_size
+from runshift.sizes import is_broadcast_size
 
 # The bound on what is broadcast: this many rows of two numbers, however many runs there are.
 MAX_WORDS = 1 << 21
@@ -56,7 +56,7 @@ class RunFilter:
         """Exactly the rows whose run is in the set.
 
         Args:
-            condense: An aggregation within runs. It comes after the filter, and before the join that may have to follow.
+            condense: An aggregation within runs. It comes after the filter, and before any join that must follow.
         """
         passed = condense(self.passing(rows))
         return passed if self._is_exact else passed.join(self._ids, "run_id", "left_semi").select(*passed.columns)

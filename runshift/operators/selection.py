@@ -31,10 +31,12 @@ def select_experiments(
 
 
 def experiment_by_id(experiments: DataFrame, experiment_id: str) -> DataFrame:
+    """The experiment with this id, compared as text. Raises ValueError if there is none."""
     return _required(experiments, "experiment_id", experiment_id)
 
 
 def experiment_by_name(experiments: DataFrame, name: str) -> DataFrame:
+    """The experiment with exactly this name, even a deleted one. Raises ValueError if there is none."""
     return _required(experiments, "name", name)
 
 

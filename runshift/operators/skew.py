@@ -9,7 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runshift.workspace import is_broadcast_size, stage_and_count
+from runshift.sizes import is_broadcast_size
+from runshift.workspace import stage_and_count
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 10_000
@@ -22,7 +23,7 @@ MAX_RANGES = 100_000
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, spread_by: str
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, spread_by: Column | str
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that spreads the frequent keys of `rows` over many tasks.
 

@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from runshift.model import RUN_FAULTS, SCHEMAS, Tables, empty_table
 from runshift.operators import copies
-from runshift.operators.entries import nest_runs, strip_tags, union_all
+from runshift.operators.entries import strip_tags, union_all
 from runshift.operators.experiments import missing_experiments, resolve_experiments
 from runshift.operators.outcomes import FILE_STAGE, as_faults, file_faults, with_outcomes
 from runshift.operators.run_filter import RunFilter
+from runshift.operators.skew import salted_join
 from runshift.policy import STRICT, Batch
+from runshift.sizes import is_broadcast_size, is_known_empty
 from runshift.sources.base import StoreError
 from runshift.sources.file_trees import copy_trees, list_trees, read_trees
-from runshift.sources.server import ServerStore
-from runshift.workspace import concurrently, is_broadcast_size, new_folder, scratch_space, stage, write_table
+from runshift.sources.server import COPY_KEY_TAG, ServerStore
+from runshift.workspace import concurrently, new_folder, scratch_space, stage, write_table
 
 if TYPE_CHECKING:
     from runshift.plans.migration import Migration
@@ -39,8 +41,6 @@ def attempt_at(migration: Migration) -> Iterator[Attempt]:
     is_server = isinstance(target, ServerStore)
     if policy.keep_history and not target.keeps_history:
         raise StoreError(f"Cannot keep metric histories in {target}")
-    if is_server and policy.relink_parents:
-        raise StoreError(f"Cannot relink parents on {target}, which assigns ids itself")
     if not is_server and target.artifact_root is None:
         raise StoreError(f"Cannot migrate into {target} without an artifact root")
     with scratch_space(target.spark):
@@ -113,10 +113,11 @@ class Attempt(ABC):
 
     def _entries(self, copied: DataFrame, pending: DataFrame) -> dict[str, DataFrame]:
         """The tags, params and metrics to write for the `pending` ones of the `copied` runs."""
+        source = self.migration.source.with_history(self.source) if self.policy.keep_history else self.source
         return {
-            "tags": copies.copy_tags(self.source.tags, pending, self.policy, self.batch, parents=copied),
-            "params": copies.copy_params(self.source.params, pending, self.batch),
-            "metrics": copies.copy_metrics(self.source.metrics, pending, self.policy, self.batch),
+            "tags": copies.copy_tags(source.tags, pending, self.policy, self.batch, parents=copied),
+            "params": copies.copy_params(source.params, pending, self.batch),
+            "metrics": copies.copy_metrics(source.metrics, pending, self.policy, self.batch),
         }
 
 
@@ -132,10 +133,8 @@ class AppendAttempt(Attempt):
 
     def publish(self, outcomes: DataFrame, experiment_map: DataFrame | None = None) -> None:
         may_be_restart = self.migration.batch is not None
-        pending = copied = outcomes.where("ok")
-        if may_be_restart:
-            finished = self.target.already_written("runs").select(F.col("run_id").alias("target_run_id"))
-            pending = copied.join(finished, "target_run_id", "left_anti")
+        copied = outcomes.where("ok")
+        pending = self._unfinished(copied) if may_be_restart else copied
         tables = self._entries(copied, pending)
         if not (self.migration.only_runs or self.target.keeps_file_trees):
             with_files = pending.where("NOT files_lost")
@@ -165,6 +164,11 @@ class AppendAttempt(Attempt):
             self.source = self.source.replace(artifacts=stage(loaded))
         return file_faults(self.source.artifacts)
 
+    def _unfinished(self, copied: DataFrame) -> DataFrame:
+        """`copied` without the runs that an earlier attempt has published."""
+        finished = self.target.already_written("runs").select(F.col("run_id").alias("target_run_id"))
+        return copied if is_known_empty(finished) else stage(copied.join(finished, "target_run_id", "left_anti"))
+
     def _unwritten(self, name: str, rows: DataFrame, pending: DataFrame) -> DataFrame:
         """`rows` without those that a stopped attempt left on the target for the `pending` runs.
 
@@ -175,6 +179,8 @@ class AppendAttempt(Attempt):
         else:
             key = ["run_id", "path" if name == "artifacts" else "key"]
         written = self.target.already_written(name).select(*key)
+        if is_known_empty(written):
+            return rows
         if not is_broadcast_size(written):
             written = stage(RunFilter(pending.select(F.col("target_run_id").alias("run_id"))).members(written))
         return rows.join(written, key, "left_anti")
@@ -183,8 +189,8 @@ class AppendAttempt(Attempt):
 class ServerAttempt(Attempt):
     """For a server, which takes a run step by step and may refuse any step.
 
-    All runs are created with their entries, then all files are copied, then all runs get their status. A copy that
-    fails on the way is marked as deleted.
+    All runs are created, then all entries are sent, then all files are copied, then all runs get their status. A copy
+    that fails on the way is marked as deleted, and the same batch run again takes it up.
     """
 
     target: ServerStore
@@ -192,23 +198,44 @@ class ServerAttempt(Attempt):
     def decide(self, assigned: DataFrame) -> DataFrame:
         assigned, faults = stage(assigned), self._known_faults()
         hopeful = with_outcomes(assigned, faults, self.policy).where("ok")
-        runs = copies.copy_runs(hopeful, self.policy, self.batch, F.lit(self.batch.time_ms).alias("logged_time"))
-        answers = self.target.open_runs(nest_runs(Tables.of(self.spark, runs=runs, **self._entries(hopeful, hopeful))))
-        opened = assigned.join(answers, self.batch.run_id("run_id") == F.col("copy_key"))
-        faults = faults.unionByName(as_faults(opened.where("stage IS NOT NULL"), F.col("stage"), F.col("error")))
-
+        runs = stage(copies.copy_runs(hopeful, self.policy, self.batch, F.col("run_id").alias("source_run_id")))
+        answers = self.target.open_runs(runs)
+        keyed = runs.withColumnRenamed("run_id", "copy_key").withColumnRenamed("source_run_id", "run_id")
+        answered = stage(keyed.join(answers, "copy_key"))
+        opened = answered.where("error IS NULL").drop("error")
+
+        uncreated = as_faults(answered.where("error IS NOT NULL"), "create", F.col("error"))
+        faults = union_all([faults, uncreated, self._send_entries(opened)])
         if not self.migration.only_runs:
-            faults = faults.unionByName(self._copy_trees(opened, faults))
+            with_roots = assigned.join(opened.select("run_id", "root"), "run_id")
+            faults = faults.unionByName(self._copy_trees(with_roots, faults))
 
-        ids = opened.where("target_run_id IS NOT NULL").select("run_id", "target_run_id", "status")
-        unclosed = self.target.close_runs(with_outcomes(ids, faults, self.policy)).join(ids, "target_run_id")
+        ids = opened.select("run_id", "target_run_id")
+        unclosed = self.target.close_runs(with_outcomes(opened, faults, self.policy)).join(ids, "target_run_id")
         faults = faults.unionByName(as_faults(unclosed, "status", F.col("error")))
-        outcomes = with_outcomes(assigned, faults, self.policy).join(ids.drop("status"), "run_id", "left")
+        outcomes = with_outcomes(assigned, faults, self.policy).join(ids, "run_id", "left")
         return outcomes.withColumn("target_run_id", F.when(F.col("ok"), F.col("target_run_id")))
 
     def publish(self, outcomes: DataFrame, experiment_map: DataFrame | None = None) -> None:
         """Nothing is left to write: on a server, an outcome is known only once the run is there."""
 
+    def _send_entries(self, opened: DataFrame) -> DataFrame:
+        """Sends the tags, params and metrics of the opened runs, and returns the new faults."""
+
+        def with_server_ids(rows: DataFrame, column: str) -> DataFrame:
+            ids = opened.select(F.col("copy_key").alias(column), "target_run_id")
+            joined = salted_join(rows, ids, column, spread_by=F.struct(*rows.columns))
+            return joined.withColumn(column, F.col("target_run_id")).select(*rows.columns)
+
+        entries = self._entries(opened, opened)
+        entries["tags"] = tags = strip_tags(entries["tags"], [COPY_KEY_TAG])
+        if self.policy.relink_parents:
+            parents = with_server_ids(tags.where(F.col("key") == self.policy.parent_tag), "value")
+            entries["tags"] = strip_tags(tags, [self.policy.parent_tag]).unionByName(parents)
+        sent = {name: with_server_ids(rows, "run_id") for name, rows in entries.items()}
+        refused = self.target.log_entries(**sent).withColumnRenamed("run_id", "target_run_id")
+        return as_faults(refused.join(opened, "target_run_id"), F.col("stage"), F.col("error"))
+
 
 def _without_any_fault(runs: DataFrame, faults: DataFrame) -> DataFrame:
     return with_outcomes(runs, faults, STRICT).where("ok")

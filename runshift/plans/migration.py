@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from runshift.model import Tables
 from runshift.operators import reports
 from runshift.operators.experiments import assign_runs, experiment_location
-from runshift.operators.ledger import ledger_entries
 from runshift.operators.outcomes import met_faults
 from runshift.operators.selection import experiment_by_id, select_experiments, without_faulted
 from runshift.plans.attempts import attempt_at
@@ -155,7 +154,7 @@ class Migration:
 
     def _logged(self, report: MigrationReport) -> MigrationReport:
         if self.ledger is not None:
-            self.ledger.append(ledger_entries(report.run_map(), report.batch))
+            self.ledger.log(report.run_map(), report.batch)
         return report
 
 

@@ -80,6 +80,10 @@ class Store(ABC):
         ids = few_ids(experiments)
         return tables if ids is None else tables.replace(runs=tables.runs.where(F.col("experiment_id").isin(ids)))
 
+    def with_history(self, tables: Tables) -> Tables:
+        """`tables` with every metric point, for a store that gives only the latest ones unless asked."""
+        return tables
+
     def already_written(self, name: str) -> DataFrame:
         """The rows of a table that a restarted batch must not send again.
 

@@ -126,7 +126,9 @@ def write_files(pieces: DataFrame) -> None:
             files.write(location, (content for _, content in group))
 
     rows = pieces.select("location", F.col("content").cast("binary"))
-    for_rows(rows.repartition(task_count(rows.sparkSession), "location").sortWithinPartitions("location"), write)
+    # Ranges leave a small directory to one task and share a large one out.
+    dealt = rows.repartitionByRange(task_count(rows.sparkSession), "location")
+    for_rows(dealt.sortWithinPartitions("location"), write)
 
 
 def copy_trees(
@@ -153,26 +155,26 @@ def copy_trees(
     """
     with staging_folder(files.sparkSession, staging_parent) as staging:
         fetch = partial(_stage_files, staging, connect_source, connect_target)
-        fetched = stage(map_rows(_transfers(files, destinations), fetch, _STAGED))
-        attempts = _spread(_with_verdicts(fetched)).select(*_STAGED.names, "copied")
-        moved = stage(map_rows(attempts, partial(_publish_files, connect_target), _STAGED))
-    return _with_verdicts(moved).drop("staged")
+        fetched = _with_verdicts(map_rows(_transfers(files, destinations), fetch, _STAGED))
+        attempts = _spread(fetched).select(*_STAGED.names, "copied")
+        return _with_verdicts(map_rows(attempts, partial(_publish_files, connect_target), _STAGED)).drop("staged")
 
 
 def _spread(files: DataFrame) -> DataFrame:
-    return files.repartition(task_count(files.sparkSession), "run_id", "path")
+    """Deals files out to all tasks. Each takes its share in order, and so prepares a directory only once."""
+    return files.repartition(task_count(files.sparkSession), *FILE_KEY).sortWithinPartitions(*FILE_KEY)
 
 
 def _transfers(files: DataFrame, destinations: DataFrame) -> DataFrame:
     """run_id, path, destination, location, content, size and known error of each file to copy."""
     if "content" in files.columns:
         # Roots are attached to paths alone, so that the bytes need no second shuffle.
-        roots = files.select(*FILE_KEY).distinct().join(destinations, "run_id")
+        roots = salted_join(files.select(*FILE_KEY).distinct(), destinations, "run_id", spread_by="path")
         transfers = RunFilter(destinations).passing(files).dropDuplicates(FILE_KEY).join(roots, FILE_KEY)
         source = [F.lit(None).cast("string"), "content", F.octet_length("content")]
         unreadable = F.when(F.isnull("content"), F.concat(F.lit("unreadable: "), "path"))
     else:
-        transfers = _spread(files.join(destinations, "run_id"))
+        transfers = _spread(salted_join(files, destinations, "run_id", spread_by="path"))
         source = ["location", F.lit(None).cast("binary"), "size"]
         unreadable = F.col("error")
     error = F.coalesce(unreadable, F.when(is_unsafe("path"), F.concat(F.lit("unsafe: "), "path")))
@@ -180,7 +182,11 @@ def _transfers(files: DataFrame, destinations: DataFrame) -> DataFrame:
 
 
 def _with_verdicts(attempts: DataFrame) -> DataFrame:
-    broken = attempts.where("error IS NOT NULL").select("run_id", F.lit(False).alias("copied")).distinct()
+    """Runs and stages the attempts, and adds `copied`. If any failed, that is false throughout their runs."""
+    attempts, [errors] = stage_and_count(attempts, F.isnotnull("error"))
+    if not errors:
+        return attempts.withColumn("copied", F.lit(True))
+    broken = stage(attempts.where("error IS NOT NULL").select("run_id", F.lit(False).alias("copied")).distinct())
     return salted_join(attempts, broken, "run_id", "left", spread_by="path").fillna(True, ["copied"])
 
 

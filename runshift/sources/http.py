@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from typing import Any, BinaryIO
@@ -45,27 +45,26 @@ class Server:
         return self.send(request)
 
     def post_once(self, endpoint: str, **payload: Any) -> dict:
-        with self.open("POST", f"{self.api_url}/{endpoint}", json.dumps(payload).encode()) as response:
+        """One call, without the fields that are None."""
+        body = json.dumps({name: value for name, value in payload.items() if value is not None})
+        with self.open("POST", f"{self.api_url}/{endpoint}", body.encode()) as response:
             return json.load(response)
 
     def post(self, endpoint: str, **payload: Any) -> dict:
         """A call that is safe to repeat, with retries."""
         return with_retries(partial(self.post_once, endpoint, **payload))
 
-    def get(self, url: str, query: Mapping[str, str]) -> dict:
-        def fetch() -> dict:
+    def get(self, endpoint: str, **query: Any) -> dict:
+        return self.fetch(f"{self.api_url}/{endpoint}", **query)
+
+    def fetch(self, url: str, **query: Any) -> dict:
+        """The JSON at any of the server's URLs, with retries."""
+
+        def fetch_once() -> dict:
             with self.open("GET", f"{url}?{urlencode(query)}") as response:
                 return json.load(response)
 
-        return with_retries(fetch)
-
-    def pages(self, endpoint: str, **payload: Any) -> Iterator[dict]:
-        """Every page of a search."""
-        page = self.post(endpoint, **payload)
-        yield page
-        while token := page.get("next_page_token"):
-            page = self.post(endpoint, **payload, page_token=token)
-            yield page
+        return with_retries(fetch_once)
 
 
 class ServedFiles(Files):
@@ -78,7 +77,7 @@ class ServedFiles(Files):
     def children(self, location: str) -> Iterator[tuple[str, int | None]]:
         if (path := self._served_path(location)) is None:
             return super().children(location)
-        listed = self._server.get(self._server.files_url, {"path": path.rstrip("/")}).get("files", [])
+        listed = self._server.fetch(self._server.files_url, path=path.rstrip("/")).get("files", [])
         return ((entry["path"], None if entry.get("is_dir") else int(entry.get("file_size", 0))) for entry in listed)
 
     def size(self, location: str) -> int | None:
@@ -109,6 +108,15 @@ class ServedFiles(Files):
         return f"{self._server.files_url}/{quote(path)}"
 
 
+def pages(call: Callable[..., dict], endpoint: str, **arguments: Any) -> Iterator[dict]:
+    """Every page of an answer, where `call` is a server's `get` or `post`."""
+    page = call(endpoint, **arguments)
+    yield page
+    while token := page.get("next_page_token"):
+        page = call(endpoint, **arguments, page_token=token)
+        yield page
+
+
 def with_retries(call: Callable[[], Any]) -> Any:
     """Repeats a call after growing pauses while the server is busy or out of reach. A refusal is raised at once."""
     for delay in RETRY_DELAYS_SECONDS:

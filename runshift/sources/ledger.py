@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from runshift.model import LEDGER, empty_table
+from runshift.operators.ledger import ledger_entries
+from runshift.policy import Batch
 from runshift.workspace import appender, exists
 
 
@@ -17,11 +20,14 @@ class Ledger:
         self._earlier = earlier
 
     def read(self) -> DataFrame:
+        """All entries so far."""
         return self._stored() if self._earlier is None else self._earlier.unionByName(self._stored())
 
-    def append(self, entries: DataFrame) -> None:
-        """Adds the entries that the folder does not hold yet, so a restarted batch logs each copy once."""
-        appender(entries.join(self._stored(), "target_run_id", "left_anti").to(LEDGER)).parquet(self.path)
+    def log(self, run_map: DataFrame, batch: Batch) -> None:
+        """Adds those of a batch's copies that the folder does not hold yet, so a restarted batch logs each once."""
+        logged = self._stored().where(F.col("batch_id") == batch.id)
+        entries = ledger_entries(run_map, batch).join(logged, "target_run_id", "left_anti")
+        appender(entries.to(LEDGER)).parquet(self.path)
 
     def _stored(self) -> DataFrame:
         if not exists(self.spark, self.path):

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
+from itertools import groupby, islice
+from operator import itemgetter
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
 
@@ -13,17 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from runshift.model import ENTRY_KINDS, RUN_COLUMNS, SCHEMAS, TEXT, Tables, struct_of
+from runshift.model import DELETED, ENTRY_KINDS, RUN_COLUMNS, SCHEMAS, TEXT, Tables, struct_of
 from runshift.operators.entries import union_all
+from runshift.operators.outcomes import TABLE_STAGES
 from runshift.sources.base import Store, StoreError
 from runshift.sources.file_trees import read_trees
-from runshift.sources.http import ServedFiles, Server, with_retries
+from runshift.sources.http import ServedFiles, Server, pages, with_retries
 from runshift.sources.tasks import map_rows
 from runshift.workspace import stage, stage_and_count
 
 # The most that one request may ask for or carry.
 PAGE_SIZE = 1_000
-ENTRIES_PER_REQUEST = {"params": 100, "metrics": 1_000}
+POINTS_PER_PAGE = 25_000
+ENTRIES_PER_REQUEST = {"tags": 100, "params": 100, "metrics": 1_000}
 
 # A server assigns ids itself, so each copy carries its batch's id for it in this tag, by which a retry finds it again.
 COPY_KEY_TAG = "runshift.copyKey"
@@ -37,7 +40,7 @@ _WIRE_RUN = struct_of(
 
 
 class ServerStore(Store):
-    """A store behind a REST API. It gives and takes one value per metric.
+    """A store behind a REST API.
 
     A retried task finds the runs that it created before. Two attempts at once might not, so leave speculation off.
 
@@ -46,7 +49,6 @@ class ServerStore(Store):
     """
 
     keeps_file_trees = True
-    keeps_history = False
     vets_experiments = True
 
     def __init__(self, spark: SparkSession, server: Server, *, connections: int = 8, page_size: int = PAGE_SIZE):
@@ -62,6 +64,11 @@ class ServerStore(Store):
     def narrow(self, tables: Tables, experiments: DataFrame) -> Tables:
         return self._tables(lambda: experiments).replace(experiments=tables.experiments)
 
+    def with_history(self, tables: Tables) -> Tables:
+        """Fetches each series on its own, page by page, so the series of one run are spread over all connections."""
+        series = tables.metrics.select("run_id", "key")
+        return tables.replace(metrics=self._request(series, _read_history, SCHEMAS["metrics"]))
+
     def append(self, **tables: DataFrame) -> None:
         raise StoreError(f"Cannot append rows with given ids to {self}; migrate into it instead")
 
@@ -70,20 +77,36 @@ class ServerStore(Store):
         schema = struct_of(name=TEXT, experiment_id=TEXT, error=TEXT)
         return self._request(experiments.select("name"), _create_experiment, schema)
 
-    def open_runs(self, nested: DataFrame) -> DataFrame:
-        """Finds or creates a run for each nested one, whose run_id is its copy key, and logs its params and metrics.
+    def open_runs(self, runs: DataFrame) -> DataFrame:
+        """Finds or creates an active run for each row, whose run_id is its copy key.
 
         Returns:
-            copy_key, the server's target_run_id and artifact root, and the `stage` and `error` that stopped it, if any.
+            copy_key with the server's target_run_id and artifact `root`, or with an `error`.
+        """
+        schema = struct_of(copy_key=TEXT, target_run_id=TEXT, root=TEXT, error=TEXT)
+        return self._request(runs.select("run_id", "experiment_id", "start_time"), _open_run, schema)
+
+    def log_entries(self, **tables: DataFrame) -> DataFrame:
+        """Sends tags, params and metrics under the server's run ids. Returns run_id, stage and error of refusals.
+
+        Entries are dealt out in sorted ranges: a small run takes one request per table, and a large one is shared
+        between connections.
         """
-        schema = struct_of(copy_key=TEXT, target_run_id=TEXT, root=TEXT, stage=TEXT, error=TEXT)
-        columns = ["run_id", "experiment_id", "start_time", "logged_time", *ENTRY_KINDS]
-        return self._request(nested.select(*columns), _open_run, schema)
+
+        def rendered(name: str, rows: DataFrame) -> DataFrame:
+            point = ["step", F.col("logged_time").alias("timestamp")] if name == "metrics" else []
+            entry = F.to_json(F.struct("key", "value", *point))
+            return rows.select("run_id", F.lit(name).alias("table"), entry.alias("entry"))
+
+        entries = stage(union_all([rendered(name, rows) for name, rows in tables.items()]))
+        dealt = entries.repartitionByRange(self._connections, *entries.columns).sortWithinPartitions(*entries.columns)
+        schema = struct_of(run_id=TEXT, stage=TEXT, error=TEXT)
+        return stage(map_rows(dealt, partial(_log_entries, self._server), schema))
 
     def close_runs(self, runs: DataFrame) -> DataFrame:
-        """Gives each target_run_id its `status`, or deletes the copy if it is not `ok`. Returns any errors."""
-        schema = struct_of(target_run_id=TEXT, error=TEXT)
-        return self._request(runs.select("target_run_id", "status", "ok"), _close_run, schema)
+        """Gives each target_run_id its status, end time and stage, or deletes it if it is not `ok`. Returns errors."""
+        columns = ["target_run_id", "status", "end_time", "lifecycle_stage", "ok"]
+        return self._request(runs.select(*columns), _close_run, struct_of(target_run_id=TEXT, error=TEXT))
 
     def _request(self, rows: DataFrame, call: Callable[..., Iterable[tuple]], schema: StructType) -> DataFrame:
         return stage(self._responses(rows, call, schema))
@@ -132,14 +155,14 @@ class ServerStore(Store):
 
 
 def _list_experiments(server: Server, page_size: int) -> Iterator[tuple]:
-    for page in server.pages("experiments/search", view_type="ALL", max_results=page_size):
+    for page in pages(server.post, "experiments/search", view_type="ALL", max_results=page_size):
         yield from (tuple(map(row.get, SCHEMAS["experiments"].names)) for row in page.get("experiments", []))
 
 
 def _search_runs(server: Server, experiment_id: str, prefix: str, page_size: int) -> Iterator[tuple]:
     condition = f"attributes.run_id LIKE '{prefix}%'" if prefix else ""
     runs = []
-    for page in _run_pages(server, experiment_id, condition, "ALL", page_size):
+    for page in _run_pages(server, experiment_id, condition, page_size):
         runs += page.get("runs", [])
         if len(runs) >= page_size and page.get("next_page_token"):
             yield from ((experiment_id, prefix + digit, None) for digit in _HEX_DIGITS)
@@ -147,15 +170,21 @@ def _search_runs(server: Server, experiment_id: str, prefix: str, page_size: int
     yield from ((experiment_id, prefix, json.dumps(run)) for run in runs)
 
 
-def _run_pages(server: Server, experiment_id: str, condition: str, view: str, page_size: int) -> Iterator[dict]:
-    search = {"experiment_ids": [experiment_id], "filter": condition, "run_view_type": view, "max_results": page_size}
-    return server.pages("runs/search", **search)
+def _run_pages(server: Server, experiment_id: str, condition: str, page_size: int) -> Iterator[dict]:
+    search = {"experiment_ids": [experiment_id], "filter": condition, "run_view_type": "ALL", "max_results": page_size}
+    return pages(server.post, "runs/search", **search)
+
+
+def _read_history(server: Server, run_id: str, key: str) -> Iterator[tuple]:
+    for page in pages(server.get, "metrics/get-history", run_id=run_id, metric_key=key, max_results=POINTS_PER_PAGE):
+        for point in page.get("metrics", []):
+            yield run_id, key, float(point["value"]), int(point.get("step", 0)), int(point.get("timestamp", 0))
 
 
 def _create_experiment(server: Server, name: str) -> Iterator[tuple]:
     def find_or_create() -> str:
         try:
-            found = server.get(f"{server.api_url}/experiments/get-by-name", {"experiment_name": name})
+            found = server.get("experiments/get-by-name", experiment_name=name)
         except HTTPError as error:
             if error.code != 404:
                 raise
@@ -168,50 +197,44 @@ def _create_experiment(server: Server, name: str) -> Iterator[tuple]:
         yield name, None, str(error)
 
 
-def _open_run(
-    server: Server,
-    key: str,
-    experiment_id: str,
-    start_time: int,
-    logged_time: int,
-    tags: list[dict],
-    params: list[dict],
-    metrics: list[dict],
-) -> Iterator[tuple]:
+def _open_run(server: Server, key: str, experiment_id: str, start_time: int | None) -> Iterator[tuple]:
     def find_or_create() -> dict:
-        for page in _run_pages(server, experiment_id, f"tags.`{COPY_KEY_TAG}` = '{key}'", "ACTIVE_ONLY", 1):
+        for page in _run_pages(server, experiment_id, f"tags.`{COPY_KEY_TAG}` = '{key}'", 1):
             for run in page.get("runs", []):
                 return run["info"]
-        marked = [*(tag for tag in tags if tag["key"] != COPY_KEY_TAG), {"key": COPY_KEY_TAG, "value": key}]
-        created = server.post_once("runs/create", experiment_id=experiment_id, start_time=start_time, tags=marked)
+        tags = [{"key": COPY_KEY_TAG, "value": key}]
+        created = server.post_once("runs/create", experiment_id=experiment_id, start_time=start_time, tags=tags)
         return created["run"]["info"]
 
-    moment = {"timestamp": logged_time, "step": 0}
-    points = [{"key": metric["key"], "value": _json_number(metric["value"]), **moment} for metric in metrics]
-    info, step, failure = {}, "create", (None, None)
     try:
         info = with_retries(find_or_create)
-        for step, entries in (("params", params), ("metrics", points)):
-            limit = ENTRIES_PER_REQUEST[step]
-            for start in range(0, len(entries), limit):
-                server.post("runs/log-batch", run_id=info["run_id"], **{step: entries[start : start + limit]})
+        if info.get("lifecycle_stage") == DELETED:
+            server.post("runs/restore", run_id=info["run_id"])
+        yield key, info["run_id"], info.get("artifact_uri"), None
     except OSError as error:
-        failure = (step, str(error))
-    yield key, info.get("run_id"), info.get("artifact_uri"), *failure
+        yield key, None, None, str(error)
+
+
+def _log_entries(server: Server, rows: Iterator[tuple]) -> Iterator[tuple]:
+    for (run_id, table), group in groupby(rows, itemgetter(0, 1)):
+        try:
+            while entries := [json.loads(entry) for _, _, entry in islice(group, ENTRIES_PER_REQUEST[table])]:
+                server.post("runs/log-batch", run_id=run_id, **{table: entries})
+        except OSError as error:
+            yield run_id, TABLE_STAGES[table], str(error)
 
 
-def _close_run(server: Server, run_id: str, status: str, ok: bool) -> Iterator[tuple]:
+def _close_run(
+    server: Server, run_id: str, status: str, end_time: int | None, lifecycle_stage: str, ok: bool
+) -> Iterator[tuple]:
     try:
         if ok:
-            server.post("runs/update", run_id=run_id, status=status)
-            return
+            server.post("runs/update", run_id=run_id, status=status, end_time=end_time)
+            if lifecycle_stage != DELETED:
+                return
     except OSError as error:
         yield run_id, str(error)
     try:
         server.post("runs/delete", run_id=run_id)
     except OSError as error:
         yield run_id, str(error)
-
-
-def _json_number(value: float | None) -> float | str | None:
-    return value if value is None or math.isfinite(value) else json.dumps(value)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from runshift.session import session_settings
 from runshift.streaming.upserts import Resolver, UpsertTable
-from runshift.workspace import scratch_space
+from runshift.workspace import SHUFFLE_PARTITIONS, scratch_space, task_count
 
 FILES_PER_BATCH = 10_000
 
@@ -46,16 +47,20 @@ class StreamJob(ABC):
         return self.table.read()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Runs a micro-batch `every` interval, such as '1 minute'. Without one, it ends once it has caught up."""
+        """Runs a micro-batch `every` interval, such as '1 minute'. Without one, it ends once it has caught up.
+
+        The state is split into `task_count` parts at the first start, and keeps that number for good.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.changes(*streams)
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self._run_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with session_settings(self.spark, {SHUFFLE_PARTITIONS: str(task_count(self.spark))}):
+            return writer.start()
 
     def follow(self, *folders: str, every: str | None = None) -> StreamingQuery:
         """`start` on the Parquet files that arrive in one folder per input."""

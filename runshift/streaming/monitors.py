@@ -162,6 +162,9 @@ class CopyLag(StreamJob):
         )
         return timely.unionByName(ended, allowMissingColumns=True)
 
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        self.table.upsert(_earliest_copies(rows), batch_id)
+
     def result(self) -> DataFrame:
         """run_id, experiment_id, target_run_id and lag_ms; the last two are null while no copy is timely."""
         return self.table.read().drop("copied_at")
@@ -217,6 +220,6 @@ def _period_start(time: str, length: timedelta) -> Column:
 
 
 def _earliest_copies(rows: DataFrame) -> DataFrame:
-    rest = [name for name in rows.columns if name not in ("run_id", "experiment_id")]
-    earliest = F.min(F.struct(F.isnull("copied_at").alias("uncopied"), *rest)).alias("copy")
+    rest = F.struct(*[name for name in rows.columns if name not in ("run_id", "experiment_id")])
+    earliest = F.min_by(rest, F.struct(F.isnull("copied_at"), "copied_at", "target_run_id")).alias("copy")
     return rows.groupBy("run_id", "experiment_id").agg(earliest).select("run_id", "experiment_id", "copy.*")

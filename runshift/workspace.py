@@ -20,6 +20,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _ROOT_LOCK = threading.Lock()
 _SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
 
@@ -31,7 +33,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _ROOT_LOCK:
         if context.getCheckpointDir() is None:
-            if not context.master.startswith("local"):
+            if not _is_single_machine(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="runshift-"))
         return context.getCheckpointDir()
@@ -49,6 +51,7 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at `path`, on any filesystem that Spark reaches."""
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
 
@@ -146,18 +149,19 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use for work that its row sizes do not predict, such as opening files."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
+    """How many tasks to use for work that adaptive execution cannot size, such as opening files or keeping state.
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of `rows`, which for a stored table comes from its files. No job is run."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    It is the number of shuffle partitions, and at least that of the cores. Spark's default suits a cluster, so on a
+    single machine it counts only if someone chose it.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return cores
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
-def is_broadcast_size(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def _locate(spark: SparkSession, path: str):

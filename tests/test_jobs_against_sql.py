@@ -7,7 +7,8 @@ import pytest
 from runshift.cli import dump_jobs
 from runshift.jobs.common import result_sql
 from runshift.operators import skew
-from tests.support import assert_matches_sql, sample_dump, settings
+from runshift.session import session_settings
+from tests.support import assert_matches_sql, sample_dump
 
 JOBS = dump_jobs()
 SQL_FILES = {file.name.removesuffix(".sql") for file in files("runshift.jobs.sql").iterdir()} - {"shared_definitions"}
@@ -37,7 +38,7 @@ def test_on_the_sample_dump(spark, name):
 def test_on_odd_rows_with_the_joins_of_a_large_store(spark, odd_dump, monkeypatch, name):
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 2)
     monkeypatch.setattr(skew, "ROWS_PER_RANGE", 2)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(JOBS[name](spark, odd_dump), result_sql(STATEMENTS[name]), odd_dump)
 
 

@@ -9,9 +9,10 @@ from runshift.jobs.common import CUTOVER, copied_runs
 from runshift.operators import copies, selection
 from runshift.operators.artifacts import bad_files
 from runshift.policy import FULL_HISTORY
+from runshift.session import session_settings
 from runshift.sources.dump import Dump
 from runshift.workspace import stage
-from tests.support import plan_of, sample_dump, settings
+from tests.support import plan_of, sample_dump
 
 READING_MODULES = ("browse", "reports", "audit", "sizing")
 READING_JOBS = {name: job for name, job in dump_jobs().items() if job.__module__.endswith(READING_MODULES)}
@@ -23,7 +24,8 @@ RUN_FILTER_WORDS = re.compile(r"HashAggregate.*output=\[_word#\w+, _bits#\w+\]")
 @pytest.fixture
 def dump(spark):
     """A dump that is planned as if no table were small."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+    with session_settings(spark, settings):
         yield Dump(spark, sample_dump("sf0.01"))
 
 
@@ -69,7 +71,7 @@ def test_a_long_history_is_split_by_adaptive_execution(spark, dump):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
-    with settings(spark, tiny_partitions):
+    with session_settings(spark, tiny_partitions):
         points = copies.copy_metrics(dump.source.metrics, copied, FULL_HISTORY, CUTOVER)
         points.collect()
     assert "skew=true" in plan_of(points)

@@ -79,11 +79,12 @@ def test_only_statuses_are_synced_and_only_once(dump, tmp_path):
 
 
 def test_pruning_removes_only_copies_that_add_nothing_and_that_no_run_needs(spark, tmp_path):
-    def run(run_id, status="FINISHED", tags=(), params=(("seed", "1"),), files=(("w", 1, "0a"),)):
-        return run_id, "1", status, None, None, "active", None, tags, params, [("loss", math.nan)], files
+    def run(run_id, status="FINISHED", start_time=None, tags=(), params=(("seed", "1"),), files=(("w", 1, "0a"),)):
+        return run_id, "1", status, start_time, None, "active", None, tags, params, [("loss", math.nan)], files
 
     runs = [
-        *map(run, ("first", "again", "parent", "referred to", "twin", "unlogged")),
+        run("first", start_time=5),
+        *map(run, ("again", "parent", "referred to", "twin", "unlogged")),
         run("other status", status="KILLED"),
         run("other file", files=[("w", 1, "0b")]),
         *[run(f"unverifiable {number}", files=[("w", 1, None)]) for number in range(2)],

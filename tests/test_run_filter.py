@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from runshift.operators import artifacts, run_filter
 from runshift.operators.entries import latest_points
 from runshift.operators.run_filter import RunFilter
+from runshift.session import session_settings
 from runshift.sources.dump import Dump
 from runshift.workspace import stage
-from tests.support import assert_rows, plan_of, settings, tables_of
+from tests.support import assert_rows, plan_of, tables_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Session settings, and the filter's largest size with the most runs that it takes per word.
@@ -24,10 +25,10 @@ FORMS = {
 
 @pytest.fixture(params=FORMS)
 def each_form(request, spark, monkeypatch):
-    session_settings, max_words, max_runs_per_word = FORMS[request.param]
+    settings, max_words, max_runs_per_word = FORMS[request.param]
     monkeypatch.setattr(run_filter, "MAX_WORDS", max_words)
     monkeypatch.setattr(run_filter, "MAX_RUNS_PER_WORD", max_runs_per_word)
-    with settings(spark, session_settings):
+    with session_settings(spark, settings):
         yield
 
 
@@ -44,14 +45,14 @@ def test_members_are_exact_and_every_row_passes_or_is_rejected(spark, each_form)
 
 
 def test_few_strangers_pass(spark):
-    with settings(spark, NO_BROADCASTS):
+    with session_settings(spark, NO_BROADCASTS):
         passed = RunFilter(runs_between(spark, 0, 100_000)).passing(runs_between(spark, 100_000, 300_000))
         assert 0 < passed.count() < 0.015 * 200_000
 
 
 def test_the_broadcast_has_a_fixed_bound_and_reaches_the_scan(spark, odd_dump, monkeypatch):
     monkeypatch.setattr(run_filter, "MAX_WORDS", 1_000)
-    with settings(spark, NO_BROADCASTS):
+    with session_settings(spark, NO_BROADCASTS):
         metrics = Dump(spark, odd_dump).source.metrics
         plan = plan_of(RunFilter(runs_between(spark, 0, 30_000)).members(metrics, latest_points))
     assert re.search(r"pmod\(xxhash64\(run_id#\d+, 42\), 1000\)", plan)

@@ -9,7 +9,7 @@ from urllib.error import HTTPError
 import pytest
 from pyspark import cloudpickle
 
-from runshift import NESTED, STRICT, Batch, StoreError, migrate_store
+from runshift import FULL_HISTORY, NESTED, STRICT, Batch, StoreError, migrate_store
 from runshift.sources import http
 from runshift.sources.base import ReadOnlyStore
 from runshift.sources.folder import FolderStore
@@ -34,7 +34,7 @@ def serve(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(http, "RETRY_DELAYS_SECONDS", (0, 0))
     log = tmp_path / "requests"
 
-    def make(answer, **options):
+    def make(answer, connections=2, **options):
         def send(request):
             assert request.unredirected_hdrs["Authorization"] == f"Bearer {TOKEN}"
             path = request.full_url.removeprefix("https://tracking.test/")
@@ -49,7 +49,7 @@ def serve(spark, tmp_path, monkeypatch):
             return [payload for path, payload in requests if path.startswith(prefix)]
 
         server = Server("https://tracking.test/api", TOKEN, "served", "https://tracking.test/files", send)
-        return ServerStore(spark, server, connections=2, **options), sent
+        return ServerStore(spark, server, connections=connections, **options), sent
 
     return make
 
@@ -66,6 +66,11 @@ def accepting(path, payload):
     return None
 
 
+def logged(sent, table):
+    """The entries of one table in each request that carried any."""
+    return [request[table] for request in sent("api/runs/log-batch") if table in request]
+
+
 def source_of(spark, *run_ids, **tables):
     experiments = tables.pop("experiments", [("1", "name", None, "active")])
     runs = [(run_id, "1", "KILLED", 5, 6, "deleted") for run_id in run_ids]
@@ -109,16 +114,17 @@ def test_a_run_is_created_filled_in_batches_and_closed(spark, serve):
         metrics=[("r", "loss", 1.0, 0, 1), ("r", "loss", -math.inf, 1, 2)],
         artifacts=[("r", "m/w 1", b"weights")],
     )
-    target, sent = serve(accepting)
+    target, sent = serve(accepting, connections=1)
     report = migrate_store(source, target, all_experiments=True, batch=BATCH)
 
     key = new_run_id(BATCH, "r")
     assert_rows(report.results, [("1", "name", True, "id of name", 1, 1, 0)])
-    tags = [{"key": "note", "value": "x"}, {"key": COPY_KEY_TAG, "value": key}]
+    tags = [{"key": COPY_KEY_TAG, "value": key}]
     assert sent("api/runs/create") == [{"experiment_id": "id of name", "start_time": 5, "tags": tags}]
-    assert [len(request.get("params", [])) for request in sent("api/runs/log-batch")] == [100, 50, 0]
+    assert logged(sent, "tags") == [[{"key": "note", "value": "x"}]]
+    assert [len(params) for params in logged(sent, "params")] == [100, 50]
     point = {"key": "loss", "value": "-Infinity", "timestamp": 9_000, "step": 0}
-    assert sent("api/runs/log-batch")[2]["metrics"] == [point]
+    assert logged(sent, "metrics") == [[point]]
     assert sent(f"files/{key}/m/w%201") == ["weights"]
     assert sent("api/runs/update") == [{"run_id": key, "status": "KILLED"}]
 
@@ -166,13 +172,64 @@ def test_a_run_whose_answer_was_lost_is_found_and_not_created_twice(spark, serve
     assert len(sent("api/runs/create")) == 1
 
 
-def test_a_server_that_does_not_answer_or_cannot_relink_is_refused(spark, serve):
+def test_a_deleted_copy_is_taken_up_again(spark, serve):
+    def answer(path, payload):
+        deleted = {"runs": [{"info": {"run_id": "failed before", "lifecycle_stage": "deleted"}}]}
+        return deleted if path == "api/runs/search" else accepting(path, payload)
+
+    target, sent = serve(answer)
+    report = migrate_store(source_of(spark, "r"), target, all_experiments=True, only_runs=True, batch=BATCH)
+    assert_rows(report.run_map(), [("r", "failed before")])
+    assert sent("api/runs/restore") == [{"run_id": "failed before"}] and not sent("api/runs/create")
+
+
+def test_a_long_history_is_shared_between_connections_and_the_run_ends_as_its_source_did(spark, serve):
+    source = source_of(spark, "r", metrics=[("r", "loss", step / 8, step, 7) for step in range(900)])
+    target, sent = serve(accepting)
+    migrate_store(source, target, all_experiments=True, only_runs=True, policy=FULL_HISTORY, batch=BATCH)
+
+    first, second = logged(sent, "metrics")
+    assert_rows(first + second, [("loss", step / 8, step, 7) for step in range(900)])
+    assert sent("api/runs/update") == [{"run_id": new_run_id(BATCH, "r"), "status": "KILLED", "end_time": 6}]
+    assert sent("api/runs/delete") == [{"run_id": new_run_id(BATCH, "r")}]
+
+
+def test_every_page_of_a_history_is_read(spark, serve, tmp_path):
+    def answer(path, payload):
+        if path == "api/experiments/search":
+            return {"experiments": [{"experiment_id": "1", "name": "e"}]}
+        latest = [{"key": "a/b", "value": "NaN", "step": "1", "timestamp": "8"}]
+        if path == "api/runs/search":
+            return {"runs": [{"info": {"run_id": "r", "experiment_id": "1"}, "data": {"metrics": latest}}]}
+        assert path.startswith("api/metrics/get-history?run_id=r&metric_key=a%2Fb&")
+        first_page = {"metrics": [{"key": "a/b", "value": 0.5, "timestamp": 7}], "next_page_token": "more"}
+        return {"metrics": latest} if path.endswith("page_token=more") else first_page
+
+    target = FolderStore(spark, f"{tmp_path}/new", create=True)
+    migrate_store(serve(answer)[0], target, all_experiments=True, only_runs=True, policy=FULL_HISTORY)
+    assert_rows(target.read().metrics.drop("run_id"), [("a/b", 0.5, 0, 7), ("a/b", math.nan, 1, 8)])
+
+
+def test_a_parent_tag_gets_the_id_that_the_server_gave(spark, serve):
+    def answer(path, payload):
+        if path == "api/runs/create":
+            return {"run": {"info": {"run_id": f"given to {payload['tags'][0]['value']}"}}}
+        return accepting(path, payload)
+
+    tags = [("child", "sys.parentRunId", "parent"), ("parent", "sys.parentRunId", "lost")]
+    target, sent = serve(answer)
+    settings = {"all_experiments": True, "only_runs": True, "policy": NESTED, "batch": BATCH}
+    migrate_store(source_of(spark, "parent", "child", tags=tags), target, **settings)
+
+    parent, child = [f"given to {new_run_id(BATCH, run_id)}" for run_id in ("parent", "child")]
+    assert sent("api/runs/log-batch") == [{"run_id": child, "tags": [{"key": "sys.parentRunId", "value": parent}]}]
+
+
+def test_a_server_that_does_not_answer_is_refused(spark, serve):
     target, sent = serve(lambda path, payload: refuse(401))
     with pytest.raises(StoreError, match="Cannot read the server tracking.test"):
         migrate_store(source_of(spark, "r"), target, all_experiments=True)
     assert sent("") == sent("api/experiments/search")
-    with pytest.raises(StoreError, match="relink"):
-        migrate_store(source_of(spark, "r"), target, all_experiments=True, policy=NESTED)
 
 
 def test_a_token_is_not_shown():

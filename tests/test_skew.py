@@ -5,7 +5,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from runshift.operators import skew
-from tests.support import assert_rows, frame, settings
+from runshift.session import session_settings
+from tests.support import assert_rows, frame
 
 ONLY_SHUFFLES = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -17,7 +18,7 @@ def rows(spark, monkeypatch):
     monkeypatch.setattr(skew, "MAX_SALTED_KEYS", 3)
     monkeypatch.setattr(skew, "ROWS_PER_RANGE", 64)
     key = "CASE WHEN id % 2 = 0 THEN 'hot' WHEN id % 31 != 0 THEN CAST(id % 101 AS STRING) END AS key"
-    with settings(spark, ONLY_SHUFFLES):
+    with session_settings(spark, ONLY_SHUFFLES):
         yield spark.range(6_000).selectExpr(key, "id")
 
 

@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from runshift import Batch, streaming
 from runshift.model import SCHEMAS
+from runshift.session import session_settings
 from runshift.streaming import upserts
-from tests.support import assert_rows, at, frame, new_run_id, settings, tables_of
+from tests.support import assert_rows, at, frame, new_run_id, tables_of
 
 ON_HEAP = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
 
@@ -61,7 +62,7 @@ def test_throughput_survives_a_crash_after_the_write_and_uses_utc_hours(spark, d
 
     first = [("t1", "a", "b1", at(59.9), 10), ("t2", "a", "b1", at(60), None)]
     unusual = {"spark.sql.session.timeZone": "Asia/Kolkata", "spark.sql.streaming.stateStore.providerClass": ON_HEAP}
-    with settings(spark, unusual):
+    with session_settings(spark, unusual):
         with pytest.raises(StreamingQueryException):
             deliver(Crashing(spark, folder), first)
         result = deliver(streaming.CopyThroughput(spark, folder), [first[0], ("t3", "b", "b1", at(0), 30)])

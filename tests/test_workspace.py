@@ -44,3 +44,13 @@ def test_a_scratch_space_takes_what_was_staged_in_it_on_any_thread(spark):
         assert is_stored(inside)
     assert not is_stored(inside)
     assert is_stored(opened_inside) and is_stored(workspace.stage(spark.range(3)))
+
+
+@pytest.mark.parametrize(
+    ("master", "chosen", "tasks"),
+    [("local[4]", None, 4), ("local[4]", "64", 64), ("yarn", None, 200), ("yarn", "2", 4)],
+)
+def test_tasks_follow_the_shuffle_partitions_unless_those_are_a_default_for_clusters(master, chosen, tasks):
+    conf = SimpleNamespace(get=lambda key, default="200": chosen or default)
+    session = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master=master, defaultParallelism=4))
+    assert workspace.task_count(session) == tasks
