@@ -9,6 +9,7 @@ import json
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 from types import ModuleType
 from typing import Any, get_type_hints
@@ -133,6 +134,7 @@ def _add_stores(command: argparse.ArgumentParser) -> None:
 def _add_policy(command: argparse.ArgumentParser) -> None:
     command.add_argument("--policy", choices=POLICIES, default="tolerant", help="what copies keep and what fails them")
     command.add_argument("--reserved-prefix", default=RESERVED_PREFIX, help="the prefix of the source's own tags")
+    command.add_argument("--drop-tag", metavar="KEY", action="append", default=[], help="one more tag to leave behind")
 
 
 def _migrate(options: argparse.Namespace) -> None:
@@ -196,7 +198,8 @@ def _open(spark: SparkSession, options: argparse.Namespace, side: str, *, create
 
 
 def _policy(options: argparse.Namespace) -> Policy:
-    return POLICIES[options.policy].with_reserved_prefix(options.reserved_prefix)
+    policy = POLICIES[options.policy].with_reserved_prefix(options.reserved_prefix)
+    return replace(policy, dropped_tags=(*policy.dropped_tags, *options.drop_tag))
 
 
 def _logged_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from runshift.operators import ledger, matching, verification
 from runshift.operators.artifacts import file_checksums
 from runshift.operators.entries import unnest_entries, unnest_files
+from runshift.operators.run_filter import RunFilter
 from runshift.sources.dump import Dump
 from runshift.workspace import stage
 
@@ -33,7 +34,7 @@ def verify_copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dump = Dump(spark, data_dir)
     pairs = _live_pairs(dump)
-    source_files = file_checksums(verification.paired_runs(pairs, "source").passing(dump.source.artifacts))
+    source_files = file_checksums(RunFilter(pairs, "source_run_id").passing(dump.source.artifacts))
     return verification.file_differences(source_files, unnest_files(dump.target_runs), pairs)
 
 

@@ -1,12 +1,35 @@
-"""Correcting a dump's target. Each job writes the next version of its runs and returns what changed."""
+"""Correcting a dump's target. Each job writes the next version of its runs or its ledger, and returns what changed."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from runshift.jobs.common import output_folder
+from runshift.operators.ledger import ledger_entries
+from runshift.operators.matching import unlogged_copies
 from runshift.plans import repairs
+from runshift.policy import Batch
 from runshift.sources.dump import Dump
+from runshift.workspace import stage, write_table
+
+# When an adopted copy was made is not known, so it counts as older than any that was logged at the time.
+ADOPTION = Batch("adopted", time_ms=0)
+
+
+def adopt_unlogged_copies(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = ADOPTION
+) -> DataFrame:
+    """Adds to the ledger the copies that other tools made without a log, so that those runs are not copied again.
+
+    The next version of the ledger is written as `ledger`, with the new entries under `batch`.
+
+    Returns:
+        Per adopted copy: target_run_id and source_run_id.
+    """
+    dump = Dump(spark, data_dir)
+    adopted = stage(unlogged_copies(dump.source, dump.target.experiments, dump.target_runs, dump.ledger))
+    write_table(dump.ledger.unionByName(ledger_entries(adopted, batch)), f"{output_folder(spark, output_dir)}/ledger")
+    return adopted
 
 
 def sync_changed_runs(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

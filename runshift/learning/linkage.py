@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from runshift.learning.linear import LinearModel, logistic
 from runshift.model import ENTRY_KINDS, Tables
-from runshift.operators.entries import ENTRY_FIELDS, long_entries
+from runshift.operators.entries import ENTRY_FIELDS, long_entries, strip_tag_entries
 from runshift.operators.experiments import with_experiment_name
 from runshift.operators.skew import salted_join
 from runshift.policy import RUN_NAME_TAG, STORE_TAGS
@@ -37,15 +37,20 @@ _SINGLE_FACETS = [(facet,) for facet in FACETS]
 _KEY = ["experiment_name", "subset", "key"]
 
 
-def run_facets(tables: Tables) -> DataFrame:
-    """run_id, experiment_name and a value or hash per facet, for runs of known experiments. An empty facet is null."""
+def run_facets(tables: Tables, entries: DataFrame | None = None) -> DataFrame:
+    """run_id, experiment_name and a value or hash per facet, for runs of known experiments. An empty facet is null.
+
+    Args:
+        entries: The store's `long_entries`, if the caller has them more cheaply.
+    """
+    entries = long_entries(tables) if entries is None else entries
     is_name = (F.col("kind") == "tag") & (F.col("key") == RUN_NAME_TAG)
     members = {name: (F.col("kind") == kind) & ~is_name for name, kind in ENTRY_KINDS.items()}
     members["name"] = is_name & F.isnotnull("text_value")
     hashes = [F.bit_xor(F.when(member, F.xxhash64(*ENTRY_FIELDS))).alias(facet) for facet, member in members.items()]
-    entries = long_entries(tables, STORE_TAGS).groupBy("run_id").agg(*hashes)
+    hashed = strip_tag_entries(entries, STORE_TAGS).groupBy("run_id").agg(*hashes)
     runs = with_experiment_name(tables.runs, tables.experiments)
-    return runs.join(entries, "run_id", "left").select("run_id", "experiment_name", *FACETS)
+    return runs.join(hashed, "run_id", "left").select("run_id", "experiment_name", *FACETS)
 
 
 def known_pairs(ledger: DataFrame, sources: DataFrame, targets: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ def strip_tags(tags: DataFrame, keys: Sequence[str]) -> DataFrame:
     return tags.where(~F.col("key").isin(*keys))
 
 
+def strip_tag_entries(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`strip_tags` for entries in long shape. A param or metric with one of the `keys` stays."""
+    return entries.where((F.col("kind") != "tag") | ~F.col("key").isin(*keys))
+
+
 def removed_tags(tags: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct tags that `strip_tags` takes away."""
     return tags.where(F.col("key").isin(*keys)).distinct()

@@ -16,6 +16,8 @@ from runshift.workspace import concurrently, stage_and_count
 
 # Shortcuts stop doubling at this length, which they would never do on a cycle. Longer paths take several.
 MAX_SHORTCUT = 1 << 24
+# A search sends up to this many newly reached nodes to the edges, rather than shuffle all edges to meet them.
+SMALL_FRONTIER = 100_000
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -50,9 +52,9 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, *, backwards: bool = False
     links = edges.select("node", "next", F.lit(1).alias("length"))
     jumps = edges.groupBy("node").agg(F.min(F.struct("rank", "next"))["next"].alias("next"), F.lit(1).alias("length"))
     labels = seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed"), F.lit(True).alias("changed"))
-    changed = more_jumps = True
+    frontier, changed, more_jumps = labels, True, True
     while changed:
-        offers = links.join(labels.where("changed").withColumnRenamed("node", start), start).select(
+        offers = links.join(frontier.withColumnRenamed("node", start), start).select(
             F.col(finish).alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "seed"
         )
         relax = partial(stage_and_count, _accept_offers(labels, offers), F.col("changed"))
@@ -62,6 +64,9 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, *, backwards: bool = False
             links = links.unionByName(jumps)
         else:
             labels, [changed] = relax()
+        frontier = labels.where("changed")
+        if changed <= SMALL_FRONTIER:
+            frontier = F.broadcast(frontier)
     return labels.drop("changed")
 
 

@@ -108,6 +108,22 @@ def recover_run_map(
     )
 
 
+def unlogged_copies(
+    source: Tables, target_experiments: DataFrame, target_runs: DataFrame, ledger: DataFrame
+) -> DataFrame:
+    """target_run_id and source_run_id of the finished copies that the ledger lacks and whose source is beyond doubt.
+
+    Such a run has exactly one candidate in `recover_run_map`, and has got that one's status, which a copy gets last.
+    """
+    logged = ledger.select(F.col("target_run_id").alias("run_id")).distinct()
+    recovered = recover_run_map(source, target_experiments, target_runs.join(logged, "run_id", "left_anti"))
+    reached = target_runs.select(F.col("run_id").alias("target_run_id"), "status")
+    expected = source.runs.select(F.col("run_id").alias("source_run_id"), "status")
+    certain = stage(recovered.where("candidates = 1").join(reached, "target_run_id"))
+    finished = salted_join(certain, expected, expected.columns, "left_semi", spread_by="target_run_id")
+    return finished.select("target_run_id", "source_run_id")
+
+
 def partial_copies(
     source: Tables, target_experiments: DataFrame, target_runs: DataFrame, ledger: DataFrame
 ) -> DataFrame:

@@ -28,11 +28,12 @@ class RunFilter:
     only how much is shuffled, and never what comes out.
 
     Args:
-        runs: Rows with a run_id. They are read more than once, so they should be stored or cheap to compute.
+        runs: They are read more than once, so they should be stored or cheap to compute.
+        id_column: The column of `runs` with their ids. The rows to be filtered always have theirs as run_id.
     """
 
-    def __init__(self, runs: DataFrame):
-        self._ids = runs.select("run_id")
+    def __init__(self, runs: DataFrame, id_column: str = "run_id"):
+        self._ids = runs.select(F.col(id_column).alias("run_id"))
         self._is_exact = is_broadcast_size(self._ids)
         self._probe: tuple[DataFrame, Column] | None = None
         if self._is_exact:
@@ -61,6 +62,12 @@ class RunFilter:
         passed = condense(self.passing(rows))
         return passed if self._is_exact else passed.join(self._ids, "run_id", "left_semi").select(*passed.columns)
 
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows whose run is not in the set. Only those that pass the filter need a join to tell."""
+        if self._is_exact:
+            return self.rejected(rows)
+        return self.rejected(rows).unionByName(self.passing(rows).join(self._ids, "run_id", "left_anti"))
+
 
 def _bloom_probe(ids: DataFrame, words: int) -> tuple[DataFrame, Column]:
     """A Bloom filter as a table of words, and the join condition that tests a run_id. A run's bits share one word."""

@@ -9,6 +9,7 @@ from runshift.functions.paths import is_unsafe
 from runshift.model import Tables
 from runshift.operators.entries import union_all
 from runshift.operators.outcomes import as_faults
+from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
 
 # The column that, with run_id, names a record of each table in a finding.
@@ -59,7 +60,7 @@ def offending_rows(tables: Tables, findings: DataFrame, name: str) -> DataFrame:
     """The stored rows of one table that `findings` cover, once for each `problem`."""
     item = ITEM_COLUMNS[name]
     problems = findings.where(F.col("table_name") == name).select("run_id", F.col("item").alias(item), "problem")
-    return tables[name].join(problems, ["run_id", item])
+    return RunFilter(problems).passing(tables[name]).join(problems, ["run_id", item])
 
 
 def record_faults(tables: Tables) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from runshift.functions.digests import digest_of_array, digest_of_rows, or_empty_digest
 from runshift.model import Tables
-from runshift.operators.entries import ENTRY_FIELDS, long_entries, nested_entries
+from runshift.operators.entries import ENTRY_FIELDS, long_entries, nested_entries, strip_tag_entries
 from runshift.operators.inventory import totals_per_experiment
 from runshift.operators.ledger import live_copies
 from runshift.operators.run_filter import RunFilter
@@ -23,11 +23,6 @@ from runshift.policy import STORE_TAGS
 PAIR = ["target_run_id", "source_run_id"]
 
 
-def paired_runs(pairs: DataFrame, side: str) -> RunFilter:
-    """A filter for the runs on the 'source' or the 'target' side of `pairs`."""
-    return RunFilter(pairs.select(F.col(f"{side}_run_id").alias("run_id")))
-
-
 def align_entries(
     source: Tables, target_entries: DataFrame, pairs: DataFrame, dropped_tags: Sequence[str]
 ) -> DataFrame:
@@ -36,7 +31,7 @@ def align_entries(
     A value is a struct of text_value and metric_value, so a key with a null value differs from an absent key. The
     source is taken without its `dropped_tags`.
     """
-    source_entries = long_entries(paired_runs(pairs, "source").narrow(source), dropped_tags)
+    source_entries = long_entries(RunFilter(pairs, "source_run_id").narrow(source), dropped_tags)
     return _align(source_entries, target_entries, pairs, ENTRY_FIELDS[:2], ENTRY_FIELDS[2:])
 
 
@@ -49,8 +44,7 @@ def value_differences(
     source: Tables, target_entries: DataFrame, pairs: DataFrame, ignored_tags: Sequence[str] = STORE_TAGS
 ) -> DataFrame:
     """The entries that are 'missing' on a copy, 'extra' or 'changed'. Null equals null and NaN equals NaN."""
-    compared = (F.col("kind") != "tag") | ~F.col("key").isin(*ignored_tags)
-    aligned = align_entries(source, target_entries.where(compared), pairs, ignored_tags)
+    aligned = align_entries(source, strip_tag_entries(target_entries, ignored_tags), pairs, ignored_tags)
     differing = aligned.where(~F.col("source").eqNullSafe(F.col("target")))
     return differing.select(*PAIR, "kind", "key", _presence().otherwise("changed").alias("problem"))
 
@@ -120,7 +114,7 @@ def _align(
     pairs = pairs.select(*PAIR)
     sources, targets = [
         rows.select(F.col("run_id").alias(f"{side}_run_id"), *keys, F.struct(*values).alias(side))
-        for side, rows in (("source", source_rows), ("target", paired_runs(pairs, "target").passing(target_rows)))
+        for side, rows in (("source", source_rows), ("target", RunFilter(pairs, "target_run_id").passing(target_rows)))
     ]
     expected = salted_join(pairs, sources, "source_run_id", spread_by="target_run_id").drop("source_run_id")
     both = expected.join(targets, ["target_run_id", *keys], "full")

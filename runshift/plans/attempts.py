@@ -182,7 +182,7 @@ class AppendAttempt(Attempt):
         if is_known_empty(written):
             return rows
         if not is_broadcast_size(written):
-            written = stage(RunFilter(pending.select(F.col("target_run_id").alias("run_id"))).members(written))
+            written = stage(RunFilter(pending, "target_run_id").members(written))
         return rows.join(written, key, "left_anti")
 
 

@@ -11,7 +11,8 @@ from runshift.model import FILE_LISTING, Tables, empty_table
 from runshift.operators.entries import long_entries
 from runshift.operators.inventory import with_counts
 from runshift.operators.ledger import with_pair_state
-from runshift.operators.verification import PAIR, file_differences, paired_runs, value_differences
+from runshift.operators.run_filter import RunFilter
+from runshift.operators.verification import PAIR, file_differences, value_differences
 from runshift.policy import TOLERANT, Policy
 from runshift.sources.base import Store
 from runshift.sources.server import COPY_KEY_TAG
@@ -63,7 +64,7 @@ def verify_copies(
         old, new = source.read_checked(), target.read_checked()
         states = stage(with_pair_state(pairs.select(*PAIR).distinct(), old.runs, new.runs))
         live = states.where("state = 'both_present'")
-        old, new = paired_runs(live, "source").narrow(old), paired_runs(live, "target").narrow(new)
+        old, new = RunFilter(live, "source_run_id").narrow(old), RunFilter(live, "target_run_id").narrow(new)
         differences = {
             "entries": value_differences(old, long_entries(new), live, ignored_tags),
             "files": file_differences(listing(source, old), listing(target, new), live),

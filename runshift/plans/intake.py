@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from runshift.model import Tables
 from runshift.operators.documents import classify_deliveries, newest_snapshots, rejected_deliveries, valid_snapshots
 from runshift.operators.entries import flatten_runs
+from runshift.operators.run_filter import RunFilter
 from runshift.operators.validation import ITEM_COLUMNS, find_problems, offending_rows
 from runshift.workspace import concurrently, stage, write_table, write_tables
 
@@ -49,10 +50,8 @@ def merge_documents(source: Tables, deliveries: DataFrame, output_dir: str) -> t
     """
     snapshots = load_snapshots(deliveries, source.experiments, output_dir)
     delivered, flat = snapshots.select("run_id"), flatten_runs(snapshots)
-    merged = {
-        name: source[name].join(delivered, "run_id", "left_anti").unionByName(flat[name])
-        for name in ("runs", "tags", "params")
-    }
+    replaced = RunFilter(delivered)
+    merged = {name: replaced.others(source[name]).unionByName(flat[name]) for name in ("runs", "tags", "params")}
     known = source.runs.select("run_id", F.lit("replaced").alias("change"))
     changes = delivered.join(known, "run_id", "left").fillna("inserted", ["change"])
     return source.replace(**write_tables(deliveries.sparkSession, merged, output_dir)), changes

@@ -20,7 +20,7 @@ from runshift.operators.ledger import ids_as, newest_live_copies
 from runshift.operators.matching import redundant_copies
 from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
-from runshift.operators.verification import PAIR, align_entries, align_files, paired_runs
+from runshift.operators.verification import PAIR, align_entries, align_files
 from runshift.policy import STORE_TAGS
 from runshift.workspace import stage, write_table, write_tables
 
@@ -94,7 +94,7 @@ def backfill_files(source: Tables, target_runs: DataFrame, ledger: DataFrame, ou
     """
     sources = ids_as(source.runs, "source_run_id")
     pairs = stage(newest_live_copies(ledger, target_runs).join(sources, "source_run_id", "left_semi"))
-    files = paired_runs(pairs, "source").passing(sound_files(source.artifacts))
+    files = RunFilter(pairs, "source_run_id").passing(sound_files(source.artifacts))
     action = F.when(F.isnull("target"), "added").otherwise("replaced").alias("action")
     sent = stage(
         align_files(file_checksums(files), unnest_files(target_runs), pairs)
@@ -137,7 +137,7 @@ def roll_back(target_runs: DataFrame, ledger: DataFrame, batch_id: str, output_d
     """
     of_batch = F.col("batch_id") == batch_id
     undone = ledger.where(of_batch).select(F.col("target_run_id").alias("run_id")).distinct()
-    remaining = {"runs": target_runs.join(undone, "run_id", "left_anti"), "ledger": ledger.where(~of_batch)}
+    remaining = {"runs": RunFilter(undone).others(target_runs), "ledger": ledger.where(~of_batch)}
     removed = F.isnotnull("undone")
     entries = sum(F.size(list_or_empty(name)) for name in ENTRY_KINDS)
     sizes = F.array_compact(list_or_empty("files")["size"])
@@ -160,7 +160,7 @@ def prune_copies(target_runs: DataFrame, ledger: DataFrame, output_dir: str) ->
     """Removes the `redundant_copies`, which are the changes, and writes the `ledger` without them."""
     redundant = stage(redundant_copies(target_runs, ledger))
     remaining = {
-        "runs": target_runs.join(redundant.select(F.col("target_run_id").alias("run_id")), "run_id", "left_anti"),
+        "runs": RunFilter(redundant, "target_run_id").others(target_runs),
         "ledger": ledger.join(redundant, "target_run_id", "left_anti"),
     }
     return Repair(changes=redundant, **write_tables(ledger.sparkSession, remaining, output_dir))

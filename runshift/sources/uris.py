@@ -11,7 +11,7 @@ from runshift.sources.base import Store, StoreError
 from runshift.sources.documents import DocumentStore
 from runshift.sources.folder import FolderStore
 from runshift.sources.http import Server
-from runshift.sources.key_tree import KeyTreeStore
+from runshift.sources.key_tree import KeyTreeStore, is_key_tree
 from runshift.sources.server import ServerStore
 from runshift.sources.server_database import ServerDatabase
 from runshift.sources.sql import SQL_SCHEMES, SqlStore, jdbc_connection
@@ -36,7 +36,7 @@ def open_store(spark: SparkSession, uri: str, *, create: bool = False, **options
         options: Those of the store's class, and for a server those of `Server`.
 
     Raises:
-        StoreError: If the URI is empty or of another kind, or names a folder that does not exist.
+        StoreError: If the URI is empty or of another kind, or its folder is missing or holds something else.
     """
     if uri.startswith(SERVER_DATABASE_PREFIX):
         return ServerDatabase(spark, **_database_arguments(uri.removeprefix(SERVER_DATABASE_PREFIX), options))
@@ -49,6 +49,8 @@ def open_store(spark: SparkSession, uri: str, *, create: bool = False, **options
     path = uri.removeprefix(prefix)
     if not path or urlsplit(path).scheme not in FILE_SCHEMES:
         raise StoreError(f"Unsupported kind of store: {urlsplit(path).scheme or 'an empty URI'}")
+    if prefix != "tree:" and is_key_tree(spark, path):
+        raise StoreError(f"The folder {path} holds something else: a tree of key files, which opens as tree:{path}")
     return LAYOUT_PREFIXES[prefix](spark, path, create=create, **options)
 
 

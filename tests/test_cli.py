@@ -31,10 +31,10 @@ def test_a_migration_prints_its_summary(spark, tmp_path, capsys):
         spark,
         experiments=[("1", "name", None, "active")],
         runs=[("fine", "1", "FINISHED"), ("broken", "1", None)],
-        tags=[("fine", "theirs.user", "someone"), ("fine", "note", "x")],
+        tags=[("fine", "theirs.user", "someone"), ("fine", "note", "x"), ("fine", "link", "y")],
     )
     open_store(spark, f"{tmp_path}/old", create=True).append(**given.records())
-    options = ["--experiment-name", "name", "--validate", "--reserved-prefix", "theirs."]
+    options = ["--experiment-name", "name", "--validate", "--reserved-prefix", "theirs.", "--drop-tag", "link"]
     main(["migrate", f"{tmp_path}/old", f"json:{tmp_path}/new", *options])
 
     printed = capsys.readouterr().out

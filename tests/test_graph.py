@@ -53,7 +53,8 @@ def test_longest_paths(spark, pairs):
 
 @pytest.mark.parametrize("backwards", [False, True])
 @pytest.mark.parametrize("pairs", GRAPHS.values(), ids=GRAPHS)
-def test_nearest_seeds(spark, pairs, backwards):
+def test_nearest_seeds(spark, monkeypatch, pairs, backwards):
+    monkeypatch.setattr(graph, "SMALL_FRONTIER", 3)
     seeds, nearest = ["n0", "n5", "n6", "alone"], {}
     for seed in seeds:
         for node, hops in distances([pair[::-1] for pair in pairs] if backwards else pairs, seed).items():

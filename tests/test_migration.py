@@ -1,6 +1,7 @@
 """The rules of a migration, on stores small enough to read."""
 
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -247,6 +248,17 @@ def test_the_report_is_stored(spark, source, target, tmp_path):
         assert_rows(spark.read.parquet(f"{report.folder}/{name}"), getattr(report, name))
 
 
+def test_a_migration_leaves_nothing_but_its_rows_and_its_report(spark, source, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    target = FolderStore(spark, f"{tmp_path}/target", create=True, artifact_root=f"{tmp_path}/files")
+    report = migrate_store(source, target, all_experiments=True, batch=BATCH)
+
+    assert [f"file:{child}" for child in set(shared.iterdir()) - before] == [report.folder]
+    [path] = files_under(tmp_path / "files")
+    assert path.endswith(f"/{copy_of('parent')}/artifacts/m/.env")
+
+
 def test_copying_new_runs_again_copies_nothing(spark, source, target, tmp_path):
     ledger = Ledger(spark, str(tmp_path / "ledger"))
     first = copy_new_runs(Migration(source, target, batch=BATCH), ledger)

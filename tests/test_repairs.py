@@ -8,14 +8,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from runshift.jobs.common import rehearsal_faults
+from runshift.jobs.repair import adopt_unlogged_copies
 from runshift.model import LEDGER, NESTED_RUNS
-from runshift.operators import validation, verification
+from runshift.operators import matching, validation, verification
 from runshift.operators.entries import long_entries, unnest_entries
 from runshift.operators.experiments import name_conflicts
 from runshift.plans import follow_ups, intake, repairs
 from runshift.sources.dump import Dump
 from runshift.sources.folder import FolderStore
-from tests.support import assert_rows, at, bag, frame, tables_of
+from tests.support import assert_rows, at, bag, frame, sample_dump, tables_of
 
 
 @pytest.fixture
@@ -100,6 +101,16 @@ def test_pruning_removes_only_copies_that_add_nothing_and_that_no_run_needs(spar
     assert repairs.prune_copies(first.runs, first.ledger, f"{tmp_path}/2").changes.isEmpty()
 
 
+def test_adopted_copies_join_the_ledger_and_are_not_found_again(spark, tmp_path):
+    dump = Dump(spark, sample_dump("sf0.01"))
+    adopted = adopt_unlogged_copies(spark, dump.folder, output_dir=str(tmp_path))
+    ledger = spark.read.parquet(f"{tmp_path}/ledger")
+    assert not adopted.isEmpty()
+    assert_rows(ledger.where("batch_id = 'adopted'").select(*adopted.columns), adopted)
+    assert_rows(ledger.where("batch_id != 'adopted'"), dump.ledger)
+    assert matching.unlogged_copies(dump.source, dump.target.experiments, dump.target_runs, ledger).isEmpty()
+
+
 def test_a_repair_never_overwrites(dump, tmp_path):
     first = repairs.roll_back(dump.target_runs, dump.ledger, "b4", str(tmp_path))
     before = bag(first.runs)

@@ -41,6 +41,7 @@ def test_members_are_exact_and_every_row_passes_or_is_rejected(spark, each_form)
     chosen = RunFilter(runs.union(runs))
     assert_rows(chosen.members(rows), [(number, str(number)) for number in range(5, 50) if number not in (7, 8)])
     assert_rows(chosen.passing(rows).union(chosen.rejected(rows)), rows)
+    assert_rows(chosen.members(rows).union(chosen.others(rows)), rows)
     assert RunFilter(runs.limit(0)).members(rows).isEmpty()
 
 

@@ -121,6 +121,14 @@ def test_a_folder_with_something_else_in_it_is_not_read_as_an_empty_store(spark,
         open_store(spark, str(tmp_path))
 
 
+def test_no_store_is_started_in_a_tree_or_read_from_unrelated_files(spark, tmp_path):
+    write_tree(tmp_path, {"tree/1/meta.yaml": b"{}", "unrelated/notes.txt": b""})
+    with pytest.raises(StoreError, match="opens as tree:"):
+        open_store(spark, f"{tmp_path}/tree", create=True)
+    with pytest.raises(StoreError, match="something else"):
+        open_store(spark, f"{tmp_path}/unrelated")
+
+
 def test_a_filed_folder_keeps_its_layout_and_prunes_other_experiments(spark, tmp_path):
     runs = tables_of(spark, runs=[("a", "05"), ("b", "5")]).runs
     FolderStore(spark, str(tmp_path), file_by_experiment=True).append(runs=runs)
