@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from runshift.functions.paths import is_unsafe, join_path, leading_segments, parent_directory, segment_count
 from runshift.operators.run_filter import RunFilter
 from runshift.sizes import estimated_bytes, is_broadcast_size
-from runshift.workspace import stage
+from runshift.workspace import stage, stage_and_count
 
 FILE_KEY = ["run_id", "path"]
 # Up to this size, shuffling a table of files costs less than the passes that would avoid it.
@@ -60,13 +60,16 @@ def files_of(artifacts: DataFrame, runs: DataFrame) -> DataFrame:
 
     Bytes are most of a store, so a large table is first sorted out by its paths alone. The files of a wanted run
     without repeats then go straight from the scan to their consumer. Only those that a `RunFilter` cannot tell from
-    the irregular ones are shuffled, and only once.
+    the irregular ones are shuffled, and only once. This takes a second scan, which pays only if most runs are wanted.
     """
     ids = runs.select("run_id")
     if estimated_bytes(artifacts) <= SMALL_TABLE_BYTES:
         return _shuffled_files_of(artifacts, ids)
+    owners = artifacts.select("run_id").distinct()
+    unwanted, [unwanted_count] = stage_and_count(owners.join(ids, "run_id", "left_anti"), F.lit(True))
+    if unwanted_count > ids.count():
+        return _shuffled_files_of(artifacts, ids)
     repeating = artifacts.groupBy("run_id", F.xxhash64("path")).count().where("count > 1").select("run_id").distinct()
-    unwanted = artifacts.select("run_id").distinct().join(ids, "run_id", "left_anti")
     irregular = RunFilter(stage(repeating.union(unwanted)))
     regular_files = irregular.rejected(artifacts.where("run_id IS NOT NULL"))
     return regular_files.unionByName(_shuffled_files_of(artifacts, stage(irregular.passing(ids))))

@@ -120,7 +120,9 @@ def nest_runs(tables: Tables, files: DataFrame | None = None) -> DataFrame:
         parts["files"] = (files, F.collect_list(F.struct("path", "size", "checksum")))
     nested = tables.runs
     for name, (rows, members) in parts.items():
-        nested = nested.join(rows.groupBy("run_id").agg(F.sort_array(members).alias(name)), "run_id", "left")
+        lists = rows.groupBy("run_id").agg(F.sort_array(members).alias(name))
+        # The lists already lie by run, and are far larger than the compressed files by which Spark would judge them.
+        nested = nested.join(lists.hint("merge"), "run_id", "left")
     return nested.withColumns({name: list_or_empty(name) for name in parts})
 
 

@@ -92,6 +92,8 @@ class Dump:
 def take_dump(source: Store, target: Store, folder: str, *, only_runs: bool = False, **logs: DataFrame) -> Dump:
     """Writes a new dump of two stores. Each is read once, so any number of jobs can then run without troubling it.
 
+    Of a source that is a server, the dump has only the latest point of each metric.
+
     Args:
         only_runs: Whether to leave files out. Otherwise the dump holds the source's bytes, each file in one row, and
             the size and checksum of each of the target's files.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -122,7 +122,10 @@ class ServerStore(Store):
         return self._request(request, _list_experiments, SCHEMAS["experiments"])
 
     def _read_runs(self, experiments: DataFrame) -> DataFrame:
-        """An experiment with more than one page of runs is split by the next hex digit of the run id, and so on."""
+        """An experiment with more than one page of runs is split by the next hex digit of the run id, and so on.
+
+        If its first page shows that the server's ids are not hex, its pages are read in sequence instead.
+        """
         schema = struct_of(experiment_id=TEXT, prefix=TEXT, run=TEXT)
         searches = experiments.select("experiment_id", F.lit("").alias("prefix"))
         passes, unsearched = [], True
@@ -161,13 +164,16 @@ def _list_experiments(server: Server, page_size: int) -> Iterator[tuple]:
 
 def _search_runs(server: Server, experiment_id: str, prefix: str, page_size: int) -> Iterator[tuple]:
     condition = f"attributes.run_id LIKE '{prefix}%'" if prefix else ""
-    runs = []
-    for page in _run_pages(server, experiment_id, condition, page_size):
+    answers, runs = _run_pages(server, experiment_id, condition, page_size), []
+    for page in answers:
         runs += page.get("runs", [])
         if len(runs) >= page_size and page.get("next_page_token"):
+            if any(run["info"]["run_id"].strip(_HEX_DIGITS) for run in runs):
+                break
             yield from ((experiment_id, prefix + digit, None) for digit in _HEX_DIGITS)
             return
-    yield from ((experiment_id, prefix, json.dumps(run)) for run in runs)
+    later = (run for page in answers for run in page.get("runs", []))
+    yield from ((experiment_id, prefix, json.dumps(run)) for run in chain(runs, later))
 
 
 def _run_pages(server: Server, experiment_id: str, condition: str, page_size: int) -> Iterator[dict]:

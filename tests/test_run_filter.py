@@ -60,11 +60,12 @@ def test_the_broadcast_has_a_fixed_bound_and_reaches_the_scan(spark, odd_dump, m
     assert plan.index("partial_max") < plan.index("BroadcastHashJoin")
 
 
-def test_files_that_go_around_the_shuffle_are_the_same_files(spark, odd_dump, each_form, monkeypatch):
+@pytest.mark.parametrize("wanted", ["status != 'KILLED'", "status = 'KILLED'"], ids=["most", "few"])
+def test_files_that_go_around_the_shuffle_are_the_same_files(spark, odd_dump, each_form, monkeypatch, wanted):
     monkeypatch.setattr(artifacts, "SMALL_TABLE_BYTES", 0)
     source = Dump(spark, odd_dump).source
     files = source.artifacts.union(tables_of(spark, artifacts=[(None, "ownerless", b"x")]).artifacts)
-    runs = source.runs.where("status != 'KILLED'")
+    runs = source.runs.where(wanted)
     assert_rows(artifacts.files_of(files, runs), files.join(runs, "run_id", "left_semi").distinct())
 
 

@@ -105,6 +105,18 @@ def test_all_pages_are_read_and_a_large_experiment_is_split(spark, serve, tmp_pa
     assert_rows(target.read().artifacts.drop("run_id"), [("a b/%.bin", b"\x00\xff")])
 
 
+def test_runs_whose_ids_are_not_hex_are_all_read(spark, serve):
+    def answer(path, payload):
+        if path == "api/experiments/search":
+            return {"experiments": [{"experiment_id": "1", "name": "e"}]}
+        assert not payload["filter"]
+        number = int(payload.get("page_token", 0))
+        return {"runs": [{"info": {"run_id": f"0-run-{number}"}}], "next_page_token": ["1", "2", ""][number]}
+
+    source, _ = serve(answer, page_size=1)
+    assert_rows(source.read().runs.select("run_id"), [("0-run-0",), ("0-run-1",), ("0-run-2",)])
+
+
 def test_a_run_is_created_filled_in_batches_and_closed(spark, serve):
     source = source_of(
         spark,
