@@ -121,7 +121,7 @@ def nest_runs(tables: Tables, files: DataFrame | None = None) -> DataFrame:
     nested = tables.runs
     for name, (rows, members) in parts.items():
         lists = rows.groupBy("run_id").agg(F.sort_array(members).alias(name))
-        # The lists already lie by run, and are far larger than the compressed files by which Spark would judge them.
+        # The lists already lie by run, and are far larger than Spark estimates from their compressed files.
         nested = nested.join(lists.hint("merge"), "run_id", "left")
     return nested.withColumns({name: list_or_empty(name) for name in parts})
 
