@@ -101,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_stores(dump)
     dump.add_argument("data_dir", help="a new folder for the dump")
     dump.add_argument("--ledger", metavar="FOLDER", help="include the copies logged there")
+    dump.add_argument("--new-target", action="store_true", help="start the target if it does not exist yet")
 
     job = commands.add_parser("job", help="run one job over a dump")
     job.set_defaults(command=_run_job)
@@ -183,7 +184,7 @@ def _verify(options: argparse.Namespace) -> None:
 def _dump(options: argparse.Namespace) -> None:
     spark = build_session()
     logs = {"copy_ledger": _logged_copies(spark, options.ledger)} if options.ledger else {}
-    source, target = _open(spark, options, "source"), _open(spark, options, "target")
+    source, target = _open(spark, options, "source"), _open(spark, options, "target", create=options.new_target)
     take_dump(source, target, options.data_dir, only_runs=options.only_runs, **logs)
 
 

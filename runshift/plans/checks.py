@@ -47,6 +47,8 @@ def verify_copies(
 ) -> Verification:
     """Compares copies with their sources entry by entry, and file by file through sizes and checksums.
 
+    On a target that cannot hold a tag without a value, an empty one is a faithful copy of it.
+
     Args:
         pairs: target_run_id and source_run_id, such as a ledger, a report's `run_map` or a sample of either.
         policy: The one that made the copies. The tags that it drops or rewrites are not compared.
@@ -62,6 +64,8 @@ def verify_copies(
 
     with scratch_space(spark):
         old, new = source.read_checked(), target.read_checked()
+        if not target.keeps_null_tags:
+            old, new = [tables.replace(tags=tables.tags.fillna("", ["value"])) for tables in (old, new)]
         states = stage(with_pair_state(pairs.select(*PAIR).distinct(), old.runs, new.runs))
         live = states.where("state = 'both_present'")
         old, new = RunFilter(live, "source_run_id").narrow(old), RunFilter(live, "target_run_id").narrow(new)

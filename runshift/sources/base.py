@@ -38,12 +38,14 @@ class Store(ABC):
         keeps_file_trees: Whether a run's files are real files under its `artifact_uri`, rather than table rows. A
             migration copies such files itself and passes only records to `append`.
         keeps_history: Whether the store can hold more than one point per metric.
+        keeps_null_tags: Whether the store can tell a tag without a value from an empty one.
         vets_experiments: Whether new experiments go through `create_experiments`, rather than `append`.
         connect_files: Gives a task its access to the store's real files.
     """
 
     keeps_file_trees = False
     keeps_history = True
+    keeps_null_tags = True
     vets_experiments = False
     connect_files: Callable[[], Files] = Files
     # Tables that open without being read, which is not so for those that a store must first list, parse or fetch.

@@ -49,6 +49,7 @@ class ServerStore(Store):
     """
 
     keeps_file_trees = True
+    keeps_null_tags = False
     vets_experiments = True
 
     def __init__(self, spark: SparkSession, server: Server, *, connections: int = 8, page_size: int = PAGE_SIZE):

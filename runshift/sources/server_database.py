@@ -39,6 +39,8 @@ class ServerDatabase(SqlStore):
     skips the keys that are there: after any stop, the same batch run again fills in exactly what is missing.
     """
 
+    keeps_null_tags = False
+
     def __init__(
         self,
         spark: SparkSession,

@@ -19,7 +19,7 @@ def test_damage_to_real_files_and_entries_is_found(spark, tmp_path):
         spark,
         experiments=[("1", "name", None, "active")],
         runs=[(run_id, "1", "FINISHED") for run_id in run_ids],
-        tags=[("fine", "sys.parentRunId", "edited")],
+        tags=[("fine", "sys.parentRunId", "edited"), ("fine", "review", None)],
         params=[(run_id, "seed", "1") for run_id in run_ids],
         artifacts=[(run_id, "m/.w", b"abc") for run_id in run_ids],
     )

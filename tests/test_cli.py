@@ -1,6 +1,6 @@
 import pytest
 
-from runshift import open_store
+from runshift import Dump, open_store
 from runshift.cli import COPIES_DIFFER, dump_jobs, main
 from tests.support import assert_rows, files_under, tables_of
 
@@ -46,6 +46,8 @@ def test_a_store_is_migrated_in_steps_verified_and_dumped(spark, tmp_path, capsy
     old, new, ledger = [f"{tmp_path}/{name}" for name in ("old", "new", "ledger")]
     source = open_store(spark, old, create=True)
     source.append(**tables_of(spark, experiments=[("1", "name", None, "active")]).open("experiments"))
+    main(["dump", old, new, f"{tmp_path}/before", "--new-target"])
+    assert Dump(spark, f"{tmp_path}/before").target_runs.isEmpty()
     for run_id in ("first", "second"):
         source.append(**tables_of(spark, runs=[(run_id, "1", "FINISHED")]).open("runs"))
         main(["migrate", old, new, "--all-experiments", "--ledger", ledger, "--new-runs-only"])
