@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from runshift.operators.skew import salted_join
-from runshift.workspace import concurrently, stage_and_count
+from runshift.workspace import concurrently, release, stage_and_count
 
 # Shortcuts stop doubling at this length, which they would never do on a cycle. Longer paths take several.
 MAX_SHORTCUT = 1 << 24
@@ -79,7 +79,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     high, low = F.greatest("node", "next").alias("high"), F.least("node", "next").alias("low")
     stars, [moved] = stage_and_count(edges.where("node != next").select(high, low).distinct(), F.lit(True))
     while moved:
-        stars, [moved] = stage_and_count(_small_star(_large_star(stars)), F.col("moved"))
+        before = stars
+        stars, [moved] = stage_and_count(_small_star(_large_star(before)), F.col("moved"))
+        release(before)
     return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

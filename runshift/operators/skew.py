@@ -23,7 +23,13 @@ MAX_RANGES = 100_000
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", *, spread_by: Column | str
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Column | str,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that spreads the frequent keys of `rows` over many tasks.
 
@@ -33,13 +39,14 @@ def salted_join(
 
     Args:
         spread_by: A column of `rows` that varies within a key. Salts are its hash, so retried tasks agree on them.
+        counts: The keys with their `count` of rows, if known; rare keys may be missing. It saves a pass over `rows`.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_broadcast_size(lookup):
         return rows.join(lookup, keys, how)
     frequent = F.broadcast(
-        rows.groupBy(*keys)
-        .agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
+        (rows.groupBy(*keys).count() if counts is None else counts)
+        .select(*keys, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS)).alias("_salts"))
         .where("_salts > 1")
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_SALTED_KEYS)

@@ -15,6 +15,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
@@ -24,6 +25,7 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _ROOT_LOCK = threading.Lock()
 _SCRATCH: ContextVar[str | None] = ContextVar("scratch", default=None)
+_STAGED: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -74,16 +76,33 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+class OwnFolder:
+    """A `new_folder` that can be removed again. Its name is drawn here, so it holds only what this run put there."""
+
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
+        self.path = new_folder(spark, label, parent)
+        self._filesystem, self._location = _locate(spark, self.path)
+
+    def create(self) -> None:
+        self._filesystem.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
+
+    def remove_on_exit(self) -> None:
+        self._filesystem.deleteOnExit(self._location)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
     """A new folder, under `parent` or else in shared storage, which is removed when the block ends."""
-    path = new_folder(spark, "_staging", parent)
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
+    folder = OwnFolder(spark, "_staging", parent)
+    folder.create()
     try:
-        yield path
+        yield folder.path
     finally:
-        filesystem.delete(location, True)
+        folder.remove()
 
 
 @contextmanager
@@ -122,17 +141,23 @@ def stage(rows: DataFrame) -> DataFrame:
     """Computes `rows` once and cuts their lineage.
 
     A written table has a known size, unlike a cached one, so Spark broadcasts it exactly when it is small. The table
-    lasts as long as the surrounding `scratch_space`, or else until the application ends.
+    lasts until it is released, the surrounding `scratch_space` ends or the application ends.
     """
-    spark, scratch = rows.sparkSession, _SCRATCH.get()
-    path = new_folder(spark, "stage", scratch)
-    staged = write_table(rows, path)
+    scratch = _SCRATCH.get()
+    folder = OwnFolder(rows.sparkSession, "stage", scratch)
+    staged = write_table(rows, folder.path)
     if scratch is None:
-        filesystem, location = _locate(spark, path)
-        filesystem.deleteOnExit(location)
+        folder.remove_on_exit()
+    _STAGED[staged] = folder
     return staged
 
 
+def release(*staged: DataFrame) -> None:
+    """Frees the storage of tables that `stage` returned. Nothing may read them afterwards."""
+    for table in staged:
+        _STAGED.pop(table).remove()
+
+
 def stage_and_count(rows: DataFrame, *conditions: Column) -> tuple[DataFrame, list[int]]:
     """`stage`, counting in the same pass the rows that meet each condition."""
     observation = Observation()

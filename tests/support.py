@@ -32,7 +32,9 @@ DUMP_SCHEMAS = {
 
 
 def sample_dump(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample data: sf0.001, sf0.01 and sf0.1")
+    return os.path.join(folder, scale)
 
 
 def at(minutes: float = 0) -> datetime.datetime:
