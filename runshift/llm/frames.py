@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,6 +57,19 @@ def settle(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcasts an object of bounded size together with its code. A worker keeps its copy from task to task."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], schema: str
 ) -> DataFrame:
@@ -109,8 +124,11 @@ def sum_arrays(
         yield [list(slabs), [slab.tobytes() for slab in slabs.values()]]
 
     schema = "start long, slab binary"
+    partial_sums = map_batches(rows, task_total, schema).repartition("start")
     result = np.zeros(shape)
-    for start, slab in map_batches(map_batches(rows, task_total, schema).repartition("start"), slab_totals, schema).collect():
+    with session_settings(rows.sparkSession, WRITE_SETTINGS):
+        slabs = map_batches(partial_sums, slab_totals, schema).collect()
+    for start, slab in slabs:
         result.ravel()[start : start + SLAB_VALUES] = np.frombuffer(slab)
     return result
 

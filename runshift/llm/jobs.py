@@ -1,36 +1,116 @@
 """Each operator applied to a corpus folder, with its default parameters.
 
 The folder holds Parquet tables: `documents` (doc_id, text, lang, source, n_chars), `benchmark` (item_id, text) and
-`labels` (doc_id, quality, toxic), which rates some of the documents with 0 or 1.
+`labels` (doc_id, quality, toxic), which rates some of the documents with 0 or 1. Every job has one row per document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runshift.llm.decontamination import contamination_report, find_leaks
+from runshift.llm.jaccard_join import jaccard_join
 from runshift.llm.language_id import LanguageProfiles
+from runshift.llm.paragraph_dedup import remove_repeated_paragraphs
+from runshift.llm.perplexity import classify_quality
+from runshift.llm.pieces import encode_pieces
+from runshift.llm.quality_rules import apply_rules
+from runshift.llm.secret_scan import scan_secrets
 from runshift.llm.suffix_dedup import remove_repeats
+from runshift.llm.token_files import read_token_files, write_token_files
+from runshift.workspace import new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that rate a document as good and do not call it toxic."""
+    return read_table(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
+
+
 def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its bytes, how many lie in repeats of 200 bytes, in how many runs, and a digest of the rest."""
+    """Each document's bytes, how many lie in repeats of 200 bytes, in how many runs, and a digest of the rest."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.col("length").alias("n_bytes"),
-        (F.col("length") - F.length("kept")).alias("n_removed"),
-        F.size("spans").cast("long").alias("n_spans"),
+        *_removal_counts(),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
 
+def report_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which benchmark items each document holds, verbatim or reworded."""
+    docs = read_table(spark, data_dir, "documents")
+    return contamination_report(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
+
+
+def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's count of every patterned kind of secret, a digest of those spans, and all spans as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    patterned = ("assign", "access", "hex")
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in patterned],
+        F.sha2(listed(of_kinds(*patterned)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic counts, whether it is too short or too repetitive by them, and the verdict of all rules."""
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
+    judged = apply_rules(read_table(spark, data_dir, "documents"), measures=measures)
+    return judged.select("doc_id", *measures, base_failed.alias("base_failed"), "kept")
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the paragraphs and passages that repeat earlier ones, and which code points those were."""
+    return remove_repeated_paragraphs(read_table(spark, data_dir, "documents")).select(
+        "doc_id", F.col("length").alias("n_chars"), *_removal_counts(), "spans", F.col("kept").alias("text")
+    )
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, by word 5-grams at a similarity of 0.8, and its number of links."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def export_token_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Writes the corpus as token files, and reads back each document's place, length and checksum."""
+    folder = output_dir or new_folder(spark, "tokens")
+    write_token_files(read_table(spark, data_dir, "documents"), folder)
+    return read_token_files(spark, folder).select(
+        "doc_id", "start", F.expr("length(ids) div 4").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def encode_sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, their number, and whether decoding them gives the text back."""
+    return encode_pieces(read_table(spark, data_dir, "documents"))
+
+
+def judge_by_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of the trusted ones, its limit, and whether it stays within that."""
+    return classify_quality(read_table(spark, data_dir, "documents"), trusted_documents(spark, data_dir))
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its predicted language. A quarter of the documents is `held_out` of learning, to judge it by."""
+    """Each document's predicted language. A quarter of the documents is `held_out` of learning, to judge it by."""
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     predictions = LanguageProfiles.learn(docs.where(~held_out)).predict(docs)
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def _removal_counts() -> list[Column]:
+    return [(F.col("length") - F.length("kept")).alias("n_removed"), F.size("spans").cast("long").alias("n_spans")]
