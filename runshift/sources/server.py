@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache, partial
-from itertools import chain, groupby, islice
+from itertools import groupby, islice
 from operator import itemgetter
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
@@ -21,7 +21,7 @@ from runshift.sources.base import Store, StoreError
 from runshift.sources.file_trees import read_trees
 from runshift.sources.http import ServedFiles, Server, pages, with_retries
 from runshift.sources.tasks import map_rows
-from runshift.workspace import stage, stage_and_count
+from runshift.workspace import stage
 
 # The most that one request may ask for or carry.
 PAGE_SIZE = 1_000
@@ -30,8 +30,11 @@ ENTRIES_PER_REQUEST = {"tags": 100, "params": 100, "metrics": 1_000}
 
 # A server assigns ids itself, so each copy carries its batch's id for it in this tag, by which a retry finds it again.
 COPY_KEY_TAG = "runshift.copyKey"
+# A copy gets this tag last, with one of these values. A resumed batch leaves a copy that has it alone.
+FINISHED_TAG = "runshift.copyFinished"
+WHOLE, WITHOUT_FILES = "whole", "without files"
+COPY_TAGS = (COPY_KEY_TAG, FINISHED_TAG)
 
-_HEX_DIGITS = "0123456789abcdef"
 # Servers send 64-bit numbers either bare or quoted, so everything is read as text first.
 _WIRE_ENTRIES = ArrayType(struct_of(key=TEXT, value=TEXT, step=TEXT, timestamp=TEXT))
 _WIRE_RUN = struct_of(
@@ -82,10 +85,11 @@ class ServerStore(Store):
         """Finds or creates an active run for each row, whose run_id is its copy key.
 
         Returns:
-            copy_key with the server's target_run_id and artifact `root`, or with an `error`.
+            copy_key with the server's target_run_id and artifact `root`, or with an `error`. A copy that an earlier
+            attempt completed is not touched, and has the value of its `FINISHED_TAG` as `finished`.
         """
-        schema = struct_of(copy_key=TEXT, target_run_id=TEXT, root=TEXT, error=TEXT)
-        return self._request(runs.select("run_id", "experiment_id", "start_time"), _open_run, schema)
+        schema = struct_of(copy_key=TEXT, target_run_id=TEXT, root=TEXT, finished=TEXT, error=TEXT)
+        return self._request(runs.select("run_id", "experiment_id", "start_time", "lifecycle_stage"), _open_run, schema)
 
     def log_entries(self, **tables: DataFrame) -> DataFrame:
         """Sends tags, params and metrics under the server's run ids. Returns run_id, stage and error of refusals.
@@ -106,7 +110,7 @@ class ServerStore(Store):
 
     def close_runs(self, runs: DataFrame) -> DataFrame:
         """Gives each target_run_id its status, end time and stage, or deletes it if it is not `ok`. Returns errors."""
-        columns = ["target_run_id", "status", "end_time", "lifecycle_stage", "ok"]
+        columns = ["target_run_id", "status", "end_time", "lifecycle_stage", "ok", "files_lost"]
         return self._request(runs.select(*columns), _close_run, struct_of(target_run_id=TEXT, error=TEXT))
 
     def _request(self, rows: DataFrame, call: Callable[..., Iterable[tuple]], schema: StructType) -> DataFrame:
@@ -123,19 +127,14 @@ class ServerStore(Store):
         return self._request(request, _list_experiments, SCHEMAS["experiments"])
 
     def _read_runs(self, experiments: DataFrame) -> DataFrame:
-        """An experiment with more than one page of runs is split by the next hex digit of the run id, and so on.
+        """Experiments are shared between the connections, and each one's pages stream through its task in sequence.
 
-        If its first page shows that the server's ids are not hex, its pages are read in sequence instead.
+        No filter of the search can cut an experiment into parts that are certain to hold all its runs, whatever their
+        ids and times, so only the server's own page tokens are followed.
         """
-        schema = struct_of(experiment_id=TEXT, prefix=TEXT, run=TEXT)
-        searches = experiments.select("experiment_id", F.lit("").alias("prefix"))
-        passes, unsearched = [], True
-        while unsearched:
-            responses = self._responses(searches.withColumn("page_size", F.lit(self._page_size)), _search_runs, schema)
-            found, [unsearched] = stage_and_count(responses, F.isnull("run"))
-            passes.append(found.where("run IS NOT NULL"))
-            searches = found.where("run IS NULL").drop("run")
-        return stage(union_all(passes).select(F.from_json("run", _WIRE_RUN, {"mode": "FAILFAST"}).alias("run")))
+        searches = experiments.select("experiment_id", F.lit(self._page_size).alias("page_size"))
+        found = self._responses(searches, _search_runs, struct_of(run=TEXT))
+        return stage(found.select(F.from_json("run", _WIRE_RUN, {"mode": "FAILFAST"}).alias("run")))
 
     def _tables(self, experiments: Callable[[], DataFrame]) -> Tables:
         runs = cache(lambda: self._read_runs(experiments()))
@@ -163,18 +162,9 @@ def _list_experiments(server: Server, page_size: int) -> Iterator[tuple]:
         yield from (tuple(map(row.get, SCHEMAS["experiments"].names)) for row in page.get("experiments", []))
 
 
-def _search_runs(server: Server, experiment_id: str, prefix: str, page_size: int) -> Iterator[tuple]:
-    condition = f"attributes.run_id LIKE '{prefix}%'" if prefix else ""
-    answers, runs = _run_pages(server, experiment_id, condition, page_size), []
-    for page in answers:
-        runs += page.get("runs", [])
-        if len(runs) >= page_size and page.get("next_page_token"):
-            if any(run["info"]["run_id"].strip(_HEX_DIGITS) for run in runs):
-                break
-            yield from ((experiment_id, prefix + digit, None) for digit in _HEX_DIGITS)
-            return
-    later = (run for page in answers for run in page.get("runs", []))
-    yield from ((experiment_id, prefix, json.dumps(run)) for run in chain(runs, later))
+def _search_runs(server: Server, experiment_id: str, page_size: int) -> Iterator[tuple]:
+    for page in _run_pages(server, experiment_id, "", page_size):
+        yield from ((json.dumps(run),) for run in page.get("runs", []))
 
 
 def _run_pages(server: Server, experiment_id: str, condition: str, page_size: int) -> Iterator[dict]:
@@ -204,22 +194,27 @@ def _create_experiment(server: Server, name: str) -> Iterator[tuple]:
         yield name, None, str(error)
 
 
-def _open_run(server: Server, key: str, experiment_id: str, start_time: int | None) -> Iterator[tuple]:
+def _open_run(
+    server: Server, key: str, experiment_id: str, start_time: int | None, lifecycle_stage: str
+) -> Iterator[tuple]:
     def find_or_create() -> dict:
         for page in _run_pages(server, experiment_id, f"tags.`{COPY_KEY_TAG}` = '{key}'", 1):
             for run in page.get("runs", []):
-                return run["info"]
+                return run
         tags = [{"key": COPY_KEY_TAG, "value": key}]
-        created = server.post_once("runs/create", experiment_id=experiment_id, start_time=start_time, tags=tags)
-        return created["run"]["info"]
+        return server.post_once("runs/create", experiment_id=experiment_id, start_time=start_time, tags=tags)["run"]
 
     try:
-        info = with_retries(find_or_create)
-        if info.get("lifecycle_stage") == DELETED:
+        run = with_retries(find_or_create)
+        info, tags = run["info"], {tag["key"]: tag.get("value") for tag in run.get("data", {}).get("tags", [])}
+        is_deleted = info.get("lifecycle_stage") == DELETED
+        # A deleted run takes no tag, so the copy of one is marked first, and is finished only once it is deleted too.
+        finished = tags.get(FINISHED_TAG) if is_deleted or lifecycle_stage != DELETED else None
+        if is_deleted and not finished:
             server.post("runs/restore", run_id=info["run_id"])
-        yield key, info["run_id"], info.get("artifact_uri"), None
+        yield key, info["run_id"], info.get("artifact_uri"), finished, None
     except OSError as error:
-        yield key, None, None, str(error)
+        yield key, None, None, None, str(error)
 
 
 def _log_entries(server: Server, rows: Iterator[tuple]) -> Iterator[tuple]:
@@ -232,11 +227,12 @@ def _log_entries(server: Server, rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _close_run(
-    server: Server, run_id: str, status: str, end_time: int | None, lifecycle_stage: str, ok: bool
+    server: Server, run_id: str, status: str, end_time: int | None, lifecycle_stage: str, ok: bool, files_lost: bool
 ) -> Iterator[tuple]:
     try:
         if ok:
             server.post("runs/update", run_id=run_id, status=status, end_time=end_time)
+            server.post("runs/set-tag", run_id=run_id, key=FINISHED_TAG, value=WITHOUT_FILES if files_lost else WHOLE)
             if lifecycle_stage != DELETED:
                 return
     except OSError as error:

@@ -14,7 +14,7 @@ from runshift.sources import http
 from runshift.sources.base import ReadOnlyStore
 from runshift.sources.folder import FolderStore
 from runshift.sources.http import Server
-from runshift.sources.server import COPY_KEY_TAG, ServerStore
+from runshift.sources.server import COPY_KEY_TAG, FINISHED_TAG, WHOLE, WITHOUT_FILES, ServerStore
 from tests.support import assert_rows, new_run_id, tables_of
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -77,7 +77,7 @@ def source_of(spark, *run_ids, **tables):
     return ReadOnlyStore(spark, tables_of(spark, experiments=experiments, runs=runs, **tables))
 
 
-def test_all_pages_are_read_and_a_large_experiment_is_split(spark, serve, tmp_path):
+def test_all_pages_of_the_selected_experiment_are_read(spark, serve, tmp_path):
     run_ids = ["00", "01", "0a", "0f", "7c", "f0"]
 
     def answer(path, payload):
@@ -86,12 +86,12 @@ def test_all_pages_are_read_and_a_large_experiment_is_split(spark, serve, tmp_pa
             page = {"experiments": [{"experiment_id": str(number), "name": f"e{number}", "lifecycle_stage": "deleted"}]}
             return page | ({"next_page_token": "2"} if number == 1 else {})
         if path == "api/runs/search":
-            prefix = payload["filter"].partition("'")[2].rstrip("%'")
-            found = [run_id for run_id in run_ids if run_id.startswith(prefix)]
+            start = int(payload.get("page_token", 0))
+            found = run_ids[start:]
             data = {"metrics": [{"key": "loss", "value": "NaN", "step": "3", "timestamp": 4}]}
             info = {"experiment_id": "2", "status": "FAILED", "start_time": "5"}
             runs = [{"info": info | {"run_id": run, "artifact_uri": f"served:/{run}"}, "data": data} for run in found]
-            return {"runs": runs[:2]} | ({"next_page_token": "more"} if runs[2:] else {})
+            return {"runs": runs[:2]} | ({"next_page_token": str(start + 2)} if runs[2:] else {})
         listings = {"7c": [{"path": "a b", "is_dir": True}], "7c%2Fa+b": [{"path": "%.bin", "file_size": "2"}]}
         return b"\x00\xff" if path == "files/7c/a%20b/%25.bin" else {"files": listings.get(path.partition("=")[2], [])}
 
@@ -117,6 +117,48 @@ def test_runs_whose_ids_are_not_hex_are_all_read(spark, serve):
     assert_rows(source.read().runs.select("run_id"), [("0-run-0",), ("0-run-1",), ("0-run-2",)])
 
 
+@pytest.mark.parametrize(
+    "run_ids",
+    [list(map(str, range(1, 20_001))), [f"{n:032x}" for n in range(1_000)] + [f"run-{n}" for n in range(500)]],
+    ids=["short numbers", "hex, then others"],
+)
+def test_no_run_of_a_large_experiment_is_lost_whatever_its_id(spark, serve, run_ids):
+    def answer(path, payload):
+        if path == "api/experiments/search":
+            return {"experiments": [{"experiment_id": "1", "name": "e"}]}
+        prefix, start = payload["filter"].partition("'")[2].rstrip("%'"), int(payload.get("page_token", 0))
+        found = [{"info": {"run_id": run_id}} for run_id in run_ids if run_id.startswith(prefix)]
+        end = start + payload["max_results"]
+        return {"runs": found[start:end], "next_page_token": str(end) if found[end:] else ""}
+
+    assert_rows(serve(answer)[0].read().runs.select("run_id"), zip(run_ids))
+
+
+def test_a_resumed_batch_sends_nothing_for_a_finished_copy(spark, serve):
+    marks = {new_run_id(BATCH, "whole"): WHOLE, new_run_id(BATCH, "bare"): WITHOUT_FILES}
+    tables = {"params": [("whole", "p", "1")], "artifacts": [("whole", "f", b"x"), ("bare", "f", None)]}
+    source = source_of(spark, "whole", "bare", **tables)
+    target, sent = serve(accepting)
+    first = migrate_store(source, target, all_experiments=True, batch=BATCH)
+    assert {(tag["run_id"], tag["value"]) for tag in sent("api/runs/set-tag")} == marks.items()
+
+    def answer(path, payload):
+        if path == "api/experiments/search":
+            return {"experiments": [{"experiment_id": "id of name", "name": "name"}]}
+        if path != "api/runs/search":
+            refuse(400)
+        key = payload["filter"].split("'")[1]
+        return {"runs": [{"info": {"run_id": key}, "data": {"tags": [{"key": FINISHED_TAG, "value": marks[key]}]}}]}
+
+    def writes():
+        return len(sent("")) - len(sent(("api/runs/search", "api/experiments/search")))
+
+    before = writes()
+    again = migrate_store(source, serve(answer)[0], all_experiments=True, batch=BATCH)
+    assert writes() == before
+    assert_rows(again.run_map("files_lost"), first.run_map("files_lost"))
+
+
 def test_a_run_is_created_filled_in_batches_and_closed(spark, serve):
     source = source_of(
         spark,
