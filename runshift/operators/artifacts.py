@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,24 +59,48 @@ def file_checksums(artifacts: DataFrame) -> DataFrame:
     return artifacts.select("run_id", "path", content_size(), content_checksum()).distinct()
 
 
-def files_of(artifacts: DataFrame, runs: DataFrame) -> DataFrame:
-    """The distinct files of `runs`, with their bytes.
+def scan_slice(artifacts: DataFrame, slices: int) -> Column:
+    """A number under `slices` for each row. It goes by the table's files where it can, so a slice reads only its own."""
+    if slices == 1:
+        return F.lit(0)
+    try:
+        key = artifacts.metadataColumn("_metadata")["file_path"]
+    except AnalysisException:
+        key = F.col("run_id")
+    return F.pmod(F.xxhash64(key), F.lit(slices))
+
+
+def files_of(artifacts: DataFrame, runs: DataFrame) -> Iterator[DataFrame]:
+    """The distinct files of `runs`, with their bytes, in one or more parts that are best written one after another.
 
     Bytes are most of a store, so a large table is first sorted out by its paths alone. The files of a wanted run
     without repeats then go straight from the scan to their consumer. Only those that a `RunFilter` cannot tell from
-    the irregular ones are shuffled, and only once. This takes a second scan, which pays only if most runs are wanted.
+    the irregular ones are shuffled. This takes a second scan, which pays only if most runs are wanted.
+
+    The table is cut into as many parts as it takes for each part's irregular runs to fit into one filter.
     """
     ids = runs.select("run_id")
     if estimated_bytes(artifacts) <= SMALL_TABLE_BYTES:
-        return _shuffled_files_of(artifacts, ids)
+        yield _shuffled_files_of(artifacts, ids)
+        return
     owners = artifacts.select("run_id").distinct()
     unwanted, [unwanted_count] = stage_and_count(owners.join(ids, "run_id", "left_anti"), F.lit(True))
     if unwanted_count > ids.count():
-        return _shuffled_files_of(artifacts, ids)
+        yield _shuffled_files_of(artifacts, ids)
+        return
     repeating = artifacts.groupBy("run_id", F.xxhash64("path")).count().where("count > 1").select("run_id").distinct()
-    irregular = RunFilter(stage(repeating.union(unwanted)))
-    regular_files = irregular.rejected(artifacts.where("run_id IS NOT NULL"))
-    return regular_files.unionByName(_shuffled_files_of(artifacts, stage(irregular.passing(ids))))
+    exceptions, [count] = stage_and_count(repeating.union(unwanted), F.lit(True))
+    doubtful = []
+    for part, own_exceptions in _filterable_parts(artifacts, exceptions, count):
+        irregular = RunFilter(own_exceptions)
+        yield irregular.rejected(part.where("run_id IS NOT NULL"))
+        wanted = stage(irregular.passing(part.select("run_id")).distinct().join(ids, "run_id", "left_semi"))
+        if not wanted.isEmpty():
+            doubtful.append(_shuffled_files_of(part, wanted))
+    if len(doubtful) > 1:
+        # The repeats of one file may lie in different parts.
+        doubtful = [reduce(DataFrame.union, map(stage, doubtful)).dropDuplicates(FILE_KEY)]
+    yield from doubtful
 
 
 def runs_with_files(runs: DataFrame, artifacts: DataFrame) -> DataFrame:
@@ -153,6 +181,24 @@ def duplicate_content(artifacts: DataFrame) -> DataFrame:
     )
 
 
+def _filterable_parts(artifacts: DataFrame, runs: DataFrame, count: int) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parts of the table, each with those of the `count` runs that it has files of, which fit into one roomy filter."""
+    slices = -(-count // RunFilter.roomy_size())
+    if slices <= 1:
+        yield artifacts, runs
+        return
+    number = scan_slice(artifacts, 2 * slices)
+    placed = artifacts.select("run_id", number.alias("slice")).distinct().join(runs, "run_id", "left_semi")
+    placed = stage(placed.sortWithinPartitions("slice"))
+    counts = dict(placed.groupBy("slice").count().collect())
+    for index in range(2 * slices):
+        # A slice of very few, large files may still have too many runs.
+        shares = counts.get(index, 0) // RunFilter.roomy_size() + 1
+        for share in range(shares):
+            is_own = F.crc32("run_id") % shares == share
+            yield artifacts.where(number == index).where(is_own), placed.where(F.col("slice") == index).where(is_own)
+
+
 def _shuffled_files_of(artifacts: DataFrame, ids: DataFrame) -> DataFrame:
     """One shuffle by run and path removes repeats and, if the runs are many, lines the bytes up with their paths."""
     if is_broadcast_size(ids):

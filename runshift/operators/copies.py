@@ -7,6 +7,8 @@ keys that spread a large run over all tasks. If a join by run must follow, adapt
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -83,16 +85,16 @@ def copy_metrics(metrics: DataFrame, copied: DataFrame, policy: Policy, batch: B
     return _under_new_ids(RunFilter(copied).members(metrics, latest_points).withColumns(anew), batch)
 
 
-def copy_artifacts(artifacts: DataFrame, copied: DataFrame, batch: Batch) -> DataFrame:
-    """The distinct files, with their bytes."""
-    return _under_new_ids(files_of(artifacts, copied), batch)
+def copy_artifacts(artifacts: DataFrame, copied: DataFrame, batch: Batch) -> Iterator[DataFrame]:
+    """The distinct files, with their bytes, in the parts of `files_of`."""
+    return (_under_new_ids(part, batch) for part in files_of(artifacts, copied))
 
 
-def file_locations(artifacts: DataFrame, assigned: DataFrame, batch: Batch) -> DataFrame:
-    """run_id, path, source_uri and target_uri of each safe file of the assigned runs. No bytes are read."""
+def file_locations(artifacts: DataFrame, assigned: DataFrame, batch: Batch, *carry: Column | str) -> DataFrame:
+    """run_id, path, source_uri, target_uri and `carry` of each safe file of the assigned runs. No bytes are read."""
     files = safe_files(artifacts).select(*FILE_KEY).distinct().join(assigned, "run_id")
     source_uri, target_uri = [join_path(root, "path") for root in ("artifact_uri", copy_artifact_uri(batch))]
-    return files.select(*FILE_KEY, source_uri.alias("source_uri"), target_uri.alias("target_uri"))
+    return files.select(*FILE_KEY, source_uri.alias("source_uri"), target_uri.alias("target_uri"), *carry)
 
 
 def _distinct(rows: DataFrame) -> DataFrame:

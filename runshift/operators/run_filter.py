@@ -41,6 +41,11 @@ class RunFilter:
         elif (count := self._ids.count()) <= MAX_WORDS * MAX_RUNS_PER_WORD:
             self._probe = _bloom_probe(self._ids, words=min(count // RUNS_PER_WORD + 1, MAX_WORDS))
 
+    @staticmethod
+    def roomy_size() -> int:
+        """The most runs for which a filter still turns nearly all others away."""
+        return MAX_WORDS * RUNS_PER_WORD
+
     def passing(self, rows: DataFrame) -> DataFrame:
         """The rows whose run may be in the set."""
         return rows.join(*self._probe, "left_semi") if self._probe else rows

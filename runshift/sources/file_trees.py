@@ -1,4 +1,4 @@
-"""Listing, reading and copying the trees of real files that runs own.
+"""Listing, reading and writing the trees of real files that runs own.
 
 Only paths are shuffled. Work is spread by file, so a run with most of the files occupies the whole cluster, and a
 file's bytes stream through one task in pieces.
@@ -7,10 +7,8 @@ file's bytes stream through one task in pieces.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -18,22 +16,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from runshift.functions.paths import is_unsafe, join_path
+from runshift.functions.paths import join_path
 from runshift.model import FILE_LISTING, LONG, SCHEMAS, TEXT, struct_of
 from runshift.operators.artifacts import FILE_KEY
 from runshift.operators.entries import union_all
-from runshift.operators.run_filter import RunFilter
-from runshift.operators.skew import salted_join
 from runshift.sources.filesystem import FILE_ERRORS, Files
 from runshift.sources.tasks import for_rows, map_rows
-from runshift.workspace import stage, stage_and_count, staging_folder, task_count
+from runshift.workspace import stage_and_count, task_count
 
 ENTRIES_PER_WALK = 1_000
 
 Connect = Callable[[], Files]
 
 _WALKED = struct_of(run_id=TEXT, root=TEXT, path=TEXT, size=LONG, error=TEXT, unvisited=BooleanType())
-_STAGED = struct_of(run_id=TEXT, path=TEXT, destination=TEXT, staged=TEXT, error=TEXT)
 
 
 def list_trees(runs: DataFrame, connect: Connect = Files, descend: Callable[[str], bool] | None = None) -> DataFrame:
@@ -92,7 +87,8 @@ def read_trees(runs: DataFrame, connect: Connect = Files) -> DataFrame:
                 content = None
             yield run_id, path, content
 
-    return map_rows(_spread(list_trees(runs, connect).select("run_id", "path", "location")), read, SCHEMAS["artifacts"])
+    listing = list_trees(runs, connect).select("run_id", "path", "location")
+    return map_rows(spread_files(listing), read, SCHEMAS["artifacts"])
 
 
 def checksum_files(listing: DataFrame, connect: Connect = Files) -> DataFrame:
@@ -111,7 +107,7 @@ def checksum_files(listing: DataFrame, connect: Connect = Files) -> DataFrame:
             else:
                 yield run_id, path, size, digest.hexdigest()
 
-    return map_rows(_spread(listing.select("run_id", "path", "location")), measure, FILE_LISTING)
+    return map_rows(spread_files(listing.select("run_id", "path", "location")), measure, FILE_LISTING)
 
 
 def write_files(pieces: DataFrame) -> None:
@@ -131,86 +127,6 @@ def write_files(pieces: DataFrame) -> None:
     for_rows(dealt.sortWithinPartitions("location"), write)
 
 
-def copy_trees(
-    files: DataFrame,
-    destinations: DataFrame,
-    staging_parent: str | None = None,
-    connect_source: Connect = Files,
-    connect_target: Connect = Files,
-) -> DataFrame:
-    """Copies each run's files under its destination, wholly or not at all.
-
-    Files are first copied into a staging folder, under names private to the task attempt. Those of runs without any
-    error are then moved into place, and the staging folder is removed with whatever is left. Only a destination that
-    fails in the midst of those moves can keep part of a tree, and its run then has an error too. A file that is already
-    in place at its full size is not copied again, so a restarted job goes on where it stopped.
-
-    Args:
-        files: A listing from `list_trees`, or an artifacts table.
-        destinations: run_id and `root` of the runs to copy.
-        staging_parent: A folder on the target's filesystem, so that files can be moved; by default shared storage.
-
-    Returns:
-        One row per file: run_id, path, destination, error, and `copied`, which is false throughout a run with an error.
-    """
-    with staging_folder(files.sparkSession, staging_parent) as staging:
-        fetch = partial(_stage_files, staging, connect_source, connect_target)
-        fetched = _with_verdicts(map_rows(_transfers(files, destinations), fetch, _STAGED))
-        attempts = _spread(fetched).select(*_STAGED.names, "copied")
-        return _with_verdicts(map_rows(attempts, partial(_publish_files, connect_target), _STAGED)).drop("staged")
-
-
-def _spread(files: DataFrame) -> DataFrame:
+def spread_files(files: DataFrame) -> DataFrame:
     """Deals files out to all tasks. Each takes its share in order, and so prepares a directory only once."""
     return files.repartition(task_count(files.sparkSession), *FILE_KEY).sortWithinPartitions(*FILE_KEY)
-
-
-def _transfers(files: DataFrame, destinations: DataFrame) -> DataFrame:
-    """run_id, path, destination, location, content, size and known error of each file to copy."""
-    if "content" in files.columns:
-        # Roots are attached to paths alone, so that the bytes need no second shuffle.
-        roots = salted_join(files.select(*FILE_KEY).distinct(), destinations, "run_id", spread_by="path")
-        transfers = RunFilter(destinations).passing(files).dropDuplicates(FILE_KEY).join(roots, FILE_KEY)
-        source = [F.lit(None).cast("string"), "content", F.octet_length("content")]
-        unreadable = F.when(F.isnull("content"), F.concat(F.lit("unreadable: "), "path"))
-    else:
-        transfers = _spread(salted_join(files, destinations, "run_id", spread_by="path"))
-        source = ["location", F.lit(None).cast("binary"), "size"]
-        unreadable = F.col("error")
-    error = F.coalesce(unreadable, F.when(is_unsafe("path"), F.concat(F.lit("unsafe: "), "path")))
-    return transfers.select("run_id", "path", join_path("root", "path"), *source, error)
-
-
-def _with_verdicts(attempts: DataFrame) -> DataFrame:
-    """Runs and stages the attempts, and adds `copied`. If any failed, that is false throughout their runs."""
-    attempts, [errors] = stage_and_count(attempts, F.isnotnull("error"))
-    if not errors:
-        return attempts.withColumn("copied", F.lit(True))
-    broken = stage(attempts.where("error IS NOT NULL").select("run_id", F.lit(False).alias("copied")).distinct())
-    return salted_join(attempts, broken, "run_id", "left", spread_by="path").fillna(True, ["copied"])
-
-
-def _stage_files(
-    staging: str, connect_source: Connect, connect_target: Connect, transfers: Iterator[tuple]
-) -> Iterator[tuple]:
-    source, target, attempt = connect_source(), connect_target(), uuid.uuid4().hex
-    for number, (run_id, path, destination, location, content, size, error) in enumerate(transfers):
-        staged = None
-        try:
-            if error is None and target.size(destination) != size:
-                staged = f"{staging}/{attempt}/{number // ENTRIES_PER_WALK}/{number}"
-                target.write(staged, [content] if location is None else source.chunks(location))
-        except FILE_ERRORS as failure:
-            error = f"transfer: {failure}"
-        yield run_id, path, destination, staged, error
-
-
-def _publish_files(connect: Connect, attempts: Iterator[tuple]) -> Iterator[tuple]:
-    target = connect()
-    for run_id, path, destination, staged, error, whole in attempts:
-        try:
-            if whole and staged:
-                target.publish(staged, destination)
-        except FILE_ERRORS as failure:
-            error = f"unwritable: {failure}"
-        yield run_id, path, destination, staged, error

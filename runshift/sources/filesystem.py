@@ -29,6 +29,7 @@ class Files:
     def __init__(self):
         self._connections: dict[tuple[str, str], tuple[fs.FileSystem, str]] = {}
         self._last_directory: tuple[fs.FileSystem, str] | None = None
+        self._last_checked: tuple[fs.FileSystem, str] | None = None
 
     def children(self, location: str) -> Iterator[tuple[str, int | None]]:
         """Name and size of each entry of a directory; a subdirectory has no size. A missing directory is empty."""
@@ -41,6 +42,19 @@ class Files:
         filesystem, path = self._resolve(location)
         return filesystem.get_file_info(path).size
 
+    def check_room(self, location: str) -> None:
+        """Raises if a directory has the place of a file, or a file that of one of its directories. Writes nothing."""
+        filesystem, path = self._resolve(location)
+        if filesystem.get_file_info(path).type == fs.FileType.Directory:
+            raise IsADirectoryError(f"{location} is a directory")
+        parent = directory = posixpath.dirname(path)
+        if (filesystem, directory) != self._last_checked:
+            while (kind := filesystem.get_file_info(parent).type) == fs.FileType.NotFound and parent.strip("/"):
+                parent = posixpath.dirname(parent)
+            if kind == fs.FileType.File:
+                raise NotADirectoryError(f"{parent} is a file")
+            self._last_checked = (filesystem, directory)
+
     def read(self, location: str, offset: int, length: int) -> bytes:
         """Up to `length` bytes from `offset`."""
         filesystem, path = self._resolve(location)

@@ -83,6 +83,10 @@ class ServedFiles(Files):
     def size(self, location: str) -> int | None:
         return super().size(location) if self._served_path(location) is None else None
 
+    def check_room(self, location: str) -> None:
+        if self._served_path(location) is None:
+            super().check_room(location)
+
     def chunks(self, location: str) -> Iterator[bytes]:
         if (path := self._served_path(location)) is None:
             yield from super().chunks(location)

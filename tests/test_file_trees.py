@@ -8,10 +8,11 @@ from pyspark import TaskContext
 from runshift import STRICT, TOLERANT, Batch, migrate_store
 from runshift.model import RUN_FAULTS
 from runshift.plans.transfer import transfer_trees
-from runshift.sources import file_trees, filesystem
-from runshift.sources.file_trees import copy_trees, list_trees
+from runshift.sources import file_trees, filesystem, tree_copy
+from runshift.sources.file_trees import list_trees
 from runshift.sources.filesystem import Files
 from runshift.sources.folder import FolderStore
+from runshift.sources.tree_copy import copy_trees
 from tests.support import assert_rows, at, files_under, frame, new_run_id, tables_of, write_tree
 
 # Spark's own file sources would skip or misread most of these.
@@ -76,10 +77,62 @@ def test_a_restart_skips_whole_files_and_repairs_short_ones(spark, tmp_path):
     write_tree(tmp_path, {"old/r/whole": b"1234", "old/r/short": b"1234", "new/r/whole": b"1234", "new/r/short": b"12"})
     before = (tmp_path / "new/r/whole").stat()
     copy_trees(list_trees(runs_in(spark, tmp_path / "old", "r")), runs_in(spark, tmp_path / "new", "r", column="root"))
-    assert (tmp_path / "new/r/whole").stat() == before
+    after = (tmp_path / "new/r/whole").stat()
+    assert (after.st_ino, after.st_mtime_ns, after.st_ctime_ns) == (before.st_ino, before.st_mtime_ns, before.st_ctime_ns)
     assert files_under(tmp_path / "new") == files_under(tmp_path / "old")
 
 
+@pytest.fixture(params=["real files", "table"])
+def given(request, spark, tmp_path):
+    """Turns a mapping of `RUN/PATH` to bytes into either kind of input."""
+
+    def make(files):
+        if request.param == "table":
+            rows = [(*location.split("/", 1), content) for location, content in files.items()]
+            return tables_of(spark, artifacts=rows * 2).artifacts
+        write_tree(tmp_path / "old", files)
+        return list_trees(runs_in(spark, tmp_path / "old", *{location.split("/")[0] for location in files}))
+
+    return make
+
+
+def test_a_wrong_file_of_the_right_size_is_replaced(spark, tmp_path, given):
+    write_tree(tmp_path / "new", {"r/wrong": b"4321", "r/right": b"1234"})
+    files = {"r/wrong": b"1234", "r/right": b"1234"}
+    copied = copy_trees(given(files), runs_in(spark, tmp_path / "new", "r", column="root"))
+    assert_rows(copied.select("path", "published", "copied"), [("wrong", True, True), ("right", False, True)])
+    assert files_under(tmp_path / "new") == files
+
+
+@pytest.mark.parametrize("obstacle", ["r/d", "r/d/x/inner"])
+def test_one_blocked_file_keeps_every_file_of_its_run_away(spark, tmp_path, given, obstacle):
+    write_tree(tmp_path / "new", {obstacle: b"in the way"})
+    copied = copy_trees(given({"r/a": b"1", "r/d/x": b"2"}), runs_in(spark, tmp_path / "new", "r", column="root"))
+    assert_rows(copied.selectExpr("path", "left(error, 10)", "copied"), [("a", None, False), ("d/x", "unwritable", False)])
+    assert files_under(tmp_path / "new") == {obstacle: b"in the way"}
+
+
+def test_staging_holds_one_bundle_and_a_stopped_copy_keeps_the_finished_ones(spark, tmp_path, given, monkeypatch):
+    monkeypatch.setattr(tree_copy, "BUNDLE_BYTES", 450)
+    files, staged, publish = {f"r{number}/f": bytes(100) for number in range(12)}, [], tree_copy._publish
+
+    def stopping(*arguments):
+        staged.append(len(list((tmp_path / "staging").iterdir())))
+        if len(staged) == 2:
+            raise InterruptedError
+        return publish(*arguments)
+
+    monkeypatch.setattr(tree_copy, "_publish", stopping)
+    destinations = runs_in(spark, tmp_path / "new", *[f"r{number}" for number in range(12)], column="root")
+    with pytest.raises(InterruptedError):
+        copy_trees(given(files), destinations, str(tmp_path / "staging"))
+    arrived = len(files_under(tmp_path / "new"))
+    assert 0 < arrived <= 7
+    copied = copy_trees(given(files), destinations, str(tmp_path / "staging"))
+    assert copied.where("copied").count() == 12 and copied.where("published").count() == 12 - arrived
+    assert files_under(tmp_path / "new") == files and set(staged) == {1} and not files_under(tmp_path / "staging")
+
+
 def test_tasks_that_are_lost_halfway_leave_no_trace(spark, tmp_path):
     class Dying(Files):
         def write(self, location, chunks):
@@ -126,7 +179,8 @@ def test_storage_that_cannot_be_reached_is_a_file_fault(spark, tmp_path, policy,
 
 
 def test_a_transfer_accounts_for_every_file(spark, tmp_path):
-    run_ids = ["fine", "bad", "faulted"]
+    run_ids = ["fine", "bad", "faulted", "blocked"]
+    (tmp_path / "new/blocked/a").mkdir(parents=True)
     write_tree(tmp_path / "old", {f"{run_id}/a": b"abc" for run_id in run_ids})
     destinations = runs_in(spark, tmp_path / "new", *run_ids, column="destination")
     problems = [("bad", "/x", "unsafe"), ("ghost", "y", "unreadable")]
@@ -139,6 +193,7 @@ def test_a_transfer_accounts_for_every_file(spark, tmp_path):
             ("bad", "/x", "unsafe", None, None),
             ("bad", "a", "skipped", None, None),
             ("faulted", "a", "skipped", None, None),
+            ("blocked", "a", "unwritable", None, None),
         ],
     )
     assert files_under(tmp_path / "new") == {"fine/a": b"abc"}

@@ -57,7 +57,8 @@ def test_best_runs_are_limited_before_the_shuffle(dump):
 
 
 def test_file_bytes_are_shuffled_once(dump, capsys):
-    copies.copy_artifacts(dump.source.artifacts, stage(copied_runs(dump)), CUTOVER).explain("formatted")
+    [files] = copies.copy_artifacts(dump.source.artifacts, stage(copied_runs(dump)), CUTOVER)
+    files.explain("formatted")
     assert len(re.findall(r"\) Exchange\nInput .*(?:content|first)#", capsys.readouterr().out)) == 1
 
 

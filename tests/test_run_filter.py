@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runshift.operators import artifacts, run_filter
-from runshift.operators.entries import latest_points
+from runshift.operators.entries import latest_points, union_all
 from runshift.operators.run_filter import RunFilter
 from runshift.session import session_settings
 from runshift.sources.dump import Dump
@@ -66,14 +66,29 @@ def test_files_that_go_around_the_shuffle_are_the_same_files(spark, odd_dump, ea
     source = Dump(spark, odd_dump).source
     files = source.artifacts.union(tables_of(spark, artifacts=[(None, "ownerless", b"x")]).artifacts)
     runs = source.runs.where(wanted)
-    assert_rows(artifacts.files_of(files, runs), files.join(runs, "run_id", "left_semi").distinct())
+    assert_rows(union_all(list(artifacts.files_of(files, runs))), files.join(runs, "run_id", "left_semi").distinct())
 
 
 def test_bytes_without_repeats_are_read_once_and_never_shuffled(spark, odd_dump, monkeypatch):
     monkeypatch.setattr(artifacts, "SMALL_TABLE_BYTES", 0)
     source = Dump(spark, odd_dump).source
-    files = artifacts.files_of(stage(source.artifacts.distinct()), source.runs.where("status != 'KILLED'"))
+    [files] = artifacts.files_of(stage(source.artifacts.distinct()), source.runs.where("status != 'KILLED'"))
     assert files.collect()
     final_plan = plan_of(files).partition("== Initial Plan ==")[0]
     assert final_plan.count("content:binary") == 1
     assert "hashpartitioning" not in final_plan
+
+
+@pytest.mark.parametrize("parquet_files", [1, 12])
+def test_more_irregular_runs_than_a_filter_holds_still_leave_the_other_bytes_unshuffled(spark, monkeypatch, parquet_files):
+    monkeypatch.setattr(artifacts, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(run_filter, "MAX_WORDS", 16)
+    monkeypatch.setattr(run_filter, "MAX_RUNS_PER_WORD", 6)
+    rows = runs_between(spark, 0, 2_000).selectExpr("run_id", "'w' AS path", "CAST(run_id AS binary) AS content")
+    files = stage(rows.union(rows.where("run_id LIKE '%00'")).repartition(parquet_files))
+    runs = stage(runs_between(spark, 100, 2_000))
+    with session_settings(spark, NO_BROADCASTS):
+        *regular, doubtful = artifacts.files_of(files, runs)
+        assert_rows(union_all([*regular, doubtful]), files.join(runs, "run_id", "left_semi").distinct())
+        assert doubtful.count() < 100
+        assert not any("hashpartitioning(run_id" in plan_of(part) for part in regular)
