@@ -48,7 +48,7 @@ def quarantine_run_documents(spark: SparkSession, data_dir: str, *, output_dir:
         delivery_id, reason ('empty', 'malformed', 'no_run_id' or 'unknown_experiment') and the unchanged body.
     """
     dump = Dump(spark, data_dir)
-    classified = classify_deliveries(dump.deliveries, dump.source.experiments)
+    classified = classify_deliveries(dump.deliveries, dump.source.experiments, dump.source.runs)
     return intake.quarantine_deliveries(classified, output_folder(spark, output_dir))
 
 
@@ -62,7 +62,8 @@ def import_run_documents(spark: SparkSession, data_dir: str, *, output_dir: str
         params and metrics.
     """
     dump = Dump(spark, data_dir)
-    tables, loaded = intake.import_documents(dump.deliveries, dump.source.experiments, output_folder(spark, output_dir))
+    folder = output_folder(spark, output_dir)
+    tables, loaded = intake.import_documents(dump.deliveries, dump.source.experiments, folder, dump.source.runs)
     runs = loaded.join(tables.runs.select("run_id", "experiment_id", "status", "start_time", "end_time"), "run_id")
     return with_counts(runs, count_rows(tags=tables.tags, params=tables.params, metrics=tables.metrics))
 

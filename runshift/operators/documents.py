@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runshift.functions.documents import is_blank, is_well_formed, parse_document, render_document
+from runshift.functions.long_documents import or_long_document
 from runshift.model import ENTRY_KINDS, RUN_COLUMNS, Tables
 from runshift.operators.entries import nest_runs
 from runshift.operators.skew import evenly_salted_join
+from runshift.workspace import stage
 
 SNAPSHOT_COLUMNS = [*RUN_COLUMNS, *ENTRY_KINDS, "exported_at", "delivery_id"]
 
@@ -24,16 +26,25 @@ def nested_run_columns(document: Column) -> list[Column]:
     return info + [F.map_entries(document["data"][name]).alias(name) for name in ENTRY_KINDS]
 
 
-def classify_deliveries(deliveries: DataFrame, experiments: DataFrame) -> DataFrame:
+def with_document(rows: DataFrame, body: Column) -> DataFrame:
+    """Adds the `document` in each row's body, of any length; null if the body is not well formed."""
+    # Filters and projections are not pushed through a generator, so each body is checked and parsed once.
+    once = F.inline(F.array(F.struct(F.when(is_well_formed(body), parse_document(body)).alias("document"))))
+    return rows.select("*", once).withColumn("document", or_long_document(F.col("document"), body))
+
+
+def classify_deliveries(deliveries: DataFrame, experiments: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Each delivery, batch or streaming, as a nested run with a `reason` if it is invalid.
 
     The reason is the first that applies of 'empty', 'malformed', 'no_run_id' and 'unknown_experiment'. Only invalid
     deliveries keep their `body`.
+
+    Args:
+        runs: The runs that are known so far. Deliveries cannot be counted before they have arrived and been parsed, so
+            an experiment's are spread over tasks in proportion to its runs.
     """
     body = F.col("body")
-    # Filters and projections are not pushed through a generator, so each body is checked and parsed once.
-    once = F.inline(F.array(F.struct(F.when(is_well_formed(body), parse_document(body)).alias("document"))))
-    parsed = deliveries.select("*", once).select("*", *nested_run_columns(F.col("document")))
+    parsed = with_document(deliveries, body).select("*", *nested_run_columns(F.col("document")))
     defect = (
         F.when(is_blank(body), "empty")
         .when(F.isnull("document"), "malformed")
@@ -41,7 +52,10 @@ def classify_deliveries(deliveries: DataFrame, experiments: DataFrame) -> DataFr
     )
     known = experiments.select("experiment_id", F.lit(True).alias("known"))
     checked = parsed.select(*SNAPSHOT_COLUMNS, body, defect.alias("defect"))
-    matched = evenly_salted_join(checked, known, "experiment_id", "left", spread_by="delivery_id")
+    counts = None if runs is None else runs.groupBy("experiment_id").count()
+    if counts is not None and deliveries.isStreaming:
+        counts = stage(counts)
+    matched = evenly_salted_join(checked, known, "experiment_id", "left", spread_by="delivery_id", counts=counts)
     reason = F.coalesce("defect", F.when(F.isnull("known"), "unknown_experiment"))
     return matched.select(*SNAPSHOT_COLUMNS, reason.alias("reason"), F.when(reason.isNotNull(), body).alias("body"))
 

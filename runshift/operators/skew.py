@@ -30,6 +30,7 @@ def salted_join(
     *,
     spread_by: Column | str,
     counts: DataFrame | None = None,
+    min_salts: int = 1,
 ) -> DataFrame:
     """An inner, left, semi or anti equi-join that spreads the frequent keys of `rows` over many tasks.
 
@@ -40,6 +41,7 @@ def salted_join(
     Args:
         spread_by: A column of `rows` that varies within a key. Salts are its hash, so retried tasks agree on them.
         counts: The keys with their `count` of rows, if known; rare keys may be missing. It saves a pass over `rows`.
+        min_salts: How many salts even a rare key gets.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_broadcast_size(lookup):
@@ -51,7 +53,7 @@ def salted_join(
         .orderBy(F.desc("_salts"), *keys)
         .limit(MAX_SALTED_KEYS)
     )
-    salts = F.coalesce("_salts", F.lit(1))
+    salts = F.greatest("_salts", F.lit(min_salts))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         return side.join(frequent, keys, "left").withColumn("_salt", salt).drop("_salts")
@@ -63,16 +65,15 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def evenly_salted_join(rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner", *, spread_by: str) -> DataFrame:
-    """Like `salted_join`, with the same number of salts for every key.
+def evenly_salted_join(
+    rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner", *, spread_by: str, counts: DataFrame | None = None
+) -> DataFrame:
+    """A `salted_join` for `rows` that cannot be counted first, such as a stream, or cost too much to compute twice.
 
-    For `rows` that cannot be counted first, such as a stream, or that cost too much to compute twice.
+    Every key gets `EVEN_SALTS`, and more in proportion to the `counts` that are expected of it.
     """
-    if is_broadcast_size(lookup):
-        return rows.join(lookup, on, how)
-    left = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(EVEN_SALTS)))
-    right = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(EVEN_SALTS - 1))))
-    return left.join(right, [on, "_salt"], how).drop("_salt")
+    expected = lookup.limit(0).groupBy(on).count() if counts is None else counts
+    return salted_join(rows, lookup, on, how, spread_by=spread_by, counts=expected, min_salts=EVEN_SALTS)
 
 
 def with_running_total(

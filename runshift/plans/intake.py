@@ -18,9 +18,11 @@ def quarantine_deliveries(classified: DataFrame, output_dir: str) -> DataFrame:
     return write_table(rejected_deliveries(classified), f"{output_dir}/quarantine")
 
 
-def load_snapshots(deliveries: DataFrame, experiments: DataFrame, output_dir: str) -> DataFrame:
+def load_snapshots(
+    deliveries: DataFrame, experiments: DataFrame, output_dir: str, runs: DataFrame | None = None
+) -> DataFrame:
     """The newest valid snapshot of each run, as a nested run. Invalid deliveries go to quarantine."""
-    classified = stage(classify_deliveries(deliveries, experiments))
+    classified = stage(classify_deliveries(deliveries, experiments, runs))
     snapshots, _ = concurrently(
         deliveries.sparkSession,
         lambda: stage(newest_snapshots(valid_snapshots(classified))),
@@ -29,13 +31,15 @@ def load_snapshots(deliveries: DataFrame, experiments: DataFrame, output_dir: st
     return snapshots
 
 
-def import_documents(deliveries: DataFrame, experiments: DataFrame, output_dir: str) -> tuple[Tables, DataFrame]:
+def import_documents(
+    deliveries: DataFrame, experiments: DataFrame, output_dir: str, runs: DataFrame | None = None
+) -> tuple[Tables, DataFrame]:
     """Makes `output_dir` a folder store that holds the newest valid snapshot of each delivered run.
 
     Returns:
         The store's tables, and run_id and delivery_id of each snapshot that was loaded.
     """
-    spark, snapshots = deliveries.sparkSession, load_snapshots(deliveries, experiments, output_dir)
+    spark, snapshots = deliveries.sparkSession, load_snapshots(deliveries, experiments, output_dir, runs)
     stored = write_tables(spark, {"experiments": experiments, **flatten_runs(snapshots)}, output_dir)
     return Tables.of(spark, **stored), snapshots.select("run_id", "delivery_id")
 
@@ -48,7 +52,7 @@ def merge_documents(source: Tables, deliveries: DataFrame, output_dir: str) -> t
     Returns:
         The merged store's tables, and run_id and `change` ('inserted' or 'replaced') of each delivered run.
     """
-    snapshots = load_snapshots(deliveries, source.experiments, output_dir)
+    snapshots = load_snapshots(deliveries, source.experiments, output_dir, source.runs)
     delivered, flat = snapshots.select("run_id"), flatten_runs(snapshots)
     replaced = RunFilter(delivered)
     merged = {name: replaced.others(source[name]).unionByName(flat[name]) for name in ("runs", "tags", "params")}

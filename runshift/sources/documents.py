@@ -7,9 +7,9 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runshift.functions.documents import is_blank, is_well_formed, parse_document
+from runshift.functions.documents import is_blank
 from runshift.model import SCHEMAS, TEXT, Tables, empty_table, struct_of
-from runshift.operators.documents import nested_run_columns, run_documents
+from runshift.operators.documents import nested_run_columns, run_documents, with_document
 from runshift.operators.entries import flatten_runs
 from runshift.sources.base import Store, StoreError
 from runshift.sources.file_trees import read_trees
@@ -65,11 +65,10 @@ class DocumentStore(Store):
         return self.spark.read.schema(schema).json(folder, mode="FAILFAST")
 
     def _nested_runs(self) -> DataFrame:
-        line = F.col("document")
+        line = F.col("line")
         damaged = F.raise_error(F.concat(F.lit(f"Damaged document in {self}: "), line))
-        parsed = F.when(is_well_formed(line), parse_document(line)).otherwise(damaged)
-        documents = self.read_documents().where(~is_blank(line)).select(parsed.alias("parsed"))
-        return documents.select(*nested_run_columns(F.col("parsed")))
+        documents = with_document(self.read_documents().toDF("line").where(~is_blank(line)), line)
+        return documents.select(*nested_run_columns(F.coalesce("document", damaged)))
 
     def __str__(self) -> str:
         return f"the document store {self.path}"

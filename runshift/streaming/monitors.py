@@ -174,21 +174,29 @@ class UnfinishedRuns(StreamJob):
     """From a stream of delivered documents: the runs whose newest snapshot is 'RUNNING'.
 
     One is `stalled` if it has been silent for more than `patience`, measured from the newest snapshot of any run.
+    The `runs` that are known so far tell over how many tasks to spread the deliveries of a large experiment.
     """
 
     inputs = (DELIVERIES,)
 
     def __init__(
-        self, spark: SparkSession, folder: str, experiments: DataFrame, patience: timedelta = timedelta(hours=24)
+        self,
+        spark: SparkSession,
+        folder: str,
+        experiments: DataFrame,
+        patience: timedelta = timedelta(hours=24),
+        runs: DataFrame | None = None,
     ):
         schema = struct_of(run_id=TEXT, experiment_id=TEXT, status=TEXT, snapshots=LONG, last_seen=TIMESTAMP)
         super().__init__(spark, folder, schema, last_per("run_id"))
         self._experiments = experiments
         self._patience = patience
+        self._runs = runs
 
     def changes(self, deliveries: DataFrame) -> DataFrame:
         state = ["exported_at", "delivery_id", "experiment_id", "status"]
-        snapshots = valid_snapshots(classify_deliveries(deliveries, self._experiments)).select("run_id", *state)
+        classified = classify_deliveries(deliveries, self._experiments, self._runs)
+        snapshots = valid_snapshots(classified).select("run_id", *state)
         return (
             with_first_sightings(snapshots, "run_id", "exported_at")
             .groupBy("run_id")

@@ -44,6 +44,7 @@ class RunReplication(StreamJob):
         target_experiments: Those that the target starts with. Missing ones are created, once, by name.
         batch: Gives the new ids. It must be the same after a restart.
         policy: What copies keep; by default both times and the lifecycle stage, but not the store tags.
+        source_runs: The runs that are known so far, by which the deliveries of a large experiment are spread.
     """
 
     inputs = (DELIVERIES,)
@@ -57,6 +58,7 @@ class RunReplication(StreamJob):
         target_experiments: DataFrame,
         batch: Batch,
         policy: Policy = FULL_HISTORY,
+        source_runs: DataFrame | None = None,
     ):
         def extended(name: str, **fields) -> StructType:
             return StructType(SCHEMAS[name].fields + struct_of(**fields).fields)
@@ -64,6 +66,7 @@ class RunReplication(StreamJob):
         runs = extended("runs", source_run_id=TEXT, exported_at=TIMESTAMP, delivery_id=LONG)
         super().__init__(spark, folder, runs, last_per("run_id", by=documents.version()))
         self._source_experiments = source_experiments
+        self._source_runs = source_runs
         self._first_experiments = target_experiments
         self._batch = batch
         self._policy = policy
@@ -76,7 +79,7 @@ class RunReplication(StreamJob):
         self.quarantine = UpsertTable(spark, f"{folder}/quarantine", rejected, last_per("delivery_id"))
 
     def changes(self, deliveries: DataFrame) -> DataFrame:
-        return documents.classify_deliveries(deliveries, self._source_experiments)
+        return documents.classify_deliveries(deliveries, self._source_experiments, self._source_runs)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         classified = stage(rows)
