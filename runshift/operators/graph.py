@@ -1,14 +1,14 @@
 """Graph algorithms as repeated joins, over `edges` that lead from `node` to `next`.
 
 None has a depth limit. Each skips ahead along chains, so a chain takes a number of passes that is logarithmic in its
-length, and each stores its state after every pass, so a lost executor repeats one pass at most.
+length, and each stores its state after every pass, so a lost executor repeats one pass at most, and frees the last.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from runshift.operators.skew import salted_join
@@ -16,6 +16,8 @@ from runshift.workspace import concurrently, release, stage_and_count
 
 # Shortcuts stop doubling at this length, which they would never do on a cycle. Longer paths take several.
 MAX_SHORTCUT = 1 << 24
+# A path skips over a node only while that has at most this many open edges, which bounds how far rows multiply.
+MAX_FORKS = 8
 # A search sends up to this many newly reached nodes to the edges, rather than shuffle all edges to meet them.
 SMALL_FRONTIER = 100_000
 
@@ -25,19 +27,21 @@ def longest_paths(edges: DataFrame) -> DataFrame:
 
     Both are null for a node that lies on a cycle or leads to one.
 
-    This is rake and compress (Miller and Reif, 1985). An edge is closed once its far node has no open edge, and moves
-    on once all open edges of that node agree on where they lead. There is always one row per edge. A pass that closes
-    nothing proves that every open edge leads to a cycle.
+    This is rake and compress (Miller and Reif, 1985). In each pass, an open edge takes over all paths of its far node,
+    unless that has more than `MAX_FORKS` open edges, and so doubles its length. An edge to a node without any is closed.
+    A pass in which no edge closes, or no node has closed its last, proves that every open edge leads to a cycle.
     """
-    no_path = F.lit(None).cast("struct<length: int, end: string>")
-    state = edges.select("node", "next", F.lit(1).alias("length"), no_path.alias("longest"))
-    closed = still_open = True
-    while closed and still_open:
-        done = state.where("next IS NULL").withColumn("closed", F.lit(False))
-        advanced = _advance(state.where("next IS NOT NULL"), _node_summaries(state))
-        state, [closed, still_open] = stage_and_count(advanced.unionByName(done), F.col("closed"), F.isnotnull("next"))
-    longest = F.when(F.isnull("onward"), F.col("beyond"))
-    return _node_summaries(state).select("node", longest["length"].alias("length"), longest["end"].alias("end"))
+    paths = edges.select("node", "next", F.lit(1).alias("length"), F.lit(None).cast("string").alias("end"))
+    stored, finished_before = [], -1
+    while True:
+        counted = [F.isnotnull("next"), F.col("closed"), F.col("finished")]
+        paths, [still_open, closed, finished] = stage_and_count(_advance(paths), *counted)
+        release(*stored)
+        if not (still_open and closed and finished > finished_before):
+            break
+        stored, finished_before = [paths], finished
+    longest = F.when(F.count("next") == 0, F.max(F.struct("length", "end"))).alias("longest")
+    return paths.groupBy("node").agg(longest).select("node", "longest.*")
 
 
 def nearest_seeds(edges: DataFrame, seeds: DataFrame, *, backwards: bool = False) -> DataFrame:
@@ -52,18 +56,21 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, *, backwards: bool = False
     links = edges.select("node", "next", F.lit(1).alias("length"))
     jumps = edges.groupBy("node").agg(F.min(F.struct("rank", "next"))["next"].alias("next"), F.lit(1).alias("length"))
     labels = seeds.select("node", F.lit(0).alias("hops"), F.col("node").alias("seed"), F.lit(True).alias("changed"))
-    frontier, changed, more_jumps = labels, True, True
+    start_labels, frontier, changed, more_jumps = labels, labels, True, True
     while changed:
         offers = links.join(frontier.withColumnRenamed("node", start), start).select(
             F.col(finish).alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "seed"
         )
         relax = partial(stage_and_count, _accept_offers(labels, offers), F.col("changed"))
+        before = labels
         if more_jumps:
             double = partial(stage_and_count, _doubled(jumps), F.lit(True))
             (labels, [changed]), (jumps, [more_jumps]) = concurrently(edges.sparkSession, relax, double)
             links = links.unionByName(jumps)
         else:
             labels, [changed] = relax()
+        if before is not start_labels:
+            release(before)
         frontier = labels.where("changed")
         if changed <= SMALL_FRONTIER:
             frontier = F.broadcast(frontier)
@@ -85,28 +92,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 
-def _node_summaries(state: DataFrame) -> DataFrame:
-    """Per node: its longest closed path, its longest open edge, and whether its open edges lead to different nodes."""
-    return state.groupBy("node").agg(
-        F.max("longest").alias("beyond"),
-        F.max(F.when(F.isnotnull("next"), F.struct("next", "length"))).alias("onward"),
-        (F.min("next") != F.max("next")).alias("forks"),
-    )
+def _advance(paths: DataFrame) -> DataFrame:
+    """A node has a row for each open edge, and one without a `next` for its longest closed path, which has an `end`."""
+    place = F.row_number().over(Window.partitionBy("node").orderBy("next"))
+    onward = F.collect_list(F.struct("next", "length", "end")).alias("onward")
+    nodes = paths.withColumn("place", place).where(F.col("place") <= MAX_FORKS + 2).groupBy("node")
+    nodes = nodes.agg(onward, F.count("next").alias("forks"))
 
+    def path(next_node: Column, end: Column) -> Column:
+        return F.struct(next_node.alias("next"), F.lit(0).alias("length"), end.alias("end"))
 
-def _advance(open_edges: DataFrame, summaries: DataFrame) -> DataFrame:
-    met = salted_join(open_edges, summaries.withColumnRenamed("node", "next"), "next", "left", spread_by="node")
-    at_end = F.isnull("beyond") & F.isnull("onward")
-    beyond = F.when(at_end, F.struct(F.lit(0).alias("length"), F.col("next").alias("end"))).otherwise(F.col("beyond"))
+    here, nowhere = F.col("next"), F.lit(None).cast("string")
+    own_closed = F.filter("onward", lambda step: step["next"].isNull())
+    steps = (
+        F.when(F.isnull("forks"), F.array(path(nowhere, here)))
+        .when(F.col("forks") > MAX_FORKS, F.array_append(own_closed, path(here, nowhere)))
+        .otherwise(F.col("onward"))
+    )
+    open_edges = paths.where("next IS NOT NULL").select("node", "next", F.col("length").alias("so_far"))
+    met = salted_join(open_edges, nodes.withColumnRenamed("node", "next"), "next", "left", spread_by="node")
     # Lengths double without end around a cycle, where they mean nothing, so overflow is allowed to give null.
-    through = F.struct(F.try_add("length", beyond["length"]).alias("length"), beyond["end"].alias("end"))
-    next_node = F.when(F.col("forks"), F.col("next")).otherwise(F.col("onward.next"))
-    return met.select(
-        "node",
-        next_node.alias("next"),
-        F.when(F.col("forks"), F.col("length")).otherwise(F.try_add("length", "onward.length")).alias("length"),
-        F.greatest("longest", F.when(beyond.isNotNull(), through)).alias("longest"),
-        next_node.isNull().alias("closed"),
+    extended = met.select("node", "so_far", (F.coalesce("forks", F.lit(0)) == 0).alias("closed"), F.inline(steps))
+    extended = extended.withColumns({"length": F.try_add("so_far", "length"), "finished": F.lit(False)}).drop("so_far")
+    flags = [F.lit(False).alias("closed"), (F.col("forks") == 0).alias("finished")]
+    return (
+        extended.unionByName(nodes.select("node", *flags, F.inline(own_closed)))
+        .groupBy("node", "next")
+        .agg(F.max(F.struct("length", "end")).alias("best"), *[F.max(name).alias(name) for name in ("closed", "finished")])
+        .select("node", "next", "best.*", "closed", "finished")
     )
 
 

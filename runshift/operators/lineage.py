@@ -15,14 +15,14 @@ from runshift.operators.entries import tag_values
 from runshift.operators.inventory import totals_per_experiment
 from runshift.operators.skew import salted_join
 from runshift.policy import PARENT_TAG
+from runshift.sizes import is_broadcast_size
 from runshift.workspace import stage
 
 
 def parent_links(tables: Tables, parent_tag: str = PARENT_TAG) -> DataFrame:
     """run_id and parent_id of each non-empty parent tag, and whether that parent is `known` to the store."""
-    named = tag_values(tables.tags, parent_tag, "parent_id").where("parent_id != ''")
     runs = tables.runs.select(F.col("run_id").alias("parent_id"), F.lit(True).alias("known"))
-    return salted_join(named, runs, "parent_id", "left", spread_by="run_id").fillna(False, ["known"])
+    return _with_parents(tables.tags, parent_tag, runs).fillna(False, ["known"])
 
 
 def dependencies(tables: Tables, parent_tag: str = PARENT_TAG) -> DataFrame:
@@ -115,13 +115,22 @@ def move_groups(tables: Tables, parent_tag: str = PARENT_TAG) -> DataFrame:
 def with_parent_link(run_map: DataFrame, tables: Tables, parent_tag: str = PARENT_TAG) -> DataFrame:
     """Adds each copy's source_parent_id and what became of that `link`: none, self, unknown, not_copied or kept."""
     copied = run_map.select(F.col("source_run_id").alias("parent_id"), F.lit(True).alias("copied"))
-    links = salted_join(parent_links(tables, parent_tag), copied, "parent_id", "left", spread_by="run_id")
+    runs = tables.runs.select(F.col("run_id").alias("parent_id"), F.lit(True).alias("known"))
+    links = _with_parents(tables.tags, parent_tag, runs.join(copied, "parent_id", "left"))
     link = (
         F.when(F.isnull("parent_id"), "none")
         .when(F.col("parent_id") == F.col("source_run_id"), "self")
-        .when(~F.col("known"), "unknown")
+        .when(F.isnull("known"), "unknown")
         .when(F.isnull("copied"), "not_copied")
         .otherwise("kept")
     )
     joined = run_map.join(links.withColumnRenamed("run_id", "source_run_id"), "source_run_id", "left")
     return joined.select(*run_map.columns, F.col("parent_id").alias("source_parent_id"), link.alias("link"))
+
+
+def _with_parents(tags: DataFrame, parent_tag: str, parents: DataFrame) -> DataFrame:
+    """Each non-empty parent tag with what is known of its parent. The tags are scanned once."""
+    named = tag_values(tags, parent_tag, "parent_id").where("parent_id != ''")
+    if not is_broadcast_size(parents):
+        named = stage(named)
+    return salted_join(named, parents, "parent_id", "left", spread_by="run_id")

@@ -22,16 +22,18 @@ MERGE_GROUPS = 256
 def key_profile(tags: DataFrame, params: DataFrame) -> DataFrame:
     """Per tag and param key, the estimated numbers of runs and non-null values, and the exact longest value."""
 
-    def approx_distinct(name: str) -> Column:
+    def sketch(name: str) -> Column:
         # The sketch ignores empty text, so it is fed hashes.
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
+        return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS).alias(name)
 
     entries = tags.withColumn("kind", F.lit("tag")).unionByName(params.withColumn("kind", F.lit("param")))
-    return entries.groupBy("kind", "key").agg(
-        approx_distinct("run_id").alias("approx_runs"),
-        approx_distinct("value").alias("approx_values"),
-        F.max(F.length("value")).alias("longest_value"),
+    sketches = entries.groupBy("kind", "key", _merge_group()).agg(
+        sketch("run_id"), sketch("value"), F.max(F.length("value")).alias("longest_value")
+    )
+    return sketches.groupBy("kind", "key").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("run_id")).alias("approx_runs"),
+        F.hll_sketch_estimate(F.hll_union_agg("value")).alias("approx_values"),
+        F.max("longest_value").alias("longest_value"),
     )
 
 
@@ -52,7 +54,7 @@ def heavy_runs(metrics: DataFrame, share: float) -> DataFrame:
     A frequent-items sketch of 10 / share counters errs by less than share / 2 of the rows, and only upwards.
     """
     counters, most = F.lit(math.ceil(10 / share)), F.lit(math.ceil(2 / share))
-    sketches = metrics.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("group")).agg(
+    sketches = metrics.groupBy(_merge_group()).agg(
         F.call_function("approx_top_k_accumulate", F.col("run_id"), counters).alias("sketch"),
         F.count("*").alias("points"),
     )
@@ -67,7 +69,8 @@ def heavy_runs(metrics: DataFrame, share: float) -> DataFrame:
 def store_summary(experiments: DataFrame, runs: DataFrame) -> DataFrame:
     """One row with a `sketch` of a store's run signatures: experiment name and start time, which copies keep."""
     signed = with_experiment_name(runs.where("start_time IS NOT NULL"), experiments)
-    return signed.agg(F.theta_sketch_agg(F.xxhash64("experiment_name", "start_time"), SKETCH_BITS).alias("sketch"))
+    sketch = F.theta_sketch_agg(F.xxhash64("experiment_name", "start_time"), SKETCH_BITS).alias("sketch")
+    return signed.groupBy(_merge_group()).agg(sketch).agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
 
 
 def store_overlap(source_summary: DataFrame, target_summary: DataFrame) -> DataFrame:
@@ -79,3 +82,7 @@ def store_overlap(source_summary: DataFrame, target_summary: DataFrame) -> DataF
         F.theta_sketch_estimate(F.theta_union("source", "target", SKETCH_BITS)).alias("in_either"),
         F.theta_sketch_estimate(F.theta_intersection("source", "target")).alias("in_both"),
     )
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("group")

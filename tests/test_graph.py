@@ -1,6 +1,7 @@
 """The graph algorithms against plain searches in Python."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -20,6 +21,12 @@ def random_edges(seed, nodes, edges):
 GRAPHS = {
     "cycles with tails and exits": [*chain("n", 6), ("n4", "n2"), ("x", "y"), ("y", "x"), ("z", "z"), ("w", "n5")],
     "ladder": chain("n", 8) + [(f"n{index}", f"n{index + 2}") for index in range(7)],
+    "a tangle above a wide fork": [
+        *random_edges(seed=5, nodes=14, edges=30),
+        *[("n1", "top"), ("top", "hub")],
+        *[("hub", f"c{index}") for index in range(12)],
+        *chain("c", 12),
+    ],
     "star and chain": chain("n", 20) + [(f"leaf{index}", "n3") for index in range(50)],
     "random": random_edges(seed=3, nodes=60, edges=62),
 }
@@ -81,3 +88,15 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch):
     assert_rows(reached, [(f"n{index}", index, "n0") for index in range(1_001)])
     assert_rows(graph.connected_components(edges), [(f"n{index}", "n0") for index in range(1, 1_001)])
     assert len(passes) < 50
+
+
+def test_a_deep_ladder_takes_few_passes_and_keeps_only_the_last(spark, monkeypatch):
+    passes, stage_and_count = [], graph.stage_and_count
+    monkeypatch.setattr(graph, "stage_and_count", lambda *args: passes.append(1) or stage_and_count(*args))
+    edges = edges_of(spark, chain("n", 30) + [(f"n{index}", f"n{index + 2}") for index in range(29)])
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("stage-*"))
+
+    assert_rows(graph.longest_paths(edges), [(f"n{index}", 30 - index, "n30") for index in range(30)])
+    assert len(passes) <= 10
+    assert len(set(shared.glob("stage-*")) - before) == 1
