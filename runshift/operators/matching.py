@@ -19,7 +19,7 @@ from runshift.operators.experiments import with_experiment_name
 from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
 from runshift.operators.verification import nested_content_digest
-from runshift.policy import PARENT_TAG, RUN_NAME_TAG, STORE_TAGS
+from runshift.policy import RUN_NAME_TAG, STORE_TAGS, TOLERANT, Policy
 from runshift.workspace import stage
 
 # The tables that a copy fills after it is created, and that a half-written one has only in part.
@@ -43,12 +43,13 @@ def duplicate_runs(target_runs: DataFrame, ignored_tags: Sequence[str] = STORE_T
     return duplicates.select("run_id", "experiment_id", "group_size", "keep_run_id")
 
 
-def redundant_copies(target_runs: DataFrame, ledger: DataFrame, parent_tag: str = PARENT_TAG) -> DataFrame:
+def redundant_copies(target_runs: DataFrame, ledger: DataFrame, policy: Policy = TOLERANT) -> DataFrame:
     """The logged copies that add nothing to another, each with its source and the `keep_run_id` that stands for it.
 
     This is stricter than `duplicate_runs`, since different source runs may look alike. Copies stand for each other only
     if they also share their source, status, stage and verifiable files. The one with the earliest start stays, as that
-    is the source's own if any is. So does any other that a run names as its parent or refers to.
+    is the source's own if any is; of those, the one with the most store tags, then one that has ended. Any other stays
+    too if it has a store tag or an end time which that one lacks, or if a run names it as its parent or refers to it.
     """
     group = ["source_run_id", "experiment_id", "status", "lifecycle_stage", "content", "files"]
     verifiable = F.forall(list_or_empty("files"), lambda file: file["checksum"].isNotNull())
@@ -58,20 +59,25 @@ def redundant_copies(target_runs: DataFrame, ledger: DataFrame, parent_tag: str
         "status",
         "lifecycle_stage",
         "start_time",
-        nested_content_digest().alias("content"),
+        "end_time",
+        F.filter(list_or_empty("tags"), lambda tag: tag["key"].isin(*policy.dropped_tags)).alias("store_tags"),
+        nested_content_digest(policy.dropped_tags).alias("content"),
         digest_of_array(F.col("files"), "path", "size", "checksum").alias("files"),
     )
     copies = stage(ledger.select("target_run_id", "source_run_id").distinct().join(described, "target_run_id"))
-    first = F.min(F.struct(F.isnull("start_time"), "start_time", "target_run_id"))["target_run_id"]
-    keepers = copies.groupBy(*group).agg(first.alias("keep_run_id"), F.count("*").alias("copies")).where("copies > 1")
+    order = [F.isnull("start_time"), "start_time", -F.size("store_tags"), F.isnull("end_time"), "target_run_id"]
+    keeper = F.min(F.struct(*order, "end_time", "store_tags")).alias("keeper")
+    keepers = copies.groupBy(*group).agg(keeper, F.count("*").alias("copies")).where("copies > 1")
 
-    named = F.array_append(F.transform(list_or_empty("params")["value"], referenced_run), nested_tag(parent_tag))
+    referenced = F.transform(list_or_empty("params")["value"], referenced_run)
+    named = F.array_append(referenced, nested_tag(policy.parent_tag))
     needed = target_runs.select(F.explode(F.array_compact(named)).alias("target_run_id")).distinct()
     return (
         salted_join(copies, keepers, group, spread_by="target_run_id")
-        .where("target_run_id != keep_run_id")
+        .where("target_run_id != keeper.target_run_id AND (end_time IS NULL OR end_time = keeper.end_time)")
+        .where(F.size(F.array_except("store_tags", "keeper.store_tags")) == 0)
         .join(needed, "target_run_id", "left_anti")
-        .select("target_run_id", "source_run_id", "keep_run_id")
+        .select("target_run_id", "source_run_id", F.col("keeper.target_run_id").alias("keep_run_id"))
     )
 
 
@@ -109,19 +115,30 @@ def recover_run_map(
 
 
 def unlogged_copies(
-    source: Tables, target_experiments: DataFrame, target_runs: DataFrame, ledger: DataFrame
+    source: Tables,
+    target_experiments: DataFrame,
+    target_runs: DataFrame,
+    ledger: DataFrame,
+    name_tag: str = RUN_NAME_TAG,
 ) -> DataFrame:
     """target_run_id and source_run_id of the finished copies that the ledger lacks and whose source is beyond doubt.
 
     Such a run has exactly one candidate in `recover_run_map`, and has got that one's status, which a copy gets last.
+    A copy of a run that is still running has that status from the start, so it must also have all the source's metrics.
     """
     logged = ledger.select(F.col("target_run_id").alias("run_id")).distinct()
-    recovered = recover_run_map(source, target_experiments, target_runs.join(logged, "run_id", "left_anti"))
+    recovered = recover_run_map(source, target_experiments, target_runs.join(logged, "run_id", "left_anti"), name_tag)
     reached = target_runs.select(F.col("run_id").alias("target_run_id"), "status")
     expected = source.runs.select(F.col("run_id").alias("source_run_id"), "status")
     certain = stage(recovered.where("candidates = 1").join(reached, "target_run_id"))
     finished = salted_join(certain, expected, expected.columns, "left_semi", spread_by="target_run_id")
-    return finished.select("target_run_id", "source_run_id")
+    finished = stage(finished.select("target_run_id", "source_run_id"))
+
+    metrics = RunFilter(finished, "source_run_id").passing(source.metrics)
+    due = metrics.select(F.col("run_id").alias("source_run_id"), "key").distinct()
+    held = target_runs.select(F.col("run_id").alias("target_run_id"), F.explode("metrics.key").alias("key"))
+    lacking = salted_join(finished, due, "source_run_id", spread_by="target_run_id").join(held, held.columns, "left_anti")
+    return finished.join(lacking.select("target_run_id").distinct(), "target_run_id", "left_anti")
 
 
 def partial_copies(

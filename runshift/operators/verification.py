@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runshift.functions.digests import digest_of_array, digest_of_rows, or_empty_digest
-from runshift.model import Tables
+from runshift.model import ACTIVE, Tables
 from runshift.operators.entries import ENTRY_FIELDS, long_entries, nested_entries, strip_tag_entries
+from runshift.operators.experiments import with_experiment_name
 from runshift.operators.inventory import totals_per_experiment
 from runshift.operators.ledger import live_copies
 from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
-from runshift.policy import STORE_TAGS
+from runshift.policy import STORE_TAGS, Policy
 
 PAIR = ["target_run_id", "source_run_id"]
+_RUN_FIELDS = ("experiment_id", "experiment_name", "status", "start_time", "end_time", "lifecycle_stage")
 
 
 def align_entries(
@@ -49,6 +51,52 @@ def value_differences(
     return differing.select(*PAIR, "kind", "key", _presence().otherwise("changed").alias("problem"))
 
 
+def field_differences(
+    source: Tables, target: Tables, pairs: DataFrame, policy: Policy, target_experiment_id: str | None = None
+) -> DataFrame:
+    """Each `field` of a copy's own row that is not what `policy` makes of its source's, with both values as text.
+
+    A copy belongs in the experiment that has the name of its source's, unless the runs were gathered into one. Times
+    that the policy leaves to the migration or to the target are not compared.
+    """
+
+    def rows(tables: Tables, side: str) -> DataFrame:
+        named = with_experiment_name(tables.runs, tables.experiments, "left")
+        return named.select(F.col("run_id").alias(f"{side}_run_id"), F.struct(*_RUN_FIELDS).alias(side))
+
+    expected = {name: F.col("source")[name] for name in _RUN_FIELDS if name != "experiment_id"}
+    if target_experiment_id is not None:
+        del expected["experiment_name"]
+        expected["experiment_id"] = F.lit(target_experiment_id)
+    if not policy.keep_history:
+        del expected["end_time"], expected["start_time"]
+        expected["lifecycle_stage"] = F.lit(ACTIVE)
+        if policy.keep_start_time:
+            expected["start_time"] = F.coalesce("source.start_time", "target.start_time")
+    fields = [
+        F.struct(
+            F.lit(name).alias("field"),
+            value.cast("string").alias("expected"),
+            F.col("target")[name].cast("string").alias("found"),
+        )
+        for name, value in expected.items()
+    ]
+    both = salted_join(pairs.select(*PAIR), rows(source, "source"), "source_run_id", spread_by="target_run_id")
+    compared = both.join(rows(target, "target"), "target_run_id").select(*PAIR, F.inline(F.array(*fields)))
+    return compared.where("expected IS DISTINCT FROM found")
+
+
+def point_differences(source_metrics: DataFrame, target_metrics: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The distinct metric points that are 'missing' on a copy, or 'extra'."""
+    point = ["key", "step", "logged_time", "value"]
+    sides = [
+        metrics.select("run_id", F.struct(*point).alias("point")).distinct().withColumn("held", F.lit(True))
+        for metrics in (source_metrics, target_metrics)
+    ]
+    aligned = _align(*sides, pairs, ["point"], ["held"])
+    return aligned.select(*PAIR, "point.*", _presence().alias("problem")).where("problem IS NOT NULL")
+
+
 def file_differences(source_files: DataFrame, target_files: DataFrame, pairs: DataFrame) -> DataFrame:
     """The files that are 'missing' on a copy, 'extra', 'unverifiable' for want of bytes or a listing, or 'changed'."""
     unverifiable = F.isnull("source.size") | F.isnull("target.size") | F.isnull("target.checksum")

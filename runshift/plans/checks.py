@@ -12,10 +12,16 @@ from runshift.operators.entries import long_entries
 from runshift.operators.inventory import with_counts
 from runshift.operators.ledger import with_pair_state
 from runshift.operators.run_filter import RunFilter
-from runshift.operators.verification import PAIR, file_differences, value_differences
+from runshift.operators.verification import (
+    PAIR,
+    field_differences,
+    file_differences,
+    point_differences,
+    value_differences,
+)
 from runshift.policy import TOLERANT, Policy
 from runshift.sources.base import Store
-from runshift.sources.server import COPY_KEY_TAG
+from runshift.sources.server import COPY_TAGS
 from runshift.workspace import new_folder, scratch_space, stage, write_table, write_tables
 
 
@@ -24,16 +30,20 @@ class Verification:
     """How copies compare with their sources. The tables are stored under `folder`, by these names.
 
     Attributes:
-        copies: Each pair with its numbers of `differing_entries` and `differing_files`, and a `verdict`: 'faithful',
-            'different', or 'source_gone', 'target_gone' or 'both_gone' if there is nothing to compare.
+        copies: Each pair with a `verdict`: 'faithful', 'different', or 'source_gone', 'target_gone' or 'both_gone' if
+            there is nothing to compare. `differing_entries` and the like count its rows in each of the other tables.
         entries: Each tag, param or latest metric value that is missing, extra or changed.
         files: Each file that is missing, extra, changed or unverifiable.
+        fields: Each status, time, stage or experiment that is not what the policy makes of the source's.
+        points: Each metric point that is missing or extra, if the policy keeps histories.
     """
 
     folder: str
     copies: DataFrame
     entries: DataFrame
     files: DataFrame
+    fields: DataFrame
+    points: DataFrame
 
 
 def verify_copies(
@@ -43,9 +53,10 @@ def verify_copies(
     *,
     policy: Policy = TOLERANT,
     only_runs: bool = False,
+    target_experiment_id: str | None = None,
     report_dir: str | None = None,
 ) -> Verification:
-    """Compares copies with their sources entry by entry, and file by file through sizes and checksums.
+    """Compares copies with their sources field by field, entry by entry, and file by file through checksums.
 
     On a target that cannot hold a tag without a value, an empty one is a faithful copy of it.
 
@@ -53,25 +64,31 @@ def verify_copies(
         pairs: target_run_id and source_run_id, such as a ledger, a report's `run_map` or a sample of either.
         policy: The one that made the copies. The tags that it drops or rewrites are not compared.
         only_runs: Whether to leave files alone.
+        target_experiment_id: The one experiment that the runs were gathered into, if they were.
         report_dir: Where the result gets a new folder; by default shared storage.
     """
     spark = source.spark
     folder = new_folder(spark, "verification", report_dir)
-    ignored_tags = (*policy.uncopied_tags, COPY_KEY_TAG)
 
     def listing(store: Store, tables: Tables) -> DataFrame:
         return empty_table(spark, FILE_LISTING) if only_runs else stage(store.list_files(tables))
 
     with scratch_space(spark):
         old, new = source.read_checked(), target.read_checked()
+        policy = policy.fitted_to(old.tags)
+        if policy.keep_history:
+            old, new = source.with_history(old), target.with_history(new)
         if not target.keeps_null_tags:
             old, new = [tables.replace(tags=tables.tags.fillna("", ["value"])) for tables in (old, new)]
         states = stage(with_pair_state(pairs.select(*PAIR).distinct(), old.runs, new.runs))
         live = states.where("state = 'both_present'")
         old, new = RunFilter(live, "source_run_id").narrow(old), RunFilter(live, "target_run_id").narrow(new)
+        histories = [tables.metrics if policy.keep_history else tables.metrics.limit(0) for tables in (old, new)]
         differences = {
-            "entries": value_differences(old, long_entries(new), live, ignored_tags),
+            "entries": value_differences(old, long_entries(new), live, (*policy.uncopied_tags, *COPY_TAGS)),
             "files": file_differences(listing(source, old), listing(target, new), live),
+            "fields": field_differences(old, new, live, policy, target_experiment_id),
+            "points": point_differences(*histories, live),
         }
         stored = write_tables(spark, differences, folder)
         return Verification(folder, write_table(_verdicts(states, stored), f"{folder}/copies"), **stored)
@@ -81,9 +98,10 @@ def _verdicts(states: DataFrame, differences: dict[str, DataFrame]) -> DataFrame
     for name, rows in differences.items():
         counts = rows.groupBy("target_run_id").agg(F.count("*").alias(f"differing_{name}"))
         states = with_counts(states, counts, "target_run_id")
+    totals = [F.col(f"differing_{name}") for name in differences]
     verdict = (
         F.when(F.col("state") != "both_present", F.col("state"))
-        .when(F.col("differing_entries") + F.col("differing_files") > 0, "different")
+        .when(F.greatest(*totals) > 0, "different")
         .otherwise("faithful")
     )
-    return states.select(*PAIR, verdict.alias("verdict"), "differing_entries", "differing_files")
+    return states.select(*PAIR, verdict.alias("verdict"), *totals)

@@ -21,7 +21,7 @@ from runshift.operators.matching import redundant_copies
 from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
 from runshift.operators.verification import PAIR, align_entries, align_files
-from runshift.policy import STORE_TAGS
+from runshift.policy import STORE_TAGS, TOLERANT, Policy
 from runshift.workspace import stage, write_table, write_tables
 
 
@@ -156,9 +156,9 @@ def roll_back(target_runs: DataFrame, ledger: DataFrame, batch_id: str, output_d
     return Repair(changes=changes, **write_tables(ledger.sparkSession, remaining, output_dir))
 
 
-def prune_copies(target_runs: DataFrame, ledger: DataFrame, output_dir: str) -> Repair:
+def prune_copies(target_runs: DataFrame, ledger: DataFrame, output_dir: str, policy: Policy = TOLERANT) -> Repair:
     """Removes the `redundant_copies`, which are the changes, and writes the `ledger` without them."""
-    redundant = stage(redundant_copies(target_runs, ledger))
+    redundant = stage(redundant_copies(target_runs, ledger, policy))
     remaining = {
         "runs": RunFilter(redundant, "target_run_id").others(target_runs),
         "ledger": ledger.join(redundant, "target_run_id", "left_anti"),

@@ -6,8 +6,9 @@ import re
 import time
 import uuid
 from dataclasses import dataclass, field, replace
+from functools import partial
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tags under the store's reserved prefix. The three store tags make sense only in the store that wrote them.
@@ -30,6 +31,8 @@ class Policy:
         keep_history: Whether to keep every metric point, both times and the lifecycle stage exactly as they are.
         relink_parents: Whether to point `parent_tag` at the parent's copy, where the batch makes one.
         parent_tag: The tag that names a run's parent.
+        reserved_prefix: That of the store's own tags, as set by `with_reserved_prefix`. If none is set, a migration or
+            a verification finds it in the source.
     """
 
     dropped_tags: tuple[str, ...] = STORE_TAGS
@@ -38,19 +41,41 @@ class Policy:
     keep_history: bool = False
     relink_parents: bool = False
     parent_tag: str = PARENT_TAG
+    reserved_prefix: str | None = None
 
     @property
     def uncopied_tags(self) -> tuple[str, ...]:
         """The tags that a copy does not have as its source has them: those dropped, and a relinked parent tag."""
         return (*self.dropped_tags, self.parent_tag) if self.relink_parents else self.dropped_tags
 
+    def tag(self, key: str) -> str:
+        """The store's spelling of one of the reserved tags above."""
+        return _reprefixed(key, RESERVED_PREFIX, self.reserved_prefix or RESERVED_PREFIX)
+
     def with_reserved_prefix(self, prefix: str) -> Policy:
-        """The same rules for a store that reserves another tag prefix."""
+        """The same rules for a store that reserves this tag prefix."""
+        renamed = partial(_reprefixed, old=self.reserved_prefix or RESERVED_PREFIX, new=prefix)
+        dropped_tags = tuple(map(renamed, self.dropped_tags))
+        return replace(self, dropped_tags=dropped_tags, parent_tag=renamed(self.parent_tag), reserved_prefix=prefix)
+
+    def fitted_to(self, tags: DataFrame) -> Policy:
+        """The same rules for the store that has these tags, unless a prefix was set."""
+        return self if self.reserved_prefix else self.with_reserved_prefix(find_reserved_prefix(tags))
+
+
+def find_reserved_prefix(tags: DataFrame) -> str:
+    """The prefix of a store's parent and run name tags: the usual one if any has it, else the most frequent."""
+    markers = (PARENT_TAG, RUN_NAME_TAG)
+    if not tags.where(F.col("key").isin(*markers)).isEmpty():
+        return RESERVED_PREFIX
+    names = "|".join(marker.removeprefix(RESERVED_PREFIX) for marker in markers)
+    prefixes = tags.select(F.regexp_extract("key", rf"\A(\w+\.)(?:{names})\z", 1).alias("prefix")).where("prefix != ''")
+    most = prefixes.groupBy("prefix").count().orderBy(F.desc("count"), "prefix").first()
+    return most.prefix if most else RESERVED_PREFIX
 
-        def renamed(key: str) -> str:
-            return prefix + key.removeprefix(RESERVED_PREFIX) if key.startswith(RESERVED_PREFIX) else key
 
-        return replace(self, dropped_tags=tuple(map(renamed, self.dropped_tags)), parent_tag=renamed(self.parent_tag))
+def _reprefixed(key: str, old: str, new: str) -> str:
+    return new + key.removeprefix(old) if key.startswith(old) else key
 
 
 TOLERANT = Policy()
@@ -69,7 +94,8 @@ class Batch:
 
     Attributes:
         id: Letters, digits, dots, dashes and underscores; by default one that was never used.
-        time_ms: The time of the migration, for copies that have no start time of their own.
+        time_ms: The time of the migration, for copies that have no start time of their own. A resumed batch keeps
+            the time of its first attempt.
     """
 
     id: str = field(default_factory=lambda: uuid.uuid4().hex)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from runshift import NESTED, Batch, Dump, Ledger, migrate_store, open_store, take_dump, verify_copies
+from runshift import FULL_HISTORY, NESTED, Batch, Dump, Ledger, migrate_store, open_store, take_dump, verify_copies
 from runshift.jobs import audit, reports
 from runshift.model import SCHEMAS
 from runshift.sources.base import ReadOnlyStore
@@ -38,16 +38,39 @@ def test_damage_to_real_files_and_entries_is_found(spark, tmp_path):
     assert_rows(
         found.copies.drop("target_run_id"),
         [
-            ("fine", "faithful", 0, 0),
-            ("fine", "target_gone", 0, 0),
-            ("edited", "different", 1, 0),
-            ("flipped", "different", 0, 1),
+            ("fine", "faithful", 0, 0, 0, 0),
+            ("fine", "target_gone", 0, 0, 0, 0),
+            ("edited", "different", 1, 0, 0, 0),
+            ("flipped", "different", 0, 1, 0, 0),
         ],
     )
     assert_rows(found.entries.drop("target_run_id"), [("edited", "param", "seed", "changed")])
     assert_rows(found.files.drop("target_run_id"), [("flipped", "m/.w", "changed", 3, 3)])
 
 
+def test_wrong_fields_and_lost_points_are_found(spark):
+    def store(experiment_id, status, times, stage, steps):
+        tables = tables_of(
+            spark,
+            experiments=[("1", "right"), ("2", "wrong")],
+            runs=[("r", experiment_id, status, *times, stage)],
+            metrics=[("r", "loss", 0.5, step, 7) for step in steps],
+        )
+        return ReadOnlyStore(spark, tables)
+
+    source, target = store("1", "FINISHED", (5, 6), "deleted", [0, 1]), store("2", "FAILED", (8, 9), "active", [1])
+    pairs = frame(spark, "source_run_id string, target_run_id string", [("r", "r")])
+    wrong = [("status", "FINISHED", "FAILED"), ("start_time", "5", "8")]
+    found = verify_copies(source, target, pairs, target_experiment_id="2")
+    assert_rows(found.fields.select("field", "expected", "found"), wrong)
+    assert_rows(found.copies, [("r", "r", "different", 0, 0, 2, 0)])
+
+    found = verify_copies(source, target, pairs, policy=FULL_HISTORY)
+    wrong += [("experiment_name", "right", "wrong"), ("end_time", "6", "9"), ("lifecycle_stage", "deleted", "active")]
+    assert_rows(found.fields.select("field", "expected", "found"), wrong)
+    assert_rows(found.points, [("r", "r", "loss", 0, 7, 0.5, "missing")])
+
+
 def test_the_jobs_run_on_a_dump_of_a_rehearsal(spark, odd_dump, tmp_path):
     given, ledger = Dump(spark, odd_dump), Ledger(spark, f"{tmp_path}/ledger")
     source, target = given.source_store(), open_store(spark, f"{tmp_path}/target", create=True)

@@ -101,6 +101,37 @@ def test_pruning_removes_only_copies_that_add_nothing_and_that_no_run_needs(spar
     assert repairs.prune_copies(first.runs, first.ledger, f"{tmp_path}/2").changes.isEmpty()
 
 
+def test_pruning_keeps_a_copy_with_a_store_tag_or_an_end_time_of_its_own(spark):
+    user, parent = ("sys.user", "someone"), ("sys.parentRunId", "elsewhere")
+    copies = {
+        "first": (1, 7, [user]),
+        "bare": (2, None, []),
+        "equal": (2, 7, [user]),
+        "nested": (2, 7, [user, parent]),
+        "other user": (2, 7, [("sys.user", "another")]),
+        "other end": (2, 8, []),
+    }
+    runs = [(name, "1", "FINISHED", start, end, "active", None, tags) for name, (start, end, tags) in copies.items()]
+    ledger = frame(spark, LEDGER, [(name, "a", "b1", at(0)) for name in copies])
+    redundant = matching.redundant_copies(frame(spark, NESTED_RUNS, runs), ledger)
+    assert_rows(redundant, [("bare", "a", "first"), ("equal", "a", "first")])
+
+
+def test_a_half_written_copy_of_a_running_run_is_not_adopted(spark):
+    name = ("sys.runName", "trial")
+    source = tables_of(
+        spark,
+        experiments=[("1", "e")],
+        runs=[("a", "1", "RUNNING")],
+        tags=[("a", *name)],
+        metrics=[("a", "loss", 1.0, 0, 0), ("a", "gain", 1.0, 0, 0)],
+    )
+    held = {"whole": [("loss", 1.0), ("gain", 1.0)], "half": [("loss", 1.0)], "begun": None}
+    runs = [(run_id, "1", "RUNNING", 1, None, "active", None, [name], None, metrics) for run_id, metrics in held.items()]
+    target_runs, ledger = frame(spark, NESTED_RUNS, runs), frame(spark, LEDGER, [])
+    assert_rows(matching.unlogged_copies(source, source.experiments, target_runs, ledger), [("whole", "a")])
+
+
 def test_adopted_copies_join_the_ledger_and_are_not_found_again(spark, tmp_path):
     dump = Dump(spark, sample_dump("sf0.01"))
     adopted = adopt_unlogged_copies(spark, dump.folder, output_dir=str(tmp_path))
