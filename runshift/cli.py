@@ -23,7 +23,7 @@ from runshift.operators.selection import select_experiments
 from runshift.plans.checks import verify_copies
 from runshift.plans.follow_ups import all_but, existing_copies
 from runshift.plans.migration import migrate_store
-from runshift.policy import FULL_HISTORY, NESTED, RESERVED_PREFIX, STRICT, TOLERANT, Batch, Policy
+from runshift.policy import FULL_HISTORY, NESTED, STRICT, TOLERANT, Batch, Policy
 from runshift.session import build_session
 from runshift.sources.base import Store, StoreError
 from runshift.sources.dump import Dump, take_dump
@@ -36,7 +36,14 @@ ROWS_SHOWN = 20
 # The exit status of a verification that ran to its end and found differences.
 COPIES_DIFFER = 3
 
-_CONVERSIONS = {int: int, float: float, bool: json.loads, datetime: datetime.fromisoformat, Batch: Batch}
+_CONVERSIONS = {
+    int: int,
+    float: float,
+    bool: json.loads,
+    datetime: datetime.fromisoformat,
+    Batch: Batch,
+    Sequence[str]: lambda text: text.split(","),
+}
 
 
 class CopiesDiffer(Exception):
@@ -94,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     _add_stores(verify)
     _add_policy(verify)
     verify.add_argument("ledger", help="the folder in which the copies were logged")
+    verify.add_argument("--target-experiment-id", help="the one experiment that the runs were gathered into, if any")
     verify.add_argument("--report-dir", help="where the report goes; by default the checkpoint folder")
 
     dump = commands.add_parser("dump", help="take a snapshot of both stores, for the jobs to run on")
@@ -134,7 +142,7 @@ def _add_stores(command: argparse.ArgumentParser) -> None:
 
 def _add_policy(command: argparse.ArgumentParser) -> None:
     command.add_argument("--policy", choices=POLICIES, default="tolerant", help="what copies keep and what fails them")
-    command.add_argument("--reserved-prefix", default=RESERVED_PREFIX, help="the prefix of the source's own tags")
+    command.add_argument("--reserved-prefix", help="the prefix of the source's own tags; by default it is found out")
     command.add_argument("--drop-tag", metavar="KEY", action="append", default=[], help="one more tag to leave behind")
 
 
@@ -164,17 +172,25 @@ def _migrate(options: argparse.Namespace) -> None:
     )
     landed = ["experiment_name", "source_experiment_id", "target_experiment_id"]
     report.results.select(*landed, reports.summary_line()).show(ROWS_SHOWN, truncate=False)
-    if not report.failed_runs.isEmpty():
-        report.failed_runs.show(ROWS_SHOWN, truncate=False)
     reports.job_totals(selected, report.results).show()
+    losses = {
+        "Errors of experiments that were left out": report.failed_experiments,
+        "Runs that failed": report.failed_runs,
+        "Runs that arrived without their files": report.lost_files,
+        "Metric points that the target holds with another value": report.altered_points,
+    }
+    for title, rows in losses.items():
+        if rows is not None and (count := rows.count()):
+            print(f"{title}: {count}")
+            rows.show(ROWS_SHOWN, truncate=False)
     print(f"The full report is in {report.folder}")
 
 
 def _verify(options: argparse.Namespace) -> None:
     spark = build_session()
     source, target = _open(spark, options, "source"), _open(spark, options, "target")
-    settings = {"policy": _policy(options), "only_runs": options.only_runs, "report_dir": options.report_dir}
-    found = verify_copies(source, target, _logged_copies(spark, options.ledger), **settings)
+    settings = {name: getattr(options, name) for name in ("only_runs", "target_experiment_id", "report_dir")}
+    found = verify_copies(source, target, _logged_copies(spark, options.ledger), policy=_policy(options), **settings)
     found.copies.groupBy("verdict").count().show()
     print(f"The full report is in {found.folder}")
     if not found.copies.where("verdict IN ('different', 'target_gone')").isEmpty():
@@ -199,7 +215,9 @@ def _open(spark: SparkSession, options: argparse.Namespace, side: str, *, create
 
 
 def _policy(options: argparse.Namespace) -> Policy:
-    policy = POLICIES[options.policy].with_reserved_prefix(options.reserved_prefix)
+    policy = POLICIES[options.policy]
+    if options.reserved_prefix:
+        policy = policy.with_reserved_prefix(options.reserved_prefix)
     return replace(policy, dropped_tags=(*policy.dropped_tags, *options.drop_tag))
 
 

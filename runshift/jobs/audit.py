@@ -8,11 +8,12 @@ from runshift.operators import ledger, matching, verification
 from runshift.operators.artifacts import file_checksums
 from runshift.operators.entries import unnest_entries, unnest_files
 from runshift.operators.run_filter import RunFilter
+from runshift.policy import RUN_NAME_TAG
 from runshift.sources.dump import Dump
 from runshift.workspace import stage
 
 
-def verify_copied_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def verify_copied_values(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Compares each logged copy with its source, entry by entry, and lists every difference.
 
     Store tags are ignored, and a metric is compared by its latest value. A faithful copy gives no rows.
@@ -21,8 +22,9 @@ def verify_copied_values(spark: SparkSession, data_dir: str) -> DataFrame:
         target_run_id, source_run_id, kind ('tag', 'param' or 'metric'), key, and problem ('missing', 'extra' or
         'changed').
     """
-    dump = Dump(spark, data_dir)
-    return verification.value_differences(dump.source, unnest_entries(dump.target_runs), _live_pairs(dump))
+    dump = Dump(spark, data_dir, reserved_prefix)
+    entries = unnest_entries(dump.target_runs)
+    return verification.value_differences(dump.source, entries, _live_pairs(dump), dump.policy().dropped_tags)
 
 
 def verify_copied_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def reconcile_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return verification.reconcile(dump.source, dump.target, dump.ledger)
 
 
-def compare_store_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_store_fingerprints(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Gives each experiment a digest that ignores ids, so the stores can be compared without exchanging runs.
 
     A run's content is its params, its latest metric values and its tags other than the store tags.
@@ -58,9 +60,10 @@ def compare_store_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         Per name in both stores: name, the numbers of distinct source_contents and target_contents, whether those two
         sets are the `same`, source_digest and target_digest.
     """
-    dump = Dump(spark, data_dir)
-    source_runs = verification.with_content_digest(dump.source)
-    target_runs = dump.target_runs.withColumn("content", verification.nested_content_digest())
+    dump = Dump(spark, data_dir, reserved_prefix)
+    store_tags = dump.policy().dropped_tags
+    source_runs = verification.with_content_digest(dump.source, store_tags)
+    target_runs = dump.target_runs.withColumn("content", verification.nested_content_digest(store_tags))
     return verification.compare_fingerprints(
         verification.experiment_fingerprints(dump.source.experiments, source_runs),
         verification.experiment_fingerprints(dump.target.experiments, target_runs),
@@ -89,7 +92,7 @@ def sample_copies_for_audit(spark: SparkSession, data_dir: str, *, one_in: int =
     return ledger.sample_copies(dump.ledger, dump.target_runs, one_in, seed)
 
 
-def find_duplicate_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_duplicate_copies(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Finds the duplicate runs that repeated migrations left, and chooses which of each group to keep.
 
     Duplicates share their experiment and a content that is not empty; times, status and files may differ.
@@ -97,7 +100,8 @@ def find_duplicate_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns:
         Per duplicate: run_id, experiment_id, group_size, and keep_run_id, the run of its group that started first.
     """
-    return matching.duplicate_runs(Dump(spark, data_dir).target_runs)
+    dump = Dump(spark, data_dir, reserved_prefix)
+    return matching.duplicate_runs(dump.target_runs, dump.policy().dropped_tags)
 
 
 def find_partial_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,14 +116,15 @@ def find_partial_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.partial_copies(dump.source, dump.target.experiments, dump.target_runs, dump.ledger)
 
 
-def recover_run_map(spark: SparkSession, data_dir: str) -> DataFrame:
+def recover_run_map(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Rebuilds the map from target runs to source runs out of their names and params.
 
     Returns:
         Per target run: target_run_id, the number of `candidates`, and the source_run_id if there is exactly one.
     """
-    dump = Dump(spark, data_dir)
-    return matching.recover_run_map(dump.source, dump.target.experiments, dump.target_runs)
+    dump = Dump(spark, data_dir, reserved_prefix)
+    name_tag = dump.policy().tag(RUN_NAME_TAG)
+    return matching.recover_run_map(dump.source, dump.target.experiments, dump.target_runs, name_tag)
 
 
 def _live_pairs(dump: Dump) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,10 +58,11 @@ def completed_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
     return migrated_experiments(Dump(spark, data_dir))
 
 
-def scan_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reads the runs, of every lifecycle stage, of all source experiments."""
+def scan_runs(spark: SparkSession, data_dir: str, *, experiment_ids: Sequence[str] = ()) -> DataFrame:
+    """Reads the runs, of every lifecycle stage, of the given source experiments, or else of all."""
     source = Dump(spark, data_dir).source
-    return selection.runs_of(source.runs, source.experiments)
+    runs = source.runs.where(F.col("experiment_id").isin(*experiment_ids)) if experiment_ids else source.runs
+    return selection.runs_of(runs, source.experiments)
 
 
 def runs_of_experiments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,51 +10,57 @@ from runshift.operators import lineage
 from runshift.sources.dump import Dump
 
 
-def run_hierarchy_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_hierarchy_roots(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Finds each run's top ancestor and depth, recording the nesting that a migration flattens.
 
     Returns:
         Per source run: run_id, root_run_id, depth, and state: 'rooted', 'broken' if the root names an unknown parent,
         or 'cycle' if there is no root.
     """
-    return lineage.hierarchy_roots(Dump(spark, data_dir).source)
+    dump = Dump(spark, data_dir, reserved_prefix)
+    return lineage.hierarchy_roots(dump.source, dump.policy().parent_tag)
 
 
-def run_dependency_closure(spark: SparkSession, data_dir: str, *, experiment_id: str = "2") -> DataFrame:
+def run_dependency_closure(
+    spark: SparkSession, data_dir: str, *, experiment_id: str = "2", reserved_prefix: str | None = None
+) -> DataFrame:
     """Finds every run that must move with one experiment for its links and references to resolve.
 
     Returns:
         run_id and experiment_id of the experiment's runs and of all that they depend on, with the fewest `hops` to
         each.
     """
-    source = Dump(spark, data_dir).source
-    return lineage.dependency_closure(source, source.runs.where(F.col("experiment_id") == experiment_id))
+    dump = Dump(spark, data_dir, reserved_prefix)
+    runs = dump.source.runs.where(F.col("experiment_id") == experiment_id)
+    return lineage.dependency_closure(dump.source, runs, dump.policy().parent_tag)
 
 
-def experiment_move_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def experiment_move_groups(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Groups the experiments that refer to each other's runs and should be migrated together.
 
     Returns:
         Per source experiment: experiment_id, group_id (the smallest id in its group), group_experiments and group_runs.
     """
-    return lineage.move_groups(Dump(spark, data_dir).source)
+    dump = Dump(spark, data_dir, reserved_prefix)
+    return lineage.move_groups(dump.source, dump.policy().parent_tag)
 
 
-def failed_run_fallout(spark: SparkSession, data_dir: str) -> DataFrame:
+def failed_run_fallout(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Finds the successful copies whose ancestry is broken because a run they depend on stays behind.
 
     Returns:
         Per such source run: run_id, the `hops` to the nearest run that stays behind, and that run as cause_run_id.
     """
-    dump = Dump(spark, data_dir)
-    return lineage.fallout(dump.source, copied_runs(dump))
+    dump = Dump(spark, data_dir, reserved_prefix)
+    return lineage.fallout(dump.source, copied_runs(dump), dump.policy().parent_tag)
 
 
-def run_copy_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_copy_order(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Orders runs so that each is created after those it depends on, for targets that assign ids themselves.
 
     Returns:
         Per source run: run_id, its number of direct `dependencies`, and a copy_round from 0 that is later than all of
         theirs. It is null on or behind a cycle.
     """
-    return lineage.copy_order(Dump(spark, data_dir).source)
+    dump = Dump(spark, data_dir, reserved_prefix)
+    return lineage.copy_order(dump.source, dump.policy().parent_tag)

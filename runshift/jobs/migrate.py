@@ -23,7 +23,7 @@ from runshift.operators.inventory import with_counts
 from runshift.operators.outcomes import lasting_faults, with_outcomes
 from runshift.operators.readback import with_stored_counts
 from runshift.plans import checks, follow_ups, migration
-from runshift.policy import FULL_HISTORY, NESTED, PARENT_TAG, STRICT, TOLERANT, USER_TAG, Batch
+from runshift.policy import FULL_HISTORY, NESTED, STRICT, TOLERANT, USER_TAG, Batch
 from runshift.sources.documents import DocumentStore
 from runshift.sources.dump import Dump
 from runshift.sources.ledger import Ledger
@@ -31,7 +31,12 @@ from runshift.workspace import stage
 
 
 def migrate_store(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Copies every experiment, run and file, tolerating file errors, and counts each experiment's runs.
 
@@ -42,14 +47,19 @@ def migrate_store(
         Per migrated experiment: source_experiment_id, experiment_name, whether it was `created`, target_experiment_id,
         total_runs, successful_runs and failed_runs.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     source, target = dump.source_store(), dump.target_store(output_dir)
-    report = migration.migrate_store(source, target, all_experiments=True, batch=batch, **dump_settings(dump, target))
+    report = migration.migrate_store(source, target, all_experiments=True, **dump_settings(dump, target, batch))
     return report.results
 
 
 def migrate_store_strict(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Copies everything under the strict rules, with a summary line and the tags and files gained per experiment.
 
@@ -59,10 +69,10 @@ def migrate_store_strict(
         Per migrated experiment: both ids, its name, its three run counts, a `summary` such as '9/10 successful', and
         the numbers of `tags` and `files` that the target gained.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     target = dump.target_store(output_dir)
     report = migration.migrate_store(
-        dump.source_store(), target, all_experiments=True, policy=STRICT, batch=batch, **dump_settings(dump, target)
+        dump.source_store(), target, all_experiments=True, **dump_settings(dump, target, batch, STRICT)
     )
     outcomes = with_stored_counts(report.outcomes, target.read_appended(), "tags", "files")
     return reports.with_run_counts(report.experiment_map, outcomes, tags="tags", files="files").select(
@@ -84,6 +94,7 @@ def migrate_experiment_by_id(
     experiment_name: str = "Default",
     output_dir: str | None = None,
     batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Copies one experiment and shows what arrived for each of its runs. The id wins over the name.
 
@@ -91,7 +102,7 @@ def migrate_experiment_by_id(
         Per source run: source_run_id, ok, target_run_id, and its copy's tags, params, metrics, files and bytes. A
         failed run has no target id and zero of each.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     target = dump.target_store(output_dir)
     report = migration_of(dump, target, batch=batch).copy_experiments(
         experiment_id=experiment_id, experiment_name=experiment_name
@@ -110,6 +121,7 @@ def migrate_experiment_by_name(
     overwrite: bool = True,
     output_dir: str | None = None,
     batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Copies one experiment and lists its runs on the target afterwards. Old runs stay, even with `overwrite`.
 
@@ -117,11 +129,11 @@ def migrate_experiment_by_name(
         Per run of the target experiment: origin ('existing' or 'copied'), origin_run_id (its id where it came from),
         target_run_id, status, start_time, lifecycle_stage and its number of params.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     target = dump.target_store(output_dir)
     selectors = {"experiment_id": experiment_id, "experiment_name": experiment_name}
     report = migration.migrate_store(
-        dump.source_store(), target, **selectors, overwrite=overwrite, batch=batch, **dump_settings(dump, target)
+        dump.source_store(), target, **selectors, overwrite=overwrite, **dump_settings(dump, target, batch)
     )
     after = target.read()
     selected = selection.select_experiments(dump.source.experiments, **selectors)
@@ -139,7 +151,12 @@ def migrate_experiment_by_name(
 
 
 def migrate_metadata_only(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Copies all run records under the strict rules without touching a file, and counts what each experiment gained.
 
@@ -147,7 +164,7 @@ def migrate_metadata_only(
         Per migrated experiment: source_experiment_id, experiment_name, successful_runs, failed_runs, and the numbers of
         tags, params and metrics that the target gained.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     target = dump.target_store(output_dir)
     job = migration_of(dump, target, policy=STRICT, only_runs=True, batch=batch)
     report = job.copy_experiments(all_experiments=True)
@@ -158,14 +175,19 @@ def migrate_metadata_only(
 
 
 def write_run_documents(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Migrates all run records into JSON lines, to be handed to a remote server, and counts each document's keys.
 
     Returns:
         Per copy: source_run_id, target_run_id, experiment_name, and its numbers of tags, params and metrics.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     target = DocumentStore(spark, output_folder(spark, output_dir), create=True)
     report = migration_of(dump, target, only_runs=True, batch=batch).copy_experiments(all_experiments=True)
     return with_stored_counts(report.run_map("experiment_name"), target.read(), "tags", "params", "metrics")
@@ -178,6 +200,7 @@ def migrate_runs_into_experiment(
     target_experiment_id: str = "3",
     output_dir: str | None = None,
     batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Gathers all runs into one existing target experiment under the strict rules, and maps old ids to new.
 
@@ -187,12 +210,11 @@ def migrate_runs_into_experiment(
         Per copy: source_run_id, target_run_id, target_experiment_id, status, start_time, `owner` (its user tag) and its
         number of files.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     target = dump.target_store(output_dir)
-    settings = {"policy": STRICT, "batch": batch, "run_faults": dump.run_faults, "report_dir": report_folder(target)}
-    report = migration.Migration(dump.source_store(), target, **settings).copy_runs(target_experiment_id)
+    report = migration_of(dump, target, policy=STRICT, batch=batch).copy_runs(target_experiment_id)
     written = target.read_appended()
-    runs = written.runs.join(tag_values(written.tags, USER_TAG, "owner"), "run_id", "left")
+    runs = written.runs.join(tag_values(written.tags, dump.policy().tag(USER_TAG), "owner"), "run_id", "left")
     copies = report.run_map().join(runs.withColumnRenamed("run_id", "target_run_id"), "target_run_id")
     return with_stored_counts(copies, written, "files").select(
         "source_run_id",
@@ -212,13 +234,14 @@ def migrate_runs(
     target_experiment_id: str = "3",
     output_dir: str | None = None,
     batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Rescues the runs of unknown or faulted experiments, which other migrations leave behind, into one experiment.
 
     Returns:
         Per such run: source_run_id, source_experiment_id, ok, files_lost and, if it is ok, target_run_id.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     job = migration_of(dump, dump.target_store(output_dir), batch=batch)
     report = job.copy_runs(target_experiment_id, choose_runs=follow_ups.all_but(attempted_runs(dump)))
     return report.outcomes.select(
@@ -231,22 +254,33 @@ def migrate_runs(
 
 
 def verify_migration(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Copies everything, then reads the target back and tells how each copy differs from its source.
 
     Returns:
-        Per copy: target_run_id, source_run_id, a verdict ('faithful' or 'different'), differing_entries and
-        differing_files. The differences themselves are stored beside the migration's report.
+        Per copy: target_run_id, source_run_id, a verdict ('faithful' or 'different'), and its numbers of differing
+        entries, files, fields and points. The differences themselves are stored beside the migration's report.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     target = dump.target_store(output_dir)
-    report = migration_of(dump, target, batch=batch).copy_experiments(all_experiments=True)
-    return checks.verify_copies(dump.source_store(), target, report.run_map(), report_dir=report_folder(target)).copies
+    job = migration_of(dump, target, batch=batch)
+    pairs = job.copy_experiments(all_experiments=True).run_map()
+    return checks.verify_copies(job.source, target, pairs, policy=job.policy, report_dir=report_folder(target)).copies
 
 
 def migrate_second_batch(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Migrates twice, as two batches, and counts each target experiment's runs before, between and after them.
 
@@ -256,9 +290,10 @@ def migrate_second_batch(
         Per target experiment: experiment_name, created_by (the number of the batch, or 0 if it was there), runs_before,
         runs_after_first and runs_after_second.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     target = dump.target_store(output_dir)
-    second = replace(batch, id=f"{batch.id}-2")
+    batch = dump.unused_batch(batch)
+    second = dump.unused_batch(replace(batch, id=f"{batch.id}-2"))
 
     def run_counts(label: str) -> DataFrame:
         # Counted at once, because Spark takes two reads of one folder within a plan to be the same.
@@ -286,14 +321,20 @@ def migrate_second_batch(
 
 
 def migrate_experiments(
-    spark: SparkSession, data_dir: str, *, waves: int = 2, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    waves: int = 2,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Copies all experiments in waves of about equal work, each complete on the target before the next begins.
 
     Returns:
         The rows of `migrate_store`, each with the number of its `wave`.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     job = migration_of(dump, dump.target_store(output_dir), batch=batch)
     schedule = stage(sizing.assign_waves(sizing.experiment_work(dump.source), waves))
     results = []
@@ -311,6 +352,7 @@ def migrate_matching_runs(
     max_val_loss: float = 0.5,
     output_dir: str | None = None,
     batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Copies the records of the finished runs of one optimizer with a low validation loss, unless marked to drop.
 
@@ -326,14 +368,20 @@ def migrate_matching_runs(
         runs = selection.with_latest_metric(runs, source.metrics, "val_loss", "val_loss")
         return runs.where(F.col("val_loss") < max_val_loss)
 
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     job = migration_of(dump, dump.target_store(output_dir), only_runs=True, batch=batch)
     outcomes = job.copy_experiments(all_experiments=True, choose_runs=matching).outcomes
     return outcomes.select(F.col("run_id").alias("source_run_id"), "experiment_name", "val_loss", "ok", "target_run_id")
 
 
 def migrate_best_runs(
-    spark: SparkSession, data_dir: str, *, count: int = 3, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    count: int = 3,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Copies the records of each experiment's finished, active runs with the lowest finite validation loss.
 
@@ -348,7 +396,7 @@ def migrate_best_runs(
         runs = selection.with_latest_metric(runs, source.metrics, "val_loss", "val_loss")
         return selection.best_runs(runs.where(F.abs("val_loss") < float("inf")), "val_loss", count)
 
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     job = migration_of(dump, dump.target_store(output_dir), only_runs=True, batch=batch)
     return job.copy_experiments(all_experiments=True, choose_runs=best).outcomes.select(
         F.col("experiment_id").alias("source_experiment_id"),
@@ -361,7 +409,12 @@ def migrate_best_runs(
 
 
 def migrate_full_history(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Copies run records with every metric point, the end time and the stage, and sums up each copied series.
 
@@ -369,7 +422,7 @@ def migrate_full_history(
         Per copy and metric: source_run_id, key, target_run_id, end_time, lifecycle_stage, the number of distinct
         `points`, first_step, last_step and last_value.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     target = dump.target_store(output_dir)
     job = migration_of(dump, target, policy=FULL_HISTORY, only_runs=True, batch=batch)
     report = job.copy_experiments(all_experiments=True)
@@ -390,7 +443,12 @@ def migrate_full_history(
 
 
 def migrate_run_hierarchy(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Copies run records with nested runs still nested, and tells what became of each parent link.
 
@@ -398,20 +456,25 @@ def migrate_run_hierarchy(
         Per copy: source_run_id, target_run_id, source_parent_id, link ('none', 'self', 'unknown', 'not_copied' or
         'kept') and, if the link was kept, target_parent_id.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     target = dump.target_store(output_dir)
     job = migration_of(dump, target, policy=NESTED, only_runs=True, batch=batch)
     report = job.copy_experiments(all_experiments=True)
-    parents = tag_values(target.read_appended().tags, PARENT_TAG, "target_parent_id")
+    parents = tag_values(target.read_appended().tags, job.policy.parent_tag, "target_parent_id")
     return (
-        lineage.with_parent_link(report.run_map(), dump.source)
+        lineage.with_parent_link(report.run_map(), dump.source, job.policy.parent_tag)
         .join(parents.withColumnRenamed("run_id", "target_run_id"), "target_run_id", "left")
         .select("source_run_id", "target_run_id", "source_parent_id", "link", "target_parent_id")
     )
 
 
 def migrate_new_runs_only(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Copies only the runs without a live copy and logs them. Run again on the same `output_dir`, it copies nothing.
 
@@ -421,14 +484,19 @@ def migrate_new_runs_only(
         Per run of a migrated experiment: source_run_id, action ('skipped', 'failed' or 'copied'), existing_run_id if it
         was skipped, and new_run_id if it was copied.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     target = dump.target_store(output_dir)
     ledger = Ledger(spark, f"{target.path}/ledger", earlier=dump.ledger)
     return follow_ups.copy_new_runs(migration_of(dump, target, batch=batch), ledger)
 
 
 def retry_failed_runs(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Makes a second pass over the failed runs only, once timeouts and throttling have cleared.
 
@@ -436,7 +504,7 @@ def retry_failed_runs(
         Per run that failed at first: source_run_id, first_stage, the retry_stage at which it still fails, whether it
         `recovered`, and if so its target_run_id.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     first_pass = with_outcomes(dump.source.runs, dump.run_faults, TOLERANT).where("NOT ok")
     failed = first_pass.select(F.col("run_id").alias("failed_run_id"), F.col("failed_stage").alias("stage"))
     job = migration_of(dump, dump.target_store(output_dir), run_faults=lasting_faults(dump.run_faults), batch=batch)
@@ -450,7 +518,12 @@ def retry_failed_runs(
 
 
 def replace_experiment_runs(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Replaces the runs of each matched target experiment by the source's records, and leaves the others alone.
 
@@ -460,14 +533,15 @@ def replace_experiment_runs(
         Per target experiment: name, action ('replaced', 'created' or 'untouched'), runs_removed, runs_added and
         runs_after.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     _, changes = follow_ups.replace_runs(
         dump.source_store(),
         dump.target.experiments,
         dump.target_runs,
         output_folder(spark, output_dir),
         only_runs=True,
-        batch=batch,
+        batch=dump.unused_batch(batch),
+        policy=dump.policy(),
         **rehearsal_faults(dump),
     )
     return changes

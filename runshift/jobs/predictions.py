@@ -53,7 +53,11 @@ def estimate_copy_duration(
 
 
 def link_copies_to_sources(
-    spark: SparkSession, data_dir: str, *, train_before: datetime = COPIES_TRAINED_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    train_before: datetime = COPIES_TRAINED_BEFORE,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Names the likely source of each target run, learned from the copies that were logged before a date.
 
@@ -61,11 +65,12 @@ def link_copies_to_sources(
         Per target run: target_run_id, whether its logged source was `held_out` of training, and source_run_id with a
         `score` from 0 to 1. Both are null for a run that seems to be no copy.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
+    policy = dump.policy()
     sources, targets = concurrently(
         spark,
-        lambda: stage(linkage.run_facets(dump.source)),
-        lambda: stage(linkage.run_facets(dump.target)),
+        lambda: stage(linkage.run_facets(dump.source, policy=policy)),
+        lambda: stage(linkage.run_facets(dump.target, policy=policy)),
     )
     pairs, is_early = stage(linkage.known_pairs(dump.ledger, sources, targets)), F.col("copied_at") < train_before
     model = linkage.fit_links(pairs.where(is_early), sources, targets)

@@ -8,7 +8,7 @@ from runshift.jobs.common import output_folder
 from runshift.operators.ledger import ledger_entries
 from runshift.operators.matching import unlogged_copies
 from runshift.plans import repairs
-from runshift.policy import Batch
+from runshift.policy import RUN_NAME_TAG, Batch
 from runshift.sources.dump import Dump
 from runshift.workspace import stage, write_table
 
@@ -17,7 +17,12 @@ ADOPTION = Batch("adopted", time_ms=0)
 
 
 def adopt_unlogged_copies(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = ADOPTION
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = ADOPTION,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Adds to the ledger the copies that other tools made without a log, so that those runs are not copied again.
 
@@ -26,21 +31,24 @@ def adopt_unlogged_copies(
     Returns:
         Per adopted copy: target_run_id and source_run_id.
     """
-    dump = Dump(spark, data_dir)
-    adopted = stage(unlogged_copies(dump.source, dump.target.experiments, dump.target_runs, dump.ledger))
+    dump = Dump(spark, data_dir, reserved_prefix)
+    name_tag = dump.policy().tag(RUN_NAME_TAG)
+    adopted = stage(unlogged_copies(dump.source, dump.target.experiments, dump.target_runs, dump.ledger, name_tag))
     write_table(dump.ledger.unionByName(ledger_entries(adopted, batch)), f"{output_folder(spark, output_dir)}/ledger")
     return adopted
 
 
-def sync_changed_runs(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def sync_changed_runs(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, reserved_prefix: str | None = None
+) -> DataFrame:
     """Upserts the source's current status, tags, params and metrics into the copies made earlier.
 
     Returns:
         Per source run with a live copy, for its newest: source_run_id, target_run_id, status_changed, and the numbers
         of keys that were inserted, updated, unchanged, or kept although the source lacks them.
     """
-    dump = Dump(spark, data_dir)
-    return repairs.sync_copies(dump.source, dump.target_runs, dump.ledger, output_folder(spark, output_dir)).changes
+    dump, folder = Dump(spark, data_dir, reserved_prefix), output_folder(spark, output_dir)
+    return repairs.sync_copies(dump.source, dump.target_runs, dump.ledger, folder, dump.policy().dropped_tags).changes
 
 
 def set_run_status(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -76,16 +84,19 @@ def rewrite_run_references(spark: SparkSession, data_dir: str, *, output_dir: st
     return repairs.rewrite_references(dump.target_runs, dump.ledger, output_folder(spark, output_dir)).changes
 
 
-def prune_duplicate_copies(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def prune_duplicate_copies(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, reserved_prefix: str | None = None
+) -> DataFrame:
     """Leaves out the repeated copies of a run that add nothing to another, and lists them.
 
-    Only logged copies of one source run stand for each other, and a copy that any run points to stays.
+    Only logged copies of one source run stand for each other. A copy stays if it has a tag or an end time that the
+    kept one lacks, or if any run points to it.
 
     Returns:
         Per removed copy: target_run_id, source_run_id, and the keep_run_id that stays in its place.
     """
-    dump = Dump(spark, data_dir)
-    return repairs.prune_copies(dump.target_runs, dump.ledger, output_folder(spark, output_dir)).changes
+    dump = Dump(spark, data_dir, reserved_prefix)
+    return repairs.prune_copies(dump.target_runs, dump.ledger, output_folder(spark, output_dir), dump.policy()).changes
 
 
 def rollback_batch(

@@ -31,7 +31,7 @@ def results_table(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER)
         The rows that `migrate_store` would return.
     """
     dump = Dump(spark, data_dir)
-    experiment_map = resolve_experiments(migrated_experiments(dump), dump.target.experiments, batch)
+    experiment_map = resolve_experiments(migrated_experiments(dump), dump.target.experiments, dump.unused_batch(batch))
     return reports.results_table(experiment_map, _tolerant_outcomes(dump))
 
 
@@ -109,27 +109,27 @@ def fault_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.fault_breakdown(Dump(spark, data_dir).run_faults)
 
 
-def migration_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def migration_dry_run(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Shows what a migration would do with each experiment and how much it would move.
 
     Returns:
         Per source experiment: source_experiment_id, experiment_name, action ('skip', 'reuse' or 'create'), and the
         runs, tags, params, metrics, files and bytes that would be attempted.
     """
-    dump = Dump(spark, data_dir)
-    return reports.dry_run(dump.source, dump.target.experiments, dump.experiment_faults, TOLERANT)
+    dump = Dump(spark, data_dir, reserved_prefix)
+    return reports.dry_run(dump.source, dump.target.experiments, dump.experiment_faults, dump.policy())
 
 
-def migration_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def migration_loss_report(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Shows what even successful copies lose: metric history, end times, store tags, deletion marks and files.
 
     Returns:
         Per experiment with a copy: source_experiment_id, copied_runs, points_lost, end_times_lost, tags_lost,
         runs_undeleted and files_lost.
     """
-    dump = Dump(spark, data_dir)
+    dump = Dump(spark, data_dir, reserved_prefix)
     decided = outcomes.with_outcomes(attempted_runs(dump), all_faults(dump), TOLERANT)
-    return reports.loss_report(dump.source, decided, TOLERANT)
+    return reports.loss_report(dump.source, decided, dump.policy())
 
 
 def _experiments(dump: Dump) -> DataFrame:

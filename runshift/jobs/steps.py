@@ -22,14 +22,16 @@ def resolve_experiments(spark: SparkSession, data_dir: str, *, batch: Batch = CU
         Per migrated experiment: source_experiment_id, experiment_name, the matched_id and matched_stage of a target
         experiment with exactly that name, whether one must be `created`, and target_experiment_id.
     """
-    return _experiment_map(Dump(spark, data_dir), batch).drop("target_location")
+    dump = Dump(spark, data_dir)
+    return _experiment_map(dump, dump.unused_batch(batch)).drop("target_location")
 
 
 def create_experiments(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
     """Appends the experiments whose name the target lacks, and returns them as stored."""
-    return _with_missing_experiments(Dump(spark, data_dir), output_dir, batch).read_appended().experiments
+    dump = Dump(spark, data_dir)
+    return _with_missing_experiments(dump, output_dir, dump.unused_batch(batch)).read_appended().experiments
 
 
 def target_catalog(
@@ -42,7 +44,9 @@ def target_catalog(
     Returns:
         name, whether this batch `created` it, experiment_id, artifact_location and lifecycle_stage.
     """
-    target = _with_missing_experiments(Dump(spark, data_dir), output_dir, batch)
+    dump = Dump(spark, data_dir)
+    batch = dump.unused_batch(batch)
+    target = _with_missing_experiments(dump, output_dir, batch)
     created = (F.col("experiment_id") == batch.experiment_id("name")).alias("created")
     listed = experiments.catalog(target.read().experiments)
     return listed.select("name", created, "experiment_id", "artifact_location", "lifecycle_stage")
@@ -51,13 +55,14 @@ def target_catalog(
 def reassign_runs(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER) -> DataFrame:
     """Attaches each run of a migrated experiment to its target experiment."""
     dump = Dump(spark, data_dir)
-    assigned = experiments.assign_runs(dump.source.runs, _experiment_map(dump, batch))
+    assigned = experiments.assign_runs(dump.source.runs, _experiment_map(dump, dump.unused_batch(batch)))
     return assigned.select("run_id", "experiment_id", "experiment_name", "target_experiment_id")
 
 
 def run_id_map(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER) -> DataFrame:
     """Pairs each run that will be copied with the id of its copy."""
-    return copies.run_map(copied_runs(Dump(spark, data_dir)), batch)
+    dump = Dump(spark, data_dir)
+    return copies.run_map(copied_runs(dump), dump.unused_batch(batch))
 
 
 def run_start_time(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER) -> DataFrame:
@@ -70,25 +75,28 @@ def run_start_time(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER
     )
 
 
-def strip_parent_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def strip_parent_tag(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Lists the distinct tags that the strict rules keep: all but the parent tag."""
-    return entries.strip_tags(Dump(spark, data_dir).source.tags, STRICT.dropped_tags).distinct()
+    dump = Dump(spark, data_dir, reserved_prefix)
+    return entries.strip_tags(dump.source.tags, dump.policy(STRICT).dropped_tags).distinct()
 
 
-def strip_special_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def strip_special_tags(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Lists the distinct tags that the tolerant rules keep: all but the three store tags."""
-    return entries.strip_tags(Dump(spark, data_dir).source.tags, TOLERANT.dropped_tags).distinct()
+    dump = Dump(spark, data_dir, reserved_prefix)
+    return entries.strip_tags(dump.source.tags, dump.policy(TOLERANT).dropped_tags).distinct()
 
 
-def removed_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+def removed_tags(spark: SparkSession, data_dir: str, *, reserved_prefix: str | None = None) -> DataFrame:
     """Keeps an audit of every store tag that a tolerant migration strips, and whether a strict one does too.
 
     Returns:
         Per known run and store tag: run_id, key, value and strict_too.
     """
-    source = Dump(spark, data_dir).source
-    removed = entries.removed_tags(source.tags, TOLERANT.dropped_tags).join(source.runs, "run_id", "left_semi")
-    return removed.withColumn("strict_too", F.col("key").isin(*STRICT.dropped_tags))
+    dump = Dump(spark, data_dir, reserved_prefix)
+    removed = entries.removed_tags(dump.source.tags, dump.policy(TOLERANT).dropped_tags)
+    strict_too = F.col("key").isin(*dump.policy(STRICT).dropped_tags)
+    return removed.join(dump.source.runs, "run_id", "left_semi").withColumn("strict_too", strict_too)
 
 
 def write_runs(
@@ -100,7 +108,9 @@ def write_runs(
         source_run_id, target_run_id, experiment_name, target_experiment_id, status, start_time, lifecycle_stage and
         artifact_uri. A copy is active, and starts at the time of the batch if its source has no start time.
     """
-    target, copied = _with_run_rows(Dump(spark, data_dir), output_dir, batch)
+    dump = Dump(spark, data_dir)
+    batch = dump.unused_batch(batch)
+    target, copied = _with_run_rows(dump, output_dir, batch)
     return _with_sources(
         target.read_appended().runs,
         copies.run_map(copied, batch, "experiment_name"),
@@ -117,21 +127,27 @@ def append_runs(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
 ) -> DataFrame:
     """Appends the run rows of all copies and returns the target's runs, old and new. Nothing is deduplicated."""
-    target, _ = _with_run_rows(Dump(spark, data_dir), output_dir, batch)
+    dump = Dump(spark, data_dir)
+    target, _ = _with_run_rows(dump, output_dir, dump.unused_batch(batch))
     return target.read().runs
 
 
 def write_tags(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, batch: Batch = CUTOVER
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch: Batch = CUTOVER,
+    reserved_prefix: str | None = None,
 ) -> DataFrame:
     """Appends the tags that survive a migration under the new run ids.
 
     Returns:
         Per stored tag: source_run_id, target_run_id, key and value.
     """
-    dump = Dump(spark, data_dir)
-    copied = stage(copied_runs(dump).select("run_id"))
-    stored = _append(dump, output_dir, "tags", copies.copy_tags(dump.source.tags, copied, TOLERANT, batch))
+    dump = Dump(spark, data_dir, reserved_prefix)
+    batch, copied = dump.unused_batch(batch), stage(copied_runs(dump).select("run_id"))
+    stored = _append(dump, output_dir, "tags", copies.copy_tags(dump.source.tags, copied, dump.policy(), batch))
     return _with_sources(stored, copies.run_map(copied, batch), "key", "value")
 
 
@@ -144,7 +160,7 @@ def write_params(
         Per stored param: source_run_id, target_run_id, key and value.
     """
     dump = Dump(spark, data_dir)
-    copied = stage(copied_runs(dump).select("run_id"))
+    batch, copied = dump.unused_batch(batch), stage(copied_runs(dump).select("run_id"))
     stored = _append(dump, output_dir, "params", copies.copy_params(dump.source.params, copied, batch))
     return _with_sources(stored, copies.run_map(copied, batch), "key", "value")
 
@@ -160,7 +176,7 @@ def write_latest_metrics(
         Per stored metric: source_run_id, target_run_id, key and value.
     """
     dump = Dump(spark, data_dir)
-    copied = stage(copied_runs(dump).select("run_id"))
+    batch, copied = dump.unused_batch(batch), stage(copied_runs(dump).select("run_id"))
     stored = _append(dump, output_dir, "metrics", copies.copy_metrics(dump.source.metrics, copied, TOLERANT, batch))
     return _with_sources(stored, copies.run_map(copied, batch), "key", "value")
 
@@ -169,11 +185,14 @@ def artifact_paths(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER
     """Gives each safe file of a migrated experiment its place on the target, for updating links kept elsewhere.
 
     Returns:
-        run_id, path, source_uri and target_uri, whether or not the run's copy succeeds.
+        run_id, path, source_uri, target_uri, and whether the file `arrives` there. It does not if its run fails or loses
+        its files, and a link to it should then stay as it is.
     """
     dump = Dump(spark, data_dir)
+    batch = dump.unused_batch(batch)
     assigned = experiments.assign_runs(dump.source.runs, _experiment_map(dump, batch))
-    return copies.file_locations(dump.source.artifacts, assigned, batch)
+    decided = with_outcomes(assigned, all_faults(dump), STRICT)
+    return copies.file_locations(dump.source.artifacts, decided, batch, F.col("ok").alias("arrives"))
 
 
 def write_artifacts(
@@ -185,8 +204,9 @@ def write_artifacts(
         Per stored file: source_run_id, target_run_id, path, size and checksum.
     """
     dump = Dump(spark, data_dir)
+    batch = dump.unused_batch(batch)
     complete = stage(with_outcomes(attempted_runs(dump), all_faults(dump), STRICT).where("ok").select("run_id"))
-    stored = _append(dump, output_dir, "artifacts", copies.copy_artifacts(dump.source.artifacts, complete, batch))
+    stored = _append(dump, output_dir, "artifacts", *copies.copy_artifacts(dump.source.artifacts, complete, batch))
     listed = stored.select("run_id", "path", content_size(), content_checksum())
     return _with_sources(listed, copies.run_map(complete, batch), "path", "size", "checksum")
 
@@ -211,9 +231,10 @@ def _with_run_rows(dump: Dump, output_dir: str | None, batch: Batch) -> tuple[Fo
     return target, copied
 
 
-def _append(dump: Dump, output_dir: str | None, name: str, rows: DataFrame) -> DataFrame:
+def _append(dump: Dump, output_dir: str | None, name: str, *parts: DataFrame) -> DataFrame:
     target = dump.target_store(output_dir)
-    target.append(**{name: rows})
+    for rows in parts:
+        target.append(**{name: rows})
     return target.read_table(name)
 
 

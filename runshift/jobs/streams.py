@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from runshift import streaming
 from runshift.jobs.common import CUTOVER
+from runshift.policy import FULL_HISTORY
 from runshift.sources.dump import Dump
 
 
 def migrate_runs(dump: Dump, folder: str) -> streaming.RunReplication:
     """From run documents: keeps the target current by upserting each snapshot as it arrives."""
-    return streaming.RunReplication(dump.spark, folder, dump.source.experiments, dump.target.experiments, CUTOVER)
+    experiments = dump.source.experiments, dump.target.experiments
+    batch, policy = dump.unused_batch(CUTOVER), dump.policy(FULL_HISTORY)
+    return streaming.RunReplication(dump.spark, folder, *experiments, batch, policy, dump.source.runs)
 
 
 def latest_metrics(dump: Dump, folder: str) -> streaming.LatestMetrics:
@@ -39,4 +42,4 @@ def copy_lag(dump: Dump, folder: str) -> streaming.CopyLag:
 
 def unfinished_runs(dump: Dump, folder: str) -> streaming.UnfinishedRuns:
     """From run documents: tracks the runs that are still running or silent, to choose a moment for switching stores."""
-    return streaming.UnfinishedRuns(dump.spark, folder, dump.source.experiments)
+    return streaming.UnfinishedRuns(dump.spark, folder, dump.source.experiments, runs=dump.source.runs)

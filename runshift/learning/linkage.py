@@ -25,7 +25,7 @@ from runshift.model import ENTRY_KINDS, Tables
 from runshift.operators.entries import ENTRY_FIELDS, long_entries, strip_tag_entries
 from runshift.operators.experiments import with_experiment_name
 from runshift.operators.skew import salted_join
-from runshift.policy import RUN_NAME_TAG, STORE_TAGS
+from runshift.policy import RUN_NAME_TAG, TOLERANT, Policy
 from runshift.workspace import stage
 
 FACETS = ("start_time", "status", "name", "tags", "params", "metrics")
@@ -37,18 +37,19 @@ _SINGLE_FACETS = [(facet,) for facet in FACETS]
 _KEY = ["experiment_name", "subset", "key"]
 
 
-def run_facets(tables: Tables, entries: DataFrame | None = None) -> DataFrame:
+def run_facets(tables: Tables, entries: DataFrame | None = None, policy: Policy = TOLERANT) -> DataFrame:
     """run_id, experiment_name and a value or hash per facet, for runs of known experiments. An empty facet is null.
 
     Args:
         entries: The store's `long_entries`, if the caller has them more cheaply.
+        policy: Tells how the store spells its own tags.
     """
     entries = long_entries(tables) if entries is None else entries
-    is_name = (F.col("kind") == "tag") & (F.col("key") == RUN_NAME_TAG)
+    is_name = (F.col("kind") == "tag") & (F.col("key") == policy.tag(RUN_NAME_TAG))
     members = {name: (F.col("kind") == kind) & ~is_name for name, kind in ENTRY_KINDS.items()}
     members["name"] = is_name & F.isnotnull("text_value")
     hashes = [F.bit_xor(F.when(member, F.xxhash64(*ENTRY_FIELDS))).alias(facet) for facet, member in members.items()]
-    hashed = strip_tag_entries(entries, STORE_TAGS).groupBy("run_id").agg(*hashes)
+    hashed = strip_tag_entries(entries, policy.dropped_tags).groupBy("run_id").agg(*hashes)
     runs = with_experiment_name(tables.runs, tables.experiments)
     return runs.join(hashed, "run_id", "left").select("run_id", "experiment_name", *FACETS)
 

@@ -73,6 +73,21 @@ def with_failed_run_ids(experiments: DataFrame, outcomes: DataFrame) -> DataFram
     return joined.withColumn("failed_run_ids", F.coalesce("failed_run_ids", F.array().cast("array<string>")))
 
 
+def failed_experiments(selected: DataFrame, faults: DataFrame | None, refusals: DataFrame | None) -> DataFrame:
+    """source_experiment_id, experiment_name and each distinct `error` of the `selected` experiments that are left out.
+
+    Args:
+        faults: Errors known beforehand, by experiment_id.
+        refusals: The target's errors, by experiment_name.
+    """
+    named = selected.select("experiment_id", F.col("name").alias("experiment_name"))
+    failed = named.limit(0).withColumn("error", F.lit(None).cast("string"))
+    for errors, key in ((faults, "experiment_id"), (refusals, "experiment_name")):
+        if errors is not None:
+            failed = failed.unionByName(named.join(errors.select(key, "error").distinct(), key))
+    return failed.withColumnRenamed("experiment_id", "source_experiment_id")
+
+
 def job_totals(selected: DataFrame, results: DataFrame) -> DataFrame:
     """A whole migration in one row, from its selected experiments and the run counts of those it migrated."""
     rows = selected.select(F.lit(1).alias("experiments_selected")).unionByName(

@@ -6,6 +6,8 @@ import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
+from functools import cached_property
 from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
@@ -18,12 +20,13 @@ from runshift.operators.experiments import missing_experiments, resolve_experime
 from runshift.operators.outcomes import FILE_STAGE, as_faults, file_faults, with_outcomes
 from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
-from runshift.policy import STRICT, Batch
+from runshift.policy import STRICT, Batch, Policy
 from runshift.sizes import is_broadcast_size, is_known_empty
 from runshift.sources.base import StoreError
-from runshift.sources.file_trees import copy_trees, list_trees, read_trees
-from runshift.sources.server import COPY_KEY_TAG, ServerStore
-from runshift.workspace import concurrently, new_folder, scratch_space, stage, write_table
+from runshift.sources.file_trees import list_trees, read_trees
+from runshift.sources.server import COPY_TAGS, WITHOUT_FILES, ServerStore
+from runshift.sources.tree_copy import copy_trees
+from runshift.workspace import concurrently, first_noted, new_folder, scratch_space, shared_root, stage, write_table
 
 if TYPE_CHECKING:
     from runshift.plans.migration import Migration
@@ -54,11 +57,23 @@ class Attempt(ABC):
         self.migration = migration
         self.spark = migration.source.spark
         self.target = migration.target
-        self.policy = migration.policy
-        self.batch = migration.batch or Batch()
+        self.refused_experiments: DataFrame | None = None
+        self.altered_points: DataFrame | None = None
+        self._proposed_batch = migration.batch or Batch()
         self.source, self.existing = concurrently(self.spark, migration.source.read_checked, self.target.read_checked)
-        self.folder = new_folder(self.spark, f"migration-{self.batch.id}", migration.report_dir)
-        log.info("Batch %s at %d reports to %s", self.batch.id, self.batch.time_ms, self.folder)
+        self.folder = new_folder(self.spark, f"migration-{self._proposed_batch.id}", migration.report_dir)
+        log.info("Batch %s reports to %s", self._proposed_batch.id, self.folder)
+
+    @cached_property
+    def policy(self) -> Policy:
+        """The migration's rules, with the reserved prefix that the source's tags have."""
+        return self.migration.policy.fitted_to(self.source.tags)
+
+    @cached_property
+    def batch(self) -> Batch:
+        """The batch with the time of its first attempt, which is noted in the target's folder or with the reports."""
+        batch, folder = self._proposed_batch, self.target.path or self.migration.report_dir or shared_root(self.spark)
+        return replace(batch, time_ms=first_noted(self.spark, folder, f"batch-{batch.id}", batch.time_ms))
 
     def record(self, name: str, rows: DataFrame) -> DataFrame:
         """Stores one table of the report."""
@@ -80,7 +95,8 @@ class Attempt(ABC):
         mapped = stage(mapped)
         answers = self.target.create_experiments(missing_experiments(mapped))
         answers = answers.withColumnRenamed("name", "experiment_name")
-        self.record("refused_experiments", answers.where("error IS NOT NULL").drop("experiment_id"))
+        refused = answers.where("error IS NOT NULL").drop("experiment_id")
+        self.refused_experiments = self.record("refused_experiments", refused)
         return (
             mapped.join(answers, "experiment_name", "left")
             .withColumn("target_experiment_id", F.coalesce("matched_id", "experiment_id"))
@@ -136,9 +152,13 @@ class AppendAttempt(Attempt):
         copied = outcomes.where("ok")
         pending = self._unfinished(copied) if may_be_restart else copied
         tables = self._entries(copied, pending)
+        if (altered := self.target.altered_points(tables["metrics"])) is not None:
+            self.altered_points = self.record("altered_points", altered.withColumnRenamed("run_id", "target_run_id"))
         if not (self.migration.only_runs or self.target.keeps_file_trees):
             with_files = pending.where("NOT files_lost")
-            tables["artifacts"] = copies.copy_artifacts(self.source.artifacts, with_files, self.batch)
+            *earlier, tables["artifacts"] = copies.copy_artifacts(self.source.artifacts, with_files, self.batch)
+            for part in [self._unwritten("artifacts", rows, pending) if may_be_restart else rows for rows in earlier]:
+                self.target.append(artifacts=part)
         if may_be_restart:
             tables = {name: self._unwritten(name, rows, pending) for name, rows in tables.items()}
         if experiment_map is not None and not self.target.vets_experiments:
@@ -190,7 +210,8 @@ class ServerAttempt(Attempt):
     """For a server, which takes a run step by step and may refuse any step.
 
     All runs are created, then all entries are sent, then all files are copied, then all runs get their status. A copy
-    that fails on the way is marked as deleted, and the same batch run again takes it up.
+    that fails on the way is marked as deleted, and the same batch run again takes it up. That sends nothing for a copy
+    that is finished.
     """
 
     target: ServerStore
@@ -202,15 +223,18 @@ class ServerAttempt(Attempt):
         answers = self.target.open_runs(runs)
         keyed = runs.withColumnRenamed("run_id", "copy_key").withColumnRenamed("source_run_id", "run_id")
         answered = stage(keyed.join(answers, "copy_key"))
-        opened = answered.where("error IS NULL").drop("error")
+        created = answered.where("error IS NULL").drop("error")
+        opened = created.where("finished IS NULL")
 
         uncreated = as_faults(answered.where("error IS NOT NULL"), "create", F.col("error"))
-        faults = union_all([faults, uncreated, self._send_entries(opened)])
+        without_files = created.where(F.col("finished") == WITHOUT_FILES)
+        bare = as_faults(without_files, FILE_STAGE, F.lit("lost in an earlier attempt"))
+        faults = union_all([faults, uncreated, bare, self._send_entries(created, opened)])
         if not self.migration.only_runs:
             with_roots = assigned.join(opened.select("run_id", "root"), "run_id")
             faults = faults.unionByName(self._copy_trees(with_roots, faults))
 
-        ids = opened.select("run_id", "target_run_id")
+        ids = created.select("run_id", "target_run_id")
         unclosed = self.target.close_runs(with_outcomes(opened, faults, self.policy)).join(ids, "target_run_id")
         faults = faults.unionByName(as_faults(unclosed, "status", F.col("error")))
         outcomes = with_outcomes(assigned, faults, self.policy).join(ids, "run_id", "left")
@@ -219,16 +243,16 @@ class ServerAttempt(Attempt):
     def publish(self, outcomes: DataFrame, experiment_map: DataFrame | None = None) -> None:
         """Nothing is left to write: on a server, an outcome is known only once the run is there."""
 
-    def _send_entries(self, opened: DataFrame) -> DataFrame:
-        """Sends the tags, params and metrics of the opened runs, and returns the new faults."""
+    def _send_entries(self, created: DataFrame, opened: DataFrame) -> DataFrame:
+        """Sends the tags, params and metrics of the `opened` ones of the `created` runs, and returns the new faults."""
 
         def with_server_ids(rows: DataFrame, column: str) -> DataFrame:
-            ids = opened.select(F.col("copy_key").alias(column), "target_run_id")
+            ids = created.select(F.col("copy_key").alias(column), "target_run_id")
             joined = salted_join(rows, ids, column, spread_by=F.struct(*rows.columns))
             return joined.withColumn(column, F.col("target_run_id")).select(*rows.columns)
 
-        entries = self._entries(opened, opened)
-        entries["tags"] = tags = strip_tags(entries["tags"], [COPY_KEY_TAG])
+        entries = self._entries(created, opened)
+        entries["tags"] = tags = strip_tags(entries["tags"], COPY_TAGS)
         if self.policy.relink_parents:
             parents = with_server_ids(tags.where(F.col("key") == self.policy.parent_tag), "value")
             entries["tags"] = strip_tags(tags, [self.policy.parent_tag]).unionByName(parents)

@@ -7,7 +7,7 @@ All selected experiments and runs are handled at once, in a fixed number of Spar
 3. Copy real files, if the target keeps them; their errors become faults.
 4. Decide each run's outcome and store that too.
 5. Append experiments, tags, params, metrics and in-table files side by side, and the runs last.
-6. Log the copies, if there is a ledger.
+6. Give the results their place in the report, and log the copies if there is a ledger.
 
 A failed run publishes nothing, and rows that are on the target never change.
 """
@@ -17,21 +17,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import KW_ONLY, dataclass
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runshift.model import Tables
 from runshift.operators import reports
 from runshift.operators.experiments import assign_runs, experiment_location
 from runshift.operators.outcomes import met_faults
-from runshift.operators.selection import experiment_by_id, select_experiments, without_faulted
-from runshift.plans.attempts import attempt_at
+from runshift.operators.selection import experiment_by_id, runs_of, select_experiments, without_faulted
+from runshift.plans.attempts import Attempt, attempt_at
 from runshift.policy import TOLERANT, Batch, Policy
 from runshift.sources.base import Store
 from runshift.sources.ledger import Ledger
-from runshift.workspace import concurrently
+from runshift.workspace import write_tables_if
 
 log = logging.getLogger(__name__)
 
@@ -44,21 +45,32 @@ class MigrationReport:
 
     Attributes:
         outcomes: Every attempted source run with its destination, its outcome and, if it is `ok`, its target_run_id.
+        altered_points: The copies' metric points with the other `stored_value` that the target's format forced on them;
+            None for a target that holds every number.
         experiment_map: Where each migrated experiment landed.
-        results: The numbers of total, successful and failed runs of each migrated experiment.
+        results: The numbers of total, successful and failed runs of each migrated experiment. It is stored only once
+            the target has everything.
         failed_runs: Each failed run with the stage and the error that stopped it.
+        failed_experiments: Each selected experiment that was left out, once for each of its errors.
 
-    The last three are None when runs were copied into a given experiment.
+    The last four are None when runs were copied into a given experiment.
     """
 
     batch: Batch
     folder: str
     outcomes: DataFrame
+    altered_points: DataFrame | None = None
     experiment_map: DataFrame | None = None
     results: DataFrame | None = None
     failed_runs: DataFrame | None = None
+    failed_experiments: DataFrame | None = None
 
-    def run_map(self, *carry: str) -> DataFrame:
+    @property
+    def lost_files(self) -> DataFrame:
+        """source_run_id and target_run_id of each copy that arrived without its files, and the `error` that cost them."""
+        return self.run_map("files_lost", F.col("file_error").alias("error")).where("files_lost").drop("files_lost")
+
+    def run_map(self, *carry: Column | str) -> DataFrame:
         """source_run_id and target_run_id of each copy, with further columns of `outcomes`."""
         return self.outcomes.where("ok").select(F.col("run_id").alias("source_run_id"), "target_run_id", *carry)
 
@@ -107,7 +119,8 @@ class Migration:
 
         Args:
             among: Narrows the selection to the experiment_id values of a table, such as one wave.
-            choose_runs: Picks runs from the source's tables; by default all. Columns it adds show in the outcomes.
+            choose_runs: Picks runs from the source's tables, in which it finds only those of the migrated experiments;
+                by default all. Columns it adds show in the outcomes.
         """
         with attempt_at(self) as attempt:
             selected = select_experiments(
@@ -120,19 +133,22 @@ class Migration:
                 selected = selected.join(among.select("experiment_id"), "experiment_id", "left_semi")
             if among is not None or not all_experiments:
                 attempt.narrow(selected)
-            if self.experiment_faults is not None:
-                selected = without_faulted(selected, self.experiment_faults)
-            experiment_map = attempt.record("experiment_map", attempt.map_experiments(selected))
-            runs = choose_runs(attempt.source) if choose_runs else attempt.source.runs
+            faults = self.experiment_faults
+            sound = selected if faults is None else without_faulted(selected, faults)
+            experiment_map = attempt.record("experiment_map", attempt.map_experiments(sound))
+            runs = attempt.source.runs
+            if choose_runs:
+                migrated = experiment_map.select(F.col("source_experiment_id").alias("experiment_id"))
+                runs = choose_runs(attempt.source.replace(runs=runs_of(runs, migrated)))
             outcomes = attempt.record("outcomes", attempt.decide(assign_runs(runs, experiment_map)))
-            _, results, failed_runs = concurrently(
-                self.source.spark,
-                lambda: attempt.publish(outcomes, experiment_map),
-                lambda: attempt.record("results", reports.results_table(experiment_map, outcomes)),
-                lambda: attempt.record("failed_runs", reports.failed_runs(experiment_map, outcomes)),
-            )
-        report = MigrationReport(attempt.batch, attempt.folder, outcomes, experiment_map, results, failed_runs)
-        return self._logged(report)
+            summaries = {
+                "failed_experiments": reports.failed_experiments(selected, faults, attempt.refused_experiments),
+                "failed_runs": reports.failed_runs(experiment_map, outcomes),
+                "results": reports.results_table(experiment_map, outcomes),
+            }
+            publish = partial(attempt.publish, outcomes, experiment_map)
+            stored = write_tables_if(self.source.spark, publish, summaries, attempt.folder)
+        return self._report(attempt, outcomes, experiment_map=experiment_map, **stored)
 
     def copy_runs(self, target_experiment_id: str, *, choose_runs: RunChooser | None = None) -> MigrationReport:
         """Copies runs, whatever their experiment, into one that the target already has.
@@ -150,9 +166,10 @@ class Migration:
             runs = choose_runs(attempt.source) if choose_runs else attempt.source.runs
             outcomes = attempt.record("outcomes", attempt.decide(runs.withColumns(destination)))
             attempt.publish(outcomes)
-        return self._logged(MigrationReport(attempt.batch, attempt.folder, outcomes))
+        return self._report(attempt, outcomes)
 
-    def _logged(self, report: MigrationReport) -> MigrationReport:
+    def _report(self, attempt: Attempt, outcomes: DataFrame, **tables: DataFrame) -> MigrationReport:
+        report = MigrationReport(attempt.batch, attempt.folder, outcomes, attempt.altered_points, **tables)
         if self.ledger is not None:
             self.ledger.log(report.run_map(), report.batch)
         return report

@@ -34,6 +34,7 @@ class Store(ABC):
     """A tracking store that can be read whole and appended to. One writer at a time is assumed.
 
     Attributes:
+        path: The store's own folder, if it has one.
         artifact_root: Where the files of new experiments go; needed only of a target.
         keeps_file_trees: Whether a run's files are real files under its `artifact_uri`, rather than table rows. A
             migration copies such files itself and passes only records to `append`.
@@ -43,6 +44,7 @@ class Store(ABC):
         connect_files: Gives a task its access to the store's real files.
     """
 
+    path: str | None = None
     keeps_file_trees = False
     keeps_history = True
     keeps_null_tags = True
@@ -71,6 +73,10 @@ class Store(ABC):
         """Tables of faults for the `offered` runs that the store would not take. One such row would fail a write."""
         return []
 
+    def altered_points(self, metrics: DataFrame) -> DataFrame | None:
+        """The points that the store can hold only with another `stored_value`; None if it holds every number."""
+        return None
+
     def list_files(self, tables: Tables) -> DataFrame:
         """run_id, path, size and MD5 checksum of the files in a view of the store; both are null if unreadable."""
         if self.keeps_file_trees:

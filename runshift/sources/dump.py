@@ -13,6 +13,7 @@ Each table is `<name>.parquet`, a file or a folder:
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 from runshift import model
 from runshift.model import SCHEMAS, Tables, empty_table
 from runshift.operators.entries import flatten_runs, nest_runs
+from runshift.policy import TOLERANT, Batch, Policy, find_reserved_prefix
 from runshift.sources.base import ReadOnlyStore, Store
 from runshift.sources.folder import FolderStore
 from runshift.workspace import new_folder, scratch_space, write_tables
@@ -34,11 +36,16 @@ LOG_SCHEMAS = {
 
 
 class Dump:
-    """The tables of a dump, each opened on first use with its declared schema. A dump never changes."""
+    """The tables of a dump, each opened on first use with its declared schema. A dump never changes.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Args:
+        reserved_prefix: That of the stores' own tags. By default it is found in the source's tags.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, reserved_prefix: str | None = None):
         self.spark = spark
         self.folder = folder
+        self._given_prefix = reserved_prefix
         self.source = Tables(lambda name: self._read(f"src_{name}", SCHEMAS[name]))
         self.target = Tables(self._target_table)
 
@@ -63,6 +70,26 @@ class Dump:
     def deliveries(self) -> DataFrame:
         return self._log("run_documents")
 
+    @cached_property
+    def reserved_prefix(self) -> str:
+        return self._given_prefix or find_reserved_prefix(self.source.tags)
+
+    def policy(self, rules: Policy = TOLERANT) -> Policy:
+        """`rules` with the reserved tags as these stores spell them."""
+        return rules.with_reserved_prefix(self.reserved_prefix)
+
+    def unused_batch(self, batch: Batch) -> Batch:
+        """`batch`, or if the target has an id that it would give, the first of `ID.2`, `ID.3`, ... that gives none."""
+        runs, experiments = self.source.runs, self.source.experiments
+        taken = self.target_runs.select("run_id").union(self.target.experiments.select("experiment_id")).toDF("id")
+        candidate, number = batch, 1
+        while True:
+            given = runs.select(candidate.run_id("run_id")).union(experiments.select(candidate.experiment_id("name")))
+            if given.toDF("id").join(taken, "id", "left_semi").isEmpty():
+                return candidate
+            number += 1
+            candidate = replace(batch, id=f"{batch.id}.{number}")
+
     def source_store(self) -> ReadOnlyStore:
         return ReadOnlyStore(self.spark, self.source)
 

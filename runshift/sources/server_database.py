@@ -6,6 +6,8 @@ import sys
 from collections.abc import Mapping
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ class ServerDatabase(SqlStore):
     """A database whose tables a server has already made. Arguments are those of `SqlStore`.
 
     The database numbers new experiments itself. As in a server's own writes, an infinite metric becomes the largest
-    finite number, and a null tag value becomes empty.
+    finite number, which the report lists, and a null tag value becomes empty.
 
     Foreign keys make a run's row come before its entries, so a run shows before it is whole. In return, every insert
     skips the keys that are there: after any stop, the same batch run again fills in exactly what is missing.
@@ -86,6 +88,9 @@ class ServerDatabase(SqlStore):
         bad_status = as_faults(unknown, "status", F.lit("invalid: unknown status"))
         return [*super().refusals(offered), record_faults(offered), bad_status]
 
+    def altered_points(self, metrics: DataFrame) -> DataFrame:
+        return metrics.where(F.abs("value") == float("inf")).withColumn("stored_value", _finite_value())
+
     def _metric_value(self, stored: DataFrame, number: Column) -> Column:
         return F.when(stored["is_nan"].cast("boolean"), float("nan")).otherwise(number)
 
@@ -93,6 +98,15 @@ class ServerDatabase(SqlStore):
         return str(int(experiment_id))
 
 
+def has_server_tables(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> bool:
+    """Whether a database has a `runs` table as a server makes it. One that cannot be read is found out when it is used."""
+    try:
+        columns = spark.read.jdbc(url, "runs", properties=dict(properties or {})).columns
+    except (PySparkException, Py4JJavaError):
+        return False
+    return COLUMN_NAMES["run_id"] in map(str.lower, columns)
+
+
 def _server_rows(name: str, rows: DataFrame) -> dict[str, DataFrame]:
     """Rows of a store's table as a server keeps them, by the name of each table that they go to."""
     if name == "experiments":
@@ -106,6 +120,9 @@ def _server_rows(name: str, rows: DataFrame) -> dict[str, DataFrame]:
 
 def _finite(points: DataFrame) -> DataFrame:
     """Points with NaN as a flagged zero, and with infinities cut to the largest numbers."""
+    return points.withColumns({"value": _finite_value(), "is_nan": F.isnan("value")})
+
+
+def _finite_value() -> Column:
     largest = F.lit(sys.float_info.max)
-    value = F.when(F.isnan("value"), 0.0).otherwise(F.greatest(F.least("value", largest), -largest))
-    return points.withColumns({"value": value, "is_nan": F.isnan("value")})
+    return F.when(F.isnan("value"), 0.0).otherwise(F.greatest(F.least("value", largest), -largest))

@@ -13,7 +13,7 @@ from runshift.sources.folder import FolderStore
 from runshift.sources.http import Server
 from runshift.sources.key_tree import KeyTreeStore, is_key_tree
 from runshift.sources.server import ServerStore
-from runshift.sources.server_database import ServerDatabase
+from runshift.sources.server_database import ServerDatabase, has_server_tables
 from runshift.sources.sql import SQL_SCHEMES, SqlStore, jdbc_connection
 
 FILE_SCHEMES = ("", "file", "hdfs", "viewfs", "s3", "s3a", "gs", "abfs", "abfss")
@@ -31,6 +31,8 @@ def open_store(spark: SparkSession, uri: str, *, create: bool = False, **options
     * such a database after `native:`, if it has a tracking server's own tables
     * the root of a server's REST API: `https://...`
 
+    A tree of key files and a server's own tables are also recognised without their prefix, if they exist.
+
     Args:
         create: Whether a store that does not exist yet may be started.
         options: Those of the store's class, and for a server those of `Server`.
@@ -44,13 +46,18 @@ def open_store(spark: SparkSession, uri: str, *, create: bool = False, **options
         login = {name: options.pop(name) for name in _SERVER_OPTIONS if name in options}
         return ServerStore(spark, Server(uri.rstrip("/"), **login), **options)
     if _scheme(uri) in ("jdbc", *SQL_SCHEMES):
-        return SqlStore(spark, create=create, **_database_arguments(uri, options))
+        arguments = _database_arguments(uri, options)
+        if "layout" not in arguments and has_server_tables(spark, arguments["url"], arguments.get("properties")):
+            return ServerDatabase(spark, **arguments)
+        return SqlStore(spark, create=create, **arguments)
     prefix = next(prefix for prefix in LAYOUT_PREFIXES if uri.startswith(prefix))
     path = uri.removeprefix(prefix)
     if not path or urlsplit(path).scheme not in FILE_SCHEMES:
         raise StoreError(f"Unsupported kind of store: {urlsplit(path).scheme or 'an empty URI'}")
     if prefix != "tree:" and is_key_tree(spark, path):
-        raise StoreError(f"The folder {path} holds something else: a tree of key files, which opens as tree:{path}")
+        if prefix:
+            raise StoreError(f"The folder {path} holds something else: a tree of key files, which opens as tree:{path}")
+        prefix = "tree:"
     return LAYOUT_PREFIXES[prefix](spark, path, create=create, **options)
 
 

@@ -76,16 +76,31 @@ def touch(spark: SparkSession, path: str) -> None:
     filesystem.createNewFile(location)
 
 
+def first_noted(spark: SparkSession, folder: str, name: str, number: int) -> int:
+    """The number that was first noted in `folder` under a plain `name`. If there is none, `number` is noted now."""
+    filesystem, location = _locate(spark, folder)
+    pattern = spark._jvm.org.apache.hadoop.fs.GlobFilter(f"_{name}+*")
+    if notes := filesystem.exists(location) and filesystem.listStatus(location, pattern):
+        return int(notes[0].getPath().getName().rpartition("+")[2])
+    touch(spark, f"{folder}/_{name}+{number}")
+    return number
+
+
 class OwnFolder:
     """A `new_folder` that can be removed again. Its name is drawn here, so it holds only what this run put there."""
 
     def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
-        self.path = new_folder(spark, label, parent)
+        self._spark, self.path = spark, new_folder(spark, label, parent)
         self._filesystem, self._location = _locate(spark, self.path)
 
     def create(self) -> None:
         self._filesystem.mkdirs(self._location)
 
+    def move_to(self, path: str) -> None:
+        """Gives the folder its final name, after which it is no longer this object's to remove."""
+        if not self._filesystem.rename(self._location, _locate(self._spark, path)[1]):
+            raise OSError(f"Cannot move {self.path} to {path}")
+
     def remove(self) -> None:
         self._filesystem.delete(self._location, True)
         self._filesystem.cancelDeleteOnExit(self._location)
@@ -128,6 +143,21 @@ def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: s
     return dict(zip(tables, concurrently(spark, *writes)))
 
 
+def write_tables_if(
+    spark: SparkSession, action: Callable[[], None], tables: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """`write_tables` beside an action. The tables appear, in their order, only once the action has succeeded."""
+    drafts = {name: OwnFolder(spark, f"_{name}", folder) for name in tables}
+    try:
+        concurrently(spark, action, *[partial(rows.write.parquet, drafts[name].path) for name, rows in tables.items()])
+        for name, draft in drafts.items():
+            draft.move_to(f"{folder}/{name}")
+    finally:
+        for draft in drafts.values():
+            draft.remove()
+    return {name: spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()}
+
+
 def appender(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends `rows` to a folder of files.
 

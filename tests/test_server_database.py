@@ -80,6 +80,10 @@ def test_a_stopped_batch_is_completed_and_the_database_numbers_the_experiments(s
     assert_rows(stored.tags, [(a, "note", "x"), (b, "note", "")])
     assert_rows(stored.params, [(a, "seed", "007"), (a, "rate", "")])
     assert_rows(stored.metrics.select("run_id", "value"), [(a, 0.5), (a, math.nan), (b, -sys.float_info.max)])
+    assert_rows(
+        report.altered_points.select("target_run_id", "key", "value", "stored_value"),
+        [(b, "loss", -math.inf, -sys.float_info.max)],
+    )
     assert_rows(
         spark.read.jdbc(url, "latest_metrics"),
         [(a, "loss", 0.0, 2, 1, True), (b, "loss", -sys.float_info.max, 3, 0, False)],
@@ -118,6 +122,11 @@ def test_what_the_database_would_refuse_fails_only_its_run_or_experiment(spark,
     )
     assert_rows(target.read().runs.select("run_id"), [(new_run_id(BATCH, "fine"),)])
     assert_rows(spark.read.parquet(f"{report.folder}/refused_experiments").select("experiment_name"), [("n" * 13,)])
+    assert_rows(report.failed_experiments, [("2", "n" * 13, "too long: experiments take 12 characters of name")])
+
+
+def test_the_tables_are_recognised_without_the_prefix(spark, url):
+    assert isinstance(open_store(spark, url, create=True), ServerDatabase)
 
 
 def test_only_a_database_can_follow_the_prefix(spark):

@@ -118,13 +118,20 @@ def test_an_append_does_not_publish_what_a_killed_job_left(spark, tmp_path):
 def test_a_folder_with_something_else_in_it_is_not_read_as_an_empty_store(spark, tmp_path):
     write_tree(tmp_path, {"1/meta.yaml": b"{}"})
     with pytest.raises(StoreError, match="something else"):
-        open_store(spark, str(tmp_path))
+        FolderStore(spark, str(tmp_path))
+
+
+def test_a_tree_is_recognised_however_many_other_folders_lie_in_it(spark, tmp_path):
+    for tree, experiment in (("a", "1"), ("b", ".trash/1")):
+        write_tree(tmp_path / tree, {f"other {number}/notes": b"" for number in range(300)})
+        write_tree(tmp_path / tree, {f"{experiment}/meta.yaml": b"{}"})
+        assert isinstance(open_store(spark, f"{tmp_path}/{tree}", create=True), KeyTreeStore)
 
 
 def test_no_store_is_started_in_a_tree_or_read_from_unrelated_files(spark, tmp_path):
     write_tree(tmp_path, {"tree/1/meta.yaml": b"{}", "unrelated/notes.txt": b""})
     with pytest.raises(StoreError, match="opens as tree:"):
-        open_store(spark, f"{tmp_path}/tree", create=True)
+        open_store(spark, f"json:{tmp_path}/tree", create=True)
     with pytest.raises(StoreError, match="something else"):
         open_store(spark, f"{tmp_path}/unrelated")
 
