@@ -29,7 +29,7 @@ from runshift.sources.tasks import map_rows
 from runshift.workspace import release
 
 # A tile has two sides, each with about this many members and words at most.
-TILE_MEMBERS = 1_000
+TILE_MEMBERS = 256
 TILE_WORDS = 250_000
 
 _MEMBER = "set_id long, copies long, cells array<long>, leaders binary, shingles binary"
