@@ -20,7 +20,7 @@ MEMO_KEY_LENGTH = 64
 
 
 def tokenizer_path(name: str) -> str:
-    """A file in the folder that the environment variable `TOKENIZER_DIR` names. Only the submitting process reads it."""
+    """A file in the folder that the environment variable `TOKENIZER_DIR` names. Executors need not have it."""
     if not (folder := os.environ.get("TOKENIZER_DIR")):
         raise ValueError(f"Give the path of a tokenizer, or set TOKENIZER_DIR to the folder that holds {name}")
     return os.path.join(folder, name)
@@ -43,7 +43,7 @@ class Memo(dict):
 
 
 class FragmentEncoder:
-    """Encodes texts, given `find_cuts`, which marks bytes that certainly begin a token, and a way to encode the rest."""
+    """Encodes texts, given `find_cuts`, which marks bytes that certainly begin a token, and a fragment's `encode`."""
 
     def __init__(self, find_cuts: Callable[[np.ndarray], np.ndarray], encode: Callable[[str], Iterable[int]]):
         self._find_cuts = find_cuts

@@ -1,4 +1,4 @@
-"""A self-join of documents on the Jaccard similarity of their word n-grams, by a MinHash LSH forest (Bawa et al., 2005).
+"""A self-join of documents on the Jaccard similarity of word n-grams, by a MinHash LSH forest (Bawa et al., 2005).
 
 Each tree of the forest is a prefix trie over one MinHash signature of every document. The tries are kept as a table
 with one row for each document and prefix; sorted by prefix, a node is a run of rows. Only crowded nodes are expanded.
@@ -123,7 +123,8 @@ def _enter_roots(sets: DataFrame, forest: Forest) -> DataFrame:
     """
     entries = sets.select("set_id", F.posexplode(F.slice("signature", 1, forest.trees)).alias("slot", "bucket"))
     sizes = F.sort_array(F.collect_list("count").over(Window.partitionBy("set_id")), asc=False)
-    roots = shared_buckets(entries).withColumn("reach", F.greatest(F.get(sizes, forest.spare_trees), F.lit(forest.roomy)))
+    reach = F.greatest(F.get(sizes, forest.spare_trees), F.lit(forest.roomy))
+    roots = shared_buckets(entries).withColumn("reach", reach)
     path = [F.col("signature")[F.col("slot") + level * forest.trees] for level in range(1, len(forest.prefixes))]
     below = F.when(F.col("count") > forest.roomy, F.array(*path).cast("array<long>"))
     paths = roots.join(sets.select("set_id", "signature"), "set_id")

@@ -33,7 +33,7 @@ class Passages:
 
     @classmethod
     def of(cls, terms: np.ndarray, bounds: np.ndarray, size: int, straddling: bool = False) -> Passages:
-        """Cuts each text evenly into passages of up to `size` words, or takes those that reach from middle to middle."""
+        """Cuts each text evenly into passages of up to `size` words, or takes those from middle to middle."""
         lengths = np.diff(bounds)
         parts = -(-lengths // size)
         counts = np.maximum(parts - straddling, 0)

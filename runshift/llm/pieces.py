@@ -123,4 +123,4 @@ class PieceModel:
 
     def _is_text(self, index: int) -> bool:
         model = self._model
-        return not (model.is_byte(index) or model.is_control(index) or model.is_unknown(index) or model.is_unused(index))
+        return not any(test(index) for test in (model.is_byte, model.is_control, model.is_unknown, model.is_unused))

@@ -5,12 +5,12 @@ Three predictions are mixed into the distribution that each id is coded with: th
 mixing weights are learned from how often each prediction came true, given both their streaks.
 
 A block is cut into lanes that advance in step and share one model, so that a step is a few array operations. The model
-starts anew in every block, so any block can be read without the others. A block's bytes are, in little-endian order:
+starts anew in every block, so any block can be read without the others. A block has, as 32-bit little-endian words:
 
-    magic, number of ids, CRC-32 of the ids, length of the tables   4 bytes each
-    tables: the steps between the distinct ids, ascending, then the number of digits of each lane; 4 bytes each, deflated
-    the digits of each lane's code, most significant first          4 bytes each
-    CRC-32 of all of the above                                      4 bytes
+* the magic word, the number of ids, the CRC-32 of the ids, and the length of the tables in bytes
+* the deflated tables: the steps between the distinct ids, ascending, and then the number of digits of each lane
+* the digits of each lane's code, most significant first
+* the CRC-32 of all of the above
 """
 
 from __future__ import annotations
@@ -50,7 +50,8 @@ def encode_block(ids: np.ndarray) -> bytes:
     symbols = np.pad(symbols, (0, lanes * steps - len(ids)), "edge").reshape(lanes, steps).T.copy()
     digits, lengths = _encode_lanes(symbols, _Model(int(used.sum()), lanes))
     tables = zlib.compress(np.append(np.diff(np.flatnonzero(used), prepend=0), lengths).astype("<u4"))
-    block = struct.pack(_HEADER, MAGIC, len(ids), zlib.crc32(ids.astype("<u4")), len(tables)) + tables + digits.tobytes()
+    header = struct.pack(_HEADER, MAGIC, len(ids), zlib.crc32(ids.astype("<u4")), len(tables))
+    block = header + tables + digits.tobytes()
     return block + zlib.crc32(block).to_bytes(4, "little")
 
 
@@ -103,7 +104,8 @@ class _Model:
         starts[0] += self._bonus[1] * swapped
         starts[1] += self._bonus[0] * ~swapped
         passed = np.minimum(np.maximum(targets, starts) - starts, self._bonus)
-        return self._by_frequency.take((targets - passed[0] - passed[1]).view(np.uint32) // self._weight.view(np.uint32))
+        without_bonuses = targets - passed[0] - passed[1]
+        return self._by_frequency.take(without_bonuses.view(np.uint32) // self._weight.view(np.uint32))
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of each symbol's interval. The model then learns from the symbols."""

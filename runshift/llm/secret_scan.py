@@ -1,88 +1,88 @@
-"""Finding and redacting credentials, wholly in Spark's own expressions.
+"""Finding\u0020and\u0020redacting\u0020credentials,\u0020wholly\u0020in\u0020Spark's\u0020own\u0020expressions.
 
-Three patterns find secrets by their form. Any other long token is one if the `randomness` tests cannot tell it from a
-generated key. Their thresholds come from one aggregation over the corpus; the scan itself shuffles nothing.
+Three\u0020patterns\u0020find\u0020secrets\u0020by\u0020their\u0020form.\u0020Any\u0020other\u0020long\u0020token\u0020is\u0020one\u0020if\u0020the\u0020`randomness`\u0020tests\u0020cannot\u0020tell\u0020it\u0020from\u0020a
+generated\u0020key.\u0020Their\u0020thresholds\u0020come\u0020from\u0020one\u0020aggregation\u0020over\u0020the\u0020corpus;\u0020the\u0020scan\u0020itself\u0020shuffles\u0020nothing.
 """
 
-from __future__ import annotations
+from\u0020__future__\u0020import\u0020annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020Column,\u0020DataFrame
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from runshift.llm.expressions import find_all, let, running
-from runshift.llm.frames import doc_id
-from runshift.llm.randomness import looks_random, rejection_levels
+from\u0020runshift.llm.expressions\u0020import\u0020find_all,\u0020let,\u0020running
+from\u0020runshift.llm.frames\u0020import\u0020doc_id
+from\u0020runshift.llm.randomness\u0020import\u0020looks_random,\u0020rejection_levels
 
-# The kinds of span, in the order in which those with one start are listed, and what each must match.
-PATTERNS = {
-    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-    "access": r"AKIA[A-Z0-9]{14,}",
-    "hex": r"[0-9a-f]{16,}",
-    "random": r"(?<![\w+/-])[\w+/-]{20,}",
+#\u0020The\u0020kinds\u0020of\u0020span,\u0020in\u0020the\u0020order\u0020in\u0020which\u0020those\u0020with\u0020one\u0020start\u0020are\u0020listed,\u0020and\u0020what\u0020each\u0020must\u0020match.
+PATTERNS\u0020=\u0020{
+\u0020\u0020\u0020\u0020"assign":\u0020r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+\u0020\u0020\u0020\u0020"access":\u0020r"AKIA[A-Z0-9]{14,}",
+\u0020\u0020\u0020\u0020"hex":\u0020r"[0-9a-f]{16,}",
+\u0020\u0020\u0020\u0020"random":\u0020r"(?<![\w+/-])[\w+/-]{20,}",
 }
-KINDS = list(PATTERNS)
-MIN_ASSIGNED_LENGTH = 12
+KINDS\u0020=\u0020list(PATTERNS)
+MIN_ASSIGNED_LENGTH\u0020=\u002012
 
 
-def scan_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
-    """Per row: `doc_id` and its `spans`, each a `kind`, a `start` and an exclusive `end` in code points.
+def\u0020scan_secrets(docs:\u0020DataFrame,\u0020false_discovery_rate:\u0020float\u0020=\u00200.05)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Per\u0020row:\u0020`doc_id`\u0020and\u0020its\u0020`spans`,\u0020each\u0020a\u0020`kind`,\u0020a\u0020`start`\u0020and\u0020an\u0020exclusive\u0020`end`\u0020in\u0020code\u0020points.
 
-    Spans are sorted by start and then kind, and those of different kinds may overlap. An assignment's span covers its
-    name and value. A null or empty text has none. Repeated rows each count towards the thresholds.
+\u0020\u0020\u0020\u0020Spans\u0020are\u0020sorted\u0020by\u0020start\u0020and\u0020then\u0020kind,\u0020and\u0020those\u0020of\u0020different\u0020kinds\u0020may\u0020overlap.\u0020An\u0020assignment's\u0020span\u0020covers\u0020its
+\u0020\u0020\u0020\u0020name\u0020and\u0020value.\u0020A\u0020null\u0020or\u0020empty\u0020text\u0020has\u0020none.\u0020Repeated\u0020rows\u0020each\u0020count\u0020towards\u0020the\u0020thresholds.
 
-    Args:
-        false_discovery_rate: Bounds the share of truly random tokens among those that are dismissed as not random.
-    """
-    return docs.select(doc_id(), _spans(docs, false_discovery_rate).alias("spans"))
+\u0020\u0020\u0020\u0020Args:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020false_discovery_rate:\u0020Bounds\u0020the\u0020share\u0020of\u0020truly\u0020random\u0020tokens\u0020among\u0020those\u0020that\u0020are\u0020dismissed\u0020as\u0020not\u0020random.
+\u0020\u0020\u0020\u0020"""
+\u0020\u0020\u0020\u0020return\u0020docs.select(doc_id(),\u0020_spans(docs,\u0020false_discovery_rate).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, marker: str = "[REDACTED]", false_discovery_rate: float = 0.05) -> DataFrame:
-    """All rows and columns, with one `marker` in `text` for each run of spans. Other texts, even null, are unchanged."""
-    text = F.col("text")
-    spans = _spans(docs, false_discovery_rate)
-    return docs.withColumn(
-        "text", let(spans, lambda found: F.when(F.size(found) > 0, _replaced(text, found, marker)).otherwise(text))
-    )
+def\u0020redact_secrets(docs:\u0020DataFrame,\u0020marker:\u0020str\u0020=\u0020"[REDACTED]",\u0020false_discovery_rate:\u0020float\u0020=\u00200.05)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""All\u0020rows\u0020and\u0020columns,\u0020with\u0020one\u0020`marker`\u0020in\u0020`text`\u0020for\u0020each\u0020run\u0020of\u0020spans.\u0020Other\u0020texts,\u0020even\u0020null,\u0020stay."""
+\u0020\u0020\u0020\u0020text\u0020=\u0020F.col("text")
+\u0020\u0020\u0020\u0020spans\u0020=\u0020_spans(docs,\u0020false_discovery_rate)
+\u0020\u0020\u0020\u0020return\u0020docs.withColumn(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"text",\u0020let(spans,\u0020lambda\u0020found:\u0020F.when(F.size(found)\u0020>\u00200,\u0020_replaced(text,\u0020found,\u0020marker)).otherwise(text))
+\u0020\u0020\u0020\u0020)
 
 
-def _spans(docs: DataFrame, false_discovery_rate: float) -> Column:
-    text = F.coalesce(F.col("text"), F.lit(""))
-    tokens = docs.select(F.explode(F.regexp_extract_all(text, F.lit(PATTERNS["random"]), 0)).alias("token"))
-    levels = rejection_levels(tokens, false_discovery_rate)
-    checks = {
-        "assign": lambda match: F.length(F.regexp_extract(match.value, PATTERNS["assign"], 2)) >= MIN_ASSIGNED_LENGTH,
-        "random": lambda match: looks_random(match.value, levels),
-    }
+def\u0020_spans(docs:\u0020DataFrame,\u0020false_discovery_rate:\u0020float)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020text\u0020=\u0020F.coalesce(F.col("text"),\u0020F.lit(""))
+\u0020\u0020\u0020\u0020tokens\u0020=\u0020docs.select(F.explode(F.regexp_extract_all(text,\u0020F.lit(PATTERNS["random"]),\u00200)).alias("token"))
+\u0020\u0020\u0020\u0020levels\u0020=\u0020rejection_levels(tokens,\u0020false_discovery_rate)
+\u0020\u0020\u0020\u0020checks\u0020=\u0020{
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"assign":\u0020lambda\u0020match:\u0020F.length(F.regexp_extract(match.value,\u0020PATTERNS["assign"],\u00202))\u0020>=\u0020MIN_ASSIGNED_LENGTH,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020"random":\u0020lambda\u0020match:\u0020looks_random(match.value,\u0020levels),
+\u0020\u0020\u0020\u0020}
 
-    def of_kind(kind: str) -> Column:
-        matches = find_all(text, PATTERNS[kind])
-        rank = F.lit(KINDS.index(kind)).alias("rank")
-        return F.transform(
-            F.filter(matches, checks[kind]) if kind in checks else matches,
-            lambda match: F.struct(match.start.alias("start"), rank, match.end.alias("end")),
-        )
+\u0020\u0020\u0020\u0020def\u0020of_kind(kind:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020matches\u0020=\u0020find_all(text,\u0020PATTERNS[kind])
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rank\u0020=\u0020F.lit(KINDS.index(kind)).alias("rank")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020F.transform(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.filter(matches,\u0020checks[kind])\u0020if\u0020kind\u0020in\u0020checks\u0020else\u0020matches,
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda\u0020match:\u0020F.struct(match.start.alias("start"),\u0020rank,\u0020match.end.alias("end")),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020)
 
-    return F.transform(
-        F.sort_array(F.concat(*map(of_kind, KINDS))),
-        lambda span: F.struct(F.lit(KINDS)[span.rank].alias("kind"), span.start.alias("start"), span.end.alias("end")),
-    )
+\u0020\u0020\u0020\u0020return\u0020F.transform(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020F.sort_array(F.concat(*map(of_kind,\u0020KINDS))),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lambda\u0020span:\u0020F.struct(F.lit(KINDS)[span.rank].alias("kind"),\u0020span.start.alias("start"),\u0020span.end.alias("end")),
+\u0020\u0020\u0020\u0020)
 
 
-def _replaced(text: Column, spans: Column, marker: str) -> Column:
-    """Cuts the text as UTF-32, in which finding a place takes no walk from the start."""
+def\u0020_replaced(text:\u0020Column,\u0020spans:\u0020Column,\u0020marker:\u0020str)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020"""Cuts\u0020the\u0020text\u0020as\u0020UTF-32,\u0020in\u0020which\u0020finding\u0020a\u0020place\u0020takes\u0020no\u0020walk\u0020from\u0020the\u0020start."""
 
-    def pieced(wide: Column, reach: Column) -> Column:
-        def between(start: Column, end: Column) -> Column:
-            # The decoder drops one leading byte order mark, so a mark of the text's own needs another before it.
-            piece = F.substring(wide, 4 * start + 1, 4 * (end - start))
-            return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+\u0020\u0020\u0020\u0020def\u0020pieced(wide:\u0020Column,\u0020reach:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020def\u0020between(start:\u0020Column,\u0020end:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020#\u0020The\u0020decoder\u0020drops\u0020one\u0020leading\u0020byte\u0020order\u0020mark,\u0020so\u0020a\u0020mark\u0020of\u0020the\u0020text's\u0020own\u0020needs\u0020another\u0020before\u0020it.
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020piece\u0020=\u0020F.substring(wide,\u00204\u0020*\u0020start\u0020+\u00201,\u00204\u0020*\u0020(end\u0020-\u0020start))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020F.decode(F.concat(F.lit("\ufeff".encode("utf-32-be")),\u0020piece),\u0020"UTF-32")
 
-        def up_to(span: Column, index: Column) -> Column:
-            covered = F.coalesce(F.get(reach, index - 1), F.lit(0))
-            return F.when((index == 0) | (span.start > covered), F.concat(between(covered, span.start), F.lit(marker)))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020def\u0020up_to(span:\u0020Column,\u0020index:\u0020Column)\u0020->\u0020Column:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020covered\u0020=\u0020F.coalesce(F.get(reach,\u0020index\u0020-\u00201),\u0020F.lit(0))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020F.when((index\u0020==\u00200)\u0020|\u0020(span.start\u0020>\u0020covered),\u0020F.concat(between(covered,\u0020span.start),\u0020F.lit(marker)))
 
-        rest = between(F.element_at(reach, -1), F.length(text))
-        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020rest\u0020=\u0020between(F.element_at(reach,\u0020-1),\u0020F.length(text))
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020F.concat(F.array_join(F.transform(spans,\u0020up_to),\u0020""),\u0020rest)
 
-    ends = running(F.transform(spans, lambda span: span.end), F.greatest)
-    return let(F.encode(text, "UTF-32"), lambda wide: let(ends, lambda reach: pieced(wide, reach)))
+\u0020\u0020\u0020\u0020ends\u0020=\u0020running(F.transform(spans,\u0020lambda\u0020span:\u0020span.end),\u0020F.greatest)
+\u0020\u0020\u0020\u0020return\u0020let(F.encode(text,\u0020"UTF-32"),\u0020lambda\u0020wide:\u0020let(ends,\u0020lambda\u0020reach:\u0020pieced(wide,\u0020reach)))

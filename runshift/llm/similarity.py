@@ -2,7 +2,7 @@
 
 1. `distinct_sets` folds units with the same words into one set, so that exact copies cost nothing further.
 2. `shared_buckets` keeps the buckets in which sets meet. A bucket's least set is its leader.
-3. `similarity_classes` verifies every pair that meets by its exact Jaccard similarity, and joins the links into classes.
+3. `similarity_classes` verifies every pair that meets by exact Jaccard similarity, and joins the links into classes.
 
 Pairs never become rows. All buckets with one leader form a cell, and a large cell is cut into tiles of bounded size. A
 task counts the links within a tile and returns one row per member, which ties it to the least set that it reaches.
@@ -92,7 +92,8 @@ def similarity_classes(
             F.coalesce("component", "set_id").alias("component"),
         )
     )
-    totals = settle(members.groupBy("component").agg(F.sum("count").alias("class_size"), F.min("first").alias("keeper")))
+    summary = [F.sum("count").alias("class_size"), F.min("first").alias("keeper")]
+    totals = settle(members.groupBy("component").agg(*summary))
     classes = settle(salted_join(members, totals, "component", spread_by="digest").drop("component", "first"))
     release(verified, members, totals)
     return classes

@@ -106,7 +106,8 @@ class SuffixIndex:
     def _suffixes(self, docs: DataFrame) -> DataFrame:
         """Only the first suffix of a head in each chunk is filed under it. The rest are salted, so no bucket is hot."""
         schema = f"head binary, leads boolean, matched boolean, {PLACE}"
-        rows = map_texts(docs.select(doc_key(), text_bytes()), partial(_sort_chunk, self.sampling), schema, _CHUNK_BYTES)
+        texts = docs.select(doc_key(), text_bytes())
+        rows = map_texts(texts, partial(_sort_chunk, self.sampling), schema, _CHUNK_BYTES)
         salted = F.concat("head", F.hex(F.hash("doc", "start")).cast("binary"))
         return rows.withColumn("head", F.when(F.col("leads"), F.col("head")).otherwise(salted)).drop("leads")
 
@@ -159,8 +160,8 @@ def _base_name(path: str) -> str:
 
 def _sort_chunk(sampling: Sampling, chunk: pa.RecordBatch) -> list:
     """A chunk's suffix array. Of suffixes whose whole stretches are equal one stays, and all are `SETTLED`."""
-    texts = chunk["text"].to_pylist()
-    data, bounds, width = b"".join([*texts, bytes(sampling.min_bytes)]), bounds_of(lengths_of(texts)), sampling.head_bytes
+    texts, width = chunk["text"].to_pylist(), sampling.head_bytes
+    data, bounds = b"".join([*texts, bytes(sampling.min_bytes)]), bounds_of(lengths_of(texts))
     rows, starts, ends, anchors = _sample(data, bounds, sampling)
     heads = sliding_window_view(np.frombuffer(data, np.uint8), width)[anchors].view(f"V{width}").ravel()
     _, leaders, ranks, counts = np.unique(heads, return_index=True, return_inverse=True, return_counts=True)

@@ -27,7 +27,7 @@ class Boundary:
 
 
 class Segmenter:
-    """Finds the pieces with the greatest sum of scores, as a unigram model asks. A tie goes to the longer last piece."""
+    """Finds the pieces with the greatest sum of scores, as a unigram model asks. Ties go to the longer last piece."""
 
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores

@@ -1,68 +1,68 @@
-"""Small corpora for the tests. All their texts are made up."""
+"""Small\u0020corpora\u0020for\u0020the\u0020tests.\u0020All\u0020their\u0020texts\u0020are\u0020made\u0020up."""
 
-from __future__ import annotations
+from\u0020__future__\u0020import\u0020annotations
 
-import random
-from collections.abc import Iterable
+import\u0020random
+from\u0020collections.abc\u0020import\u0020Iterable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from\u0020pyspark.sql\u0020import\u0020DataFrame,\u0020SparkSession
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
 
-from tests.support import frame
+from\u0020tests.support\u0020import\u0020frame
 
-# Names that the operators use for columns of their own.
-CLASHING_NAMES = ("doc", "row", "start", "count", "spans", "kept", "score", "digest", "ids", "_salt", "a.b")
+#\u0020Names\u0020that\u0020the\u0020operators\u0020use\u0020for\u0020columns\u0020of\u0020their\u0020own.
+CLASHING_NAMES\u0020=\u0020("doc",\u0020"row",\u0020"start",\u0020"count",\u0020"spans",\u0020"kept",\u0020"score",\u0020"digest",\u0020"ids",\u0020"_salt",\u0020"a.b")
 
-ODD_ROWS = [
-    (9001, None),
-    (9002, ""),
-    (9003, " \n\t "),
-    (None, "a row without an id"),
-    (None, None),
-    (9004, "one id, first text"),
-    (9004, "one id, second text"),
-    (9005, "a repeated row"),
-    (9005, "a repeated row"),
-    (-7, "naïve 日本語 😀 \x00 é\r\nline  end﻿"),
-    (2**62, "1234 !!!"),
+ODD_ROWS\u0020=\u0020[
+\u0020\u0020\u0020\u0020(9001,\u0020None),
+\u0020\u0020\u0020\u0020(9002,\u0020""),
+\u0020\u0020\u0020\u0020(9003,\u0020"\u0020\n\t\u0020"),
+\u0020\u0020\u0020\u0020(None,\u0020"a\u0020row\u0020without\u0020an\u0020id"),
+\u0020\u0020\u0020\u0020(None,\u0020None),
+\u0020\u0020\u0020\u0020(9004,\u0020"one\u0020id,\u0020first\u0020text"),
+\u0020\u0020\u0020\u0020(9004,\u0020"one\u0020id,\u0020second\u0020text"),
+\u0020\u0020\u0020\u0020(9005,\u0020"a\u0020repeated\u0020row"),
+\u0020\u0020\u0020\u0020(9005,\u0020"a\u0020repeated\u0020row"),
+\u0020\u0020\u0020\u0020(-7,\u0020"naïve\u0020日本語\u0020😀\u0020\x00\u0020e\u0301\r\nline  end\ufeff"),
+\u0020\u0020\u0020\u0020(2**62,\u0020"1234\u0020!!!"),
 ]
 
 
-class Writer:
-    """Invents prose from syllables, with a few frequent words and many rare ones."""
+class\u0020Writer:
+\u0020\u0020\u0020\u0020"""Invents\u0020prose\u0020from\u0020syllables,\u0020with\u0020a\u0020few\u0020frequent\u0020words\u0020and\u0020many\u0020rare\u0020ones."""
 
-    def __init__(self, seed: int, syllables: str = "ka lo mi nu pe ra si to va we zu bi do fe gu"):
-        self.random = random.Random(seed)
-        lexicon = random.Random(syllables)
-        self.lexicon = ["".join(lexicon.choices(syllables.split(), k=min(1 + rank // 12, 4))) for rank in range(3000)]
-        self.weights = [1 / (rank + 3) for rank in range(len(self.lexicon))]
+\u0020\u0020\u0020\u0020def\u0020__init__(self,\u0020seed:\u0020int,\u0020syllables:\u0020str\u0020=\u0020"ka\u0020lo\u0020mi\u0020nu\u0020pe\u0020ra\u0020si\u0020to\u0020va\u0020we\u0020zu\u0020bi\u0020do\u0020fe\u0020gu"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.random\u0020=\u0020random.Random(seed)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020lexicon\u0020=\u0020random.Random(syllables)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.lexicon\u0020=\u0020["".join(lexicon.choices(syllables.split(),\u0020k=min(1\u0020+\u0020rank\u0020//\u002012,\u00204)))\u0020for\u0020rank\u0020in\u0020range(3000)]
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020self.weights\u0020=\u0020[1\u0020/\u0020(rank\u0020+\u00203)\u0020for\u0020rank\u0020in\u0020range(len(self.lexicon))]
 
-    def words(self, count: int) -> list[str]:
-        return self.random.choices(self.lexicon, self.weights, k=count)
+\u0020\u0020\u0020\u0020def\u0020words(self,\u0020count:\u0020int)\u0020->\u0020list[str]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020self.random.choices(self.lexicon,\u0020self.weights,\u0020k=count)
 
-    def text(self, count: int) -> str:
-        return " ".join(self.words(count))
+\u0020\u0020\u0020\u0020def\u0020text(self,\u0020count:\u0020int)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020"\u0020".join(self.words(count))
 
-    def prose(self, sentences: int) -> str:
-        return " ".join(f"{self.text(self.random.randint(6, 14)).capitalize()}." for _ in range(sentences))
+\u0020\u0020\u0020\u0020def\u0020prose(self,\u0020sentences:\u0020int)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020"\u0020".join(f"{self.text(self.random.randint(6,\u002014)).capitalize()}."\u0020for\u0020_\u0020in\u0020range(sentences))
 
-    def edited(self, text: str, edits: int) -> str:
-        words = text.split(" ")
-        for place in self.random.sample(range(len(words)), edits):
-            words[place] = f"edit{self.random.randrange(10**6)}"
-        return " ".join(words)
+\u0020\u0020\u0020\u0020def\u0020edited(self,\u0020text:\u0020str,\u0020edits:\u0020int)\u0020->\u0020str:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020words\u0020=\u0020text.split("\u0020")
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020place\u0020in\u0020self.random.sample(range(len(words)),\u0020edits):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020words[place]\u0020=\u0020f"edit{self.random.randrange(10**6)}"
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u0020"\u0020".join(words)
 
 
-def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -> DataFrame:
-    """Rows of id, text and optionally language, with further columns whose names clash."""
-    docs = frame(spark, "doc_id long, text string, lang string", list(rows)).repartition(partitions)
-    return docs.select("*", *[F.lit("extra").alias(name) for name in CLASHING_NAMES])
+def\u0020documents(spark:\u0020SparkSession,\u0020rows:\u0020Iterable[tuple],\u0020partitions:\u0020int\u0020=\u00203)\u0020->\u0020DataFrame:
+\u0020\u0020\u0020\u0020"""Rows\u0020of\u0020id,\u0020text\u0020and\u0020optionally\u0020language,\u0020with\u0020further\u0020columns\u0020whose\u0020names\u0020clash."""
+\u0020\u0020\u0020\u0020docs\u0020=\u0020frame(spark,\u0020"doc_id\u0020long,\u0020text\u0020string,\u0020lang\u0020string",\u0020list(rows)).repartition(partitions)
+\u0020\u0020\u0020\u0020return\u0020docs.select("*",\u0020*[F.lit("extra").alias(name)\u0020for\u0020name\u0020in\u0020CLASHING_NAMES])
 
 
-def runs_of(flags: Iterable[bool]) -> list[tuple[int, int]]:
-    """The start and end of each maximal run of true flags."""
-    runs: list[tuple[int, int]] = []
-    for place, flag in enumerate(flags):
-        if flag:
-            runs.append((runs.pop()[0] if runs and runs[-1][1] == place else place, place + 1))
-    return runs
+def\u0020runs_of(flags:\u0020Iterable[bool])\u0020->\u0020list[tuple[int,\u0020int]]:
+\u0020\u0020\u0020\u0020"""The\u0020start\u0020and\u0020end\u0020of\u0020each\u0020maximal\u0020run\u0020of\u0020true\u0020flags."""
+\u0020\u0020\u0020\u0020runs:\u0020list[tuple[int,\u0020int]]\u0020=\u0020[]
+\u0020\u0020\u0020\u0020for\u0020place,\u0020flag\u0020in\u0020enumerate(flags):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u0020flag:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020runs.append((runs.pop()[0]\u0020if\u0020runs\u0020and\u0020runs[-1][1]\u0020==\u0020place\u0020else\u0020place,\u0020place\u0020+\u00201))
+\u0020\u0020\u0020\u0020return\u0020runs

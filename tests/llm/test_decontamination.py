@@ -47,14 +47,18 @@ def test_the_search_recalls_what_checking_every_document_finds(spark):
     texts = [f"{writer.text(index)} {leak} {writer.text(100)}" for index, leak in enumerate(leaks)]
     texts += [writer.text(300) for _ in range(200)]
     benchmark = frame(spark, BENCHMARK, list(enumerate(items)))
-    found = {(row.doc.doc_id, row.item_id) for row in find_leaks(documents(spark, enumerate(texts)), benchmark).collect()}
+    docs = documents(spark, enumerate(texts))
+    found = {(row.doc.doc_id, row.item_id) for row in find_leaks(docs, benchmark).collect()}
 
     numbers = {word: number for number, word in enumerate({*" ".join([*items, *texts]).split()})}
     texts, items = ([[numbers[word] for word in text.split()] for text in some] for some in (texts, items))
     rarity = np.log1p(3_000 / (1 + np.bincount(np.concatenate(texts), minlength=len(numbers))))
     prepared = [Item(item_id, item, [], rarity) for item_id, item in enumerate(items)]
     exhaustive = {
-        (doc_id, item.item_id) for doc_id, text in enumerate(texts) for item in prepared if item.evidence_in(text, Search())
+        (doc_id, item.item_id)
+        for doc_id, text in enumerate(texts)
+        for item in prepared
+        if item.evidence_in(text, Search())
     }
     assert len(exhaustive) >= 195
     assert len(found & exhaustive) >= 0.97 * len(exhaustive)

@@ -83,7 +83,8 @@ def test_no_long_passage_is_left_twice_and_unique_texts_are_whole(spark, folder,
         return [hash(tuple(words[start : start + length])) for start in range(len(words) - length + 1)]
 
     result = jobs.remove_repeated_passages(spark, folder).collect()
-    assert max(Counter(run for row in result for run in set(runs(row.text, 50)) & set(runs(texts[row.doc_id], 50))).values()) == 1
+    left = Counter(run for row in result for run in set(runs(row.text, 50)) & set(runs(texts[row.doc_id], 50)))
+    assert max(left.values()) == 1
     counts = Counter(run for text in texts.values() for run in runs(text, 16))
     unique = [row for row in result if all(counts[run] == 1 for run in runs(texts[row.doc_id], 16))]
     assert len(unique) > len(texts) / 2 and all(row.text == texts[row.doc_id] for row in unique)
@@ -95,7 +96,7 @@ def test_near_duplicates(spark, folder, texts):
         for shingle in shingles:
             holders[shingle].append(doc_id)
     pairs = {pair for doc_ids in holders.values() for pair in combinations(doc_ids, 2)}
-    links = [(a, b) for a, b in pairs if (common := len(sets[a] & sets[b])) / (len(sets[a]) + len(sets[b]) - common) >= 0.8]
+    links = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8]
     result = {row.doc_id: row for row in jobs.group_near_duplicates(spark, folder).collect()}
     assert Counter({doc_id: row.n_links for doc_id, row in result.items()}) == Counter(sum(links, ()))
     assert links and all(result[a].class_id == result[b].class_id for a, b in links)
@@ -129,7 +130,8 @@ def test_languages(spark, folder):
 
 
 def write_corpus(spark, folder, rows, trusted=(), items=()):
-    documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars").write.parquet(f"{folder}/documents.parquet")
+    docs = documents(spark, rows).selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(None, 1, 0), (0, None, None), *((doc_id, 1, 0) for doc_id in trusted)]
     frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{folder}/labels.parquet")
     frame(spark, "item_id long, text string", list(enumerate(items))).write.parquet(f"{folder}/benchmark.parquet")
@@ -153,8 +155,8 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         before, docs = docs, stage(step(spark, docs, str(tmp_path)))
         assert docs.dtypes == before.dtypes
         gone[name] = Counter(row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect())
-    assert gone["quality_classifier"].keys() - {-7, 2**62} == {301, 9001, 9002, 9003, None}
-    assert [gone[name] for name in ("near_duplicates", "decontamination", "secret_scan")] == [{302: 1, 9005: 1}, {303: 1}, {}]
+    assert gone.pop("quality_classifier").keys() - {-7, 2**62} == {301, 9001, 9002, 9003, None}
+    assert gone == {"near_duplicates": {302: 1, 9005: 1}, "decontamination": {303: 1}, "secret_scan": {}}
     assert_rows(docs.where("doc_id = 304").select("text", "n_chars"), [(f"{around} [REDACTED]", len(around) + 11)])
 
     library = SentencePieceProcessor(model_file=tokenizer_path("piece_bpe_32k.model"))

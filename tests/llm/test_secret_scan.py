@@ -1,107 +1,108 @@
-"""All keys, tokens and passwords here are made up for the tests."""
-
-import base64
-import math
-import random
-import re
-import string
-from collections import Counter
-from statistics import NormalDist
-
-import pytest
-from pyspark.sql import functions as F
-
-from runshift.llm.randomness import LEVELS_PER_DECADE, battery, length_class, rejection_levels, surprise_level
-from runshift.llm.secret_scan import redact_secrets, scan_secrets
-from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, Writer, documents
-from tests.support import assert_rows, frame, plan_of
-
-ASSIGNMENT = re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
-WORDS_AND_NAMES = [
-    "internationalizations",
-    "DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT",
-    "AbstractSingletonProxyFactoryBean",
-    "the_longest_variable_name_so_far",
-    "/usr/local/share/documentation",
-    "ABCDEFGHIJKLMNOPQRSTUVWXYZghijklmnopqrstuvwxyz0123456789",
-    "Xy7Xy7Xy7Xy7Xy7Xy7Xy7Xy7Xy7Xy7",
-    "-" * 70,
+"""All\u0020keys,\u0020tokens\u0020and\u0020passwords\u0020here\u0020are\u0020made\u0020up\u0020for\u0020the\u0020tests."""
+
+import\u0020base64
+import\u0020math
+import\u0020random
+import\u0020re
+import\u0020string
+from\u0020collections\u0020import\u0020Counter
+from\u0020statistics\u0020import\u0020NormalDist
+
+import\u0020pytest
+from\u0020pyspark.sql\u0020import\u0020functions\u0020as\u0020F
+
+from\u0020runshift.llm.randomness\u0020import\u0020LEVELS_PER_DECADE,\u0020battery,\u0020length_class,\u0020rejection_levels,\u0020surprise_level
+from\u0020runshift.llm.secret_scan\u0020import\u0020redact_secrets,\u0020scan_secrets
+from\u0020tests.llm.corpus\u0020import\u0020CLASHING_NAMES,\u0020ODD_ROWS,\u0020Writer,\u0020documents
+from\u0020tests.support\u0020import\u0020assert_rows,\u0020frame,\u0020plan_of
+
+ASSIGNMENT\u0020=\u0020re.compile(r"""(?ai)(password|passwd|secret|token|api_?key)["']?\u0020*[:=]\u0020*["']?([A-Za-z0-9+/_.=-]+)""")
+WORDS_AND_NAMES\u0020=\u0020[
+\u0020\u0020\u0020\u0020"internationalizations",
+\u0020\u0020\u0020\u0020"DONAUDAMPFSCHIFFFAHRTSGESELLSCHAFT",
+\u0020\u0020\u0020\u0020"AbstractSingletonProxyFactoryBean",
+\u0020\u0020\u0020\u0020"the_longest_variable_name_so_far",
+\u0020\u0020\u0020\u0020"/usr/local/share/documentation",
+\u0020\u0020\u0020\u0020"ABCDEFGHIJKLMNOPQRSTUVWXYZghijklmnopqrstuvwxyz0123456789",
+\u0020\u0020\u0020\u0020"Xy7Xy7Xy7Xy7Xy7Xy7Xy7Xy7Xy7Xy7",
+\u0020\u0020\u0020\u0020"-"\u0020*\u002070,
 ]
 
 
-def patterned_spans(text):
-    text = text or ""
-    spans = [("assign", *match.span()) for match in ASSIGNMENT.finditer(text) if len(match[2]) >= 12]
-    spans += [("access", *match.span()) for match in re.finditer("AKIA[A-Z0-9]+", text) if len(match[0]) >= 18]
-    spans += [("hex", *match.span()) for match in re.finditer("[0-9a-f]+", text) if len(match[0]) >= 16]
-    return sorted(spans, key=lambda span: span[1])
-
-
-def made_up_keys(count):
-    draw = random.Random(1)
-    return [base64.b64encode(draw.randbytes(draw.choice([18, 24, 30, 48]))).decode() for _ in range(count)]
-
-
-def test_patterns_match_as_plain_regular_expressions_do(spark):
-    parts = ["token", "API_KEY", "ſecret", "Passwd", *"\"':= \n😀é", " = ", "AKIA", "0123456", "abcdef01", "XYZ7XYZ"]
-    draw = random.Random(2)
-    texts = ["".join(draw.choices(parts, k=60)) for _ in range(300)]
-    texts += ["token: secret: abcdefghijklmnop", "AKIA" + "1" * 13, "AKIA" + "1" * 16, "é 0123456789abcdef" * 20_000]
-    rows = [*enumerate(texts), *ODD_ROWS]
-    result = scan_secrets(documents(spark, rows))
-    patterned = result.select("doc_id", F.filter("spans", lambda span: span.kind != "random"))
-    assert_rows(patterned, [(doc_id, patterned_spans(text)) for doc_id, text in rows])
-    assert not re.search("Python|Arrow|Pandas", plan_of(result))
-
-
-def test_random_tokens_are_found_and_words_are_not(spark):
-    keys = made_up_keys(200)
-    tokens = [*keys, *WORDS_AND_NAMES * 25]
-    result = scan_secrets(documents(spark, [(index, f"see {token} here") for index, token in enumerate(tokens)]))
-    found = {row.doc_id for row in result.collect() if ("random", 4, 4 + len(tokens[row.doc_id])) in row.spans}
-    assert max(found) < len(keys)
-    assert len(found) >= 0.93 * len(keys)
-
-
-def test_the_battery_agrees_with_the_textbook_statistics(spark):
-    alphabet = string.digits + string.ascii_uppercase + string.ascii_lowercase
-    token = "Zq7hhT0aPbx9LmWWc3kkYe5Rzd"
-    values, count, tail = [alphabet.index(char) - 30.5 for char in token], len(token), NormalDist().cdf
-    products = [left * right for left, right in zip(values, values[1:])]
-    symbols = sum((token.count(char) - count / 62) ** 2 / (count / 62) for char in alphabet)
-    seen = [(sum(map(kind, token)), count * width / 62) for kind, width in [(str.isdigit, 10), (str.isupper, 26), (str.islower, 26)]]
-    expected = (
-        tail(-((symbols / 61) ** (1 / 3) - 1 + 2 / 549) / (2 / 549) ** 0.5),
-        math.exp(-sum((observed - mean) ** 2 / mean for observed, mean in seen) / 2),
-        2 * tail(-abs(sum(math.copysign(1, product) for product in products)) / (count - 1) ** 0.5),
-        2 * tail(-abs(sum(products)) / ((62**2 - 1) / 12) / (count - 1) ** 0.5),
-    )
-    [[found]] = frame(spark, "token string", [(token,)]).select(battery(F.col("token"))).collect()
-    assert tuple(found) == pytest.approx(expected, abs=0.02)
-
-
-def test_thresholds_are_those_of_benjamini_and_hochberg_in_each_length_class(spark):
-    tokens = frame(spark, "token string", [(token,) for token in [*made_up_keys(150), *WORDS_AND_NAMES * 3]])
-    scored = tokens.select(length_class(F.col("token")), surprise_level(F.col("token"))).collect()
-    expected = {}
-    for number, size in Counter(number for number, _ in scored).items():
-        for rank, level in enumerate(sorted((level for own, level in scored if own == number), reverse=True), 1):
-            if 10 ** (-level / LEVELS_PER_DECADE) <= 0.2 * rank / size:
-                expected[number] = level
-    assert rejection_levels(tokens, 0.2) == expected
-
-
-def test_redaction_replaces_each_run_of_spans_and_nothing_else(spark):
-    key, prose = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", Writer(1).prose(3_000)
-    cases = [
-        (f'😀 token = "{key}" é', '😀 [REDACTED]" é'),
-        (f"{key}﻿ and {key}", "[REDACTED]﻿ and [REDACTED]"),
-        (f"{prose} {key} " * 5, f"{prose} [REDACTED] " * 5),
-    ]
-    result = redact_secrets(documents(spark, [*((index, text) for index, (text, _) in enumerate(cases)), *ODD_ROWS]))
-    expected = [*((index, text) for index, (_, text) in enumerate(cases)), *ODD_ROWS]
-    assert_rows(result, [(*row, None, *["extra"] * len(CLASHING_NAMES)) for row in expected])
-
-
-def test_empty_table(spark):
-    assert scan_secrets(documents(spark, [])).collect() == []
+def\u0020patterned_spans(text):
+\u0020\u0020\u0020\u0020text\u0020=\u0020text\u0020or\u0020""
+\u0020\u0020\u0020\u0020spans\u0020=\u0020[("assign",\u0020*match.span())\u0020for\u0020match\u0020in\u0020ASSIGNMENT.finditer(text)\u0020if\u0020len(match[2])\u0020>=\u002012]
+\u0020\u0020\u0020\u0020spans\u0020+=\u0020[("access",\u0020*match.span())\u0020for\u0020match\u0020in\u0020re.finditer("AKIA[A-Z0-9]+",\u0020text)\u0020if\u0020len(match[0])\u0020>=\u002018]
+\u0020\u0020\u0020\u0020spans\u0020+=\u0020[("hex",\u0020*match.span())\u0020for\u0020match\u0020in\u0020re.finditer("[0-9a-f]+",\u0020text)\u0020if\u0020len(match[0])\u0020>=\u002016]
+\u0020\u0020\u0020\u0020return\u0020sorted(spans,\u0020key=lambda\u0020span:\u0020span[1])
+
+
+def\u0020made_up_keys(count):
+\u0020\u0020\u0020\u0020draw\u0020=\u0020random.Random(1)
+\u0020\u0020\u0020\u0020return\u0020[base64.b64encode(draw.randbytes(draw.choice([18,\u002024,\u002030,\u002048]))).decode()\u0020for\u0020_\u0020in\u0020range(count)]
+
+
+def\u0020test_patterns_match_as_plain_regular_expressions_do(spark):
+\u0020\u0020\u0020\u0020parts\u0020=\u0020["token",\u0020"API_KEY",\u0020"ſecret",\u0020"Passwd",\u0020*"\"':=\u0020\n😀é",\u0020"\u0020=\u0020",\u0020"AKIA",\u0020"0123456",\u0020"abcdef01",\u0020"XYZ7XYZ"]
+\u0020\u0020\u0020\u0020draw\u0020=\u0020random.Random(2)
+\u0020\u0020\u0020\u0020texts\u0020=\u0020["".join(draw.choices(parts,\u0020k=60))\u0020for\u0020_\u0020in\u0020range(300)]
+\u0020\u0020\u0020\u0020texts\u0020+=\u0020["token:\u0020secret:\u0020abcdefghijklmnop",\u0020"AKIA"\u0020+\u0020"1"\u0020*\u002013,\u0020"AKIA"\u0020+\u0020"1"\u0020*\u002016,\u0020"é\u00200123456789abcdef"\u0020*\u002020_000]
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[*enumerate(texts),\u0020*ODD_ROWS]
+\u0020\u0020\u0020\u0020result\u0020=\u0020scan_secrets(documents(spark,\u0020rows))
+\u0020\u0020\u0020\u0020patterned\u0020=\u0020result.select("doc_id",\u0020F.filter("spans",\u0020lambda\u0020span:\u0020span.kind\u0020!=\u0020"random"))
+\u0020\u0020\u0020\u0020assert_rows(patterned,\u0020[(doc_id,\u0020patterned_spans(text))\u0020for\u0020doc_id,\u0020text\u0020in\u0020rows])
+\u0020\u0020\u0020\u0020assert\u0020not\u0020re.search("Python|Arrow|Pandas",\u0020plan_of(result))
+
+
+def\u0020test_random_tokens_are_found_and_words_are_not(spark):
+\u0020\u0020\u0020\u0020keys\u0020=\u0020made_up_keys(200)
+\u0020\u0020\u0020\u0020tokens\u0020=\u0020[*keys,\u0020*WORDS_AND_NAMES\u0020*\u002025]
+\u0020\u0020\u0020\u0020result\u0020=\u0020scan_secrets(documents(spark,\u0020[(index,\u0020f"see\u0020{token}\u0020here")\u0020for\u0020index,\u0020token\u0020in\u0020enumerate(tokens)]))
+\u0020\u0020\u0020\u0020found\u0020=\u0020{row.doc_id\u0020for\u0020row\u0020in\u0020result.collect()\u0020if\u0020("random",\u00204,\u00204\u0020+\u0020len(tokens[row.doc_id]))\u0020in\u0020row.spans}
+\u0020\u0020\u0020\u0020assert\u0020max(found)\u0020<\u0020len(keys)
+\u0020\u0020\u0020\u0020assert\u0020len(found)\u0020>=\u00200.93\u0020*\u0020len(keys)
+
+
+def\u0020test_the_battery_agrees_with_the_textbook_statistics(spark):
+\u0020\u0020\u0020\u0020alphabet\u0020=\u0020string.digits\u0020+\u0020string.ascii_uppercase\u0020+\u0020string.ascii_lowercase
+\u0020\u0020\u0020\u0020token\u0020=\u0020"Zq7hhT0aPbx9LmWWc3kkYe5Rzd"
+\u0020\u0020\u0020\u0020values,\u0020count,\u0020tail\u0020=\u0020[alphabet.index(char)\u0020-\u002030.5\u0020for\u0020char\u0020in\u0020token],\u0020len(token),\u0020NormalDist().cdf
+\u0020\u0020\u0020\u0020products\u0020=\u0020[left\u0020*\u0020right\u0020for\u0020left,\u0020right\u0020in\u0020zip(values,\u0020values[1:])]
+\u0020\u0020\u0020\u0020symbols\u0020=\u0020sum((token.count(char)\u0020-\u0020count\u0020/\u002062)\u0020**\u00202\u0020/\u0020(count\u0020/\u002062)\u0020for\u0020char\u0020in\u0020alphabet)
+\u0020\u0020\u0020\u0020widths\u0020=\u0020{str.isdigit:\u002010,\u0020str.isupper:\u002026,\u0020str.islower:\u002026}
+\u0020\u0020\u0020\u0020seen\u0020=\u0020[(sum(map(kind,\u0020token)),\u0020count\u0020*\u0020width\u0020/\u002062)\u0020for\u0020kind,\u0020width\u0020in\u0020widths.items()]
+\u0020\u0020\u0020\u0020expected\u0020=\u0020(
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tail(-((symbols\u0020/\u002061)\u0020**\u0020(1\u0020/\u00203)\u0020-\u00201\u0020+\u00202\u0020/\u0020549)\u0020/\u0020(2\u0020/\u0020549)\u0020**\u00200.5),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020math.exp(-sum((observed\u0020-\u0020mean)\u0020**\u00202\u0020/\u0020mean\u0020for\u0020observed,\u0020mean\u0020in\u0020seen)\u0020/\u00202),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u00202\u0020*\u0020tail(-abs(sum(math.copysign(1,\u0020product)\u0020for\u0020product\u0020in\u0020products))\u0020/\u0020(count\u0020-\u00201)\u0020**\u00200.5),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u00202\u0020*\u0020tail(-abs(sum(products))\u0020/\u0020((62**2\u0020-\u00201)\u0020/\u002012)\u0020/\u0020(count\u0020-\u00201)\u0020**\u00200.5),
+\u0020\u0020\u0020\u0020)
+\u0020\u0020\u0020\u0020[[found]]\u0020=\u0020frame(spark,\u0020"token\u0020string",\u0020[(token,)]).select(battery(F.col("token"))).collect()
+\u0020\u0020\u0020\u0020assert\u0020tuple(found)\u0020==\u0020pytest.approx(expected,\u0020abs=0.02)
+
+
+def\u0020test_thresholds_are_those_of_benjamini_and_hochberg_in_each_length_class(spark):
+\u0020\u0020\u0020\u0020tokens\u0020=\u0020frame(spark,\u0020"token\u0020string",\u0020[(token,)\u0020for\u0020token\u0020in\u0020[*made_up_keys(150),\u0020*WORDS_AND_NAMES\u0020*\u00203]])
+\u0020\u0020\u0020\u0020scored\u0020=\u0020tokens.select(length_class(F.col("token")),\u0020surprise_level(F.col("token"))).collect()
+\u0020\u0020\u0020\u0020expected\u0020=\u0020{}
+\u0020\u0020\u0020\u0020for\u0020number,\u0020size\u0020in\u0020Counter(number\u0020for\u0020number,\u0020_\u0020in\u0020scored).items():
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020for\u0020rank,\u0020level\u0020in\u0020enumerate(sorted((level\u0020for\u0020own,\u0020level\u0020in\u0020scored\u0020if\u0020own\u0020==\u0020number),\u0020reverse=True),\u00201):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020if\u002010\u0020**\u0020(-level\u0020/\u0020LEVELS_PER_DECADE)\u0020<=\u00200.2\u0020*\u0020rank\u0020/\u0020size:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020expected[number]\u0020=\u0020level
+\u0020\u0020\u0020\u0020assert\u0020rejection_levels(tokens,\u00200.2)\u0020==\u0020expected
+
+
+def\u0020test_redaction_replaces_each_run_of_spans_and_nothing_else(spark):
+\u0020\u0020\u0020\u0020key,\u0020prose\u0020=\u0020"9f86d081884c7d659a2feaa0c55ad015a3bf4f1b",\u0020Writer(1).prose(3_000)
+\u0020\u0020\u0020\u0020cases\u0020=\u0020[
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(f'😀\u0020token\u0020=\u0020"{key}"\u0020é',\u0020'😀\u0020[REDACTED]"\u0020é'),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(f"{key}\ufeff\u0020and\u0020{key}",\u0020"[REDACTED]\ufeff\u0020and\u0020[REDACTED]"),
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020(f"{prose}\u0020{key}\u0020"\u0020*\u00205,\u0020f"{prose}\u0020[REDACTED]\u0020"\u0020*\u00205),
+\u0020\u0020\u0020\u0020]
+\u0020\u0020\u0020\u0020result\u0020=\u0020redact_secrets(documents(spark,\u0020[*((index,\u0020text)\u0020for\u0020index,\u0020(text,\u0020_)\u0020in\u0020enumerate(cases)),\u0020*ODD_ROWS]))
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[*((index,\u0020text)\u0020for\u0020index,\u0020(_,\u0020text)\u0020in\u0020enumerate(cases)),\u0020*ODD_ROWS]
+\u0020\u0020\u0020\u0020assert_rows(result,\u0020[(*row,\u0020None,\u0020*["extra"]\u0020*\u0020len(CLASHING_NAMES))\u0020for\u0020row\u0020in\u0020expected])
+
+
+def\u0020test_empty_table(spark):
+\u0020\u0020\u0020\u0020assert\u0020scan_secrets(documents(spark,\u0020[])).collect()\u0020==\u0020[]

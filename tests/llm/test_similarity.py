@@ -93,7 +93,7 @@ def test_a_passage_is_found_in_the_middle_of_any_line(spark):
     writer = Writer(4)
     passages = [writer.text(50) for _ in range(20)]
     sides = [(f"é😀 {writer.text(index)} (", f") {writer.text(30_000 if index == 30 else 70)}") for index in range(60)]
-    rows = [(index, f"{left}{index} {passages[index % 20]} {index}{right}") for index, (left, right) in enumerate(sides)]
+    rows = [(n, f"{left}{n} {passages[n % 20]} {n}{right}") for n, (left, right) in enumerate(sides)]
     result = remove_repeated_paragraphs(documents(spark, [*rows, rows[0], rows[59]])).collect()
     assert len(result) == 62
     for row in result:

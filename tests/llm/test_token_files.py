@@ -1,100 +1,101 @@
-from itertools import accumulate, pairwise
-
-import numpy as np
-import pyarrow.parquet as pq
-import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
-from tokenizers import Tokenizer
-
-from runshift.llm import fragments
-from runshift.llm.byte_bpe import TextTokenizer
-from runshift.llm.fragments import Memo, tokenizer_path
-from runshift.llm.range_coder import MAX_ID, DamagedBlock, decode_block, encode_block
-from runshift.llm.token_files import read_token_files, write_token_files
-from runshift.session import session_settings
-from tests.llm.corpus import ODD_ROWS, Writer, documents
-
-PARTS = [*"ab Z9'.,\n\t\r\x0b\x1c\x85\xa0 　éß×日😀\0", "  ", "'s", "'ll", " the", "<|endoftext|>"]
-
-
-@pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
-def tokenizers(request):
-    library = Tokenizer.from_file(tokenizer_path(request.param))
-    return library, TextTokenizer(library.to_str())
-
-
-@settings(max_examples=400, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join), max_size=5))
-def test_cutting_texts_into_words_changes_no_id(tokenizers, texts):
-    library, ours = tokenizers
-    ids, bounds = ours.encode([text.encode() for text in texts])
-    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
-
-
-def test_the_memo_stays_bounded(monkeypatch):
-    monkeypatch.setattr(fragments, "MEMO_ENTRIES", 3)
-    memo = Memo(str.upper)
-    assert [memo[key] for key in [*"abcde", "f" * 100]] == [*"ABCDE", "F" * 100]
-    assert list(memo) == ["d", "e"]
-
-
-@pytest.mark.parametrize("count", [1, 2, 511, 512, 513, 70_001])
-@pytest.mark.parametrize("highest", [0, 3, 50_256, MAX_ID])
-def test_blocks_round_trip(count, highest):
-    ids = np.random.default_rng(count).integers(0, highest + 1, count)
-    assert decode_block(encode_block(ids)).tolist() == ids.tolist()
-
-
-def test_each_order_of_context_saves_bits():
-    def bits_per_id(ids):
-        assert np.array_equal(decode_block(block := encode_block(ids)), ids)
-        return 8 * len(block) / len(ids)
-
-    draw = np.random.default_rng(0)
-    assert 8 < bits_per_id(draw.integers(0, 256, 200_000)) < 8.3
-    assert bits_per_id(draw.geometric(0.5, 200_000)) < 2.6
-    assert bits_per_id(np.tile(draw.permutation(251), 800)) < 0.5
-    follows_two = [0, 1]
-    while len(follows_two) < 200_000:
-        follows_two.append((follows_two[-1] + 3 * follows_two[-2]) % 61)
-    assert bits_per_id(np.array(follows_two)) < 1
-
-
-def test_damage_is_noticed_anywhere_in_a_block():
-    block = encode_block(np.arange(100))
-    for damaged in [block[:-1], b"", *(block[:at] + bytes([block[at] ^ 1]) + block[at + 1 :] for at in range(len(block)))]:
-        with pytest.raises(DamagedBlock):
-            decode_block(damaged)
-
-
-def test_files_hold_every_row_in_the_order_of_the_ids(spark, tmp_path):
-    writer = Writer(1)
-    rows = [*((index * 37 % 101, writer.prose(index)) for index in range(60)), (500, writer.text(100_000)), *ODD_ROWS]
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(documents(spark, rows), str(tmp_path), block_ids=1_000)
-    stored = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
-
-    library = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
-    expected = [(doc_id, [*library.encode(text or "", add_special_tokens=False).ids, 2]) for doc_id, text in rows]
-    found = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in stored]
-    assert sorted(found, key=repr) == sorted(expected, key=repr)
-    assert [row.start for row in stored] == [0, *accumulate(len(ids) for _, ids in found[:-1])]
-    ascending = [None, None, *sorted(doc_id for doc_id, _ in rows if doc_id is not None)]
-    assert [row.doc_id for row in stored] == ascending
-    files = sorted((tmp_path / "blocks").glob("part-*"))
-    blocks = [doc_ids for file in files for doc_ids in pq.read_table(file)["doc_ids"].to_pylist()]
-    assert len(blocks) > len(files) > 1
-    assert sum(blocks, []) == ascending
-
-
-def test_empty_table(spark, tmp_path):
-    write_token_files(documents(spark, []), str(tmp_path))
-    assert read_token_files(spark, str(tmp_path)).collect() == []
-
-
-def test_a_missing_tokenizer_folder_is_explained(monkeypatch):
-    monkeypatch.delenv("TOKENIZER_DIR")
-    with pytest.raises(ValueError, match="TOKENIZER_DIR"):
-        tokenizer_path("any.json")
+from\u0020itertools\u0020import\u0020accumulate,\u0020pairwise
+
+import\u0020numpy\u0020as\u0020np
+import\u0020pyarrow.parquet\u0020as\u0020pq
+import\u0020pytest
+from\u0020hypothesis\u0020import\u0020given,\u0020settings
+from\u0020hypothesis\u0020import\u0020strategies\u0020as\u0020st
+from\u0020tokenizers\u0020import\u0020Tokenizer
+
+from\u0020runshift.llm\u0020import\u0020fragments
+from\u0020runshift.llm.byte_bpe\u0020import\u0020TextTokenizer
+from\u0020runshift.llm.fragments\u0020import\u0020Memo,\u0020tokenizer_path
+from\u0020runshift.llm.range_coder\u0020import\u0020MAX_ID,\u0020DamagedBlock,\u0020decode_block,\u0020encode_block
+from\u0020runshift.llm.token_files\u0020import\u0020read_token_files,\u0020write_token_files
+from\u0020runshift.session\u0020import\u0020session_settings
+from\u0020tests.llm.corpus\u0020import\u0020ODD_ROWS,\u0020Writer,\u0020documents
+
+PARTS\u0020=\u0020[*"ab\u0020Z9'.,\n\t\r\x0b\x1c\x85\xa0 \u3000éß×日😀\0",\u0020"\u0020\u0020",\u0020"'s",\u0020"'ll",\u0020"\u0020the",\u0020"<|endoftext|>"]
+
+
+@pytest.fixture(scope="module",\u0020params=["byte_bpe_50k.json",\u0020"word_bpe_49k.json"])
+def\u0020tokenizers(request):
+\u0020\u0020\u0020\u0020library\u0020=\u0020Tokenizer.from_file(tokenizer_path(request.param))
+\u0020\u0020\u0020\u0020return\u0020library,\u0020TextTokenizer(library.to_str())
+
+
+@settings(max_examples=400,\u0020deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PARTS),\u0020max_size=12).map("".join),\u0020max_size=5))
+def\u0020test_cutting_texts_into_words_changes_no_id(tokenizers,\u0020texts):
+\u0020\u0020\u0020\u0020library,\u0020ours\u0020=\u0020tokenizers
+\u0020\u0020\u0020\u0020ids,\u0020bounds\u0020=\u0020ours.encode([text.encode()\u0020for\u0020text\u0020in\u0020texts])
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[library.encode(text,\u0020add_special_tokens=False).ids\u0020for\u0020text\u0020in\u0020texts]
+\u0020\u0020\u0020\u0020assert\u0020[ids[start:end].tolist()\u0020for\u0020start,\u0020end\u0020in\u0020pairwise(bounds)]\u0020==\u0020expected
+
+
+def\u0020test_the_memo_stays_bounded(monkeypatch):
+\u0020\u0020\u0020\u0020monkeypatch.setattr(fragments,\u0020"MEMO_ENTRIES",\u00203)
+\u0020\u0020\u0020\u0020memo\u0020=\u0020Memo(str.upper)
+\u0020\u0020\u0020\u0020assert\u0020[memo[key]\u0020for\u0020key\u0020in\u0020[*"abcde",\u0020"f"\u0020*\u0020100]]\u0020==\u0020[*"ABCDE",\u0020"F"\u0020*\u0020100]
+\u0020\u0020\u0020\u0020assert\u0020list(memo)\u0020==\u0020["d",\u0020"e"]
+
+
+@pytest.mark.parametrize("count",\u0020[1,\u00202,\u0020511,\u0020512,\u0020513,\u002070_001])
+@pytest.mark.parametrize("highest",\u0020[0,\u00203,\u002050_256,\u0020MAX_ID])
+def\u0020test_blocks_round_trip(count,\u0020highest):
+\u0020\u0020\u0020\u0020ids\u0020=\u0020np.random.default_rng(count).integers(0,\u0020highest\u0020+\u00201,\u0020count)
+\u0020\u0020\u0020\u0020assert\u0020decode_block(encode_block(ids)).tolist()\u0020==\u0020ids.tolist()
+
+
+def\u0020test_each_order_of_context_saves_bits():
+\u0020\u0020\u0020\u0020def\u0020bits_per_id(ids):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020assert\u0020np.array_equal(decode_block(block\u0020:=\u0020encode_block(ids)),\u0020ids)
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020return\u00208\u0020*\u0020len(block)\u0020/\u0020len(ids)
+
+\u0020\u0020\u0020\u0020draw\u0020=\u0020np.random.default_rng(0)
+\u0020\u0020\u0020\u0020assert\u00208\u0020<\u0020bits_per_id(draw.integers(0,\u0020256,\u0020200_000))\u0020<\u00208.3
+\u0020\u0020\u0020\u0020assert\u0020bits_per_id(draw.geometric(0.5,\u0020200_000))\u0020<\u00202.6
+\u0020\u0020\u0020\u0020assert\u0020bits_per_id(np.tile(draw.permutation(251),\u0020800))\u0020<\u00200.5
+\u0020\u0020\u0020\u0020follows_two\u0020=\u0020[0,\u00201]
+\u0020\u0020\u0020\u0020while\u0020len(follows_two)\u0020<\u0020200_000:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020follows_two.append((follows_two[-1]\u0020+\u00203\u0020*\u0020follows_two[-2])\u0020%\u002061)
+\u0020\u0020\u0020\u0020assert\u0020bits_per_id(np.array(follows_two))\u0020<\u00201
+
+
+def\u0020test_damage_is_noticed_anywhere_in_a_block():
+\u0020\u0020\u0020\u0020block\u0020=\u0020encode_block(np.arange(100))
+\u0020\u0020\u0020\u0020flipped\u0020=\u0020[block[:at]\u0020+\u0020bytes([block[at]\u0020^\u00201])\u0020+\u0020block[at\u0020+\u00201\u0020:]\u0020for\u0020at\u0020in\u0020range(len(block))]
+\u0020\u0020\u0020\u0020for\u0020damaged\u0020in\u0020[block[:-1],\u0020b"",\u0020*flipped]:
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020with\u0020pytest.raises(DamagedBlock):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020decode_block(damaged)
+
+
+def\u0020test_files_hold_every_row_in_the_order_of_the_ids(spark,\u0020tmp_path):
+\u0020\u0020\u0020\u0020writer\u0020=\u0020Writer(1)
+\u0020\u0020\u0020\u0020rows\u0020=\u0020[*((index\u0020*\u002037\u0020%\u0020101,\u0020writer.prose(index))\u0020for\u0020index\u0020in\u0020range(60)),\u0020(500,\u0020writer.text(100_000)),\u0020*ODD_ROWS]
+\u0020\u0020\u0020\u0020with\u0020session_settings(spark,\u0020{"spark.sql.adaptive.coalescePartitions.enabled":\u0020"false"}):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020write_token_files(documents(spark,\u0020rows),\u0020str(tmp_path),\u0020block_ids=1_000)
+\u0020\u0020\u0020\u0020stored\u0020=\u0020read_token_files(spark,\u0020str(tmp_path)).orderBy("start").collect()
+
+\u0020\u0020\u0020\u0020library\u0020=\u0020Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+\u0020\u0020\u0020\u0020expected\u0020=\u0020[(doc_id,\u0020[*library.encode(text\u0020or\u0020"",\u0020add_special_tokens=False).ids,\u00202])\u0020for\u0020doc_id,\u0020text\u0020in\u0020rows]
+\u0020\u0020\u0020\u0020found\u0020=\u0020[(row.doc_id,\u0020np.frombuffer(row.ids,\u0020"<u4").tolist())\u0020for\u0020row\u0020in\u0020stored]
+\u0020\u0020\u0020\u0020assert\u0020sorted(found,\u0020key=repr)\u0020==\u0020sorted(expected,\u0020key=repr)
+\u0020\u0020\u0020\u0020assert\u0020[row.start\u0020for\u0020row\u0020in\u0020stored]\u0020==\u0020[0,\u0020*accumulate(len(ids)\u0020for\u0020_,\u0020ids\u0020in\u0020found[:-1])]
+\u0020\u0020\u0020\u0020ascending\u0020=\u0020[None,\u0020None,\u0020*sorted(doc_id\u0020for\u0020doc_id,\u0020_\u0020in\u0020rows\u0020if\u0020doc_id\u0020is\u0020not\u0020None)]
+\u0020\u0020\u0020\u0020assert\u0020[row.doc_id\u0020for\u0020row\u0020in\u0020stored]\u0020==\u0020ascending
+\u0020\u0020\u0020\u0020files\u0020=\u0020sorted((tmp_path\u0020/\u0020"blocks").glob("part-*"))
+\u0020\u0020\u0020\u0020blocks\u0020=\u0020[doc_ids\u0020for\u0020file\u0020in\u0020files\u0020for\u0020doc_ids\u0020in\u0020pq.read_table(file)["doc_ids"].to_pylist()]
+\u0020\u0020\u0020\u0020assert\u0020len(blocks)\u0020>\u0020len(files)\u0020>\u00201
+\u0020\u0020\u0020\u0020assert\u0020sum(blocks,\u0020[])\u0020==\u0020ascending
+
+
+def\u0020test_empty_table(spark,\u0020tmp_path):
+\u0020\u0020\u0020\u0020write_token_files(documents(spark,\u0020[]),\u0020str(tmp_path))
+\u0020\u0020\u0020\u0020assert\u0020read_token_files(spark,\u0020str(tmp_path)).collect()\u0020==\u0020[]
+
+
+def\u0020test_a_missing_tokenizer_folder_is_explained(monkeypatch):
+\u0020\u0020\u0020\u0020monkeypatch.delenv("TOKENIZER_DIR")
+\u0020\u0020\u0020\u0020with\u0020pytest.raises(ValueError,\u0020match="TOKENIZER_DIR"):
+\u0020\u0020\u0020\u0020\u0020\u0020\u0020\u0020tokenizer_path("any.json")
