@@ -185,8 +185,8 @@ def artifact_paths(spark: SparkSession, data_dir: str, *, batch: Batch = CUTOVER
     """Gives each safe file of a migrated experiment its place on the target, for updating links kept elsewhere.
 
     Returns:
-        run_id, path, source_uri, target_uri, and whether the file `arrives` there. It does not if its run fails or loses
-        its files, and a link to it should then stay as it is.
+        run_id, path, source_uri, target_uri, and whether the file `arrives` there. It does not if its run fails or
+        loses its files, and a link to it should then stay as it is.
     """
     dump = Dump(spark, data_dir)
     batch = dump.unused_batch(batch)

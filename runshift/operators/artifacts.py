@@ -60,7 +60,7 @@ def file_checksums(artifacts: DataFrame) -> DataFrame:
 
 
 def scan_slice(artifacts: DataFrame, slices: int) -> Column:
-    """A number under `slices` for each row. It goes by the table's files where it can, so a slice reads only its own."""
+    """A number under `slices` for each row. It goes by the table's files if it can, so a slice reads only its own."""
     if slices == 1:
         return F.lit(0)
     try:

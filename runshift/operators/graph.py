@@ -1,7 +1,7 @@
 """Graph algorithms as repeated joins, over `edges` that lead from `node` to `next`.
 
 None has a depth limit. Each skips ahead along chains, so a chain takes a number of passes that is logarithmic in its
-length, and each stores its state after every pass, so a lost executor repeats one pass at most, and frees the last.
+length, and each stores its state after every pass, so a lost executor repeats one pass at most. Old passes are freed.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     Both are null for a node that lies on a cycle or leads to one.
 
     This is rake and compress (Miller and Reif, 1985). In each pass, an open edge takes over all paths of its far node,
-    unless that has more than `MAX_FORKS` open edges, and so doubles its length. An edge to a node without any is closed.
+    unless that has more than `MAX_FORKS` open edges, and so doubles in length. An edge to a node without any closes.
     A pass in which no edge closes, or no node has closed its last, proves that every open edge leads to a cycle.
     """
     paths = edges.select("node", "next", F.lit(1).alias("length"), F.lit(None).cast("string").alias("end"))
@@ -118,7 +118,8 @@ def _advance(paths: DataFrame) -> DataFrame:
     return (
         extended.unionByName(nodes.select("node", *flags, F.inline(own_closed)))
         .groupBy("node", "next")
-        .agg(F.max(F.struct("length", "end")).alias("best"), *[F.max(name).alias(name) for name in ("closed", "finished")])
+        .agg(F.max(F.struct("length", "end")), F.max("closed"), F.max("finished"))
+        .toDF("node", "next", "best", "closed", "finished")
         .select("node", "next", "best.*", "closed", "finished")
     )
 

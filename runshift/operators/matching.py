@@ -137,7 +137,8 @@ def unlogged_copies(
     metrics = RunFilter(finished, "source_run_id").passing(source.metrics)
     due = metrics.select(F.col("run_id").alias("source_run_id"), "key").distinct()
     held = target_runs.select(F.col("run_id").alias("target_run_id"), F.explode("metrics.key").alias("key"))
-    lacking = salted_join(finished, due, "source_run_id", spread_by="target_run_id").join(held, held.columns, "left_anti")
+    owed = salted_join(finished, due, "source_run_id", spread_by="target_run_id")
+    lacking = owed.join(held, held.columns, "left_anti")
     return finished.join(lacking.select("target_run_id").distinct(), "target_run_id", "left_anti")
 
 

@@ -67,7 +67,7 @@ class MigrationReport:
 
     @property
     def lost_files(self) -> DataFrame:
-        """source_run_id and target_run_id of each copy that arrived without its files, and the `error` that cost them."""
+        """source_run_id and target_run_id of each copy that arrived without its files, and the `error` behind that."""
         return self.run_map("files_lost", F.col("file_error").alias("error")).where("files_lost").drop("files_lost")
 
     def run_map(self, *carry: Column | str) -> DataFrame:

@@ -99,7 +99,7 @@ class ServerDatabase(SqlStore):
 
 
 def has_server_tables(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None) -> bool:
-    """Whether a database has a `runs` table as a server makes it. One that cannot be read is found out when it is used."""
+    """Whether a database has a `runs` table as a server makes it. If it cannot be read, its first use tells."""
     try:
         columns = spark.read.jdbc(url, "runs", properties=dict(properties or {})).columns
     except (PySparkException, Py4JJavaError):

@@ -82,7 +82,7 @@ def _copy_listed(
 def _copy_rows(
     artifacts: DataFrame, destinations: DataFrame, staging_parent: str | None, connect: Connect
 ) -> Iterator[DataFrame]:
-    """Every run is judged from its paths and digests first. The bytes then go from the scan to staging slice by slice."""
+    """Runs are judged from their paths and digests first. The bytes then go from the scan to staging slice by slice."""
     described = RunFilter(destinations).passing(artifacts).select(*FILE_KEY, content_size(), _content_digest())
     error = F.coalesce(F.when(F.isnull("size"), F.concat(F.lit("unreadable: "), "path")), _unsafe_error())
     transfers = spread_files(salted_join(stage(described.distinct()), destinations, "run_id", spread_by="path")).select(

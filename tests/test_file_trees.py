@@ -78,7 +78,7 @@ def test_a_restart_skips_whole_files_and_repairs_short_ones(spark, tmp_path):
     before = (tmp_path / "new/r/whole").stat()
     copy_trees(list_trees(runs_in(spark, tmp_path / "old", "r")), runs_in(spark, tmp_path / "new", "r", column="root"))
     after = (tmp_path / "new/r/whole").stat()
-    assert (after.st_ino, after.st_mtime_ns, after.st_ctime_ns) == (before.st_ino, before.st_mtime_ns, before.st_ctime_ns)
+    assert all(getattr(after, name) == getattr(before, name) for name in ("st_ino", "st_mtime_ns", "st_ctime_ns"))
     assert files_under(tmp_path / "new") == files_under(tmp_path / "old")
 
 
@@ -108,7 +108,8 @@ def test_a_wrong_file_of_the_right_size_is_replaced(spark, tmp_path, given):
 def test_one_blocked_file_keeps_every_file_of_its_run_away(spark, tmp_path, given, obstacle):
     write_tree(tmp_path / "new", {obstacle: b"in the way"})
     copied = copy_trees(given({"r/a": b"1", "r/d/x": b"2"}), runs_in(spark, tmp_path / "new", "r", column="root"))
-    assert_rows(copied.selectExpr("path", "left(error, 10)", "copied"), [("a", None, False), ("d/x", "unwritable", False)])
+    expected = [("a", None, False), ("d/x", "unwritable", False)]
+    assert_rows(copied.selectExpr("path", "left(error, 10)", "copied"), expected)
     assert files_under(tmp_path / "new") == {obstacle: b"in the way"}
 
 

@@ -127,7 +127,7 @@ def test_a_half_written_copy_of_a_running_run_is_not_adopted(spark):
         metrics=[("a", "loss", 1.0, 0, 0), ("a", "gain", 1.0, 0, 0)],
     )
     held = {"whole": [("loss", 1.0), ("gain", 1.0)], "half": [("loss", 1.0)], "begun": None}
-    runs = [(run_id, "1", "RUNNING", 1, None, "active", None, [name], None, metrics) for run_id, metrics in held.items()]
+    runs = [(run_id, "1", "RUNNING", 1, None, "active", None, [name], None, held[run_id]) for run_id in held]
     target_runs, ledger = frame(spark, NESTED_RUNS, runs), frame(spark, LEDGER, [])
     assert_rows(matching.unlogged_copies(source, source.experiments, target_runs, ledger), [("whole", "a")])
 

@@ -80,7 +80,7 @@ def test_bytes_without_repeats_are_read_once_and_never_shuffled(spark, odd_dump,
 
 
 @pytest.mark.parametrize("parquet_files", [1, 12])
-def test_more_irregular_runs_than_a_filter_holds_still_leave_the_other_bytes_unshuffled(spark, monkeypatch, parquet_files):
+def test_regular_bytes_stay_unshuffled_beyond_the_size_of_one_filter(spark, monkeypatch, parquet_files):
     monkeypatch.setattr(artifacts, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(run_filter, "MAX_WORDS", 16)
     monkeypatch.setattr(run_filter, "MAX_RUNS_PER_WORD", 6)

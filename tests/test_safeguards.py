@@ -38,12 +38,14 @@ def test_a_valid_document_is_read_however_long_its_parts(spark):
     long_key = "k" * 60_000
     valid = [body(tags={"k": "v" * 21_000_000}), body(tags={long_key: "v"}, metrics={"m": "NaN"}, other=[1])]
     # These are damaged on purpose.
-    invalid = [valid[1][:-1], valid[1] + "{}", f"[{valid[1]}]", body(tags={long_key: 1}), body(metrics={long_key: True})]
+    invalid = [valid[1][:-1], valid[1] + "{}", f"[{valid[1]}]"]
+    invalid += [body(tags={long_key: 1}), body(metrics={long_key: True})]
     rows = frame(spark, "delivery_id long, body string", list(enumerate(valid + invalid))).to(DELIVERIES)
     classified = classify_deliveries(rows, tables_of(spark, experiments=EXPERIMENTS).experiments)
+    rejected = [(number, "malformed", None, None, None) for number in range(2, 7)]
     assert_rows(
         classified.selectExpr("delivery_id", "reason", "start_time", "length(tags[0].key)", "length(tags[0].value)"),
-        [(0, None, 5, 1, 21_000_000), (1, None, 5, 60_000, 1), *((n, "malformed", None, None, None) for n in range(2, 7))],
+        [(0, None, 5, 1, 21_000_000), (1, None, 5, 60_000, 1), *rejected],
     )
 
 
@@ -69,7 +71,8 @@ def test_results_wait_for_the_target_and_a_resume_needs_only_the_name(spark, tmp
 
     target = FolderStore(spark, f"{tmp_path}/new")
     assert migrate_store(source, target, batch=Batch("b"), **settings).batch == Batch("b", 77)
-    assert_rows(target.read().runs.join(target.read().metrics, "run_id").select("start_time", "logged_time"), [(77, 77)])
+    stored = target.read()
+    assert_rows(stored.runs.join(stored.metrics, "run_id").select("start_time", "logged_time"), [(77, 77)])
     assert len(list(tmp_path.glob("reports/*/results"))) == 1
 
 
@@ -105,7 +108,8 @@ def test_another_reserved_prefix_is_found_unless_one_is_given(spark, tmp_path):
     target = open_store(spark, f"{tmp_path}/new", create=True)
     migrate_store(dump.source_store(), target, all_experiments=True)
     assert_rows(target.read().tags.select("key"), [("sys.user",)])
-    assert_rows(lineage.run_hierarchy_roots(spark, dump.folder).select("run_id", "depth"), [("parent", 0), ("child", 1)])
+    roots = lineage.run_hierarchy_roots(spark, dump.folder)
+    assert_rows(roots.select("run_id", "depth"), [("parent", 0), ("child", 1)])
     assert_rows(steps.removed_tags(spark, dump.folder, reserved_prefix="sys.").select("key"), [("sys.user",)])
 
 
