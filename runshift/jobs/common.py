@@ -14,10 +14,10 @@ from runshift.policy import TOLERANT, Batch
 from runshift.sources.documents import DocumentStore
 from runshift.sources.dump import Dump
 from runshift.sources.folder import FolderStore
-from runshift.workspace import concurrently, new_folder
+from runshift.workspace import new_folder
 
 # The batch under which a dump is migrated unless the caller names another. It is fixed so that reports repeat.
-# If the target was migrated into under that name before, jobs move on to the next name; see `Dump.unused_batch`.
+# If the target was migrated into under that name before, jobs move on to the next name; see `unused_batch`.
 CUTOVER = Batch("cutover", time_ms=1_760_000_000_000)
 
 _SQL_PACKAGE = f"{__package__}.sql"
@@ -36,12 +36,8 @@ def rehearsal_faults(dump: Dump) -> dict[str, DataFrame]:
 def dump_settings(
     dump: Dump, target: FolderStore | DocumentStore, batch: Batch = CUTOVER, policy: Policy = TOLERANT
 ) -> dict[str, Any]:
-    """Settings for a migration that meets the faults of the dump's rehearsal and reports beside the target's tables.
-
-    Its ids are new to the dump's target, and its policy has the dump's reserved prefix.
-    """
-    batch, policy = concurrently(dump.spark, lambda: dump.unused_batch(batch), lambda: dump.policy(policy))
-    return {**rehearsal_faults(dump), "batch": batch, "policy": policy, "report_dir": report_folder(target)}
+    """Settings for a migration that meets the faults of the dump's rehearsal and reports beside the target's tables."""
+    return dict(rehearsal_faults(dump), batch=batch, policy=dump.policy(policy), report_dir=report_folder(target))
 
 
 def report_folder(target: FolderStore | DocumentStore) -> str:

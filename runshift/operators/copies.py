@@ -8,12 +8,13 @@ keys that spread a large run over all tasks. If a join by run must follow, adapt
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runshift.functions.paths import join_path
-from runshift.model import ACTIVE
+from runshift.model import ACTIVE, Tables
 from runshift.operators.artifacts import FILE_KEY, files_of, safe_files
 from runshift.operators.entries import latest_points, strip_tags, tag_values
 from runshift.operators.run_filter import RunFilter
@@ -21,6 +22,19 @@ from runshift.operators.skew import salted_join
 from runshift.policy import Batch, Policy
 
 
+def unused_batch(batch: Batch, source: Tables, target: Tables) -> Batch:
+    """`batch`, or if `target` has an id that it would give, the first of `ID.2`, `ID.3`, ... that gives none."""
+    taken = target.runs.select("run_id").union(target.experiments.select("experiment_id"))
+    candidate, number = batch, 1
+    while True:
+        run_ids = source.runs.select(candidate.run_id("run_id").alias("run_id"))
+        given = run_ids.union(source.experiments.select(candidate.experiment_id("name")))
+        if not given.join(taken, "run_id", "left_semi").count():
+            return candidate
+        number += 1
+        candidate = replace(batch, id=f"{batch.id}.{number}")
+
+
 def run_map(copied: DataFrame, batch: Batch, *carry: Column | str) -> DataFrame:
     """source_run_id and target_run_id of each copy, with the columns in `carry`."""
     return copied.select(F.col("run_id").alias("source_run_id"), batch.run_id("run_id").alias("target_run_id"), *carry)

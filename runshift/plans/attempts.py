@@ -59,8 +59,8 @@ class Attempt(ABC):
         self.target = migration.target
         self.refused_experiments: DataFrame | None = None
         self.altered_points: DataFrame | None = None
-        self._proposed_batch = migration.batch or Batch()
         self.source, self.existing = concurrently(self.spark, migration.source.read_checked, self.target.read_checked)
+        self._proposed_batch = self.target.usable_batch(migration.batch, self.source) if migration.batch else Batch()
         self.folder = new_folder(self.spark, f"migration-{self._proposed_batch.id}", migration.report_dir)
         log.info("Batch %s reports to %s", self._proposed_batch.id, self.folder)
 

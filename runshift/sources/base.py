@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from runshift.model import RECORD_TABLES, SCHEMAS, Tables, empty_table
 from runshift.operators.artifacts import file_checksums
+from runshift.policy import Batch
 from runshift.sources.file_trees import checksum_files, list_trees
 from runshift.sources.filesystem import Files
 from runshift.workspace import concurrently
@@ -92,6 +93,10 @@ class Store(ABC):
         """`tables` with every metric point, for a store that gives only the latest ones unless asked."""
         return tables
 
+    def usable_batch(self, batch: Batch, source: Tables) -> Batch:
+        """The batch under which `source` is copied. Any will do, unless the store has rows that it cannot resume."""
+        return batch
+
     def already_written(self, name: str) -> DataFrame:
         """The rows of a table that a restarted batch must not send again.
 

@@ -13,7 +13,6 @@ Each table is `<name>.parquet`, a file or a folder:
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from runshift import model
 from runshift.model import SCHEMAS, Tables, empty_table
+from runshift.operators.copies import unused_batch
 from runshift.operators.entries import flatten_runs, nest_runs
 from runshift.policy import TOLERANT, Batch, Policy, find_reserved_prefix
 from runshift.sources.base import ReadOnlyStore, Store
@@ -79,16 +79,8 @@ class Dump:
         return rules.with_reserved_prefix(self.reserved_prefix)
 
     def unused_batch(self, batch: Batch) -> Batch:
-        """`batch`, or if the target has an id that it would give, the first of `ID.2`, `ID.3`, ... that gives none."""
-        runs, experiments = self.source.runs, self.source.experiments
-        taken = self.target_runs.select("run_id").union(self.target.experiments.select("experiment_id")).toDF("id")
-        candidate, number = batch, 1
-        while True:
-            given = runs.select(candidate.run_id("run_id")).union(experiments.select(candidate.experiment_id("name")))
-            if given.toDF("id").join(taken, "id", "left_semi").isEmpty():
-                return candidate
-            number += 1
-            candidate = replace(batch, id=f"{batch.id}.{number}")
+        """`batch`, or its first successor that gives no id which the target has."""
+        return unused_batch(batch, self.source, self.target)
 
     def source_store(self) -> ReadOnlyStore:
         return ReadOnlyStore(self.spark, self.source)

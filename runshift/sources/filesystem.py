@@ -7,6 +7,7 @@ is percent-decoded or read as a pattern.
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 from collections.abc import Iterable, Iterator
@@ -14,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from pyarrow import ArrowException, fs
 
 CHUNK_BYTES = 8 << 20
+MAX_LOCAL_NAME_BYTES = 255
 
 # What a file operation raises when the file, and not the program, is at fault.
 FILE_ERRORS = (OSError, ArrowException)
@@ -43,8 +45,11 @@ class Files:
         return filesystem.get_file_info(path).size
 
     def check_room(self, location: str) -> None:
-        """Raises if a directory has the place of a file, or a file that of one of its directories. Writes nothing."""
+        """Raises if something is in the way of a new file, or its name or directory forbids it. Writes nothing."""
         filesystem, path = self._resolve(location)
+        is_local = isinstance(filesystem, fs.LocalFileSystem)
+        if is_local and max(map(len, path.encode().split(b"/"))) > MAX_LOCAL_NAME_BYTES:
+            raise OSError(f"A name in {location} is too long")
         if filesystem.get_file_info(path).type == fs.FileType.Directory:
             raise IsADirectoryError(f"{location} is a directory")
         parent = directory = posixpath.dirname(path)
@@ -53,6 +58,8 @@ class Files:
                 parent = posixpath.dirname(parent)
             if kind == fs.FileType.File:
                 raise NotADirectoryError(f"{parent} is a file")
+            if is_local and not os.access(parent, os.W_OK):
+                raise PermissionError(f"{parent} may not be written to")
             self._last_checked = (filesystem, directory)
 
     def read(self, location: str, offset: int, length: int) -> bytes:

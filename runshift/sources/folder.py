@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runshift.model import IN_TABLE_ROOT, SCHEMAS, Tables, empty_table
+from runshift.operators.copies import unused_batch
+from runshift.policy import Batch
 from runshift.sources.base import StoreError, TableStore
 from runshift.sources.file_trees import read_trees
 from runshift.workspace import appender, child_names, exists, qualified, task_count
@@ -48,6 +50,10 @@ class FolderStore(TableStore):
             return self.read_appended()
         return Tables(lambda name: self._base[name].unionByName(self.read_table(name)))
 
+    def usable_batch(self, batch: Batch, source: Tables) -> Batch:
+        """Copies in the base are closed history, so a batch that would repeat their ids gives way to a successor."""
+        return batch if self._base is None else unused_batch(batch, source, self._base)
+
     def read_appended(self) -> Tables:
         """The rows in the folder itself, without the base."""
         return Tables(self.read_table)

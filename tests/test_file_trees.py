@@ -113,6 +113,25 @@ def test_one_blocked_file_keeps_every_file_of_its_run_away(spark, tmp_path, give
     assert files_under(tmp_path / "new") == {obstacle: b"in the way"}
 
 
+def test_a_name_that_the_destination_cannot_hold_keeps_its_run_away(spark, tmp_path):
+    files = tables_of(spark, artifacts=[("r", "a", b"1"), ("r", "é" * 128, b"2")]).artifacts
+    assert copy_trees(files, runs_in(spark, tmp_path, "r", column="root")).where("copied").isEmpty()
+    assert not files_under(tmp_path)
+
+
+def test_files_that_arrive_before_the_storage_breaks_are_accounted_for(spark, tmp_path, given):
+    class Breaking(Files):
+        def publish(self, staged, location):
+            if location.endswith("/z"):
+                raise OSError("gone")
+            super().publish(staged, location)
+
+    destinations = runs_in(spark, tmp_path / "new", "r", column="root")
+    copied = copy_trees(given({"r/a": b"1", "r/z": b"2"}), destinations, connect_target=Breaking)
+    expected = [("a", True, None, False), ("z", False, "unwritable: gone", False)]
+    assert_rows(copied.select("path", "published", "error", "copied"), expected)
+
+
 def test_staging_holds_one_bundle_and_a_stopped_copy_keeps_the_finished_ones(spark, tmp_path, given, monkeypatch):
     monkeypatch.setattr(tree_copy, "BUNDLE_BYTES", 450)
     files, staged, publish = {f"r{number}/f": bytes(100) for number in range(12)}, [], tree_copy._publish

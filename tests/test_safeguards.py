@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from runshift import STRICT, Batch, Dump, Migration, migrate_store, open_store, take_dump
 from runshift.cli import main
 from runshift.jobs import browse, lineage, migrate, steps
+from runshift.jobs.common import CUTOVER
 from runshift.model import DELIVERIES, EXPERIMENT_FAULTS
 from runshift.operators import skew
 from runshift.operators.documents import classify_deliveries
@@ -83,6 +84,8 @@ def test_no_id_repeats_on_a_target_that_was_migrated_into_before(spark, tmp_path
     migrate.migrate_store(spark, second.folder, output_dir=f"{tmp_path}/b")
     for runs in (second.target_store(f"{tmp_path}/b").read().runs, steps.append_runs(spark, second.folder)):
         assert_rows(runs.groupBy("run_id").count().select("count"), [(1,), (1,)])
+    third = migrate_store(second.source_store(), second.target_store(), all_experiments=True, batch=CUTOVER)
+    assert third.batch.id == "cutover.2"
 
 
 def test_lost_files_and_failed_experiments_are_reported(spark, tmp_path, capsys):
