@@ -14,13 +14,20 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from runshift.functions.documents import DOCUMENT, NON_FINITE
 
-# No shorter body can reach any of the parser's limits.
-MIN_LONG_BYTES = 1_000
+# The parser takes keys of 50,000 characters, numbers of 1,000 digits in three parts, and 1,000 levels. A body that
+# stays under all of these is safely within those limits.
+SAFE_BYTES, SAFE_DIGITS, SAFE_BRACKETS = 40_000, 300, 900
 
 # Task code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def may_be_too_long(body: Column) -> Column:
+    """Whether a body could reach any limit of Spark's parser."""
+    brackets = F.regexp_count(body, F.lit(r"[\[{]"))
+    return (F.octet_length(body) >= SAFE_BYTES) | (brackets >= SAFE_BRACKETS) | body.rlike(rf"\d{{{SAFE_DIGITS}}}")
+
+
 def or_long_document(document: Column, body: Column) -> Column:
     """`document`, or where that is null, the `DOCUMENT` in a long body that is well formed after all.
 
@@ -31,7 +38,7 @@ def or_long_document(document: Column, body: Column) -> Column:
     def parse(bodies: pa.Array) -> pa.Array:
         return pa.array([body and _parsed(body, layout) for body in bodies.to_pylist()], layout)
 
-    rejected = F.when(document.isNull() & (F.octet_length(body) >= MIN_LONG_BYTES), body.cast("binary"))
+    rejected = F.when(document.isNull() & may_be_too_long(body), body.cast("binary"))
     return F.coalesce(document, F.arrow_udf(parse, DOCUMENT)(rejected))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from runshift.functions.documents import is_blank, is_well_formed, parse_document, render_document
-from runshift.functions.long_documents import or_long_document
+from runshift.functions.long_documents import may_be_too_long, or_long_document
 from runshift.model import ENTRY_KINDS, RUN_COLUMNS, Tables
 from runshift.operators.entries import nest_runs
 from runshift.operators.skew import evenly_salted_join
@@ -30,7 +30,10 @@ def with_document(rows: DataFrame, body: Column) -> DataFrame:
     """Adds the `document` in each row's body, of any length; null if the body is not well formed."""
     # Filters and projections are not pushed through a generator, so each body is checked and parsed once.
     once = F.inline(F.array(F.struct(F.when(is_well_formed(body), parse_document(body)).alias("document"))))
-    return rows.select("*", once).withColumn("document", or_long_document(F.col("document"), body))
+    parsed = rows.select("*", once)
+    if not rows.isStreaming and rows.where(may_be_too_long(body)).isEmpty():
+        return parsed
+    return parsed.withColumn("document", or_long_document(F.col("document"), body))
 
 
 def classify_deliveries(deliveries: DataFrame, experiments: DataFrame, runs: DataFrame | None = None) -> DataFrame:

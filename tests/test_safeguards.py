@@ -50,6 +50,14 @@ def test_a_valid_document_is_read_however_long_its_parts(spark):
     )
 
 
+@pytest.mark.parametrize("unknown", ["[" * 1_200 + "]" * 1_200, "0." + "1" * 1_200], ids=["nesting", "digits"])
+def test_a_short_document_beyond_the_parser_is_read_too(spark, unknown):
+    body = '{"info": {"run_id": "r", "experiment_id": "1"}, "other": ' + unknown + "}"
+    rows = frame(spark, "delivery_id long, body string", [(1, body)]).to(DELIVERIES)
+    classified = classify_deliveries(rows, tables_of(spark, experiments=EXPERIMENTS).experiments)
+    assert_rows(classified.select("run_id", "reason"), [("r", None)])
+
+
 @pytest.mark.parametrize("selected", [MAX_NAMED_IDS, MAX_NAMED_IDS + 1])
 def test_a_chooser_sees_only_the_selected_runs(spark, tmp_path, selected):
     ids = [f"{number:03}" for number in range(MAX_NAMED_IDS + 20)]
