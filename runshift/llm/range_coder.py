@@ -115,7 +115,7 @@ class _Model:
         sizes = self._frequencies.take(index) * self._weight + own[0] + own[1]
 
         streaks = (self._streaks + (self._streaks < _STREAKS - 1)) * hits
-        self._memory.put(self._slots, (symbols << 2) | streaks)
+        self._memory[self._slots.ravel()] = ((symbols << 2) | streaks).ravel()
         self._unseen.append((index, self._state * 4 + hits[0] + hits[1].view(np.uint8) * 2))
         self._slots[1] = ((self._slots[0] * 40_503 + index) & (_ORDER_2_SLOTS - 1)) + len(self._counts)
         self._slots[0] = index

@@ -27,12 +27,12 @@ from runshift.workspace import scratch_space, write_table
 
 _BLOCKS = "shard int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, block binary"
 _SHARDS = "shard int, shard_start long"
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 8 << 20
 _BLOCK_SETTINGS = {**WRITE_SETTINGS, "parquet.enable.dictionary": "false"}
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer_file: str | None = None, *, end_id: int = 2, block_ids: int = 1 << 20
+    docs: DataFrame, folder: str, tokenizer_file: str | None = None, *, end_id: int = 2, block_ids: int = 1 << 21
 ) -> None:
     """Tokenizes every text, appends `end_id` to each, and writes the ids to a new folder in the order of `doc_id`.
 
