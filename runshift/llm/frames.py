@@ -138,7 +138,10 @@ def without(docs: DataFrame, unwanted: DataFrame, *, drop_repeats: bool = False)
 
     With `drop_repeats`, one row stays of those that have the same id and text: the least by its other columns.
     """
-    rows = docs.select(doc_key(), F.struct("*").alias("row")).join(unwanted.select("doc"), "doc", "left_anti")
+    # The aggregation and the join share one shuffle only if the keys agree in nullability and the join is an outer one:
+    # an anti join would be pushed beneath the aggregation.
+    rows = docs.select(doc_key().cast(unwanted.schema["doc"].dataType).alias("doc"), F.struct("*").alias("row"))
     if drop_repeats:
         rows = rows.groupBy("doc").agg(F.min_by("row", F.to_json(F.col("row").dropFields("text"))).alias("row"))
-    return rows.select("row.*")
+    marked = rows.join(unwanted.select("doc").distinct().withColumn("goes", F.lit(True)), "doc", "left")
+    return marked.where("goes IS NULL").select("row.*")

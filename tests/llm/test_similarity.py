@@ -4,11 +4,13 @@ from itertools import combinations
 import pytest
 
 from runshift.llm import similarity
+from runshift.llm.frames import doc_key, without
 from runshift.llm.jaccard_join import Forest, drop_near_duplicates, jaccard_join
 from runshift.llm.paragraph_dedup import Banding, remove_repeated_paragraphs
 from runshift.session import session_settings
+from runshift.workspace import stage
 from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, Writer, documents
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 
 def shingles(text):
@@ -62,6 +64,13 @@ def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     assert_rows(drop_near_duplicates(documents(spark, rows)), expected)
 
 
+def test_dropping_rows_and_repeats_shuffles_the_texts_once(spark):
+    docs = stage(documents(spark, ODD_ROWS))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = without(docs, stage(docs.select(doc_key())), drop_repeats=True)
+        assert plan_of(kept).count("Exchange") == 2
+
+
 def test_a_higher_recall_shortens_more_prefixes():
     assert Forest(recall=0.999999).spare_trees < Forest().spare_trees < Forest(recall=0.999).spare_trees
     with pytest.raises(ValueError, match="more trees"):
