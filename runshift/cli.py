@@ -174,15 +174,16 @@ def _migrate(options: argparse.Namespace) -> None:
     report.results.select(*landed, reports.summary_line()).show(ROWS_SHOWN, truncate=False)
     reports.job_totals(selected, report.results).show()
     losses = {
-        "Errors of experiments that were left out": report.failed_experiments,
+        "Experiments that were left out": report.failed_experiments,
         "Runs that failed": report.failed_runs,
-        "Runs that arrived without their files": report.lost_files,
+        "Runs that arrived without their files": report.runs_with_lost_files,
         "Metric points that the target holds with another value": report.altered_points,
     }
     for title, rows in losses.items():
         if rows is not None and (count := rows.count()):
             print(f"{title}: {count}")
             rows.show(ROWS_SHOWN, truncate=False)
+    print(report.summary())
     print(f"The full report is in {report.folder}")
 
 

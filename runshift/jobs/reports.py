@@ -1,4 +1,4 @@
-"""What a migration of the whole dump would report, given the faults of its rehearsal. Nothing is written."""
+"""What a migration of the whole dump would report, given the faults of its rehearsal. No store is written."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from runshift.jobs.common import CUTOVER, all_faults, attempted_runs, migrated_experiments
 from runshift.operators import outcomes, reports
+from runshift.operators.artifacts import file_sizes
 from runshift.operators.experiments import resolve_experiments
+from runshift.operators.run_filter import RunFilter
 from runshift.policy import STRICT, TOLERANT, Batch
 from runshift.sources.dump import Dump
+from runshift.workspace import stage
 
 
 def experiment_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +90,29 @@ def failed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.failed_runs(_experiments(dump), _tolerant_outcomes(dump))
 
 
+def failed_experiments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the experiments that cannot be moved, which are exactly those that the results table lacks.
+
+    Returns:
+        source_experiment_id, experiment_name, the sorted list of its distinct `errors`, and runs_left_behind.
+    """
+    dump = Dump(spark, data_dir)
+    return reports.failed_experiments(dump.source.experiments, dump.source.runs, dump.experiment_faults)
+
+
+def runs_with_lost_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the runs that count as successful under the tolerant rules although their files do not arrive.
+
+    Returns:
+        source_run_id, source_experiment_id, experiment_name, cause ('unsafe', 'unreadable' or 'fault'), the smallest
+        `path` with that cause, the `error` of the earliest file fault, and all the run's files_lost and bytes_lost.
+    """
+    dump = Dump(spark, data_dir)
+    lost = stage(outcomes.with_outcomes(attempted_runs(dump), all_faults(dump), TOLERANT).where("files_lost"))
+    files = file_sizes(RunFilter(lost).passing(dump.source.artifacts))
+    return reports.runs_with_lost_files(_experiments(dump), lost, files, dump.run_faults)
+
+
 def job_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sums up the whole migration in one row, with its closing verdict.
 

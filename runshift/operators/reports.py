@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from runshift.functions.paths import is_unsafe
 from runshift.model import DELETED, Tables
 from runshift.operators.entries import removed_tags, strip_tags
 from runshift.operators.inventory import count_keys, totals_per_experiment, with_counts
+from runshift.operators.outcomes import with_first_faults
 from runshift.operators.skew import salted_join
 from runshift.policy import Policy
 
@@ -73,8 +75,12 @@ def with_failed_run_ids(experiments: DataFrame, outcomes: DataFrame) -> DataFram
     return joined.withColumn("failed_run_ids", F.coalesce("failed_run_ids", F.array().cast("array<string>")))
 
 
-def failed_experiments(selected: DataFrame, faults: DataFrame | None, refusals: DataFrame | None) -> DataFrame:
-    """source_experiment_id, experiment_name and each distinct `error` of the `selected` experiments that are left out.
+def failed_experiments(
+    selected: DataFrame, runs: DataFrame, faults: DataFrame | None, refusals: DataFrame | None = None
+) -> DataFrame:
+    """One row per `selected` experiment that is left out, with its sorted, distinct `errors` and its runs_left_behind.
+
+    A fault without an error still fails its experiment, but adds nothing to the list.
 
     Args:
         faults: Errors known beforehand, by experiment_id.
@@ -85,7 +91,42 @@ def failed_experiments(selected: DataFrame, faults: DataFrame | None, refusals:
     for errors, key in ((faults, "experiment_id"), (refusals, "experiment_name")):
         if errors is not None:
             failed = failed.unionByName(named.join(errors.select(key, "error").distinct(), key))
-    return failed.withColumnRenamed("experiment_id", "source_experiment_id")
+    listed = failed.groupBy(*named.columns).agg(F.sort_array(F.collect_set("error")).alias("errors"))
+    return as_source_experiments(totals_per_experiment(listed, runs, runs_left_behind=F.lit(1)))
+
+
+def runs_with_lost_files(experiments: DataFrame, lost: DataFrame, files: DataFrame, faults: DataFrame) -> DataFrame:
+    """One row per run that arrives without its files: why, and how many files and bytes stay behind.
+
+    The `cause` is 'unsafe' or else 'unreadable', with the smallest such `path`, or else 'fault'. The `error` is that of
+    the run's first logged file fault. Without one, and with no bad file to blame, it is the error that the copy met.
+
+    Args:
+        lost: The outcomes that have files_lost.
+        files: run_id, path and size of at least their distinct files, with a null size where one is unreadable.
+        faults: The faults that were logged beforehand.
+    """
+    holdings = files.groupBy("run_id").agg(
+        F.min(F.when(is_unsafe("path"), F.col("path"))).alias("unsafe"),
+        F.min(F.when(F.isnull("size"), F.col("path"))).alias("unreadable"),
+        F.count("*").alias("files"),
+        F.sum("size").alias("bytes"),
+    )
+    runs = lost.select("run_id", F.col("experiment_id").alias("source_experiment_id"), "file_error")
+    names = experiments.select("source_experiment_id", "experiment_name")
+    named = salted_join(runs, names, "source_experiment_id", "left", spread_by="run_id")
+    cause = F.when(F.isnotnull("unsafe"), "unsafe").when(F.isnotnull("unreadable"), "unreadable").otherwise("fault")
+    path = F.coalesce("unsafe", "unreadable")
+    error = F.when(F.isnotnull("file_fault"), F.col("file_fault.error")).when(path.isNull(), F.col("file_error"))
+    described = with_first_faults(named, faults).join(holdings, "run_id", "left")
+    return described.select(
+        F.col("run_id").alias("source_run_id"),
+        *names.columns,
+        cause.alias("cause"),
+        path.alias("path"),
+        error.alias("error"),
+        *[F.coalesce(name, F.lit(0)).alias(f"{name}_lost") for name in ("files", "bytes")],
+    )
 
 
 def job_totals(selected: DataFrame, results: DataFrame) -> DataFrame:

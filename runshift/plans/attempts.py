@@ -13,8 +13,9 @@ from typing import TYPE_CHECKING
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from runshift.model import RUN_FAULTS, SCHEMAS, Tables, empty_table
-from runshift.operators import copies
+from runshift.model import FILE_LISTING, RUN_FAULTS, SCHEMAS, Tables, empty_table
+from runshift.operators import copies, reports
+from runshift.operators.artifacts import file_sizes
 from runshift.operators.entries import strip_tags, union_all
 from runshift.operators.experiments import missing_experiments, resolve_experiments
 from runshift.operators.outcomes import FILE_STAGE, as_faults, file_faults, with_outcomes
@@ -104,6 +105,18 @@ class Attempt(ABC):
             .select(*mapped.columns)
         )
 
+    def describe_lost_files(self, outcomes: DataFrame) -> DataFrame:
+        """The `runs_with_lost_files` among `outcomes`. Real files are only listed, and only those of such runs."""
+        source, lost = self.migration.source, outcomes.where("files_lost")
+        if self.migration.only_runs:
+            files = empty_table(self.spark, FILE_LISTING)
+        elif source.keeps_file_trees:
+            files = list_trees(lost, source.connect_files)
+        else:
+            files = file_sizes(RunFilter(lost).passing(self.source.artifacts))
+        experiments = reports.as_source_experiments(self.source.experiments)
+        return reports.runs_with_lost_files(experiments, lost, files, self._known_faults())
+
     @abstractmethod
     def decide(self, assigned: DataFrame) -> DataFrame:
         """Does whatever can fail for a single run, and returns the runs with their outcomes and target_run_id."""

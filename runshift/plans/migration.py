@@ -44,31 +44,39 @@ class MigrationReport:
     """What a migration did. Its tables are stored under `folder`, by these names.
 
     Attributes:
+        policy: The rules that applied, with the source's reserved prefix if one was given or found.
         outcomes: Every attempted source run with its destination, its outcome and, if it is `ok`, its target_run_id.
+        failed_experiments: Each selected experiment that was left out, with its errors and its number of runs.
+        runs_with_lost_files: Each run that arrived without its files, with the cause and the files and bytes that
+            stayed behind; None under a policy that fails such runs.
         altered_points: The copies' metric points with the other `stored_value` that the target's format forced on them;
             None for a target that holds every number.
         experiment_map: Where each migrated experiment landed.
         results: The numbers of total, successful and failed runs of each migrated experiment. It is stored only once
             the target has everything.
         failed_runs: Each failed run with the stage and the error that stopped it.
-        failed_experiments: Each selected experiment that was left out, once for each of its errors.
 
-    The last four are None when runs were copied into a given experiment.
+    The last three are None when runs were copied into a given experiment.
     """
 
     batch: Batch
     folder: str
+    policy: Policy
     outcomes: DataFrame
+    failed_experiments: DataFrame
+    runs_with_lost_files: DataFrame | None = None
     altered_points: DataFrame | None = None
     experiment_map: DataFrame | None = None
     results: DataFrame | None = None
     failed_runs: DataFrame | None = None
-    failed_experiments: DataFrame | None = None
 
-    @property
-    def lost_files(self) -> DataFrame:
-        """source_run_id and target_run_id of each copy that arrived without its files, and the `error` behind that."""
-        return self.run_map("files_lost", F.col("file_error").alias("error")).where("files_lost").drop("files_lost")
+    def summary(self) -> str:
+        """The closing line for a person to read. It names every kind of loss, even where there was none."""
+        total, copied, bare = self.outcomes.agg(F.count("*"), F.count_if("ok"), F.count_if("files_lost")).first()
+        return (
+            f"Runs copied: {copied} of {total}, failed: {total - copied}, copied without their files: {bare}. "
+            f"Experiments that failed: {self.failed_experiments.count()}."
+        )
 
     def run_map(self, *carry: Column | str) -> DataFrame:
         """source_run_id and target_run_id of each copy, with further columns of `outcomes`."""
@@ -141,14 +149,8 @@ class Migration:
                 migrated = experiment_map.select(F.col("source_experiment_id").alias("experiment_id"))
                 runs = choose_runs(attempt.source.replace(runs=runs_of(runs, migrated)))
             outcomes = attempt.record("outcomes", attempt.decide(assign_runs(runs, experiment_map)))
-            summaries = {
-                "failed_experiments": reports.failed_experiments(selected, faults, attempt.refused_experiments),
-                "failed_runs": reports.failed_runs(experiment_map, outcomes),
-                "results": reports.results_table(experiment_map, outcomes),
-            }
-            publish = partial(attempt.publish, outcomes, experiment_map)
-            stored = write_tables_if(self.source.spark, publish, summaries, attempt.folder)
-        return self._report(attempt, outcomes, experiment_map=experiment_map, **stored)
+            left_out = reports.failed_experiments(selected, attempt.source.runs, faults, attempt.refused_experiments)
+            return self._close(attempt, outcomes, left_out, experiment_map)
 
     def copy_runs(self, target_experiment_id: str, *, choose_runs: RunChooser | None = None) -> MigrationReport:
         """Copies runs, whatever their experiment, into one that the target already has.
@@ -165,11 +167,24 @@ class Migration:
             }
             runs = choose_runs(attempt.source) if choose_runs else attempt.source.runs
             outcomes = attempt.record("outcomes", attempt.decide(runs.withColumns(destination)))
-            attempt.publish(outcomes)
-        return self._report(attempt, outcomes)
+            # No experiment is moved here, so none can fail.
+            nothing = Tables.of(self.source.spark)
+            return self._close(attempt, outcomes, reports.failed_experiments(nothing.experiments, nothing.runs, None))
 
-    def _report(self, attempt: Attempt, outcomes: DataFrame, **tables: DataFrame) -> MigrationReport:
-        report = MigrationReport(attempt.batch, attempt.folder, outcomes, attempt.altered_points, **tables)
+    def _close(
+        self, attempt: Attempt, outcomes: DataFrame, left_out: DataFrame, experiment_map: DataFrame | None = None
+    ) -> MigrationReport:
+        """Publishes the copies with the closing tables drafted beside them, and logs the copies last."""
+        closing = {"failed_experiments": left_out}
+        if self.policy.tolerate_file_errors:
+            closing["runs_with_lost_files"] = attempt.describe_lost_files(outcomes)
+        if experiment_map is not None:
+            closing["failed_runs"] = reports.failed_runs(experiment_map, outcomes)
+            closing["results"] = reports.results_table(experiment_map, outcomes)
+        publish = partial(attempt.publish, outcomes, experiment_map)
+        tables = write_tables_if(self.source.spark, publish, closing, attempt.folder)
+        tables |= {"altered_points": attempt.altered_points, "experiment_map": experiment_map}
+        report = MigrationReport(attempt.batch, attempt.folder, attempt.policy, outcomes, **tables)
         if self.ledger is not None:
             self.ledger.log(report.run_map(), report.batch)
         return report

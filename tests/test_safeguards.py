@@ -104,12 +104,13 @@ def test_lost_files_and_failed_experiments_are_reported(spark, tmp_path, capsys)
     faults = frame(spark, EXPERIMENT_FAULTS, [("2", "denied"), ("2", "denied"), ("unknown", "denied")])
     target = open_store(spark, f"{tmp_path}/a", create=True)
     report = migrate_store(source, target, all_experiments=True, experiment_faults=faults)
-    assert_rows(report.failed_experiments, [("2", "", "denied")])
-    assert_rows(report.lost_files.drop("target_run_id"), [("r", "unreadable: w")])
+    assert_rows(report.failed_experiments, [("2", "", ["denied"], 0)])
+    assert_rows(report.runs_with_lost_files, [("r", "1", "name", "unreadable", "w", None, 1, 0)])
 
     main(["migrate", f"{tmp_path}/old", f"{tmp_path}/b", "--all-experiments", "--validate"])
     printed = capsys.readouterr().out
-    assert "without their files: 1" in printed and "unreadable: w" in printed and "left out: 1" in printed
+    assert "without their files: 1" in printed and "|unreadable|w " in printed and "left out: 1" in printed
+    assert "Runs copied: 1 of 1, failed: 0, copied without their files: 1. Experiments that failed: 1." in printed
 
 
 def test_another_reserved_prefix_is_found_unless_one_is_given(spark, tmp_path):

@@ -122,7 +122,7 @@ def test_what_the_database_would_refuse_fails_only_its_run_or_experiment(spark,
     )
     assert_rows(target.read().runs.select("run_id"), [(new_run_id(BATCH, "fine"),)])
     assert_rows(spark.read.parquet(f"{report.folder}/refused_experiments").select("experiment_name"), [("n" * 13,)])
-    assert_rows(report.failed_experiments, [("2", "n" * 13, "too long: experiments take 12 characters of name")])
+    assert_rows(report.failed_experiments, [("2", "n" * 13, ["too long: experiments take 12 characters of name"], 1)])
 
 
 def test_the_tables_are_recognised_without_the_prefix(spark, url):
