@@ -1,4 +1,4 @@
-"""Correcting a dump's target. Each job writes the next version of its runs or its ledger, and returns what changed."""
+"""Tidying up after migrations. Each job writes the next version of a store or the ledger, and returns what changed."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from runshift.jobs.common import output_folder
 from runshift.operators.ledger import ledger_entries
 from runshift.operators.matching import unlogged_copies
 from runshift.plans import repairs
+from runshift.plans.retirement import retire_runs
 from runshift.policy import RUN_NAME_TAG, Batch
 from runshift.sources.dump import Dump
 from runshift.workspace import stage, write_table
@@ -38,6 +39,27 @@ def adopt_unlogged_copies(
     return adopted
 
 
+def finish_partial_copies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    batch_id: str = "finished",
+    reserved_prefix: str | None = None,
+) -> DataFrame:
+    """Completes the half-written target runs that exactly one source run explains, and logs them as its copies.
+
+    It writes the added bytes as `artifacts`, then the target's `runs`, then the `ledger` with the batch `batch_id`.
+
+    Returns:
+        Per finished run, as stored: target_run_id, source_run_id, status, tags_added, params_added, metrics_added,
+        files_added and bytes_added.
+    """
+    dump, folder = Dump(spark, data_dir, reserved_prefix), output_folder(spark, output_dir)
+    target = dump.target.experiments, dump.target_runs, dump.ledger
+    return repairs.finish_copies(dump.source, *target, folder, Batch(batch_id), dump.policy().dropped_tags).changes
+
+
 def sync_changed_runs(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, reserved_prefix: str | None = None
 ) -> DataFrame:
@@ -109,3 +131,18 @@ def rollback_batch(
     """
     dump = Dump(spark, data_dir)
     return repairs.roll_back(dump.target_runs, dump.ledger, batch_id, output_folder(spark, output_dir)).changes
+
+
+def retire_source_runs(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, reserved_prefix: str | None = None
+) -> DataFrame:
+    """Closes a move by archiving the source runs whose copy is proven complete and that no remaining run depends on.
+
+    It writes two folder stores: `archive` with all that the retired runs hold, and `source` with everything else.
+
+    Returns:
+        Per source run: run_id, action ('unfinished', 'uncopied', 'differs', 'needed' or 'retired'), and for a retired
+        run the copy_run_id that stands for it.
+    """
+    dump, folder = Dump(spark, data_dir, reserved_prefix), output_folder(spark, output_dir)
+    return retire_runs(dump.source, dump.target_runs, dump.ledger, folder, dump.policy()).actions

@@ -151,6 +151,40 @@ def partial_copies(
     and start time (their "moment") and the source's param and metric keys are a proper superset of the suspect's.
     Runs with the same moment and keys have one "shape", and only distinct shapes are compared.
     """
+    suspects, origins, contained = _compare_shapes(source, target_experiments, target_runs, ledger)
+    explanations = stage(
+        salted_join(origins, contained, "source_shape", spread_by="run_id")
+        .select("shape", F.col("run_id").alias("source_run_id"), *_missing_keys())
+        .where("missing_params + missing_metrics > 0")
+    )
+    return salted_join(suspects, explanations, "shape", spread_by="target_run_id").drop("shape")
+
+
+def finishable_copies(
+    source: Tables, target_experiments: DataFrame, target_runs: DataFrame, ledger: DataFrame
+) -> DataFrame:
+    """target_run_id and source_run_id of the `partial_copies` that exactly one source run explains.
+
+    Source runs are counted per shape, so a sweep of look-alikes is ruled out without meeting its suspects one by one.
+    """
+    suspects, origins, contained = _compare_shapes(source, target_experiments, target_runs, ledger)
+    shapes = origins.groupBy(*origins.drop("run_id").columns)
+    alike = shapes.agg(F.count("*").alias("runs"), F.min("run_id").alias("run_id"))
+    sole = stage(
+        salted_join(contained, alike, "source_shape", spread_by="shape")
+        .select("shape", "runs", "run_id", *_missing_keys())
+        .where("missing_params + missing_metrics > 0")
+        .groupBy("shape")
+        .agg(F.sum("runs").alias("runs"), F.min("run_id").alias("source_run_id"))
+        .where("runs = 1")
+    )
+    return salted_join(suspects, sole, "shape", spread_by="target_run_id").select("target_run_id", "source_run_id")
+
+
+def _compare_shapes(
+    source: Tables, target_experiments: DataFrame, target_runs: DataFrame, ledger: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each suspect's `shape`, the `source_shape` of each source run at such a moment, and the `_contained_shapes`."""
     suspects = stage(_suspects(target_experiments, target_runs, ledger))
     keys = stage(_source_keys(source, suspects.select("moment").distinct()))
     shape = digest_of_rows("moment", "key").alias("source_shape")
@@ -159,14 +193,11 @@ def partial_copies(
     examples = origins.groupBy("source_shape").agg(F.min("run_id").alias("run_id"))
     index = stage(keys.join(examples, "run_id").drop("run_id"))
     contained = _contained_shapes(suspects.select("shape", F.inline("keys")).distinct(), index)
-    missing = [(F.col(f"source_{name}") - F.col(name)).alias(f"missing_{name}") for name in _KEYED_TABLES]
-    explanations = stage(
-        salted_join(origins, contained, "source_shape", spread_by="run_id")
-        .select("shape", F.col("run_id").alias("source_run_id"), *missing)
-        .where("missing_params + missing_metrics > 0")
-    )
-    targets = suspects.select(F.col("run_id").alias("target_run_id"), "shape")
-    return salted_join(targets, explanations, "shape", spread_by="target_run_id").drop("shape")
+    return suspects.select(F.col("run_id").alias("target_run_id"), "shape"), origins, contained
+
+
+def _missing_keys() -> list[Column]:
+    return [(F.col(f"source_{name}") - F.col(name)).alias(f"missing_{name}") for name in _KEYED_TABLES]
 
 
 def _moment() -> Column:

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 from runshift.functions.references import redirect, referenced_run
 from runshift.model import ENTRY_KINDS, NESTED_RUNS, Tables
-from runshift.operators.artifacts import FILE_KEY, file_checksums, sound_files
+from runshift.operators.artifacts import FILE_KEY, bad_files, file_checksums, sound_files
 from runshift.operators.entries import entry_lists, list_or_empty, unnest_entries, unnest_files
-from runshift.operators.ledger import ids_as, newest_live_copies
-from runshift.operators.matching import redundant_copies
+from runshift.operators.inventory import count_rows, with_counts
+from runshift.operators.ledger import ids_as, ledger_entries, newest_live_copies
+from runshift.operators.matching import finishable_copies, redundant_copies
 from runshift.operators.run_filter import RunFilter
 from runshift.operators.skew import salted_join
 from runshift.operators.verification import PAIR, align_entries, align_files
-from runshift.policy import STORE_TAGS, TOLERANT, Policy
+from runshift.policy import STORE_TAGS, TOLERANT, Batch, Policy
 from runshift.workspace import stage, write_table, write_tables
 
+_LISTS = (*ENTRY_KINDS, "files")
+
 
 @dataclass(frozen=True)
 class Repair:
@@ -101,14 +104,53 @@ def backfill_files(source: Tables, target_runs: DataFrame, ledger: DataFrame, ou
         .where(F.isnotnull("source") & ~F.col("source").eqNullSafe(F.col("target")))
         .select("target_run_id", "path", "source_run_id", action, "source.*")
     )
-    wanted = sent.select(F.col("source_run_id").alias("run_id"), "path", "target_run_id")
-    uploads = RunFilter(wanted).passing(source.artifacts).dropDuplicates(FILE_KEY).join(wanted, FILE_KEY)
-    write_table(uploads.select(F.col("target_run_id").alias("run_id"), "path", "content"), f"{output_dir}/artifacts")
-
+    _send_files(source.artifacts, sent, output_dir)
     runs = _with_members(target_runs, "files", sent.withColumnRenamed("target_run_id", "run_id"))
     return Repair(write_table(runs, f"{output_dir}/runs"), sent)
 
 
+def finish_copies(
+    source: Tables,
+    target_experiments: DataFrame,
+    target_runs: DataFrame,
+    ledger: DataFrame,
+    output_dir: str,
+    batch: Batch,
+    dropped_tags: Sequence[str] = STORE_TAGS,
+) -> Repair:
+    """Completes the `finishable_copies` under their own ids, and writes the `ledger` with them logged under `batch`.
+
+    A copy gets the keys and paths that it lacks, and keeps every value that it has. It gets no file if its source has a
+    bad one. The bytes are written first, as `artifacts`, then the runs with their lists and their source's status, and
+    the ledger last. So nothing counts as finished while a part of it is missing.
+
+    The changes give each copy's stored status, and the tags, params, metrics, files and bytes by which it has grown.
+    """
+    pairs = stage(finishable_copies(source, target_experiments, target_runs, ledger))
+    artifacts = RunFilter(pairs, "source_run_id").passing(source.artifacts)
+    spoiled = ids_as(bad_files(artifacts), "source_run_id").distinct()
+    sound = stage(salted_join(pairs, spoiled, "source_run_id", "left_anti", spread_by="target_run_id"))
+    lacking = align_files(file_checksums(artifacts), unnest_files(target_runs), sound).where("target IS NULL")
+    files = stage(lacking.select(*PAIR, "path", "source.*"))
+    stored_files = _send_files(source.artifacts, files, output_dir)
+
+    entries = align_entries(source, unnest_entries(target_runs), pairs, dropped_tags).where("target IS NULL")
+    lists = entries.select("target_run_id", "kind", "key", "source.*").groupBy("target_run_id").agg(*entry_lists())
+    listing = F.sort_array(F.collect_list(F.struct("path", "size", "checksum"))).alias("files")
+    statuses = source.runs.select(F.col("run_id").alias("source_run_id"), "status")
+    additions = stage(
+        salted_join(pairs, statuses, "source_run_id", spread_by="target_run_id")
+        .join(lists, "target_run_id", "left")
+        .join(files.groupBy("target_run_id").agg(listing), "target_run_id", "left")
+        .select("target_run_id", F.struct("status", *_LISTS).alias("update"))
+    )
+    longer = {name: F.coalesce(F.concat(list_or_empty(name), f"update.{name}"), name) for name in _LISTS}
+    runs = _updated(target_runs, additions, {**longer, "status": F.col("update.status")})
+    runs = write_table(runs, f"{output_dir}/runs")
+    logged = write_table(ledger.unionByName(ledger_entries(pairs, batch)), f"{output_dir}/ledger")
+    return Repair(runs, _growth(pairs, target_runs, runs, stored_files), logged)
+
+
 def rewrite_references(target_runs: DataFrame, ledger: DataFrame, output_dir: str) -> Repair:
     """Points each param that refers to a source run at that run's newest live copy, if it has one.
 
@@ -166,6 +208,30 @@ def prune_copies(target_runs: DataFrame, ledger: DataFrame, output_dir: str, pol
     return Repair(changes=redundant, **write_tables(ledger.sparkSession, remaining, output_dir))
 
 
+def _send_files(artifacts: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:
+    """Writes the bytes of each path in `files`, taken from its source_run_id, as `artifacts` of its target_run_id."""
+    wanted = files.select(F.col("source_run_id").alias("run_id"), "path", "target_run_id")
+    contents = RunFilter(wanted).passing(artifacts).dropDuplicates(FILE_KEY)
+    uploads = salted_join(wanted, contents, FILE_KEY, spread_by="target_run_id")
+    uploads = uploads.select(F.col("target_run_id").alias("run_id"), "path", "content")
+    return write_table(uploads, f"{output_dir}/artifacts")
+
+
+def _growth(pairs: DataFrame, before: DataFrame, after: DataFrame, stored_files: DataFrame) -> DataFrame:
+    """Each pair with its copy's status `after` a repair, and with what the stored tables show that it has gained."""
+    copies = RunFilter(pairs, "target_run_id")
+
+    def lengths(runs: DataFrame, label: str, *carry: str) -> DataFrame:
+        sizes = F.struct(*[F.size(list_or_empty(name)).cast("long").alias(name) for name in _LISTS])
+        return copies.passing(runs.select("run_id", sizes.alias(label), *carry))
+
+    both = pairs.withColumn("run_id", F.col("target_run_id")).join(lengths(before, "before"), "run_id")
+    both = both.join(lengths(after, "after", "status"), "run_id")
+    added = [(F.col("after")[name] - F.col("before")[name]).alias(f"{name}_added") for name in _LISTS]
+    measured = with_counts(both, count_rows(files=stored_files))
+    return measured.select(*PAIR, "status", *added, F.col("bytes").alias("bytes_added"))
+
+
 def _updated(target_runs: DataFrame, updates: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """`target_runs` with new `columns` for those that have an `update`; all others are left exactly as they are."""
     joined = target_runs.join(updates.withColumnRenamed("target_run_id", "run_id"), "run_id", "left")
