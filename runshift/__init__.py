@@ -8,7 +8,7 @@
 
 from runshift.model import Tables
 from runshift.plans.checks import Verification, verify_copies
-from runshift.plans.migration import Migration, MigrationReport, migrate_store
+from runshift.plans.migration import Migration, MigrationReport, migrate_store, migrate_uris
 from runshift.policy import FULL_HISTORY, NESTED, STRICT, TOLERANT, Batch, Policy
 from runshift.session import build_session
 from runshift.sources.base import Store, StoreError
@@ -33,6 +33,7 @@ __all__ = [
     "Verification",
     "build_session",
     "migrate_store",
+    "migrate_uris",
     "open_store",
     "take_dump",
     "verify_copies",

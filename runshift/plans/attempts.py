@@ -61,14 +61,21 @@ class Attempt(ABC):
         self.refused_experiments: DataFrame | None = None
         self.altered_points: DataFrame | None = None
         self.source, self.existing = concurrently(self.spark, migration.source.read_checked, self.target.read_checked)
+        self._whole_source = self.source
         self._proposed_batch = self.target.usable_batch(migration.batch, self.source) if migration.batch else Batch()
         self.folder = new_folder(self.spark, f"migration-{self._proposed_batch.id}", migration.report_dir)
         log.info("Batch %s reports to %s", self._proposed_batch.id, self.folder)
 
     @cached_property
     def policy(self) -> Policy:
-        """The migration's rules, with the reserved prefix that the source's tags have."""
-        return self.migration.policy.fitted_to(self.source.tags)
+        """The migration's rules, with the reserved prefix that the source's tags have.
+
+        If the selected runs show none, the rest of the store is asked, unless that means paging through a whole server.
+        """
+        policy = self.migration.policy.fitted_to(self.source)
+        if self.source is self._whole_source or isinstance(self.migration.source, ServerStore):
+            return policy
+        return policy.fitted_to(self._whole_source)
 
     @cached_property
     def batch(self) -> Batch:

@@ -75,7 +75,7 @@ def verify_copies(
 
     with scratch_space(spark):
         old, new = source.read_checked(), target.read_checked()
-        policy = policy.fitted_to(old.tags)
+        policy = policy.fitted_to(old)
         if policy.keep_history:
             old, new = source.with_history(old), target.with_history(new)
         if not target.keeps_null_tags:

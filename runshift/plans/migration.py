@@ -15,12 +15,12 @@ A failed run publishes nothing, and rows that are on the target never change.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import KW_ONLY, dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runshift.model import Tables
@@ -32,6 +32,7 @@ from runshift.plans.attempts import Attempt, attempt_at
 from runshift.policy import TOLERANT, Batch, Policy
 from runshift.sources.base import Store
 from runshift.sources.ledger import Ledger
+from runshift.sources.uris import open_store
 from runshift.workspace import write_tables_if
 
 log = logging.getLogger(__name__)
@@ -224,3 +225,27 @@ def migrate_store(
         experiment_name=experiment_name,
         choose_runs=choose_runs,
     )
+
+
+def migrate_uris(
+    spark: SparkSession,
+    source_uri: str,
+    target_uri: str,
+    *,
+    source_options: Mapping[str, Any] | None = None,
+    target_options: Mapping[str, Any] | None = None,
+    **settings: Any,
+) -> MigrationReport:
+    """`migrate_store` between two existing stores of which only the URIs are known.
+
+    Each store's layout is told from what its URI holds, and the reserved tag prefix from the source's runs.
+
+    Args:
+        source_options, target_options: Those of `open_store`, such as a token or an artifact root.
+        settings: Those of `migrate_store`, among them the selector.
+
+    Raises:
+        StoreError: If a URI is empty, of an unsupported kind or out of reach. Nothing has been written then.
+    """
+    source = open_store(spark, source_uri, **(source_options or {}))
+    return migrate_store(source, open_store(spark, target_uri, create=False, **(target_options or {})), **settings)

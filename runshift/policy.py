@@ -8,9 +8,11 @@ import uuid
 from dataclasses import dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from runshift.model import Tables
+
 # Tags under the store's reserved prefix. The three store tags make sense only in the store that wrote them.
 RESERVED_PREFIX = "sys."
 PARENT_TAG = "sys.parentRunId"
@@ -18,6 +20,8 @@ USER_TAG = "sys.user"
 RUN_URL_TAG = "sys.workspace.runURL"
 RUN_NAME_TAG = "sys.runName"
 STORE_TAGS = (PARENT_TAG, USER_TAG, RUN_URL_TAG)
+# The tags by which a store's reserved prefix is recognised.
+MARKER_TAGS = (PARENT_TAG, RUN_NAME_TAG)
 
 
 @dataclass(frozen=True)
@@ -58,20 +62,22 @@ class Policy:
         dropped_tags = tuple(map(renamed, self.dropped_tags))
         return replace(self, dropped_tags=dropped_tags, parent_tag=renamed(self.parent_tag), reserved_prefix=prefix)
 
-    def fitted_to(self, tags: DataFrame) -> Policy:
-        """The same rules for the store that has these tags, unless a prefix was set."""
-        return self if self.reserved_prefix else self.with_reserved_prefix(find_reserved_prefix(tags))
+    def fitted_to(self, store: Tables) -> Policy:
+        """The same rules with the prefix that `store` reserves, unless one was set or the store shows none."""
+        prefix = self.reserved_prefix or find_reserved_prefix(store)
+        return self.with_reserved_prefix(prefix) if prefix else self
+
 
+def find_reserved_prefix(store: Tables) -> str | None:
+    """The text, ending in a dot, under which the most runs have a parent or run name tag; on ties the smallest.
 
-def find_reserved_prefix(tags: DataFrame) -> str:
-    """The prefix of a store's parent and run name tags: the usual one if any has it, else the most frequent."""
-    markers = (PARENT_TAG, RUN_NAME_TAG)
-    if not tags.where(F.col("key").isin(*markers)).isEmpty():
-        return RESERVED_PREFIX
-    names = "|".join(marker.removeprefix(RESERVED_PREFIX) for marker in markers)
-    prefixes = tags.select(F.regexp_extract("key", rf"\A(\w+\.)(?:{names})\z", 1).alias("prefix")).where("prefix != ''")
-    most = prefixes.groupBy("prefix").count().orderBy(F.desc("count"), "prefix").first()
-    return most.prefix if most else RESERVED_PREFIX
+    Runs are counted rather than tags, so repeated rows, unknown runs and a few imported tags do not mislead it.
+    """
+    names = "|".join(marker.removeprefix(RESERVED_PREFIX) for marker in MARKER_TAGS)
+    prefix = F.regexp_extract("key", rf"(?s)\A(.*\.)(?:{names})\z", 1).alias("prefix")
+    marked = store.tags.select("run_id", prefix).where("prefix != ''").join(store.runs, "run_id", "left_semi")
+    most = marked.distinct().groupBy("prefix").count().orderBy(F.desc("count"), "prefix").first()
+    return most.prefix if most else None
 
 
 def _reprefixed(key: str, old: str, new: str) -> str:

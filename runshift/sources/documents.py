@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from runshift.operators.documents import nested_run_columns, run_documents, with
 from runshift.operators.entries import flatten_runs
 from runshift.sources.base import Store, StoreError
 from runshift.sources.file_trees import read_trees
-from runshift.workspace import appender, exists, qualified, stage
+from runshift.workspace import appender, child_names, exists, qualified, stage
 
 
 class DocumentStore(Store):
@@ -72,3 +73,9 @@ class DocumentStore(Store):
 
     def __str__(self) -> str:
         return f"the document store {self.path}"
+
+
+def is_document_store(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds such a store. All files of a table have one format, so the first of either table tells."""
+    first_names = (next(child_names(spark, f"{path}/{table}"), "") for table in ("experiments", "runs"))
+    return any(re.fullmatch(r"[^=]+\.(?:jsonl?|txt)(?:\.\w+)?", name) for name in first_names)

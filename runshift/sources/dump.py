@@ -22,7 +22,7 @@ from runshift import model
 from runshift.model import SCHEMAS, Tables, empty_table
 from runshift.operators.copies import unused_batch
 from runshift.operators.entries import flatten_runs, nest_runs
-from runshift.policy import TOLERANT, Batch, Policy, find_reserved_prefix
+from runshift.policy import MARKER_TAGS, RESERVED_PREFIX, TOLERANT, Batch, Policy, find_reserved_prefix
 from runshift.sources.base import ReadOnlyStore, Store
 from runshift.sources.folder import FolderStore
 from runshift.workspace import new_folder, scratch_space, write_tables
@@ -39,7 +39,8 @@ class Dump:
     """The tables of a dump, each opened on first use with its declared schema. A dump never changes.
 
     Args:
-        reserved_prefix: That of the stores' own tags. By default it is found in the source's tags.
+        reserved_prefix: That of the stores' own tags. By default the usual one, unless the source's parent and run name
+            tags all have others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reserved_prefix: str | None = None):
@@ -72,7 +73,10 @@ class Dump:
 
     @cached_property
     def reserved_prefix(self) -> str:
-        return self._given_prefix or find_reserved_prefix(self.source.tags)
+        if self._given_prefix:
+            return self._given_prefix
+        is_unusual = self.source.tags.where(self.source.tags.key.isin(*MARKER_TAGS)).isEmpty()
+        return (is_unusual and find_reserved_prefix(self.source)) or RESERVED_PREFIX
 
     def policy(self, rules: Policy = TOLERANT) -> Policy:
         """`rules` with the reserved tags as these stores spell them."""

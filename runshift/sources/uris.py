@@ -8,7 +8,7 @@ from urllib.parse import urlsplit
 from pyspark.sql import SparkSession
 
 from runshift.sources.base import Store, StoreError
-from runshift.sources.documents import DocumentStore
+from runshift.sources.documents import DocumentStore, is_document_store
 from runshift.sources.folder import FolderStore
 from runshift.sources.http import Server
 from runshift.sources.key_tree import KeyTreeStore, is_key_tree
@@ -31,7 +31,7 @@ def open_store(spark: SparkSession, uri: str, *, create: bool = False, **options
     * such a database after `native:`, if it has a tracking server's own tables
     * the root of a server's REST API: `https://...`
 
-    A tree of key files and a server's own tables are also recognised without their prefix, if they exist.
+    A store that exists is recognised by what it holds, so a prefix is needed only to start a new one.
 
     Args:
         create: Whether a store that does not exist yet may be started.
@@ -58,6 +58,8 @@ def open_store(spark: SparkSession, uri: str, *, create: bool = False, **options
         if prefix:
             raise StoreError(f"The folder {path} holds something else: a tree of key files, which opens as tree:{path}")
         prefix = "tree:"
+    elif not prefix and is_document_store(spark, path):
+        prefix = "json:"
     return LAYOUT_PREFIXES[prefix](spark, path, create=create, **options)
 
 
