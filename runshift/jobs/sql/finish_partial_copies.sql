@@ -19,9 +19,9 @@ WITH suspects AS (
     WHERE NOT s.is_store_tag
     UNION ALL
     SELECT target_run_id, 'file', s.size
-    FROM sole JOIN run_facts USING (run_id) JOIN run_files s USING (run_id)
+    FROM sole JOIN run_files s USING (run_id)
     ANTI JOIN target_files t ON t.run_id = target_run_id AND t.path = s.path
-    WHERE files_ok
+    WHERE s.run_id NOT IN (SELECT run_id FROM run_files WHERE unsafe OR size IS NULL)
 )
 SELECT target_run_id, run_id AS source_run_id, status, count(*) FILTER (kind = 'tag') AS tags_added,
        count(*) FILTER (kind = 'param') AS params_added, count(*) FILTER (kind = 'metric') AS metrics_added,

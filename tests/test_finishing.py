@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from runshift import Batch, Dump
+from runshift.jobs.common import result_sql
 from runshift.plans import repairs
-from tests.support import assert_rows, at, write_dump
+from tests.support import assert_matches_sql, assert_rows, at, write_dump
 
 BATCH = Batch("mended", int(at(5).timestamp() * 1000))
 
@@ -37,6 +38,8 @@ def dump(spark, tmp_path):
             target_run("ended", 1, status="FAILED"),
         ],
         copy_ledger=[("logged", "whole", "b1", at(), 1)],
+        # An error in a rehearsal does not make a file bad.
+        run_faults=[("whole", "artifacts", "throttled", at())],
     )
     return Dump(spark, folder)
 
@@ -53,6 +56,7 @@ def test_a_copy_gets_what_it_lacks_and_a_second_pass_changes_nothing(spark, dump
         ("fileless", "spoiled", "FINISHED", 0, 1, 0, 0, 0),
     ]
     assert_rows(first.changes, finished)
+    assert_matches_sql(first.changes, result_sql("finish_partial_copies"), f"{tmp_path}/dump")
     listing = [("a", None, None), ("b", 2, hashlib.md5(b"22").hexdigest())]
     assert_rows(
         first.runs.where("run_id = 'begun'").select("tags", "params", "metrics", "files"),
