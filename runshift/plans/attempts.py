@@ -72,10 +72,9 @@ class Attempt(ABC):
 
         If the selected runs show none, the rest of the store is asked, unless that means paging through a whole server.
         """
-        policy = self.migration.policy.fitted_to(self.source)
         if self.source is self._whole_source or isinstance(self.migration.source, ServerStore):
-            return policy
-        return policy.fitted_to(self._whole_source)
+            return self.migration.policy.fitted_to(self.source)
+        return self.migration.policy.fitted_to(self.source, self._whole_source)
 
     @cached_property
     def batch(self) -> Batch:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -234,11 +234,13 @@ def migrate_uris(
     *,
     source_options: Mapping[str, Any] | None = None,
     target_options: Mapping[str, Any] | None = None,
+    policy: Policy = TOLERANT,
     **settings: Any,
 ) -> MigrationReport:
     """`migrate_store` between two existing stores of which only the URIs are known.
 
-    Each store's layout is told from what its URI holds, and the reserved tag prefix from the source's runs.
+    Each store's layout is told from what its URI holds, and the reserved tag prefix from the source's runs. If they
+    show none and `policy` sets none, no tag counts as reserved.
 
     Args:
         source_options, target_options: Those of `open_store`, such as a token or an artifact root.
@@ -248,4 +250,5 @@ def migrate_uris(
         StoreError: If a URI is empty, of an unsupported kind or out of reach. Nothing has been written then.
     """
     source = open_store(spark, source_uri, **(source_options or {}))
-    return migrate_store(source, open_store(spark, target_uri, create=False, **(target_options or {})), **settings)
+    target = open_store(spark, target_uri, create=False, **(target_options or {}))
+    return migrate_store(source, target, policy=replace(policy, presume_prefix=False), **settings)

@@ -37,6 +37,8 @@ class Policy:
         parent_tag: The tag that names a run's parent.
         reserved_prefix: That of the store's own tags, as set by `with_reserved_prefix`. If none is set, a migration or
             a verification finds it in the source.
+        presume_prefix: Whether a store that shows no prefix is taken to have the usual one. If not, it has no reserved
+            tags, and loses none.
     """
 
     dropped_tags: tuple[str, ...] = STORE_TAGS
@@ -46,6 +48,7 @@ class Policy:
     relink_parents: bool = False
     parent_tag: str = PARENT_TAG
     reserved_prefix: str | None = None
+    presume_prefix: bool = True
 
     @property
     def uncopied_tags(self) -> tuple[str, ...]:
@@ -62,10 +65,13 @@ class Policy:
         dropped_tags = tuple(map(renamed, self.dropped_tags))
         return replace(self, dropped_tags=dropped_tags, parent_tag=renamed(self.parent_tag), reserved_prefix=prefix)
 
-    def fitted_to(self, store: Tables) -> Policy:
-        """The same rules with the prefix that `store` reserves, unless one was set or the store shows none."""
-        prefix = self.reserved_prefix or find_reserved_prefix(store)
-        return self.with_reserved_prefix(prefix) if prefix else self
+    def fitted_to(self, *views: Tables) -> Policy:
+        """The same rules with the prefix that was set, or else that of the first of a store's `views` to show one."""
+        if prefix := self.reserved_prefix or next(filter(None, map(find_reserved_prefix, views)), None):
+            return self.with_reserved_prefix(prefix)
+        if self.presume_prefix:
+            return self
+        return replace(self, dropped_tags=tuple(key for key in self.dropped_tags if key not in STORE_TAGS))
 
 
 def find_reserved_prefix(store: Tables) -> str | None:

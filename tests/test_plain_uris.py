@@ -3,7 +3,7 @@
 import pytest
 
 from runshift import StoreError, migrate_uris, open_store
-from runshift.policy import find_reserved_prefix
+from runshift.policy import STORE_TAGS, Policy, find_reserved_prefix
 from runshift.sources.folder import FolderStore
 from tests.support import assert_rows, files_under, tables_of
 
@@ -50,6 +50,16 @@ def test_one_experiment_is_migrated_under_the_prefix_of_the_whole_store(spark, t
     assert_rows(open_store(spark, f"{tmp_path}/new").read().tags.select("key"), [("note",)])
 
 
+def test_a_store_without_a_prefix_loses_only_the_tags_that_the_caller_adds(spark, tmp_path):
+    tags = [("r", key, "x") for key in ("sys.user", "note", "draft")]
+    given = tables_of(spark, experiments=[("1", "name")], runs=[("r", "1", "FINISHED")], tags=tags)
+    open_store(spark, f"{tmp_path}/old", create=True).append(**given.records())
+    (tmp_path / "new").mkdir()
+    policy = Policy(dropped_tags=(*STORE_TAGS, "draft"))
+    migrate_uris(spark, f"{tmp_path}/old", f"{tmp_path}/new", all_experiments=True, only_runs=True, policy=policy)
+    assert_rows(open_store(spark, f"{tmp_path}/new").read().tags.select("key"), [("sys.user",), ("note",)])
+
+
 def test_a_folder_named_after_an_experiment_is_not_taken_for_a_document(spark, tmp_path):
     FolderStore(spark, str(tmp_path), file_by_experiment=True).append(runs=tables_of(spark, runs=[("r", "a.txt")]).runs)
     assert isinstance(open_store(spark, str(tmp_path)), FolderStore)
