@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import AbstractContextManager
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +23,7 @@ from runshift.workspace import stage
 # Names a document even where ids are null or repeated. Rows that share it have one text, and so one result.
 DOC = "doc struct<doc_id: long, text_hash: long>"
 CHUNK_BYTES = 1 << 19
+SMALL_BATCH_BYTES = 8 * CHUNK_BYTES
 SLAB_VALUES = 1 << 14
 
 # A step that ends in a written table has no more use for its shuffle files.
@@ -57,6 +59,14 @@ def settle(rows: DataFrame) -> DataFrame:
         return stage(rows)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """The actions within this block hand their tasks a few chunks at a time, rather than most of a partition.
+
+    A batch is held three times outside the heap: as Arrow vectors, in the JVM's send buffer and in the Python worker.
+    """
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SMALL_BATCH_BYTES)})
+
+
 def share(spark: SparkSession, value: object) -> Broadcast:
     """Broadcasts an object of bounded size together with its code. A worker keeps its copy from task to task."""
     return spark.sparkContext.broadcast(_WithCode(value))
