@@ -9,17 +9,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from runshift.llm.arrays import ranges
-from runshift.llm.frames import chunks, doc_key, map_batches, settle, text_bytes
+from runshift.llm.arrays import hash_ranges, owners, ranges
+from runshift.llm.frames import DOC, chunks, doc_key, map_batches, map_texts, settle, text_bytes
 from runshift.llm.shingles import UNIT, ChunkWords, prefix_keys
 from runshift.llm.similarity import distinct_sets, shared_buckets, similarity_classes
 from runshift.llm.spans import cut_spans
 from runshift.operators.skew import salted_join
 from runshift.workspace import release
 
+# A seed's `context` is a hash of all the words that it may grow over, from `low` to `high`. Other units have none.
+_PARAGRAPH = f"{UNIT}, context long, low int, high int"
+_FLANK = f"{DOC}, start int, end int, words binary, growth binary"
+
 
 @dataclass(frozen=True)
 class Banding:
@@ -61,14 +65,15 @@ def remove_repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) ->
 
     A pasted passage rarely fills a line, so each text also has floating paragraphs, half as long as `passage_words`.
     They start at the MinHash of each stretch of text, and so at the same words in every copy of a passage. They must
-    be equal, as one changed word already takes so short a text under the threshold. Up to half a passage may stay.
+    be equal, as one changed word already takes so short a text under the threshold. They are seeds: each match
+    grows word by word in both directions, as far as any earlier occurrence agrees, so that the whole passage goes.
 
     Texts without enough words are unchanged. Rows with the same id and text count as one, and get the same result.
 
     Returns:
         Per row: `doc_id`, its `length` in code points, the removed `spans`, and the `kept` text.
     """
-    units = settle(map_batches(docs.select(doc_key(), text_bytes()), partial(_paragraphs, banding), UNIT))
+    units = settle(map_batches(docs.select(doc_key(), text_bytes()), partial(_paragraphs, banding), _PARAGRAPH))
     sets = distinct_sets(units)
     classes = similarity_classes(
         docs,
@@ -78,11 +83,102 @@ def remove_repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) ->
         threshold=banding.threshold,
         shingle_words=banding.shingle_words,
     )
-    places = units.select("digest", F.struct("doc", "start", "end").alias("place"))
-    repeats = salted_join(places, classes.select("digest", "keeper"), "digest", spread_by="place", counts=classes)
-    spans = settle(repeats.where("place != keeper").select("place.*"))
+    places = units.select("digest", _place(), "context", "low", "high")
+    repeats = settle(
+        salted_join(places, classes.select("digest", "keeper"), "digest", spread_by="place", counts=classes)
+    )
     release(units, sets, classes)
-    return cut_spans(docs, spans, in_bytes=False)
+    grown = _grow_seeds(docs, repeats.where(F.isnotnull("context")), banding)
+    return cut_spans(docs, repeats.where("place != keeper").select("place.*").union(grown), in_bytes=False)
+
+
+def _place() -> Column:
+    return F.struct("doc", "start", "end").alias("place")
+
+
+def _grow_seeds(docs: DataFrame, seeds: DataFrame, banding: Banding) -> DataFrame:
+    """The staged spans in which a seed and the words beside it repeat an earlier place.
+
+    A seed whose whole context occurred before needs no comparison. The others are read again and sorted by the words
+    on each side, so that those which agree are neighbours, and a frequent seed is spread over many tasks.
+    """
+    earliest = [F.min("place").alias("first"), F.count("*").alias("count")]
+    contexts = settle(seeds.groupBy("digest", "context").agg(*earliest))
+    whole = salted_join(seeds, contexts, ["digest", "context"], spread_by="place", counts=contexts)
+    whole = whole.where("place != first").select("place.doc", F.col("low").alias("start"), F.col("high").alias("end"))
+
+    varied = settle(contexts.groupBy("digest").count().where("count > 1"))
+    edges = salted_join(contexts, varied.select("digest"), "digest", "semi", spread_by="context", counts=varied)
+    wanted = edges.select("first.*").groupBy("doc").agg(F.collect_list(F.struct("start", "end")).alias("seeds"))
+    texts = docs.select(doc_key(), text_bytes()).join(wanted, "doc").dropDuplicates(["doc"])
+    flanks = settle(map_texts(texts, partial(_flanks, banding), _FLANK))
+    ordered = flanks.repartitionByRange("words", "doc.text_hash").sortWithinPartitions("words")
+    matches = settle(map_batches(ordered, partial(map, _match_flanks), f"{DOC}, start int, end int, prefix binary"))
+    unsettled = matches.where(F.isnotnull("prefix")).select("prefix", _place())
+    later = unsettled.withColumn("first", F.min("place").over(Window.partitionBy("prefix"))).where("place != first")
+    spans = settle(whole.union(matches.where(F.isnull("prefix")).drop("prefix")).union(later.select("place.*")))
+    release(contexts, varied, flanks, matches)
+    return spans
+
+
+def _flanks(banding: Banding, chunk: pa.RecordBatch) -> list:
+    """A row for each side of the `seeds`: the hashes of the seed and of the `words` outward, and the `growth` to each.
+
+    Growth is in code points, and negative to the left. Past the edge of a text, hashes are zero and growth stops.
+    """
+    text = ChunkWords(chunk)
+    rows = owners(chunk["seeds"].value_lengths().to_numpy())
+    firsts, stops = text.stretches(rows, *map(np.asarray, chunk["seeds"].flatten().flatten()))
+    _, seeds, starts, ends = _hashed(text, firsts, stops)
+    lows, highs = _contexts(text, firsts, stops, banding)
+    steps = np.arange(banding.passage_words // 2)
+    outward = np.stack([firsts[:, None] - steps, stops[:, None] - 1 + steps])
+    inside = outward.clip(lows[:, None], highs[:, None] - 1)
+    words = text.words.hashes.view(np.int64)[inside] * (inside == outward)
+    words[:, :, 0] = seeds, ~seeds
+    edges = np.concatenate([text.words.starts[inside[0]], text.words.ends[inside[1]]]).astype(np.int32)
+    packed = ([row.tobytes() for row in table] for table in (words.reshape(edges.shape), edges - edges[:, :1]))
+    return [chunk["doc"].take(np.tile(rows, 2)), np.tile(starts, 2), np.tile(ends, 2), *packed]
+
+
+def _match_flanks(batch: pa.RecordBatch) -> list:
+    """Grows each of the sorted flanks as far as it agrees with an earlier place in the batch.
+
+    Only a `prefix` of the first or the last row can also be in other batches. Its first place is returned with it.
+    """
+    words, growth = (
+        np.frombuffer(b"".join(batch[name].to_pylist()), kind).reshape(len(batch), -1)
+        for name, kind in (("words", np.int64), ("growth", np.int32))
+    )
+    doc_ids, text_hashes = batch["doc"].flatten()
+    starts, ends = batch["start"].to_numpy(), batch["end"].to_numpy()
+    order = np.lexsort([starts, *map(np.asarray, (text_hashes, doc_ids.fill_null(0), doc_ids.is_valid()))])
+    ranks, depths, opens = np.argsort(order), np.zeros(len(batch), np.intp), np.arange(len(batch)) == 0
+    unsettled = []
+    for depth in range(words.shape[1]):
+        opens[1:] |= words[1:, depth] != words[:-1, depth]
+        least = np.minimum.reduceat(ranks, np.flatnonzero(opens))
+        depths[ranks != least[np.cumsum(opens) - 1]] = depth
+        unsettled += [(row, depth, words[row, : depth + 1].tobytes()) for row in order[least[[0, -1]]]]
+    grown, (rows, their_depths, prefixes) = np.flatnonzero(depths), zip(*unsettled)
+    rows = np.append(grown, rows)
+    gain = growth[rows, np.append(depths[grown], their_depths)]
+    spans = starts[rows] + np.minimum(gain, 0), ends[rows] + np.maximum(gain, 0)
+    return [batch["doc"].take(rows), *spans, [*[None] * len(grown), *prefixes]]
+
+
+def _contexts(text: ChunkWords, firsts: np.ndarray, stops: np.ndarray, banding: Banding) -> tuple[np.ndarray, ...]:
+    """Each seed with all runs of `passage_words` that hold it. A passage that goes on has another seed there."""
+    bounds, reach = text.words.bounds, banding.passage_words - (stops - firsts)
+    rows = np.searchsorted(bounds, firsts, "right") - 1
+    return np.maximum(firsts - reach, bounds[rows]), np.minimum(stops + reach, bounds[rows + 1])
+
+
+def _hashed(text: ChunkWords, firsts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each stretch's row, its hash, and its start and end in code points."""
+    rows = np.searchsorted(text.words.bounds, firsts, "right") - 1
+    hashes, origins = hash_ranges(text.words.hashes, firsts, stops).view(np.int64), text.chars.bounds[rows]
+    return rows, hashes, text.words.starts[firsts] - origins, text.words.ends[stops - 1] - origins
 
 
 def _paragraphs(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
@@ -92,9 +188,11 @@ def _paragraphs(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator
         breaks = np.append(0, np.searchsorted(text.words.starts, np.flatnonzero(text.chars.codes == ord("\n"))))
         long_enough = np.diff(breaks) >= banding.min_words
         lines = breaks[:-1][long_enough], breaks[1:][long_enough]
-        yield text.units(*lines, prefix_keys(*text.shingles(*lines, banding.shingle_words), bands, rows)[:, :, -1])
+        signatures = prefix_keys(*text.shingles(*lines, banding.shingle_words), bands, rows)[:, :, -1]
+        yield [*text.units(*lines, signatures), *[pa.nulls(len(signatures))] * 3]
         firsts, stops = _floating_paragraphs(text, banding)
-        yield text.units(firsts, stops, np.empty((len(firsts), 0), np.uint64))
+        _, *contexts = _hashed(text, *_contexts(text, firsts, stops, banding))
+        yield [*text.units(firsts, stops, np.empty((len(firsts), 0), np.uint64)), *contexts]
 
 
 def _floating_paragraphs(text: ChunkWords, banding: Banding) -> tuple[np.ndarray, np.ndarray]:

@@ -115,6 +115,25 @@ def test_a_passage_is_found_in_the_middle_of_any_line(spark):
             assert row.kept == text[:start] + text[end:] and row.kept.startswith(left) and row.kept.endswith(right)
 
 
+@pytest.mark.parametrize("split", [False, True])
+def test_a_passage_goes_whole_from_every_later_copy(spark, split):
+    """The first text with a passage's seeds lacks its edges, so those repeat only the second."""
+    writer, rows, expected = Writer(5), [], []
+    for length in (50, 51, 60, 74, 80, 200):
+        words = writer.words(length)
+        passage, wrapped = " ".join(words), "\n".join(" ".join(words[at : at + 7]) for at in range(0, length, 7))
+        n = len(rows)
+        a, b, c, d, e, f, g, h = (" ".join(f"é😀{n}{side}{index}" for index in range(60)) for side in "abcdefgh")
+        first, second = f"{a} {' '.join(words[3:-3])} {b}", f"{c} {passage} {d}"
+        later = [f"{e} {passage} {f}", f"{n} {wrapped}", f"{passage.upper()} {g} {passage} {h}", second]
+        rows += enumerate([first, second, *later], n)
+        expected += [(n, first), *enumerate([f"{e}  {f}", f"{n} ", f" {g}  {h}", ""], n + 2)]
+    apart = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.execution.arrow.maxBytesPerBatch": "1"}
+    with session_settings(spark, apart if split else {}):
+        kept = dict(remove_repeated_paragraphs(documents(spark, rows)).select("doc_id", "kept").collect())
+    assert [(doc_id, kept[doc_id]) for doc_id, _ in expected] == expected
+
+
 def test_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
     assert remove_repeated_paragraphs(documents(spark, [])).collect() == []
