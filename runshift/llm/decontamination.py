@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, also where they were reworded.
 
-Overlapping passages of every document are compared with the benchmark by cosine in a `latent` space. The text around
-each candidate is then checked word by word. The benchmark is taken in blocks of bounded size, each with a vocabulary
-and a space of its own, so that all that is broadcast stays bounded; the corpus is never shuffled.
+Overlapping passages of every document are compared with the benchmark by cosine in a `latent` space. Verbatim runs are
+also looked up by hash, so that none is missed however many items share the space. The text around each candidate is
+then checked word by word. The benchmark is taken in blocks of bounded size, each with a vocabulary and a space of its
+own, so that all that is broadcast stays bounded; the corpus is never shuffled.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from runshift.llm.arrays import merge_spans
+from runshift.llm.arrays import bounds_of, hash_ranges, merge_spans, owners, ranges
 from runshift.llm.frames import (
     DOC,
     chunks,
@@ -123,7 +124,8 @@ def _search_block(texts: DataFrame, rows: Sequence[Row], search: Search) -> Data
     )
     parts = [terms[start:end].tolist() for start, end in pairwise(words.bounds)]
     items = [Item(row.item_id, text, answer, space.idf) for row, text, answer in zip(rows, parts, parts[len(rows) :])]
-    index = share(texts.sparkSession, (space, space.embed(queries), queries.texts, items))
+    runs = _Runs(terms, bounds, search)
+    index = share(texts.sparkSession, (space, space.embed(queries), queries.texts, runs, items))
     leaks = settle(map_batches(corpus, partial(_search, index, search), _LEAK))
     index.unpersist()
     release(corpus)
@@ -137,11 +139,12 @@ def _to_terms(vocabulary: np.ndarray, chunk: pa.RecordBatch) -> list:
 
 
 def _search(index: Broadcast, search: Search, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-    space, queries, query_items, items = index.value
+    space, queries, query_items, runs, items = index.value
     margins = np.array([item.width for item in items])
     for chunk in chunks(batches, column="terms"):
         terms, bounds = read_terms(chunk)
-        candidates = [(np.empty(0, np.int64),) * 3]
+        around = partial(_regions, bounds, margins)
+        candidates = [around(*hits) for hits in runs.find(terms, bounds)] or [(np.empty(0, np.int64),) * 3]
         for straddling in (False, True):
             passages = Passages.of(terms, bounds, search.passage_words, straddling)
             vectors = space.embed(passages)
@@ -149,10 +152,7 @@ def _search(index: Broadcast, search: Search, batches: Iterator[pa.RecordBatch])
                 cosines = vectors @ queries[first : first + _QUERIES_AT_ONCE].T
                 near, query = np.divmod(np.flatnonzero(cosines >= search.min_cosine), cosines.shape[1])
                 rows, numbers = passages.texts[near], query_items[first + query]
-                starts = np.maximum(passages.starts[near] - margins[numbers], bounds[rows])
-                ends = np.minimum(passages.ends[near] + margins[numbers], bounds[rows + 1])
-                # Moving each text's words up by its row keeps the regions of neighbouring texts from touching.
-                candidates.append((numbers, starts + rows, ends + rows))
+                candidates.append(around(rows, numbers, passages.starts[near], passages.ends[near]))
         numbers, starts, ends = merge_spans(*map(np.concatenate, zip(*candidates)))
         rows = np.searchsorted(bounds + np.arange(len(bounds)), starts, "right") - 1
         leaks = [
@@ -165,6 +165,41 @@ def _search(index: Broadcast, search: Search, batches: Iterator[pa.RecordBatch])
             yield [chunk["doc"].take(rows), *columns]
 
 
+def _regions(
+    bounds: np.ndarray, margins: np.ndarray, rows: np.ndarray, numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each candidate's item number, and its words with that item's margin on either side."""
+    starts = np.maximum(starts - margins[numbers], bounds[rows])
+    ends = np.minimum(ends + margins[numbers], bounds[rows + 1])
+    # Moving each text's words up by its row keeps the regions of neighbouring texts from touching.
+    return numbers, starts + rows, ends + rows
+
+
+class _Runs:
+    """The hashes of all runs of the items' words that are verbatim leaks, each with the number of its item."""
+
+    def __init__(self, terms: np.ndarray, bounds: np.ndarray, search: Search):
+        lengths = np.maximum(np.minimum(np.diff(bounds), search.run_words), max(search.min_words, 1))
+        counts = np.maximum(np.diff(bounds) - lengths + 1, 0)
+        numbers, starts = owners(counts), ranges(bounds[:-1], counts)
+        hashes = hash_ranges(terms.astype(np.uint32), starts, starts + lengths[numbers]).view(np.int64)
+        self._hashes, self._numbers = np.ascontiguousarray(np.unique([hashes, numbers], axis=1))
+        self._lengths = np.unique(lengths[numbers]).tolist()
+
+    def find(self, terms: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The row, item number, start and end of every such run in the texts."""
+        strangers, rows = bounds_of(terms == 0), owners(np.diff(bounds))
+        for length in self._lengths:
+            starts = np.flatnonzero(strangers[length:] == strangers[:-length])
+            starts = starts[rows[starts] == rows[starts + length - 1]]
+            hashes = hash_ranges(terms, starts, starts + length).view(np.int64)
+            places = np.searchsorted(self._hashes, hashes)
+            found = self._hashes.take(places, mode="clip") == hashes
+            counts = np.searchsorted(self._hashes, hashes[found], "right") - places[found]
+            starts = np.repeat(starts[found], counts)
+            yield rows[starts], self._numbers[ranges(places[found], counts)], starts, starts + length
+
+
 class Item:
     """A benchmark item, prepared for comparing word sequences with it one machine word at a time."""
 

@@ -66,6 +66,19 @@ def test_the_search_recalls_what_checking_every_document_finds(spark):
     assert found >= {(index, index) for index in range(0, 200, 4)}
 
 
+def test_every_shortest_verbatim_leak_is_found_in_a_full_block(spark):
+    writer = Writer(3)
+    items = [writer.words(7 + index % 6 if index < 30 else writer.random.randint(40, 60)) for index in range(1_500)]
+    benchmark = [(item_id, " ".join(item)) for item_id, item in enumerate(items)]
+    assert sum(len(text) + 1 for _, text in benchmark) > 0.95 * decontamination.BLOCK_BYTES
+    texts = []
+    for index, item in enumerate(items[:300]):
+        start = writer.random.randint(0, max(len(item) - 13, 0))
+        texts.append(" ".join([*writer.words(index % 50), *item[start : start + 13], *writer.words(index % 3 * 40)]))
+    leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, BENCHMARK, benchmark)).where("verbatim")
+    assert_rows(leaks.select("doc.doc_id", "item_id"), [(index, index) for index in range(300)])
+
+
 @pytest.mark.parametrize("block_bytes", [100, decontamination.BLOCK_BYTES])
 def test_paraphrases_need_the_answer_and_odd_rows_are_clean(spark, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
