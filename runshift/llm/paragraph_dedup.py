@@ -32,7 +32,7 @@ class Banding:
     Attributes:
         recall: The least chance that two paragraphs exactly at the threshold collide. It rises steeply above it.
         max_hashes: How many MinHash values the bands may use in all.
-        min_words: Shorter lines, such as headings and set phrases, are left alone.
+        min_words: Shorter lines, such as headings and set phrases, go only within a repeated passage or text.
         passage_words: A passage of this length is found even if it was pasted into the middle of a line.
     """
 
@@ -68,7 +68,8 @@ def remove_repeated_paragraphs(docs: DataFrame, banding: Banding = Banding()) ->
     be equal, as one changed word already takes so short a text under the threshold. They are seeds: each match
     grows word by word in both directions, as far as any earlier occurrence agrees, so that the whole passage goes.
 
-    Texts without enough words are unchanged. Rows with the same id and text count as one, and get the same result.
+    A text that is too short for a passage is one paragraph as well, and goes if an earlier one has the same words.
+    Rows with the same id and text count as one, and get the same result.
 
     Returns:
         Per row: `doc_id`, its `length` in code points, the removed `spans`, and the `kept` text.
@@ -193,6 +194,10 @@ def _paragraphs(banding: Banding, batches: Iterator[pa.RecordBatch]) -> Iterator
         firsts, stops = _floating_paragraphs(text, banding)
         _, *contexts = _hashed(text, *_contexts(text, firsts, stops, banding))
         yield [*text.units(firsts, stops, np.empty((len(firsts), 0), np.uint64)), *contexts]
+        lengths = np.diff(text.words.bounds)
+        short = np.flatnonzero((lengths > 0) & (lengths < banding.passage_words))
+        firsts, stops = text.words.bounds[short], text.words.bounds[short + 1]
+        yield [*text.units(firsts, stops, np.empty((len(short), 0), np.uint64)), *[pa.nulls(len(short))] * 3]
 
 
 def _floating_paragraphs(text: ChunkWords, banding: Banding) -> tuple[np.ndarray, np.ndarray]:

@@ -86,7 +86,10 @@ def test_no_long_passage_is_left_twice_and_unique_texts_are_whole(spark, folder,
     left = Counter(run for row in result for run in set(runs(row.text, 50)) & set(runs(texts[row.doc_id], 50)))
     assert max(left.values()) == 1
     counts = Counter(run for text in texts.values() for run in runs(text, 16))
-    unique = [row for row in result if all(counts[run] == 1 for run in runs(texts[row.doc_id], 16))]
+    firsts = {tuple(text.lower().split()): doc_id for doc_id, text in reversed(texts.items())}
+    originals = [row for row in result if row.doc_id in firsts.values()]
+    assert not any(row.text.strip() for row in result if row.doc_id not in firsts.values())
+    unique = [row for row in originals if all(counts[run] == 1 for run in runs(texts[row.doc_id], 16))]
     assert len(unique) > len(texts) / 2 and all(row.text == texts[row.doc_id] for row in unique)
 
 

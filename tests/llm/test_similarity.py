@@ -134,6 +134,15 @@ def test_a_passage_goes_whole_from_every_later_copy(spark, split):
     assert [(doc_id, kept[doc_id]) for doc_id, _ in expected] == expected
 
 
+def test_copies_of_a_short_text_go_but_short_lines_of_other_texts_stay(spark):
+    writer = Writer(6)
+    texts = ["one", writer.text(19), "\n".join(writer.text(7) for _ in range(7))]
+    others = [f"{text}\nend" for text in texts]
+    result = remove_repeated_paragraphs(documents(spark, enumerate([*texts, *others, *texts])))
+    kept = [text for _, text in sorted(result.select("doc_id", "kept").collect())]
+    assert kept == [*texts, *others, "", "", ""]
+
+
 def test_empty_table(spark):
     assert jaccard_join(documents(spark, [])).collect() == []
     assert remove_repeated_paragraphs(documents(spark, [])).collect() == []
