@@ -8,6 +8,7 @@ from runshift.llm import kneser_ney
 from runshift.llm.kneser_ney import FALLBACK_DISCOUNTS, TrigramModel, discounts
 from runshift.llm.perplexity import classify_quality
 from runshift.llm.vocabulary import BEGIN, END, FIRST_WORD
+from runshift.session import session_settings
 from tests.llm.corpus import ODD_ROWS, Writer, documents
 from tests.support import assert_rows, frame
 
@@ -68,6 +69,29 @@ def test_sharded_joins_give_the_textbook_probabilities(spark, monkeypatch):
         assert found[number] == pytest.approx(expected, rel=1e-5)
 
 
+def test_training_in_turns_and_small_packs_gives_the_same_model(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "GRAMS_PER_SHARD", 1_000)
+    draw = np.random.default_rng(1)
+    texts = [(FIRST_WORD + draw.zipf(1.4, 50) % 390).tolist() for _ in range(80)]
+    training, scored = blocks_of(spark, [texts[:30], texts[30:60]]), blocks_of(spark, [texts[50:]])
+    at_once = TrigramModel.train(training)
+    monkeypatch.setattr(kneser_ney, "TOKENS_PER_TRAINING_TURN", 1_200)
+    monkeypatch.setattr(kneser_ney, "GRAMS_PER_PACK", 100)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "500"}):
+        in_turns = TrigramModel.train(training)
+    assert len(in_turns.pieces) == len(at_once.pieces) + 2
+    assert_rows(in_turns.score(scored), at_once.score(scored))
+
+
+def test_every_trusted_document_that_is_not_held_out_is_learned_from(spark):
+    # Each text is a word of its own, made up for the test, so it is likely only if the model saw that document.
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "concat('w', id) AS text", "'aa' AS lang")
+    result = classify_quality(docs, docs.select("doc_id"))
+    groups = result.selectExpr("pmod(xxhash64(doc_id), 5) = 0 AS held_out", "perplexity").distinct()
+    learned, held_out = sorted(groups.collect())
+    assert (learned.held_out, held_out.held_out) == (False, True) and learned.perplexity < held_out.perplexity
+
+
 def test_prose_stays_and_junk_goes_by_the_limit_of_its_language(spark):
     writers = {"aa": Writer(1), "bb": Writer(2, "ach ber sch ung en")}
     prose = [(writer.prose(15), lang) for lang, writer in writers.items() for _ in range(300 if lang == "aa" else 150)]
