@@ -6,7 +6,7 @@ import pytest
 
 from runshift.llm import kneser_ney
 from runshift.llm.kneser_ney import FALLBACK_DISCOUNTS, TrigramModel, discounts
-from runshift.llm.perplexity import classify_quality
+from runshift.llm.perplexity import classify_quality, drop_low_quality
 from runshift.llm.vocabulary import BEGIN, END, FIRST_WORD
 from runshift.session import session_settings
 from tests.llm.corpus import ODD_ROWS, Writer, documents
@@ -92,6 +92,17 @@ def test_every_trusted_document_that_is_not_held_out_is_learned_from(spark):
     assert (learned.held_out, held_out.held_out) == (False, True) and learned.perplexity < held_out.perplexity
 
 
+def test_dropping_documents_trains_on_all_trusted_ones_that_are_not_held_out(spark, monkeypatch):
+    def count_tokens(blocks):
+        raise InterruptedError(blocks.groupBy().sum("size").first()[0])
+
+    monkeypatch.setattr(TrigramModel, "train", count_tokens)
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "'word' AS text", "'aa' AS lang")
+    with pytest.raises(InterruptedError) as stopped:
+        drop_low_quality(docs, docs.select("doc_id"))
+    assert stopped.value.args == (2 * docs.where("pmod(xxhash64(doc_id), 5) != 0").count(),)
+
+
 def test_prose_stays_and_junk_goes_by_the_limit_of_its_language(spark):
     writers = {"aa": Writer(1), "bb": Writer(2, "ach ber sch ung en")}
     prose = [(writer.prose(15), lang) for lang, writer in writers.items() for _ in range(300 if lang == "aa" else 150)]
