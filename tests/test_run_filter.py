@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from runshift.operators import artifacts, run_filter
+from runshift.operators.copies import copy_params
 from runshift.operators.entries import latest_points, union_all
 from runshift.operators.run_filter import RunFilter
+from runshift.policy import Batch
 from runshift.session import session_settings
 from runshift.sources.dump import Dump
 from runshift.workspace import stage
-from tests.support import assert_rows, plan_of, tables_of
+from tests.support import assert_rows, new_run_id, plan_of, tables_of
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # Session settings, and the filter's largest size with the most runs that it takes per word.
@@ -92,3 +94,16 @@ def test_regular_bytes_stay_unshuffled_beyond_the_size_of_one_filter(spark, monk
         assert_rows(union_all([*regular, doubtful]), files.join(runs, "run_id", "left_semi").distinct())
         assert doubtful.count() < 100
         assert not any("hashpartitioning(run_id" in plan_of(part) for part in regular)
+
+
+def test_copied_params_are_shuffled_once_and_a_large_run_is_still_spread(spark):
+    rows = [("large", f"k{number}", "v") for number in range(45_000)]
+    rows += [(f"r{number}", "seed", "1") for number in range(200)]
+    copied = stage(tables_of(spark, runs=[("large",), *((f"r{number}",) for number in range(100))]).runs)
+    params = stage(tables_of(spark, params=[*rows, *rows, (None, "seed", "1")]).params)
+    with session_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        written = copy_params(params, copied, Batch("b"))
+        exchanges = re.findall(r"Exchange hashpartitioning\((.*)\)", plan_of(written))
+        assert not any("key#" in keys for keys in exchanges)
+        assert written.where("value = 'v'").select(F.spark_partition_id()).distinct().count() > 1
+        assert_rows(written, [(new_run_id(Batch("b"), run_id), *rest) for run_id, *rest in rows[:45_100]])
