@@ -7,6 +7,7 @@ import pytest
 from runshift import FULL_HISTORY, NESTED, Batch, Dump, Ledger, migrate_store, open_store, take_dump, verify_copies
 from runshift.jobs import audit, reports
 from runshift.model import SCHEMAS
+from runshift.plans import checks
 from runshift.sources.base import ReadOnlyStore
 from tests.support import assert_rows, frame, new_run_id, tables_of
 
@@ -93,3 +94,36 @@ def test_a_dump_refuses_a_log_that_it_does_not_know(spark, tmp_path):
     empty = ReadOnlyStore(spark, tables_of(spark))
     with pytest.raises(ValueError, match="no log named ledger"):
         take_dump(empty, empty, str(tmp_path), ledger=spark.range(0))
+
+
+def test_only_copies_whose_entries_can_differ_are_aligned_key_by_key(spark, monkeypatch):
+    run_ids = ["same", "bare", "repeated", "swapped", "emptied", "moved"]
+    shared = {"experiments": [("1", "name", None, "active")], "runs": [(run_id, "1") for run_id in run_ids]}
+    source = tables_of(
+        spark,
+        tags=[("same", "sys.user", "someone"), ("emptied", "note", None), ("moved", "a", "1")],
+        params=[("same", "a", "1"), *[("repeated", "a", "1"), ("swapped", "a", "1")] * 2],
+        metrics=[("same", "loss", 1.0, 1, 1), ("same", "loss", float("nan"), 2, 2)],
+        **shared,
+    )
+    target = tables_of(
+        spark,
+        tags=[("emptied", "note", "")],
+        params=[("same", "a", "1"), ("repeated", "a", "1"), ("moved", "a", "1"), *[("swapped", "a", "2")] * 2],
+        metrics=[("same", "loss", float("nan"), 0, 9)],
+        **shared,
+    )
+    aligned, compare = [], checks.value_differences
+
+    def noting(source, entries, pairs, ignored_tags):
+        aligned.extend(pair.source_run_id for pair in pairs.collect())
+        return compare(source, entries, pairs, ignored_tags)
+
+    monkeypatch.setattr(checks, "value_differences", noting)
+    pairs = frame(spark, "target_run_id string, source_run_id string", zip(run_ids, run_ids))
+    found = verify_copies(ReadOnlyStore(spark, source), ReadOnlyStore(spark, target), pairs, only_runs=True)
+    assert sorted(aligned) == ["emptied", "moved", "repeated", "swapped"]
+    assert_rows(
+        found.entries.select("source_run_id", "problem"),
+        [("swapped", "changed"), ("emptied", "changed"), ("moved", "missing"), ("moved", "extra")],
+    )
