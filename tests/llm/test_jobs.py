@@ -158,7 +158,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         before, docs = docs, stage(step(spark, docs, str(tmp_path)))
         assert docs.dtypes == before.dtypes
         gone[name] = Counter(row.doc_id for row in before.select("doc_id").exceptAll(docs.select("doc_id")).collect())
-    assert gone.pop("quality_classifier").keys() - {-7, 2**62} == {301, 9001, 9002, 9003, None}
+    assert gone.pop("quality_classifier").keys() - {-7, 2**62} == {301, 9001, 9002, 9003, 9004, None}
     assert gone == {"near_duplicates": {302: 1, 9005: 1}, "decontamination": {303: 1}, "secret_scan": {}}
     assert_rows(docs.where("doc_id = 304").select("text", "n_chars"), [(f"{around} [REDACTED]", len(around) + 11)])
 

@@ -3,10 +3,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from runshift.llm import kneser_ney
+from runshift.llm import kneser_ney, perplexity
+from runshift.llm.arrays import sort_order
 from runshift.llm.kneser_ney import FALLBACK_DISCOUNTS, TrigramModel, discounts
-from runshift.llm.perplexity import classify_quality, drop_low_quality
+from runshift.llm.perplexity import Classifier, classify_quality, drop_low_quality
 from runshift.llm.vocabulary import BEGIN, END, FIRST_WORD
 from runshift.session import session_settings
 from tests.llm.corpus import ODD_ROWS, Writer, documents
@@ -89,7 +91,10 @@ def test_every_trusted_document_that_is_not_held_out_is_learned_from(spark):
     result = classify_quality(docs, docs.select("doc_id"))
     groups = result.selectExpr("pmod(xxhash64(doc_id), 5) = 0 AS held_out", "perplexity").distinct()
     learned, held_out = sorted(groups.collect())
-    assert (learned.held_out, held_out.held_out) == (False, True) and learned.perplexity < held_out.perplexity
+    assert (learned.held_out, held_out.held_out) == (False, True) and learned.perplexity == held_out.perplexity
+    unseen = (0.5 * 60_000 + 1.5) / 120_000 / 60_002
+    word, end = 0.75 / 60_000 + 0.25 * (0.5 / 120_000 + unseen), 0.75 + 0.25 * (59_998.5 / 120_000 + unseen)
+    assert learned.perplexity == pytest.approx((word * end) ** -0.5)
 
 
 def test_dropping_documents_trains_on_all_trusted_ones_that_are_not_held_out(spark, monkeypatch):
@@ -100,7 +105,74 @@ def test_dropping_documents_trains_on_all_trusted_ones_that_are_not_held_out(spa
     docs = spark.range(60_000).selectExpr("id AS doc_id", "'word' AS text", "'aa' AS lang")
     with pytest.raises(InterruptedError) as stopped:
         drop_low_quality(docs, docs.select("doc_id"))
-    assert stopped.value.args == (2 * docs.where("pmod(xxhash64(doc_id), 5) != 0").count(),)
+    assert stopped.value.args == (2 * docs.count(),)
+
+
+def test_a_held_out_text_scores_as_under_the_counts_of_all_the_others(spark, monkeypatch):
+    monkeypatch.setattr(kneser_ney, "GRAMS_PER_SHARD", 500)
+    draw = np.random.default_rng(2)
+    texts = [(FIRST_WORD + draw.zipf(1.4, draw.integers(90)) % 390).tolist() for _ in range(40)]
+    texts += [[], [FIRST_WORD + 1] * 600]
+    training, copies = [*texts, texts[0]], [2, *[1] * (len(texts) - 1)]
+    model = TrigramModel.train(blocks_of(spark, [training[:20], training[20:]]), SIZE)
+    found = model.score(blocks_of(spark, [texts]).withColumn("copies", F.lit(copies)), "copies").first().held_out
+
+    expected = []
+    for text in texts:
+        others = TextbookModel([other for other in training if other is not text])
+        others.discounts = TextbookModel(training).discounts
+        expected.append(sum(math.log(others.probability(gram)) for gram in trigrams_of(text)))
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
+def test_every_trusted_document_counts_towards_the_limits(spark):
+    # Each document has a language of its own, made up for the test, and one more unknown word than the one before.
+    texts = [" ".join(["one two"] * 5 + [f"w{index}x{word}" for word in range(index)]) for index in range(10)]
+    docs = documents(spark, [(index, text, f"l{index}") for index, text in enumerate(texts)])
+    result = classify_quality(docs, docs, Classifier(min_held_out=1, tolerance=1, noise=0)).orderBy("doc_id").collect()
+    limits = [row.max_perplexity for row in result]
+    assert limits == sorted(set(limits)) and all(row.perplexity < row.max_perplexity for row in result)
+
+
+def test_documents_are_scored_a_share_at_a_time_with_the_same_results(spark, monkeypatch):
+    def counting(model, blocks, copies):
+        sizes.append(blocks.groupBy().sum("size").first()[0])
+        return score(model, blocks, copies)
+
+    sizes, score = [], TrigramModel.score
+    monkeypatch.setattr(TrigramModel, "score", counting)
+    docs = documents(spark, [*((index, Writer(index).prose(8), "aa") for index in range(30)), *ODD_ROWS])
+    at_once = classify_quality(docs, docs.where("doc_id < 20"))
+    for name, value in {"BYTES_PER_SHARE": 1, "MAX_SHARES": 2, "SHARES_PER_SEARCH": 1}.items():
+        monkeypatch.setattr(perplexity, name, value)
+    assert_rows(classify_quality(docs, docs.where("doc_id < 20")), at_once)
+    whole, first, second = sizes
+    assert first and second and first + second == whole
+
+
+def test_scoring_does_not_shuffle_the_model(spark, monkeypatch):
+    def noting(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return settle(rows)
+
+    blocks = kneser_ney.settle(blocks_of(spark, [[[FIRST_WORD, FIRST_WORD + 1]]]))
+    plans, settle, model = [], kneser_ney.settle, TrigramModel.train(blocks)
+    monkeypatch.setattr(kneser_ney, "settle", noting)
+    model.score(blocks)
+    assert [plan.count("Exchange") for plan in plans[:-1]] == [1, 1]
+
+
+def test_a_shard_that_is_split_over_tasks_gives_the_same_scores(spark, monkeypatch):
+    blocks = blocks_of(spark, [[[FIRST_WORD + index % 3] * (index + 20)] for index in range(6)])
+    model = TrigramModel.train(blocks)
+    unsplit = model.score(blocks)
+    monkeypatch.setattr(kneser_ney, "GRAMS_PER_TASK", 10)
+    assert_rows(model.score(blocks), unsplit)
+
+
+def test_hashes_that_differ_only_in_their_last_bits_are_put_in_order():
+    values = np.array([2**64 - 1, 2**64 - 2, 5, 2**64 - 1, 4, 0], np.uint64)
+    assert sort_order(values).tolist() == [5, 4, 2, 1, 0, 3] and not len(sort_order(values[:0]))
 
 
 def test_prose_stays_and_junk_goes_by_the_limit_of_its_language(spark):
