@@ -162,6 +162,40 @@ def test_scoring_does_not_shuffle_the_model(spark, monkeypatch):
     assert [plan.count("Exchange") for plan in plans[:-1]] == [1, 1]
 
 
+def test_a_turn_of_scoring_opens_only_the_tables_of_its_own_shards(spark, monkeypatch):
+    def noting(rows):
+        opened.append(set(rows.inputFiles()) - set(blocks.inputFiles()))
+        return settle(rows)
+
+    for name in ("GRAMS_PER_SHARD", "TOKENS_PER_TRAINING_TURN"):
+        monkeypatch.setattr(kneser_ney, name, 60)
+    blocks = kneser_ney.settle(blocks_of(spark, [[list(range(FIRST_WORD, 100))]]))
+    opened, settle, model = [], kneser_ney.settle, TrigramModel.train(blocks)
+    monkeypatch.setattr(kneser_ney, "settle", noting)
+    model.score(blocks)
+    assert opened[:-1] == [set(piece.inputFiles()) for piece in model.pieces]
+
+
+def test_untrusted_texts_are_left_at_the_scan_when_training(spark, monkeypatch):
+    def stopping(texts, *_):
+        raise InterruptedError(texts._jdf.queryExecution().optimizedPlan().toString(), texts.count())
+
+    monkeypatch.setattr(perplexity, "map_texts", stopping)
+    docs = kneser_ney.settle(spark.range(100).selectExpr("id AS doc_id", "'word' AS text", "'aa' AS lang"))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with pytest.raises(InterruptedError) as stopped:
+            classify_quality(docs, docs.where("doc_id < 7"))
+    plan, count = stopped.value.args
+    assert "might_contain" in plan and count == 7
+
+
+@pytest.mark.parametrize("known", [[], [9], [*range(5, 50, 2), 2**40, 2**63 + 1], [2**63 + 3, 2**63 + 4]])
+def test_keys_are_found_however_unevenly_they_are_spread(known):
+    keys = [*range(60), 2**40, 2**41, *range(2**63, 2**63 + 6), 2**64 - 2]
+    found = kneser_ney._finder(np.array(known, np.uint64))(np.array(keys, np.uint64))
+    assert found.tolist() == [known.index(key) if key in known else len(known) for key in keys]
+
+
 def test_a_shard_that_is_split_over_tasks_gives_the_same_scores(spark, monkeypatch):
     blocks = blocks_of(spark, [[[FIRST_WORD + index % 3] * (index + 20)] for index in range(6)])
     model = TrigramModel.train(blocks)
